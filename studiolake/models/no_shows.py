@@ -56,8 +56,11 @@ def no_show_risk(spark: SparkSession, source: Input, target: StoreTarget = None)
 def booking_features(ledger: DataFrame, sessions: DataFrame, members: DataFrame) -> DataFrame:
     """Every uncancelled booking with its outcome and with what was known when it was made.
 
-    The member's record is that at the start of the booking day, as a nightly job would hold it.
+    The member's record is that on the morning of ``date``, as a nightly job would hold it. This
+    is the booking day, or the class day for a booking entered afterwards, so that no row knows
+    of sessions later than its own.
     """
+    booking_date, class_date = F.col("booking_date"), utc_date("scheduled_at")
     held = checkpoint(
         ledger.where((F.col("status") != CANCELLED) & F.col("booked_at").isNotNull())
         .join(sessions.where(F.col("scheduled_at").isNotNull()), "schedule_id")
@@ -66,12 +69,16 @@ def booking_features(ledger: DataFrame, sessions: DataFrame, members: DataFrame)
             "member_id",
             "scheduled_at",
             "class_type",
-            utc_date("booked_at").alias("date"),
+            utc_date("booked_at").alias("booking_date"),
             (micros_between("booked_at", "scheduled_at") / MICROS_PER_HOUR).alias("lead_hours"),
             (F.col("status") == NO_SHOW).alias("is_no_show"),
         )
     ).withColumns(
-        {"class_date": utc_date("scheduled_at"), "slot": UTILIZATION_SLOTS.of("scheduled_at")}
+        {
+            "class_date": class_date,
+            "date": F.least(booking_date, class_date),
+            "slot": UTILIZATION_SLOTS.of("scheduled_at"),
+        }
     )
     return held.join(_daily_records(held, members), ["member_id", "date"], "left").fillna(
         {"held_before": 0, "missed_before": 0}
@@ -79,14 +86,15 @@ def booking_features(ledger: DataFrame, sessions: DataFrame, members: DataFrame)
 
 
 def _daily_records(held: DataFrame, members: DataFrame) -> DataFrame:
-    """What was known of each member on the morning of each day on which they booked.
+    """What was known of each member on the morning of each ``date`` of their bookings.
 
     An outcome is known once both the class and the booking lie in the past. Reducing to days
     first bounds a member's rows by the calendar, however much they book.
     """
     zero, one = F.lit(0), F.lit(1)
     booking = ("date", one, zero, zero)
-    result = (F.greatest("date", "class_date"), zero, one, F.col("is_no_show").cast("int"))
+    known_on = F.greatest("booking_date", "class_date")
+    result = (known_on, zero, one, F.col("is_no_show").cast("int"))
     events = F.stack(F.lit(2), *booking, *result).alias("date", "booked", "held", "missed")
     before = Window.partitionBy("member_id").orderBy("date")
     before = before.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from studiolake.functions.clock import utc_date
 from studiolake.functions.rates import zero_if_null
 from studiolake.functions.rules import is_present
+from studiolake.operators.ledger import sums
+from studiolake.operators.skew import copies_of
 from studiolake.sources import schemas
 
 
@@ -88,8 +90,8 @@ WAREHOUSE_LINKS = (
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    """Stack frames by column name. Columns that a frame lacks are null in its rows."""
+    return reduce(lambda top, frame: top.unionByName(frame, allowMissingColumns=True), frames)
 
 
 def key_violations(tables: Tables) -> DataFrame:
@@ -122,14 +124,13 @@ def orphans(tables: Tables, links: Sequence[Parent]) -> DataFrame:
 
     def audit(parent: Parent) -> DataFrame:
         values = union_all(
-            tables[child].select(parent.column, F.lit(index).alias("child"))
-            for index, child in enumerate(parent.children)
+            tables[child].select(parent.column, copies_of(tables[child]).alias(child))
+            for child in parent.children
         )
-        counts = [F.count_if(F.col("child") == i).alias(c) for i, c in enumerate(parent.children)]
         missing = (
-            values.dropna(subset=parent.column)
+            values.where(F.isnotnull(parent.column))
             .groupBy(parent.column)
-            .agg(*counts)
+            .agg(*sums(*parent.children))
             .join(tables[parent.table].select(parent.column), parent.column, "left_anti")
         )
         lines = [
@@ -138,7 +139,7 @@ def orphans(tables: Tables, links: Sequence[Parent]) -> DataFrame:
                 column_name=F.lit(parent.column),
                 parent_table=F.lit(parent.table),
                 violations=zero_if_null(F.sum(child)),
-                missing_keys=F.count_if(F.col(child) > 0),
+                missing_keys=F.count(child),
             )
             for child in parent.children
         ]

@@ -28,9 +28,13 @@ def booking_facts(
     single = ledger.where(F.col("facts") == 1).select(
         *_BOOKING, "cancelled_at", (F.col("attended") == 1).alias("is_attended")
     )
-    rows = single.unionByName(_repeated_facts(ledger.where(F.col("facts") > 1), cancellations))
+    counted = _distinct_facts(ledger.where(F.col("facts") > 1), cancellations)
+    # Copies are made last, so that no shuffle brings those of one booking together again.
+    sessions = schedules.select("schedule_id", "class_id", "trainer_id", "scheduled_at")
+    repeated = repeat_rows(counted.join(sessions, "schedule_id", "left"))
+    rows = single.join(sessions, "schedule_id", "left").unionByName(repeated)
     cancelled, attended = F.col("cancelled_at").isNotNull(), F.col("is_attended")
-    return rows.join(schedules, "schedule_id", "left").select(
+    return rows.select(
         "booking_id",
         "member_id",
         "class_id",
@@ -47,8 +51,8 @@ def booking_facts(
     )
 
 
-def _repeated_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Count the copies of each distinct fact, then expand them across all tasks."""
+def _distinct_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Each booking's different facts, with the number of ``copies`` of each."""
     # The shuffle tells Spark how many such bookings there are. It can then broadcast them, or
     # split the join below, so that a booking with very many cancellation times fills no task.
     ledger = ledger.select(*_BOOKING, "attended", "no_show", "facts_per_cancellation").hint(
@@ -68,10 +72,23 @@ def _repeated_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
         F.col("cancelled_at").isNull(),
         F.array(fact(True, F.col("attended")), fact(False, F.col("no_show"))),
     ).otherwise(F.array(fact(False, F.col("records") * F.col("facts_per_cancellation"))))
-    counted = ledger.unionByName(cancelled, allowMissingColumns=True).select(
+    return ledger.unionByName(cancelled, allowMissingColumns=True).select(
         *_BOOKING, "cancelled_at", F.inline(distinct_facts)
     )
-    return repeat_rows(counted, "copies")
+
+
+def counted_booking_facts(ledger: DataFrame, schedules: DataFrame) -> DataFrame:
+    """The fact columns that a booking's repeats share, once per booking, with their ``copies``."""
+    return ledger.join(schedules, "schedule_id", "left").select(
+        "booking_id",
+        "member_id",
+        "class_id",
+        "trainer_id",
+        F.col("booked_at").alias("booking_time"),
+        F.col("scheduled_at").alias("class_time"),
+        F.col("schedule_id").alias("class_session_id"),
+        F.col("facts").alias("copies"),
+    )
 
 
 def daily_activity(ledger: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def penalties(
         F.stack(F.lit(2), "class_time", F.lit(1), expiry, F.lit(-1)).alias("at", "strikes"),
     )
     over_limit = (
-        running_totals(changes, ["member_id"], "at", ["strikes"], slice_minutes=60)
+        running_totals(changes, ["member_id"], "at", ["strikes"])
         .where(F.col("strikes_total") >= threshold)
         .withColumnsRenamed({"at": "class_time", "strikes_total": "no_shows_30d"})
     )

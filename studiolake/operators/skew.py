@@ -2,30 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK = 100_000
 
 
-def repeat_rows(frame: DataFrame, copies: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def copies_of(frame: DataFrame) -> Column:
+    """How many equal rows each row stands for: its ``copies``, or 1 without such a column."""
+    return (F.col("copies") if "copies" in frame.columns else F.lit(1)).cast("long")
+
+
+def repeat_rows(frame: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, and drop that column.
 
     A large count is cut into chunks, which are dealt out to all tasks before they are expanded.
     """
     tasks = frame.sparkSession.sparkContext.defaultParallelism
-    offsets = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(rows_per_chunk))
-    chunks = frame.where(F.col(copies) > 0).withColumn("_offset", F.explode(offsets))
-    size = F.least(F.col(copies) - F.col("_offset"), F.lit(rows_per_chunk)).cast("int")
+    copies = copies_of(frame)
+    offsets = F.sequence(F.lit(0), copies - 1, F.lit(rows_per_chunk))
+    chunks = frame.where(copies > 0).withColumn("_offset", F.explode(offsets))
+    size = F.least(copies - F.col("_offset"), F.lit(rows_per_chunk)).cast("int")
     return (
         chunks.repartition(tasks, *chunks.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(copies, "_offset", "_copy")
+        .drop("copies", "_offset", "_copy")
     )
 
 
 def running_totals(
-    changes: DataFrame, keys: Sequence[str], time: str, amounts: Sequence[str], slice_minutes: int
+    changes: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    amounts: Sequence[str],
+    slice_minutes: int = 60,
 ) -> DataFrame:
     """Sum amounts per key and instant, and add ``<amount>_total``: the sum up to and including it.
 

@@ -4,10 +4,11 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.functions.rates import zero_if_null
+from studiolake.operators.skew import copies_of
 from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ def check_table(table: str, frame: DataFrame) -> DataFrame:
     suite = SUITES[table]
     offences = _offences(table, frame.columns)
     checks = [UNIQUE_KEY, *offences]
-    totals = _violations_per_key(frame, suite.key, offences, F.lit(1)).agg(
+    totals = _violations_per_key(frame, suite.key, offences).agg(
         *[zero_if_null(F.sum(name)).alias(name) for name in ["table_rows", *checks]]
     )
     if suite.calendar:
@@ -99,13 +100,10 @@ def check_table(table: str, frame: DataFrame) -> DataFrame:
     )
 
 
-def failing_keys(
-    table: str, frame: DataFrame, checks: Collection[str], copies: str | None = None
-) -> DataFrame:
+def failing_keys(table: str, frame: DataFrame, checks: Collection[str]) -> DataFrame:
     """The ids that fail some checks of a table with a one-column key, and how often.
 
-    ``frame`` needs only the columns that those checks read. If ``copies`` names a column, each
-    row stands for that many rows of the table.
+    ``frame`` needs only the columns that those checks read, and may count repeats as ``copies``.
     """
     (key,) = SUITES[table].key
     declared = _offences(table, WAREHOUSE_SCHEMAS[table])
@@ -113,7 +111,7 @@ def failing_keys(
     if UNIQUE_KEY not in checks:
         frame = frame.where(" OR ".join(f"({offence})" for offence in offences.values()))
     return (
-        _violations_per_key(frame, [key], offences, F.col(copies) if copies else F.lit(1))
+        _violations_per_key(frame, [key], offences)
         .unpivot(key, list(checks), "check_name", "violations")
         .where(F.col("violations") > 0)
         .select(
@@ -136,8 +134,9 @@ def _offences(table: str, columns: Collection[str]) -> dict[str, str]:
 
 
 def _violations_per_key(
-    frame: DataFrame, key: Collection[str], offences: Mapping[str, str], copies: Column
+    frame: DataFrame, key: Collection[str], offences: Mapping[str, str]
 ) -> DataFrame:
+    copies = copies_of(frame)
     return frame.groupBy(*key).agg(
         F.sum(copies).alias("table_rows"),
         (F.sum(copies) - 1).alias(UNIQUE_KEY),

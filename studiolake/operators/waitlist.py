@@ -29,7 +29,6 @@ def waitlist_outcomes(
         ["schedule_id", "class_month", "capacity"],
         "at",
         ["joined", "left", "staying"],
-        slice_minutes=1,
     )
     joined, staying = F.col("joined"), F.col("staying")
 

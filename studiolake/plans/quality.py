@@ -1,7 +1,5 @@
 """Reports on the quality of the sources and of the warehouse built from them."""
 
-from copy import copy
-
 from pyspark.sql import DataFrame, SparkSession
 
 from studiolake.operators import audits
@@ -55,11 +53,7 @@ def booking_date_gaps(spark: SparkSession, source: Input) -> DataFrame:
 def validation_failed_rows(spark: SparkSession, source: Input) -> DataFrame:
     """The bookings, sessions and members to repair at the source so that validation passes."""
     star = open_star(spark, source)
-    # The ledger knows how often each booking would be repeated, so the facts are not expanded.
-    bookings = star.ledger.join(star.schedules, "schedule_id", "left").withColumnsRenamed(
-        {"booked_at": "booking_time", "scheduled_at": "class_time"}
-    )
-    failures = [failing_keys("fact_bookings", bookings, BOOKING_CHECKS, copies="facts")]
+    failures = [failing_keys("fact_bookings", star.counted_facts, BOOKING_CHECKS)]
     for table, checks in SESSION_AND_MEMBER_CHECKS.items():
         failures.append(failing_keys(table, getattr(star, table), checks))
     return audits.union_all(failures)
@@ -67,8 +61,8 @@ def validation_failed_rows(spark: SparkSession, source: Input) -> DataFrame:
 
 def warehouse_referential_integrity(spark: SparkSession, source: Input) -> DataFrame:
     """Fact rows that refer to a row which the warehouse's dimensions do not have."""
-    star = copy(open_star(spark, source))
-    # All four fact tables derive from the ledger, and none of them needs the notice given.
-    star.ledger = checkpoint(star.ledger.drop("late", "early"))
+    star = open_star(spark, source)
     linked = {table for link in audits.WAREHOUSE_LINKS for table in (link.table, *link.children)}
-    return audits.orphans(star.tables(linked), audits.WAREHOUSE_LINKS)
+    tables = star.tables(linked - {"fact_bookings"})
+    keys = star.counted_facts["member_id", "class_id", "trainer_id", "class_session_id", "copies"]
+    return audits.orphans(tables | {"fact_bookings": checkpoint(keys)}, audits.WAREHOUSE_LINKS)

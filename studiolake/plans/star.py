@@ -71,6 +71,11 @@ class Star:
         ]
         return ledger.booking_ledger(recent, self.schedules, *outcomes, self.policy)
 
+    @cached_property
+    def counted_facts(self) -> DataFrame:
+        """The keys and times of ``fact_bookings``, with repeats counted rather than spelt out."""
+        return facts.counted_booking_facts(self.ledger, self.schedules)
+
     @cached_property
     def booking_days(self) -> DataFrame:
         return ledger.booking_days(self.bookings)
@@ -148,6 +153,7 @@ class Star:
         for table, frame in warehouse.read_all().items():
             setattr(star, table, frame)
         star.ledger = ledger.ledger_of_facts(star.fact_bookings)
+        star.counted_facts = star.fact_bookings.withColumn("copies", F.lit(1))
         star.recent_ledger = star.ledger.where(is_recent("booked_at", policy))
         star.bookings = star.ledger.select("booking_id", "member_id", "schedule_id", "booked_at")
         star.booking_days = star.fact_activity_daily.select("member_id", "date")
