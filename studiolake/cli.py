@@ -151,7 +151,6 @@ def parser() -> argparse.ArgumentParser:
     flags = {
         "--landing": "the source is the target of an earlier extract",
         "--fill-defaults": "fill columns that the files omit with the database's defaults",
-        "--check-ins": "take attendance from check_ins",
     }
     for flag, meaning in flags.items():
         reading.add_argument(flag, action="store_true", help=meaning)
@@ -162,7 +161,7 @@ def parser() -> argparse.ArgumentParser:
     def command(action, *parents, target: str | None = None) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         sub = commands.add_parser(name, parents=[common, *parents], help=action.__doc__)
-        sub.set_defaults(action=action)
+        sub.set_defaults(action=action, check_ins=False)
         if target:
             sub.add_argument("--target", required=True, help=target)
         return sub
@@ -181,6 +180,8 @@ def parser() -> argparse.ArgumentParser:
     training.add_argument("name", choices=MODELS)
     for sub in (reporting, training):
         sub.add_argument("--warehouse", help="read this stored warehouse instead of rebuilding it")
+    for sub in (refreshing, reporting, training):
+        sub.add_argument("--check-ins", action="store_true", help="take attendance from check_ins")
     command(Run.merge_bookings, reading, target="folder of the stored facts").add_argument(
         "--delivery", required=True, help="a name that is unique to this delivery"
     )

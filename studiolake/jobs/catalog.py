@@ -1,11 +1,13 @@
 """The KPI views by name, for dashboards and SQL users."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from studiolake.operators.audits import union_all
 from studiolake.plans import churn, engagement, operations, retention, revenue
 from studiolake.plans.star import Star
 from studiolake.policy import DEFAULT, Policy
-from studiolake.session import report_frame, side_by_side
+from studiolake.session import side_by_side
 from studiolake.sources.folders import checkpoint
 from studiolake.sources.operational import Source, Sources, open_sources
 from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
@@ -100,9 +102,12 @@ def kpi_view_catalog(spark: SparkSession, source: Source, policy: Policy = DEFAU
     catalog.publish()
     side_by_side(spark, catalog.fetch, VIEWS)
 
-    def describe(name: str) -> tuple[str, int, int]:
+    def describe(name: str) -> DataFrame:
         view = spark.table(name)
-        return name, view.count(), len(view.columns)
+        return view.agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(view.columns)).alias("column_count"),
+        )
 
-    rows = side_by_side(spark, describe, PUBLISHED_NAMES).values()
-    return report_frame(spark, rows, "view_name string, row_count bigint, column_count int")
+    return union_all(map(describe, PUBLISHED_NAMES))

@@ -61,7 +61,7 @@ def early_churn_score(spark: SparkSession, source: Input, target: StoreTarget =
     star = open_star(spark, source)
     members = _labelled_members(star).withColumn("split", _split(star.policy.as_of))
     model = RiskModel.fit(members.where("split = 'train'"), "churned", SCORE_INPUTS, penalty=0.001)
-    quality = model.judge(members.where("split = 'test'"), "churned")
+    quality = model.evaluate(members.where("split = 'test'"), "churned")
     model.save(open_store(spark, target, "models"), MODEL, quality)
     probability = model.probability().alias("churn_probability")
     return members.select("member_id", "split", "churned", probability)

@@ -8,19 +8,19 @@ from studiolake.functions.rules import CANCELLED, NO_SHOW, UTILIZATION_SLOTS, is
 from studiolake.models.risk import RiskModel
 from studiolake.operators.ledger import class_sessions, sums
 from studiolake.plans.star import Input, open_star
-from studiolake.sources.folders import checkpoint
+from studiolake.sources.folders import checkpoint, shared_folder
 from studiolake.sources.schemas import CLASS_TYPES, MEMBERSHIP_TIERS
 from studiolake.sources.store import StoreTarget, open_store
 
 MODEL = "no_show_model"
 
+# Rounding puts the bookings on a bounded grid, which keeps training cheap at any scale.
 INPUTS = {
     # The member's log odds of a no-show so far, starting from one miss and four visits.
-    "record": "ln((missed_before + 1) / (held_before - missed_before + 4))",
-    "experience": "log1p(held_before)",
-    "log_lead_hours": "asinh(lead_hours)",
-    "booked_after_start": "lead_hours < 0",
-    "log_tenure": "log1p(tenure_days)",
+    "record": "rint(8 * ln((missed_before + 1) / (held_before - missed_before + 4)))",
+    "experience": "rint(log1p(held_before))",
+    "log_lead_hours": "rint(asinh(lead_hours))",
+    "log_tenure": "rint(log1p(tenure_days))",
     "stranger": "tenure_days IS NULL",
     "weekend": "weekday(class_date) >= 5",
     **{f"slot_{slot}": f"slot = '{slot}'" for slot in UTILIZATION_SLOTS.spans},
@@ -37,13 +37,15 @@ def no_show_risk(spark: SparkSession, source: Input, target: StoreTarget = None)
     """
     star = open_star(spark, source)
     sessions = class_sessions(star.schedules, star.classes, "left")
-    features = checkpoint(booking_features(star.ledger, sessions, star.members))
     last_month = F.add_months(F.lit(star.policy.as_of.replace(day=1)), -1)
     is_training = F.col("scheduled_at") < utc_midnight(last_month)
+    with shared_folder(spark).scratch("no-show-model") as scratch:
+        held = scratch.keep("held", held_bookings(star.ledger, sessions))
+        features = scratch.keep("features", with_member_records(held, star.members))
+        model = RiskModel.fit(features.where(is_training), "is_no_show", INPUTS, penalty=0.001)
+        later = checkpoint(features.where(~is_training))
     is_decided = is_past("scheduled_at", star.policy)
-    model = RiskModel.fit(features.where(is_training), "is_no_show", INPUTS, penalty=0.001)
-    later = features.where(~is_training)
-    quality = model.judge(later.where(is_decided), "is_no_show")
+    quality = model.evaluate(later.where(is_decided), "is_no_show")
     model.save(open_store(spark, target, "models"), MODEL, quality)
     return later.select(
         "booking_id",
@@ -53,15 +55,9 @@ def no_show_risk(spark: SparkSession, source: Input, target: StoreTarget = None)
     )
 
 
-def booking_features(ledger: DataFrame, sessions: DataFrame, members: DataFrame) -> DataFrame:
-    """Every uncancelled booking with its outcome and with what was known when it was made.
-
-    The member's record is that on the morning of ``date``, as a nightly job would hold it. This
-    is the booking day, or the class day for a booking entered afterwards, so that no row knows
-    of sessions later than its own.
-    """
-    booking_date, class_date = F.col("booking_date"), utc_date("scheduled_at")
-    held = checkpoint(
+def held_bookings(ledger: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every uncancelled booking that has both times, with its session and its outcome."""
+    return (
         ledger.where((F.col("status") != CANCELLED) & F.col("booked_at").isNotNull())
         .join(sessions.where(F.col("scheduled_at").isNotNull()), "schedule_id")
         .select(
@@ -69,17 +65,23 @@ def booking_features(ledger: DataFrame, sessions: DataFrame, members: DataFrame)
             "member_id",
             "scheduled_at",
             "class_type",
+            UTILIZATION_SLOTS.of("scheduled_at").alias("slot"),
             utc_date("booked_at").alias("booking_date"),
+            utc_date("scheduled_at").alias("class_date"),
             (micros_between("booked_at", "scheduled_at") / MICROS_PER_HOUR).alias("lead_hours"),
             (F.col("status") == NO_SHOW).alias("is_no_show"),
         )
-    ).withColumns(
-        {
-            "class_date": class_date,
-            "date": F.least(booking_date, class_date),
-            "slot": UTILIZATION_SLOTS.of("scheduled_at"),
-        }
     )
+
+
+def with_member_records(held: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to each held booking what was known of its member when it was made.
+
+    That is the record on the morning of ``date``, as a nightly job would hold it. The date is
+    the booking day, or the class day for a booking entered afterwards, so that no row knows of
+    sessions later than its own.
+    """
+    held = held.withColumn("date", F.least("booking_date", "class_date"))
     return held.join(_daily_records(held, members), ["member_id", "date"], "left").fillna(
         {"held_before": 0, "missed_before": 0}
     )

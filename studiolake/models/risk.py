@@ -1,4 +1,4 @@
-"""Logistic risk models: fitting, scoring, judging and storing them."""
+"""Logistic risk models: fitting, scoring, evaluating and storing them."""
 
 import math
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.session import report_frame
+from studiolake.sources.folders import checkpoint
 from studiolake.sources.store import TableStore
 
 _RECORD = (
@@ -47,11 +48,14 @@ class Term(NamedTuple):
     deviation: float
     weight: float = 0.0
 
-    def standardised(self) -> Column:
-        """The input in standard deviations from its mean. A null counts as the mean."""
-        value = F.expr(self.expression).cast("double")
+    def standardised(self, value: Column) -> Column:
+        """A value of the input in standard deviations from its mean. A null counts as the mean."""
         return F.coalesce((value - self.mean) / self.deviation, F.lit(0.0))
 
+    def contribution(self) -> Column:
+        """What the input adds to a row's log odds."""
+        return self.standardised(F.expr(self.expression).cast("double")) * self.weight
+
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -71,36 +75,26 @@ class RiskModel:
         label: str,
         inputs: Mapping[str, str],
         penalty: float,
-        tolerance: float = 1e-6,
+        tolerance: float = 1e-4,
     ) -> "RiskModel":
         """Minimise the mean log loss plus ``penalty / 2`` times the sum of squared weights.
 
         ``label`` is a boolean column and ``inputs`` are numeric SQL expressions by name. Inputs
-        are standardised, and those that never vary are left out.
+        are standardised, and those that never vary are left out. Equal rows are counted and
+        enter once with that weight, so with rounded inputs the iterations do not grow with the
+        data.
         """
-        values = rows.select(label, *[F.expr(e).cast("double").alias(n) for n, e in inputs.items()])
-        count, positives, *moments = values.agg(
-            F.count("*"),
-            F.count_if(label),
-            *[F.struct(F.count(n), F.avg(n), F.var_pop(n), F.min(n) < F.max(n)) for n in inputs],
-        ).first()
-        base_rate = positives / count if count else 0.0
+        values = [F.expr(sql).cast("double").alias(name) for name, sql in inputs.items()]
+        cells = checkpoint(rows.groupBy(F.col(label).cast("int").alias("label"), *values).count())
+        base_rate, terms = _base_rate_and_terms(cells, inputs)
         if base_rate in (0, 1):
             return cls(base_rate)
-        # Rows that take the mean add nothing to the sum of squares, but they do count.
-        terms = [
-            Term(name, inputs[name], mean, math.sqrt(variance * known / (count - 1)))
-            for name, (known, mean, variance, varies) in zip(inputs, moments, strict=True)
-            if varies
-        ]
         if not terms:
             return cls(base_rate, math.log(base_rate / (1 - base_rate)))
-        training = rows.select(
-            F.col(label).cast("double").alias("label"),
-            array_to_vector(F.array(*[term.standardised() for term in terms])).alias("features"),
-        )
-        learner = LogisticRegression(regParam=penalty, tol=tolerance, standardization=False)
-        fitted = learner.fit(training)
+        features = array_to_vector(F.array(*[t.standardised(F.col(t.name)) for t in terms]))
+        fitted = LogisticRegression(
+            weightCol="count", regParam=penalty, tol=tolerance, standardization=False
+        ).fit(cells.withColumn("features", features))
         weighted = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls(base_rate, fitted.intercept, tuple(t._replace(weight=w) for t, w in weighted))
 
@@ -108,10 +102,10 @@ class RiskModel:
         """The probability of the label, for rows with the columns that the inputs read."""
         if self.intercept is None:
             return F.lit(self.base_rate)
-        margin = sum((t.standardised() * t.weight for t in self.terms), F.lit(self.intercept))
+        margin = sum((term.contribution() for term in self.terms), F.lit(self.intercept))
         return 1 / (1 + F.exp(-margin))
 
-    def judge(self, rows: DataFrame, label: str) -> Quality:
+    def evaluate(self, rows: DataFrame, label: str) -> Quality:
         """Measure the model on rows that it was not fitted to."""
         risk, truth = F.col("risk"), F.col("label")
         scored = rows.select(self.probability(), F.col(label).cast("double")).toDF("risk", "label")
@@ -136,3 +130,23 @@ class RiskModel:
         """The model that was last saved to a table."""
         record = store.read(table).first()
         return cls(record.base_rate, record.intercept, tuple(Term(*t) for t in record.terms))
+
+
+def _base_rate_and_terms(cells: DataFrame, inputs: Mapping[str, str]) -> tuple[float, list[Term]]:
+    """The positive share, and the mean and sample standard deviation of each input that varies."""
+    weight = F.col("count")
+
+    def summary(name: str) -> Column:
+        mean = F.sum(weight * F.col(name)) / F.sum(F.when(F.isnotnull(name), weight))
+        return F.struct(mean.alias("mean"), (F.min(name) < F.max(name)).alias("varies")).alias(name)
+
+    summaries = cells.agg(*map(summary, ["label", *inputs])).first()
+    means = {name: summaries[name].mean for name in inputs if summaries[name].varies}
+    # Rows that take the mean add nothing to the sum of squares, but they do count.
+    rows, *squares = cells.agg(
+        F.sum(weight), *[F.sum(weight * (F.col(name) - mean) ** 2) for name, mean in means.items()]
+    ).first()
+    return summaries.label.mean or 0.0, [
+        Term(name, inputs[name], mean, math.sqrt(square / (rows - 1)))
+        for (name, mean), square in zip(means.items(), squares, strict=True)
+    ]

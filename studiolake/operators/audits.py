@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import utc_date
 from studiolake.functions.rates import zero_if_null
-from studiolake.functions.rules import is_present
+from studiolake.functions.rules import is_late, is_present
 from studiolake.operators.ledger import sums
 from studiolake.operators.skew import copies_of
+from studiolake.policy import Policy
 from studiolake.sources import schemas
 
 
@@ -240,6 +241,35 @@ def days_without_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
+def repeated_rows(frame: DataFrame, id_column: str, *alike: str) -> DataFrame:
+    """Groups of rows that agree in some non-null columns, with their ``copies`` and lowest id."""
+    return (
+        frame.dropna(subset=alike)
+        .groupBy(*alike)
+        .agg(F.min(id_column).alias(f"first_{id_column}"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def declared_against_timed_notice(
+    cancellations: DataFrame, bookings: DataFrame, schedules: DataFrame, policy: Policy
+) -> DataFrame:
+    """Cancellation records by the type that they declare and the notice that their times show.
+
+    ``notice`` is null without both times. ``conflicting`` marks early called late and vice versa.
+    """
+    late = is_late("cancelled_at", "scheduled_at", policy)
+    declared = F.col("cancellation_type")
+    conflicting = declared.isin("early", "late") & (declared != F.col("notice"))
+    return (
+        cancellations.join(bookings, "booking_id", "left")
+        .join(schedules, "schedule_id", "left")
+        .groupBy(declared, F.when(late, "late").when(~late, "early").alias("notice"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("conflicting", conflicting.eqNullSafe(True))
+    )
+
+
 def _line(table: str, **values: Column) -> Column:
     """One report line about a table, whose values may be aggregates."""
     named = [value.alias(name) for name, value in values.items()]

@@ -50,17 +50,17 @@ def booking_recency(members: DataFrame, spans: DataFrame, policy: Policy) -> Dat
     )
 
 
-def definition_overlap(members: DataFrame, days: DataFrame, policy: Policy) -> DataFrame:
+def definition_overlap(members: DataFrame, months: DataFrame, policy: Policy) -> DataFrame:
     """Members per combination of the four meanings that "churn" has in the reports."""
     accounts = members.select("member_id", "join_date", "is_active")
     population = members.agg(F.count("*")).scalar()
     return (
-        member_milestones(accounts, days, policy)
+        member_milestones(accounts, months, policy)
         .groupBy(
             churn_columns("is_active", "last_booking_date", policy)["churned"].alias("churned"),
             F.coalesce(_has_lapsed(policy), F.lit(False)).alias("lapsed_30d"),
             F.coalesce(_has_lapsed(policy), F.lit(True)).alias("inactive_30d"),
-            F.col("retained_on").isNull().alias("not_retained"),
+            F.col("retained_in").isNull().alias("not_retained"),
         )
         .agg(F.count("*").alias("members"))
         .withColumn("member_share", F.col("members") / population)

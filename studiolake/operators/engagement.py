@@ -14,8 +14,9 @@ from studiolake.functions.clock import (
 )
 from studiolake.functions.rates import quotient_half_up, whole_quotient, zero_if_null
 from studiolake.functions.rules import ATTENDED
-from studiolake.operators.ledger import dated_bookings, member_totals, sums
+from studiolake.operators.ledger import booking_blocks, dated_bookings, member_totals, sums
 from studiolake.policy import Policy
+from studiolake.session import task_count
 
 # 2**13 registers of a HyperLogLog sketch give a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -88,30 +89,33 @@ def attended_class_variety(members: DataFrame, ledger: DataFrame, sessions: Data
 def rolling_activity(ledger: DataFrame, window_days: int) -> DataFrame:
     """Bookings and exact distinct members in the window that ends on each day with a booking.
 
-    A member counts from each booking day until their next one, or until that day leaves the
-    window. Those stretches never overlap, so they can be counted instead of compared, and
-    only totals per day and stretch length are spread over the window's days.
+    In a block as long as the window, a member counts from their first booking until their last
+    leaves the window or their next block takes over. Those stretches never overlap, so members
+    can be counted instead of compared, and only totals per start and length are spread over days.
     """
-    next_day = F.lead("date").over(Window.partitionBy("member_id").orderBy("date"))
-    stretches = (
+    in_order = Window.partitionBy("member_id").orderBy("first_date")
+    end = F.least(F.date_add("last_date", window_days), F.lead("first_date").over(in_order))
+    member_stretches = (
+        booking_blocks(ledger, window_days)
+        .select(F.col("first_date").alias("start"), F.datediff(end, "first_date").alias("length"))
+        .groupBy("start", "length")
+        .agg(F.count("*").alias("members"))
+    )
+    booking_stretches = (
         ledger.where(F.col("booked_at").isNotNull())
-        .groupBy("member_id", utc_date("booked_at").alias("date"))
-        .agg(*sums("facts"))
-        .withColumn("length", F.least(F.datediff(next_day, "date"), F.lit(window_days)))
-        .groupBy("date", "length")
-        .agg(*sums("facts"), F.count("member_id").alias("members"))
+        .groupBy(utc_date("booked_at").alias("start"))
+        .agg(*sums("facts"), F.lit(window_days).alias("length"))
     )
-    age = F.col("age")
-    bookings = F.sum("facts")
-    members = F.sum(F.when(age < F.col("length"), F.col("members")).otherwise(0))
+    bookings, members = F.sum("facts"), zero_if_null(F.sum("members"))
     return (
-        stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
-        .groupBy(F.date_add("date", age).alias("activity_date"))
+        booking_stretches.unionByName(member_stretches, allowMissingColumns=True)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .groupBy(F.date_add("start", F.col("age")).alias("activity_date"))
         .agg(
             bookings.alias("rolling_bookings"),
             members.alias("rolling_members"),
             quotient_half_up(bookings, members, 2).alias("avg_bookings_per_member_30d"),
-            F.bool_or(age == 0).alias("has_booking"),
+            F.bool_or(F.col("age") == 0).alias("has_booking"),
         )
         .where("has_booking")
         .drop("has_booking")
@@ -132,9 +136,8 @@ def estimated_rolling_members(bookings: DataFrame, windows: Sequence[int]) -> Da
             F.hll_sketch_agg("member_id", SKETCH_BITS).alias("sketch"),
         )
     )
-    tasks = bookings.sparkSession.sparkContext.defaultParallelism
     return (
-        daily.repartitionByRange(tasks, "date")
+        daily.repartitionByRange(task_count(bookings.sparkSession), "date")
         .withColumn("window_days", F.explode(F.lit(sorted(set(windows)))))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)))
         .groupBy(F.date_add("date", F.col("age")).alias("activity_date"), "window_days")
@@ -148,6 +151,15 @@ def estimated_rolling_members(bookings: DataFrame, windows: Sequence[int]) -> Da
     )
 
 
+def lead_time_by_cohort(onboarding: DataFrame) -> DataFrame:
+    """Per signup month, the mean over members of their mean early lead time, in hours."""
+    return onboarding.groupBy("cohort_month").agg(
+        F.count("*").alias("members"),
+        F.count("avg_booking_lead_time").alias("members_with_lead_time"),
+        (F.avg("avg_booking_lead_time") / 3600).alias("avg_lead_hours"),
+    )
+
+
 def lead_time_percentiles(
     members: DataFrame,
     bookings: DataFrame,

@@ -52,28 +52,37 @@ def booking_facts(
 
 
 def _distinct_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Each booking's different facts, with the number of ``copies`` of each."""
+    """Each booking's different facts, with the number of ``copies`` of each.
+
+    The ledger itself describes the uncancelled facts and those of the earliest cancellation
+    record. Only the further records have to be looked up.
+    """
     # The shuffle tells Spark how many such bookings there are. It can then broadcast them, or
     # split the join below, so that a booking with very many cancellation times fills no task.
-    ledger = ledger.select(*_BOOKING, "attended", "no_show", "facts_per_cancellation").hint(
-        "rebalance"
-    )
-    cancelled = (
+    ledger = ledger.where(F.col("booking_id").isNotNull()).hint("rebalance")
+    per_time = (
         cancellations.where(F.col("cancelled_at").isNotNull())
-        .groupBy("booking_id", "cancelled_at")
+        .groupBy("booking_id", F.col("cancelled_at").alias("time"))
         .agg(F.count("*").alias("records"))
         .join(ledger, "booking_id")
     )
 
-    def fact(is_attended: bool, copies: Column) -> Column:
-        return F.struct(F.lit(is_attended).alias("is_attended"), copies.alias("copies"))
+    def fact(cancelled_at: Column | None, is_attended: bool, copies: Column) -> Column:
+        return F.struct(
+            F.lit(cancelled_at).alias("cancelled_at"),
+            F.lit(is_attended).alias("is_attended"),
+            copies.alias("copies"),
+        )
 
-    distinct_facts = F.when(
-        F.col("cancelled_at").isNull(),
-        F.array(fact(True, F.col("attended")), fact(False, F.col("no_show"))),
-    ).otherwise(F.array(fact(False, F.col("records") * F.col("facts_per_cancellation"))))
-    return ledger.unionByName(cancelled, allowMissingColumns=True).select(
-        *_BOOKING, "cancelled_at", F.inline(distinct_facts)
+    earliest, time, each = F.col("cancelled_at"), F.col("time"), F.col("facts_per_cancellation")
+    described = F.array(
+        fact(None, True, F.col("attended")),
+        fact(None, False, F.col("no_show")),
+        fact(earliest, False, earliest.isNotNull().cast("int") * each),
+    )
+    further = F.array(fact(time, False, (F.col("records") - (time == earliest).cast("int")) * each))
+    return ledger.unionByName(per_time, allowMissingColumns=True).select(
+        *_BOOKING, F.inline(F.when(time.isNull(), described).otherwise(further))
     )
 
 

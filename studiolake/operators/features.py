@@ -9,7 +9,6 @@ from studiolake.functions.clock import (
     interval_text,
     micros_between,
     month_start,
-    utc_date,
     utc_midnight,
 )
 from studiolake.functions.rates import (
@@ -21,7 +20,7 @@ from studiolake.functions.rates import (
     zero_if_null,
 )
 from studiolake.operators.dimensions import members_with_churn
-from studiolake.operators.ledger import days_after_signup, sums
+from studiolake.operators.ledger import sums
 from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
 
@@ -29,19 +28,16 @@ DAYS_PER_MONTH = 30
 
 
 def onboarding_features(
-    members: DataFrame, ledger: DataFrame, schedules: DataFrame, policy: Policy
+    members: DataFrame, onboarding_ledger: DataFrame, schedules: DataFrame
 ) -> DataFrame:
     """Every member's bookings, outcome shares and mean lead time in their first days.
 
     The lead time is in whole seconds. Its microseconds are summed as decimals, since a shared
     account's total would overflow 64 bits.
     """
-    signups = members.select("member_id", "join_date")
     lead = micros_between("booked_at", "scheduled_at").cast(WIDE_INTEGER)
     early = (
-        ledger.join(signups, "member_id")
-        .where(days_after_signup(utc_date("booked_at"), 0, policy.onboarding_days))
-        .join(schedules.select("schedule_id", "scheduled_at"), "schedule_id", "left")
+        onboarding_ledger.join(schedules, "schedule_id", "left")
         .groupBy("member_id")
         .agg(
             *sums("facts", "attended", "cancelled", "late", "no_show"),
@@ -50,7 +46,7 @@ def onboarding_features(
         )
     )
     mean_lead_micros = whole_quotient(F.col("lead_micros"), F.col("timed_facts"))
-    return signups.join(early, "member_id", "left").select(
+    return members.join(early, "member_id", "left").select(
         "member_id",
         month_start("join_date").alias("cohort_month"),
         zero_if_null("facts").alias("booking_count_30d"),

@@ -19,23 +19,20 @@ def month_starts(last: date, count: int) -> list[date]:
 
 
 def monthly_kpis(
-    members: DataFrame, ledger: DataFrame, days: DataFrame, policy: Policy, months: int
+    members: DataFrame, ledger: DataFrame, months: DataFrame, policy: Policy, count: int
 ) -> DataFrame:
-    """Retention, no-shows and late cancellations as of each of the last month starts.
+    """Retention, no-shows and late cancellations as of each of the last ``count`` month starts.
 
     Each date sees only earlier signups and bookings, with their final outcomes. All dates come
     from one pass over the data rather than from one run per date.
     """
-    dates = F.lit(month_starts(policy.as_of, months))
+    dates = F.lit(month_starts(policy.as_of, count))
     as_of = F.col("as_of_date")
 
     retained = F.sum(F.when(F.col("retained_in") < as_of, F.col("count")).otherwise(0))
     retention = (
-        member_milestones(members.select("member_id", "join_date"), days, policy)
-        .groupBy(
-            month_start("join_date").alias("joined_in"),
-            month_start("retained_on").alias("retained_in"),
-        )
+        member_milestones(members.select("member_id", "join_date"), months, policy)
+        .groupBy(month_start("join_date").alias("joined_in"), "retained_in")
         .count()
         .withColumn("as_of_date", F.explode(dates))
         .where(F.col("joined_in") < as_of)

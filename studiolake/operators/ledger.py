@@ -22,7 +22,8 @@ Ledger columns, after those of ``bookings``:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studiolake.functions.clock import utc_date
+from studiolake.functions.clock import month_start, utc_date
+from studiolake.functions.masks import bit
 from studiolake.functions.rates import zero_if_null
 from studiolake.functions.rules import is_late, is_present, outcome
 from studiolake.policy import Policy
@@ -117,7 +118,7 @@ def from_lowest_booking(records: DataFrame, wanted: DataFrame) -> DataFrame:
     """Leave out records whose ``booking_id`` is below all wanted ones, ahead of a join on it.
 
     The join's result is the same for any ids. When ids grow with time and the wanted ones are
-    recent, the bound lets the scan skip most of the history.
+    recent, the bound drops most of the history before any shuffle.
     """
     return records.where(F.col("booking_id") >= wanted.agg(F.min("booking_id")).scalar())
 
@@ -150,9 +151,39 @@ def dated_bookings(bookings: DataFrame) -> DataFrame:
     ).withColumn("date", utc_date("booked_at"))
 
 
-def booking_days(bookings: DataFrame) -> DataFrame:
-    """The distinct ``member_id`` and ``date`` pairs: at most one row per calendar day each."""
-    return dated_bookings(bookings).select("member_id", "date").distinct()
+def booking_months(bookings: DataFrame) -> DataFrame:
+    """Per member id and ``month`` with a booking, its ``last_booking_date`` and ``booked_days``.
+
+    ``booked_days`` is a bit mask in which position 0 stands for the first of the month.
+    """
+    return (
+        dated_bookings(bookings)
+        .groupBy("member_id", month_start("date").alias("month"))
+        .agg(
+            F.max("date").alias("last_booking_date"),
+            F.bit_or(bit(F.dayofmonth("date") - 1)).alias("booked_days"),
+        )
+    )
+
+
+def booking_blocks(bookings: DataFrame, days: int) -> DataFrame:
+    """``first_date``, ``last_date`` and ``bookings`` per member id and block of ``days`` days."""
+    return (
+        dated_bookings(bookings)
+        .groupBy("member_id", F.floor(F.unix_date("date") / days).alias("block"))
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("bookings"),
+        )
+        .drop("block")
+    )
+
+
+def soon_after_signup(bookings: DataFrame, members: DataFrame, days: int) -> DataFrame:
+    """The bookings made in a member's first ``days`` days, with the member's columns."""
+    age = F.datediff(utc_date("booked_at"), "join_date")
+    return bookings.join(members, "member_id").where(age.between(0, days - 1))
 
 
 def class_sessions(schedules: DataFrame, classes: DataFrame, how: str = "inner") -> DataFrame:
@@ -166,11 +197,6 @@ def class_sessions(schedules: DataFrame, classes: DataFrame, how: str = "inner")
     return schedules.withColumnRenamed("status", "schedule_status").join(described, "class_id", how)
 
 
-def days_after_signup(day: Column | str, first: int, end: int) -> Column:
-    """Whether a date lies ``first`` or more, but fewer than ``end``, days after ``join_date``."""
-    return F.datediff(day, "join_date").between(first, end - 1)
-
-
 def _first_and_last_date() -> list[Column]:
     return [
         utc_date(F.min("booked_at")).alias("first_booking_date"),

@@ -3,33 +3,35 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studiolake.functions.clock import month_start, utc_date, utc_midnight
+from studiolake.functions.clock import month_start, utc_midnight
+from studiolake.functions.masks import bit_span, overlaps
 from studiolake.functions.rates import zero_if_null
 from studiolake.functions.rules import UTILIZATION_SLOTS
-from studiolake.operators.ledger import dated_bookings, days_after_signup
+from studiolake.operators.ledger import soon_after_signup
 from studiolake.policy import Policy
 
 
-def member_milestones(members: DataFrame, days: DataFrame, policy: Policy) -> DataFrame:
-    """Add ``last_booking_date`` and ``retained_on``, the first booking in the retention span.
+def member_milestones(members: DataFrame, months: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``last_booking_date``, and ``retained_in``: the first month booked in the retention span.
 
-    ``members`` needs ``member_id`` and ``join_date``; ``days`` is ``ledger.booking_days``.
+    ``members`` needs ``member_id`` and ``join_date``; ``months`` is ``ledger.booking_months``.
     """
-    in_span = days_after_signup("date", *policy.retention_span)
+    first, end = (F.datediff("join_date", "month") + age for age in policy.retention_span)
+    in_span = overlaps(F.col("booked_days"), bit_span(first, end, size=31))
     return (
-        members.join(days, "member_id", "left")
+        members.join(months, "member_id", "left")
         .groupBy(*members.columns)
         .agg(
-            F.max("date").alias("last_booking_date"),
-            F.min(F.when(in_span, F.col("date"))).alias("retained_on"),
+            F.max("last_booking_date").alias("last_booking_date"),
+            F.min(F.when(in_span, F.col("month"))).alias("retained_in"),
         )
     )
 
 
-def retention_flags(members: DataFrame, days: DataFrame, policy: Policy) -> DataFrame:
+def retention_flags(members: DataFrame, months: DataFrame, policy: Policy) -> DataFrame:
     """For every member, 1 if they booked in the retention span, else 0."""
-    return member_milestones(members.select("member_id", "join_date"), days, policy).select(
-        "member_id", F.col("retained_on").isNotNull().cast("int").alias("retained_after_30d")
+    return member_milestones(members.select("member_id", "join_date"), months, policy).select(
+        "member_id", F.col("retained_in").isNotNull().cast("int").alias("retained_after_30d")
     )
 
 
@@ -48,8 +50,7 @@ def first_week_bookings(
 ) -> DataFrame:
     """Tier, class type and time slot of the bookings that members made in their first week."""
     return (
-        bookings.join(members, "member_id")
-        .where(days_after_signup(utc_date("booked_at"), 0, policy.first_week_days))
+        soon_after_signup(bookings, members, policy.first_week_days)
         .join(sessions, "schedule_id")
         .select(
             "member_id",
@@ -92,16 +93,16 @@ def retention_within_strata(first_week: DataFrame, flags: DataFrame) -> DataFram
     )
 
 
-def cohort_activity(members: DataFrame, bookings: DataFrame) -> DataFrame:
+def cohort_activity(members: DataFrame, months: DataFrame) -> DataFrame:
     """Distinct active members per signup month and booking month; no rows for idle months."""
     return (
-        _active_by_cohort_and_month(members, bookings)
+        _active_by_cohort_and_month(members, months)
         .withColumns({name: utc_midnight(name) for name in ("cohort_month", "activity_month")})
         .orderBy(F.asc_nulls_last("cohort_month"), "activity_month")
     )
 
 
-def cohort_curves(members: DataFrame, bookings: DataFrame, policy: Policy) -> DataFrame:
+def cohort_curves(members: DataFrame, months: DataFrame, policy: Policy) -> DataFrame:
     """Each cohort's active share in every month from its own to that of the reporting date."""
     age = F.months_between(F.lit(policy.as_of.replace(day=1)), "cohort_month").cast("int")
     grid = (
@@ -111,7 +112,7 @@ def cohort_curves(members: DataFrame, bookings: DataFrame, policy: Policy) -> Da
         .withColumn("months_since_signup", F.explode(F.sequence(F.lit(0), age)))
         .withColumn("activity_month", F.add_months("cohort_month", F.col("months_since_signup")))
     )
-    activity = _active_by_cohort_and_month(members, bookings)
+    activity = _active_by_cohort_and_month(members, months)
     active = zero_if_null("active_members")
     return grid.join(activity, ["cohort_month", "activity_month"], "left").select(
         "cohort_month",
@@ -122,11 +123,9 @@ def cohort_curves(members: DataFrame, bookings: DataFrame, policy: Policy) -> Da
     )
 
 
-def _active_by_cohort_and_month(members: DataFrame, bookings: DataFrame) -> DataFrame:
+def _active_by_cohort_and_month(members: DataFrame, months: DataFrame) -> DataFrame:
     return (
-        dated_bookings(bookings)
-        .select("member_id", month_start("date").alias("activity_month"))
-        .distinct()
+        months.withColumnRenamed("month", "activity_month")
         .join(members, "member_id")
         .groupBy(month_start("join_date").alias("cohort_month"), "activity_month")
         .agg(F.count("*").alias("active_members"))

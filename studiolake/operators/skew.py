@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studiolake.session import task_count
+
 ROWS_PER_CHUNK = 100_000
 
 
@@ -18,13 +20,12 @@ def repeat_rows(frame: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataF
 
     A large count is cut into chunks, which are dealt out to all tasks before they are expanded.
     """
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
     copies = copies_of(frame)
     offsets = F.sequence(F.lit(0), copies - 1, F.lit(rows_per_chunk))
     chunks = frame.where(copies > 0).withColumn("_offset", F.explode(offsets))
     size = F.least(copies - F.col("_offset"), F.lit(rows_per_chunk)).cast("int")
     return (
-        chunks.repartition(tasks, *chunks.columns)
+        chunks.repartition(task_count(frame.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop("copies", "_offset", "_copy")
     )

@@ -1,4 +1,4 @@
-"""Proposals for moving sessions from weak time slots to crowded ones."""
+"""Improving the timetable: gaps in what it offers, and sessions to move to crowded slots."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -6,7 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studiolake.functions.clock import plus_minutes, utc_date, utc_midnight
+from studiolake.functions.clock import (
+    MICROS_PER_MINUTE,
+    micros_between,
+    plus_minutes,
+    utc_date,
+    utc_midnight,
+)
+from studiolake.functions.masks import bit_span, overlaps
 from studiolake.functions.rules import ATTENDED, CANCELLED, UTILIZATION_SLOTS, is_past, takes_place
 from studiolake.operators.ledger import class_sessions
 from studiolake.operators.utilization import fill_percent, session_minutes
@@ -25,7 +32,7 @@ class MoveRules:
     """When a session may be moved.
 
     Attributes:
-        lookback_days: Days before the reporting date on which demand is judged.
+        lookback_days: Days before the reporting date on which demand is measured.
         notice_days: Sessions that start sooner than this after the reporting date stay put.
         horizon_days: Sessions that start this long after it, or later, are not planned yet.
         min_gain_percent: Points by which the new slot must have filled better than the old.
@@ -39,6 +46,31 @@ class MoveRules:
     max_booked_percent: int = 50
 
 
+def uncovered_slots(sessions: DataFrame, class_type: str) -> DataFrame:
+    """On each day with any session, the regular time slots without one of a class type."""
+    slot = F.col("class_time_bucket")
+    offers = (
+        sessions.where(takes_place("schedule_status") & F.col("scheduled_at").isNotNull())
+        .groupBy(
+            utc_date("scheduled_at").alias("date"),
+            UTILIZATION_SLOTS.of("scheduled_at").alias("offered_in"),
+            F.col("class_type").eqNullSafe(class_type).alias("wanted"),
+        )
+        .count()
+    )
+    in_slot = F.col("offered_in") == slot
+    return (
+        offers.withColumn("class_time_bucket", F.explode(F.lit(list(UTILIZATION_SLOTS.spans))))
+        .groupBy("date", slot)
+        .agg(
+            F.sum(F.when(in_slot, F.col("count")).otherwise(0)).alias("other_sessions"),
+            F.bool_or(in_slot & F.col("wanted")).alias("covered"),
+        )
+        .where(~F.col("covered"))
+        .drop("covered")
+    )
+
+
 def proposed_moves(
     schedules: DataFrame,
     classes: DataFrame,
@@ -151,32 +183,26 @@ def _busy_steps(sessions: DataFrame, first_day: date, end_day: date) -> DataFram
     last = F.least(utc_date("ends_at"), F.lit(end_day))
 
     def steps_into_day(instant: str) -> Column:
-        micros = F.unix_micros(instant) - F.unix_micros(utc_midnight("date"))
-        steps = micros / (STEP_MINUTES * 60e6)
-        return F.least(F.greatest(steps, F.lit(0)), F.lit(STEPS_PER_DAY))
+        return micros_between(utc_midnight("date"), instant) / (STEP_MINUTES * MICROS_PER_MINUTE)
 
-    touched = _mask(F.floor(steps_into_day("scheduled_at")), F.ceil(steps_into_day("ends_at")))
+    start, end = F.floor(steps_into_day("scheduled_at")), F.ceil(steps_into_day("ends_at"))
     return (
         sessions.where(first <= last)
         .withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
         .withColumn("date", F.date_from_unix_date("day"))
         .groupBy("trainer_id", "date")
-        .agg(F.bit_or(touched).alias("busy"))
+        .agg(F.bit_or(bit_span(start, end, STEPS_PER_DAY)).alias("busy"))
     )
 
 
-def _mask(first_step: Column, end_step: Column) -> Column:
-    return (F.pow(F.lit(2), end_step) - F.pow(F.lit(2), first_step)).cast("long")
-
-
 def _earliest_free_start() -> Column:
-    length = F.ceil(F.col("minutes") / STEP_MINUTES)
-
     def is_free(step: Column) -> Column:
-        fits = (UTILIZATION_SLOTS.of_minute(step * STEP_MINUTES) == F.col("to_slot")) & (
-            step + length <= STEPS_PER_DAY
+        end = step + F.ceil(F.col("minutes") / STEP_MINUTES)
+        return (
+            (UTILIZATION_SLOTS.of_minute(step * STEP_MINUTES) == F.col("to_slot"))
+            & (end <= STEPS_PER_DAY)
+            & ~overlaps(bit_span(step, end, STEPS_PER_DAY), F.col("busy"))
         )
-        return F.when(fits, _mask(step, step + length).bitwiseAND(F.col("busy")) == 0)
 
     step = F.array_min(F.filter(F.sequence(F.lit(0), F.lit(STEPS_PER_DAY - 1)), is_free))
     return plus_minutes(utc_midnight("date"), step * STEP_MINUTES)

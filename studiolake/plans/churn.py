@@ -28,7 +28,7 @@ def days_since_last_booking(spark: SparkSession, source: Input) -> DataFrame:
 def churn_definition_overlap(spark: SparkSession, source: Input) -> DataFrame:
     """How far the four meanings of churn agree on the same members."""
     star = open_star(spark, source)
-    return churn.definition_overlap(star.members, star.booking_days, star.policy)
+    return churn.definition_overlap(star.members, star.booking_months, star.policy)
 
 
 def vw_trainer_price_churn_features(spark: SparkSession, source: Input) -> DataFrame:

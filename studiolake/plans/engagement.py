@@ -61,6 +61,11 @@ def approx_rolling_members(spark: SparkSession, source: Input) -> DataFrame:
     return engagement.estimated_rolling_members(star.bookings, star.policy.activity_windows)
 
 
+def lead_time_by_cohort(spark: SparkSession, source: Input) -> DataFrame:
+    """How far ahead each signup cohort booked in its first 30 days, as a sign of commitment."""
+    return engagement.lead_time_by_cohort(open_star(spark, source).member_features_30d)
+
+
 def approx_lead_time_percentiles(spark: SparkSession, source: Input) -> DataFrame:
     """How far ahead members book, as estimated percentiles per tier and class type."""
     star = open_star(spark, source)

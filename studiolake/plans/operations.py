@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studiolake.operators import no_shows, utilization
 from studiolake.operators.ledger import class_sessions
-from studiolake.operators.timetable import MoveRules, proposed_moves
+from studiolake.operators.timetable import MoveRules, proposed_moves, uncovered_slots
 from studiolake.operators.waitlist import waitlist_outcomes
 from studiolake.plans.star import Input, open_star
 
@@ -100,6 +100,15 @@ def waitlist_conversion(spark: SparkSession, source: Input) -> DataFrame:
     )
 
 
+def onboarding_class_gaps(
+    spark: SparkSession, source: Input, class_type: str = "flexibility"
+) -> DataFrame:
+    """The days and time slots that do not offer the class type recommended to new members."""
+    tables = open_star(spark, source).sources
+    sessions = class_sessions(tables["schedules"], tables["classes"], "left")
+    return uncovered_slots(sessions, class_type)
+
+
 def timetable_rebalancing(
     spark: SparkSession, source: Input, rules: MoveRules = MoveRules()
 ) -> DataFrame:

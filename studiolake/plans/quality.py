@@ -1,11 +1,14 @@
 """Reports on the quality of the sources and of the warehouse built from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from studiolake.functions.clock import utc_date
 from studiolake.operators import audits
 from studiolake.operators.validation import UNIQUE_KEY, failing_keys
 from studiolake.plans.star import Input, open_star
 from studiolake.sources.folders import checkpoint
+from studiolake.sources.schemas import MONEY_TOTAL
 
 # The warehouse checks that source rows can fail. The others hold by construction.
 BOOKING_CHECKS = ("not_null:member_id", "not_null:class_id", "booking_before_class", UNIQUE_KEY)
@@ -50,6 +53,30 @@ def booking_date_gaps(spark: SparkSession, source: Input) -> DataFrame:
     return audits.days_without_bookings(open_star(spark, source).bookings)
 
 
+def duplicate_charges(spark: SparkSession, source: Input) -> DataFrame:
+    """Membership dues charged more than once on one day, which inflate the revenue reports."""
+    payments = open_star(spark, source).sources["payments"]
+    dues = payments.where((F.col("payment_type") == "membership") & (F.col("amount") > 0))
+    dated = dues.withColumn("payment_day", utc_date("payment_date"))
+    repeats = audits.repeated_rows(dated, "payment_id", "member_id", "payment_day", "amount")
+    excess = F.col("amount") * (F.col("copies") - 1)
+    return repeats.withColumn("excess_amount", excess.cast(MONEY_TOTAL))
+
+
+def duplicate_sessions(spark: SparkSession, source: Input) -> DataFrame:
+    """Sessions entered more than once, which split a class's bookings and depress fill rates."""
+    schedules = open_star(spark, source).schedules
+    return audits.repeated_rows(schedules, "schedule_id", "class_id", "trainer_id", "scheduled_at")
+
+
+def cancellation_type_agreement(spark: SparkSession, source: Input) -> DataFrame:
+    """How far declared cancellation types agree with the times, by which the reports go."""
+    star = open_star(spark, source)
+    return audits.declared_against_timed_notice(
+        star.sources["cancellations"], star.bookings, star.schedules, star.policy
+    )
+
+
 def validation_failed_rows(spark: SparkSession, source: Input) -> DataFrame:
     """The bookings, sessions and members to repair at the source so that validation passes."""
     star = open_star(spark, source)

@@ -14,7 +14,7 @@ def first_week(star: Star) -> DataFrame:
 def retained_after_30d_by_member(spark: SparkSession, source: Input) -> DataFrame:
     """Whether each member booked again in the second 30 days after signup."""
     star = open_star(spark, source)
-    return retention.retention_flags(star.members, star.booking_days, star.policy)
+    return retention.retention_flags(star.members, star.booking_months, star.policy)
 
 
 def retention_rate_30d_view(spark: SparkSession, source: Input) -> DataFrame:
@@ -40,16 +40,16 @@ def retention_confounders(spark: SparkSession, source: Input) -> DataFrame:
 def cohort_activity(spark: SparkSession, source: Input) -> DataFrame:
     """Active members per signup month and activity month."""
     star = open_star(spark, source)
-    return retention.cohort_activity(star.members, star.bookings)
+    return retention.cohort_activity(star.members, star.booking_months)
 
 
 def cohort_retention_curve(spark: SparkSession, source: Input) -> DataFrame:
     """Each signup cohort's active share, month by month after signup."""
     star = open_star(spark, source)
-    return retention.cohort_curves(star.members, star.bookings, star.policy)
+    return retention.cohort_curves(star.members, star.booking_months, star.policy)
 
 
 def monthly_kpi_backfill(spark: SparkSession, source: Input, months: int = 18) -> DataFrame:
     """The executive KPIs at past month starts, which a refresh does not keep."""
     star = open_star(spark, source)
-    return history.monthly_kpis(star.members, star.ledger, star.booking_days, star.policy, months)
+    return history.monthly_kpis(star.members, star.ledger, star.booking_months, star.policy, months)

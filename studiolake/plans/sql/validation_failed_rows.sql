@@ -1,7 +1,8 @@
 -- uses: fact_bookings, fact_class_sessions
 WITH failures(table_name, check_name, row_id, violations) AS (
     SELECT 'fact_bookings',
-           unnest(['unique_key', 'not_null:member_id', 'not_null:class_id', 'booking_before_class']),
+           unnest(['unique_key', 'not_null:member_id', 'not_null:class_id',
+                   'booking_before_class']),
            booking_id,
            unnest([count(*) - 1, count(*) - count(member_id), count(*) - count(class_id),
                    count(*) FILTER (booking_time > class_time)])

@@ -29,6 +29,12 @@ class Star:
         """Some of the warehouse tables by name."""
         return {name: getattr(self, name) for name in names}
 
+    def use_ledger(self, stored: DataFrame) -> None:
+        """Take the ledger, and the parts of it that reports use, from a stored copy."""
+        self.ledger = stored
+        self.recent_ledger = stored.where(is_recent("booked_at", self.policy))
+        self.onboarding_ledger = self._onboarding(stored)
+
     @cached_property
     def members(self) -> DataFrame:
         return self.sources["members"]
@@ -58,27 +64,29 @@ class Star:
     @cached_property
     def ledger(self) -> DataFrame:
         """Every booking with its outcome counts; see ``operators.ledger``."""
-        outcomes = self.sources["cancellations"], self.sources["attendance"]
-        return ledger.booking_ledger(self.bookings, self.schedules, *outcomes, self.policy)
+        return ledger.booking_ledger(self.bookings, self.schedules, *self._outcomes(), self.policy)
 
     @cached_property
     def recent_ledger(self) -> DataFrame:
         """The ledger of the trailing period, built without tallying older outcomes."""
         recent = self.recent_bookings
-        outcomes = [
-            ledger.from_lowest_booking(self.sources[table], recent)
-            for table in ("cancellations", "attendance")
-        ]
+        outcomes = [ledger.from_lowest_booking(records, recent) for records in self._outcomes()]
         return ledger.booking_ledger(recent, self.schedules, *outcomes, self.policy)
 
+    @cached_property
+    def onboarding_ledger(self) -> DataFrame:
+        """The ledger of members' first days, built without joining their later bookings."""
+        early = self._onboarding(self.bookings)
+        return ledger.booking_ledger(early, self.schedules, *self._outcomes(), self.policy)
+
     @cached_property
     def counted_facts(self) -> DataFrame:
         """The keys and times of ``fact_bookings``, with repeats counted rather than spelt out."""
         return facts.counted_booking_facts(self.ledger, self.schedules)
 
     @cached_property
-    def booking_days(self) -> DataFrame:
-        return ledger.booking_days(self.bookings)
+    def booking_months(self) -> DataFrame:
+        return ledger.booking_months(self.bookings)
 
     @cached_property
     def booking_spans(self) -> DataFrame:
@@ -128,7 +136,7 @@ class Star:
 
     @cached_property
     def member_features_30d(self) -> DataFrame:
-        return features.onboarding_features(self.members, self.ledger, self.schedules, self.policy)
+        return features.onboarding_features(self.members, self.onboarding_ledger, self.schedules)
 
     @cached_property
     def member_lifetime_summary(self) -> DataFrame:
@@ -152,11 +160,7 @@ class Star:
         star = cls(sources, policy)
         for table, frame in warehouse.read_all().items():
             setattr(star, table, frame)
-        star.ledger = ledger.ledger_of_facts(star.fact_bookings)
         star.counted_facts = star.fact_bookings.withColumn("copies", F.lit(1))
-        star.recent_ledger = star.ledger.where(is_recent("booked_at", policy))
-        star.bookings = star.ledger.select("booking_id", "member_id", "schedule_id", "booked_at")
-        star.booking_days = star.fact_activity_daily.select("member_id", "date")
         star.classes = star.dim_classes
         star.schedules = star.fact_class_sessions.select(
             F.col("class_session_id").alias("schedule_id"),
@@ -172,8 +176,17 @@ class Star:
             F.col("membership_type").alias("membership_tier"),
             (~F.col("churned")).alias("is_active"),
         )
+        star.use_ledger(ledger.ledger_of_facts(star.fact_bookings))
+        star.bookings = star.ledger.select("booking_id", "member_id", "schedule_id", "booked_at")
         return star
 
+    def _outcomes(self) -> tuple[DataFrame, DataFrame]:
+        return self.sources["cancellations"], self.sources["attendance"]
+
+    def _onboarding(self, bookings: DataFrame) -> DataFrame:
+        signups = self.members.select("member_id", "join_date")
+        return ledger.soon_after_signup(bookings, signups, self.policy.onboarding_days)
+
 
 Input = Source | Star
 

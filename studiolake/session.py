@@ -43,6 +43,12 @@ def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread small input over when each row of it causes much work."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -37,7 +37,13 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources with some tables swapped for the given frames."""
-        return Sources(self.spark, lambda t: tables[t] if t in tables else self[t], self._live)
+
+        def open_table(table: str) -> DataFrame:
+            return tables[table] if table in tables else self._open_table(table)
+
+        swapped = Sources(self.spark, open_table, self._live)
+        swapped._opened = self._opened | tables
+        return swapped
 
     def reopened(self) -> "Sources":
         """These sources opened afresh, so that files which have arrived since are seen."""

@@ -26,7 +26,7 @@ Writer = Callable[[DataFrame, Batch], None]
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files that keep arriving in ``<folder>/<table>/``.
+    """Parquet files that keep arriving in ``<folder>/<table>/``, or in folders below it.
 
     Attributes:
         files_per_batch: Bounds the work of one micro-batch; further files go into the next.
@@ -41,7 +41,7 @@ class Feed:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table's stream, with its declared schema."""
         reader = spark.readStream.schema(ddl(SOURCE_SCHEMAS[table]))
-        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
         return reader.parquet(f"{self.folder}/{table}")
 
 

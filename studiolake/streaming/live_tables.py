@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studiolake.functions.clock import days_until, utc_date
 from studiolake.functions.rules import is_late, is_present, outcome
-from studiolake.operators.ledger import class_sessions, dated_bookings, from_lowest_booking, sums
+from studiolake.operators.ledger import booking_blocks, class_sessions, from_lowest_booking, sums
 from studiolake.policy import DEFAULT, Policy
 from studiolake.sources.operational import Sources
 from studiolake.sources.store import Batch, TableStore
@@ -190,15 +190,8 @@ def _late_alerts(
 
 def _spell_pieces(bookings: DataFrame, gap: int) -> DataFrame:
     """Sum bookings per member and block of ``gap`` days. No spell can end within a block."""
-    return (
-        dated_bookings(bookings)
-        .groupBy("member_id", F.floor(F.unix_date("date") / gap).alias("block"))
-        .agg(
-            F.min("date").alias("spell_start"),
-            F.max("date").alias("spell_end"),
-            F.count("*").alias("bookings"),
-        )
-        .drop("block")
+    return booking_blocks(bookings, gap).withColumnsRenamed(
+        {"first_date": "spell_start", "last_date": "spell_end"}
     )
 
 

@@ -168,6 +168,8 @@ def awkward_gym(seed: int = 1) -> dict[str, Rows]:
         }
         for key in schedule_ids
     ]
+    for twin in schedules[-3:]:
+        twin.update(class_id=class_ids[0], trainer_id=trainer_ids[0], scheduled_at=at("2024-06-09"))
     starts = {row["schedule_id"]: row["scheduled_at"] for row in schedules}
     signups = {m["member_id"]: m["join_date"] and at(str(m["join_date"])) for m in members}
     bookings = []

@@ -41,7 +41,7 @@ def test_dividing_by_zero_gives_zero_for_shares_and_null_for_quotients(spark):
 
 
 def test_interval_text(spark):
-    texts = {0: "00:00:00", -307: "-00:05:07", 393 * 3600: "393:00:00", 3599: "00:59:59", None: None}
+    texts = {0: "00:00:00", -307: "-00:05:07", 1_414_800: "393:00:00", 3599: "00:59:59", None: None}
     seconds = spark.createDataFrame(pa.table({"seconds": list(texts)}))
     assert dict(rows_of(seconds.select("*", clock.interval_text(F.col("seconds"))))) == texts
 

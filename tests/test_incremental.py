@@ -48,9 +48,11 @@ def test_a_delivery_rewrites_only_the_bookings_that_it_touches(
         attendance=rows("booking_id status", (7, "attended"), (99, "attended")),
     )
     written = []
-    monkeypatch.setattr(
-        store, "upsert", lambda _, facts, *__: written.extend(rows_of(facts["booking_id", "status"]))
-    )
+
+    def record(table, facts, key, batch):
+        written.extend(rows_of(facts.select("booking_id", "status")))
+
+    monkeypatch.setattr(store, "upsert", record)
     merge_booking_delivery(store, "late", Sources.from_files(spark, late_outcome))
     assert written == [(7, "attended")]
 

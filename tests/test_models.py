@@ -63,7 +63,7 @@ def test_churn_score_holds_up_on_later_members_and_is_stored(spark, sample, stor
     members = table_of(scored.drop("churned")).merge(early_behaviour(spark, sample))
     train, test = members[members.split == "train"], members[members.split == "test"]
     assert train.cohort_month.max() == day("2023-12-01")
-    assert (test.cohort_month.min(), test.cohort_month.max()) == (day("2024-01-01"), day("2024-03-01"))
+    assert set(test.cohort_month) == {day("2024-01-01"), day("2024-02-01"), day("2024-03-01")}
     area = area_under_roc(test.churn_probability, test.churned)
     assert area > area_under_roc(-test.booking_count_30d, test.churned) - 0.02
     assert train.churn_probability.mean() == pytest.approx(train.churned.mean(), abs=0.01)
@@ -76,7 +76,8 @@ def test_churn_score_holds_up_on_later_members_and_is_stored(spark, sample, stor
     sources = Sources.from_files(spark, sample)
     flipped = F.expr("if(join_date < '2024-01-01', is_active, NOT is_active)")
     relabelled = sources.replacing(members=sources["members"].withColumn("is_active", flipped))
-    assert_same_rows(churn.early_churn_score(spark, relabelled).drop("churned"), scored.drop("churned"))
+    rescored = churn.early_churn_score(spark, relabelled)
+    assert_same_rows(rescored.drop("churned"), scored.drop("churned"))
 
 
 def test_no_show_risk_beats_the_training_share_on_held_out_sessions(spark, sample, store):
@@ -93,7 +94,8 @@ def test_no_show_risk_beats_the_training_share_on_held_out_sessions(spark, sampl
 def test_a_members_record_holds_only_what_was_known_before_the_booking_day(spark, awkward):
     star = Star(Sources.from_files(spark, awkward))
     sessions = class_sessions(star.schedules, star.classes, "left")
-    features = no_shows.booking_features(star.ledger, sessions, star.members).collect()
+    held = no_shows.held_bookings(star.ledger, sessions)
+    features = no_shows.with_member_records(held, star.members).collect()
     assert len(features) > 400
     for booking in features:
         morning = min(booking.booking_date, booking.class_date)

@@ -1,6 +1,5 @@
 """Timetable proposals, reconstructed waitlists and attributed payments."""
 
-from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
@@ -68,7 +67,7 @@ def test_no_proposed_move_gives_a_trainer_two_sessions_at_once(spark, request, d
     gain = F.col("to_slot_fill_rate") - F.col("from_slot_fill_rate")
     proposals = rows_of(moves.select("schedule_id", "trainer_id", "proposed_start", gain))
     assert proposals or data != "sample"
-    assert set(Counter((trainer, start.date()) for _, trainer, start, _ in proposals).values()) <= {1}
+    assert len({(trainer, start.date()) for _, trainer, start, _ in proposals}) == len(proposals)
     for key, trainer, start, gained in proposals:
         _, current_start, minutes = timetable[key]
         assert start.date() == current_start.date() >= day("2024-07-03") and gained > 0.049
@@ -87,7 +86,8 @@ def test_a_freed_seat_goes_to_the_first_who_is_still_waiting(spark, gym):
         ),
         cancellations=rows("booking_id cancelled_at", (2, at("2024-05-05")), (1, at("2024-05-06"))),
     )
-    assert_same_rows(waitlist_conversion(spark, folder), [(day("2024-05-01"), 1, 3, 1, 1, 1, 1 / 3)])
+    one_of_each = (day("2024-05-01"), 1, 3, 1, 1, 1, 1 / 3)
+    assert_same_rows(waitlist_conversion(spark, folder), [one_of_each])
 
 
 def test_payments_follow_what_the_member_used_that_month(spark, gym):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from studiolake.operators.skew import repeat_rows, running_totals
 from studiolake.plans import REPORTS
-from studiolake.session import report_frame
+from studiolake.session import report_frame, task_count
 from studiolake.sources.operational import Sources
 from tests.comparing import assert_same_rows, rows_of
 
@@ -69,7 +69,7 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     repeated = repeat_rows(counted, rows_per_chunk=10)
     placed = rows_of(repeated.withColumn("task", F.spark_partition_id()))
     assert Counter(name for name, _ in placed) == dict(counts[1:])
-    fair_share = len(placed) / spark.sparkContext.defaultParallelism
+    fair_share = len(placed) / task_count(spark)
     assert max(Counter(task for _, task in placed).values()) <= 2 * fair_share + 100
 
 

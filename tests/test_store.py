@@ -36,7 +36,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store, pa
 def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, store, pairs):
     store.replace("pairs", pairs((1, "old")))
     value = F.when(F.col("id") == 99, F.raise_error("lost")).otherwise("new")
-    failing = spark.range(100, numPartitions=4).select(F.col("id").alias("key"), value.alias("value"))
+    failing = spark.range(100, numPartitions=4).select("id", value).toDF("key", "value")
     with pytest.raises(PySparkException):
         store.replace("pairs", failing)
     with pytest.raises(PySparkException):

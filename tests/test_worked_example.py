@@ -94,8 +94,8 @@ def test_the_policy_moves_the_thresholds(spark, small_gym):
 
 
 def test_calendar_uses_iso_weeks(spark, gym):
-    folder = gym(bookings=rows("booking_id booked_at", (1, at("2021-01-03")), (2, at("2021-01-04"))))
-    assert rows_of(REPORTS["dim_time"](spark, folder)) == [
+    bookings = rows("booking_id booked_at", (1, at("2021-01-03")), (2, at("2021-01-04")))
+    assert rows_of(REPORTS["dim_time"](spark, gym(bookings=bookings))) == [
         (day("2021-01-03"), 6, 53, 1, 1, True),
         (day("2021-01-04"), 0, 1, 1, 1, False),
     ]
