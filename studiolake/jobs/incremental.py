@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.operators.audits import union_all
-from studiolake.operators.ledger import from_lowest_booking
+from studiolake.operators.lookups import from_lowest_booking, rows_matching
 from studiolake.plans.star import Star
 from studiolake.policy import DEFAULT, Policy
 from studiolake.session import side_by_side
@@ -30,7 +30,8 @@ def merge_booking_delivery(
     rebuilt from everything received for them, and replace their stored rows.
 
     Every write is recorded under the delivery's ``name``. Merging a delivery again, in whole or
-    after a stop, does only what is still missing.
+    after a stop, does only what is still missing. The store must not also be the target of a
+    full refresh; begin with the whole history as the first delivery.
     """
     batch = Batch(f"delivery {name}")
     if store.has_applied("fact_bookings", batch):
@@ -45,12 +46,11 @@ def merge_booking_delivery(
     side_by_side(store.spark, receive, DELIVERED_TABLES)
     with shared_folder(store.spark).scratch("delivery") as scratch:
         ids = union_all(delivery[table].select("booking_id") for table in DELIVERED_TABLES)
-        # Once written, the ids have a known size, and Spark broadcasts them if they are few.
         touched = scratch.keep("touched", ids.distinct())
 
         def history(table: str) -> DataFrame:
             received = from_lowest_booking(store.read(f"received_{table}"), touched)
-            return scratch.keep(table, received.join(touched, "booking_id", "left_semi"))
+            return scratch.keep(table, rows_matching(received, touched, "booking_id"))
 
         affected = delivery.replacing(**side_by_side(store.spark, history, DELIVERED_TABLES))
         store.upsert("fact_bookings", Star(affected, policy).fact_bookings, ["booking_id"], batch)

@@ -114,15 +114,6 @@ def attendance_from_check_ins(bookings: DataFrame, check_ins: DataFrame) -> Data
     )
 
 
-def from_lowest_booking(records: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out records whose ``booking_id`` is below all wanted ones, ahead of a join on it.
-
-    The join's result is the same for any ids. When ids grow with time and the wanted ones are
-    recent, the bound drops most of the history before any shuffle.
-    """
-    return records.where(F.col("booking_id") >= wanted.agg(F.min("booking_id")).scalar())
-
-
 def first_cancellations(cancellations: DataFrame) -> DataFrame:
     """Each booking's earliest ``cancelled_at``."""
     return cancellations.groupBy("booking_id").agg(F.min("cancelled_at").alias("cancelled_at"))

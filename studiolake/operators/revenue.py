@@ -124,6 +124,8 @@ def _split_cents(account: list[str]) -> Column:
     through = F.sum("sessions").over(whole.orderBy("class_type"))
 
     def cents_for(sessions: Column) -> Column:
-        return F.floor(F.col("cents") * sessions / total)
+        # Cut toward zero, so that a refund is split exactly like the charge that it undoes.
+        product = F.col("cents") * sessions
+        return (product - product % total) / total
 
     return cents_for(through) - cents_for(through - F.col("sessions"))

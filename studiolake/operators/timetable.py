@@ -13,16 +13,14 @@ from studiolake.functions.clock import (
     utc_date,
     utc_midnight,
 )
-from studiolake.functions.masks import bit_span, overlaps
 from studiolake.functions.rules import ATTENDED, CANCELLED, UTILIZATION_SLOTS, is_past, takes_place
 from studiolake.operators.ledger import class_sessions
 from studiolake.operators.utilization import fill_percent, session_minutes
 from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
 
-# A trainer's day is a bit mask of half hours.
-STEP_MINUTES = 30
-STEPS_PER_DAY = 24 * 60 // STEP_MINUTES
+# A moved session starts on a half hour within a regular time slot.
+START_MINUTES = [minute for span in UTILIZATION_SLOTS.spans.values() for minute in range(*span, 30)]
 # Equally booked candidates are admitted in this many lots, in place of one by one.
 LOTS = 1024
 
@@ -94,7 +92,7 @@ def proposed_moves(
         .where((F.col("capacity") > 0) & (F.col("booked_percent") <= rules.max_booked_percent))
         .join(trainers, "trainer_id", "left_semi")
         .join(_better_slots(sessions, policy, rules), ["class_type", "from_slot"])
-        .join(_busy_steps(sessions, first_day, end_day), ["trainer_id", "date"])
+        .join(_next_duties(sessions, first_day, end_day), ["trainer_id", "date"])
         .withColumn("proposed_start", _earliest_free_start())
         .where(F.col("proposed_start").isNotNull())
     )
@@ -177,35 +175,36 @@ def _better_slots(sessions: DataFrame, policy: Policy, rules: MoveRules) -> Data
     )
 
 
-def _busy_steps(sessions: DataFrame, first_day: date, end_day: date) -> DataFrame:
-    """Per trainer and planned day, the mask of half hours that any of their sessions touches."""
+def _next_duties(sessions: DataFrame, first_day: date, end_day: date) -> DataFrame:
+    """Per trainer and planned day, when the trainer is next busy as seen from each start time.
+
+    A day takes one value per start time, however many sessions the trainer has on it.
+    """
     first = F.greatest("date", F.lit(first_day))
     last = F.least(utc_date("ends_at"), F.lit(end_day))
-
-    def steps_into_day(instant: str) -> Column:
-        return micros_between(utc_midnight("date"), instant) / (STEP_MINUTES * MICROS_PER_MINUTE)
-
-    start, end = F.floor(steps_into_day("scheduled_at")), F.ceil(steps_into_day("ends_at"))
+    end, start = F.col("end_minute"), F.col("scheduled_at")
+    busy_from = [F.min(F.when(end > minute, start)) for minute in START_MINUTES]
+    end_minute = micros_between(utc_midnight("date"), "ends_at") / MICROS_PER_MINUTE
     return (
         sessions.where(first <= last)
         .withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
         .withColumn("date", F.date_from_unix_date("day"))
+        .withColumn("end_minute", end_minute)
         .groupBy("trainer_id", "date")
-        .agg(F.bit_or(bit_span(start, end, STEPS_PER_DAY)).alias("busy"))
+        .agg(F.array(*busy_from).alias("busy_from"))
     )
 
 
 def _earliest_free_start() -> Column:
-    def is_free(step: Column) -> Column:
-        end = step + F.ceil(F.col("minutes") / STEP_MINUTES)
-        return (
-            (UTILIZATION_SLOTS.of_minute(step * STEP_MINUTES) == F.col("to_slot"))
-            & (end <= STEPS_PER_DAY)
-            & ~overlaps(bit_span(step, end, STEPS_PER_DAY), F.col("busy"))
-        )
+    """The first start in the new slot that lets the session end before the next duty and day."""
+
+    def if_free(minute: Column, busy_from: Column) -> Column:
+        start = plus_minutes(utc_midnight("date"), minute)
+        free_until = F.least(busy_from, utc_midnight(F.date_add("date", 1)))
+        fits = plus_minutes(start, F.col("minutes")) <= free_until
+        return F.when(fits & (UTILIZATION_SLOTS.of_minute(minute) == F.col("to_slot")), start)
 
-    step = F.array_min(F.filter(F.sequence(F.lit(0), F.lit(STEPS_PER_DAY - 1)), is_free))
-    return plus_minutes(utc_midnight("date"), step * STEP_MINUTES)
+    return F.array_min(F.zip_with(F.lit(START_MINUTES), "busy_from", if_free))
 
 
 def _within_quota(moves: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from studiolake.functions.clock import utc_date
 from studiolake.functions.rules import is_recent
 from studiolake.operators import dimensions, facts, features, ledger, utilization
+from studiolake.operators.lookups import from_lowest_booking
 from studiolake.policy import DEFAULT, Policy
 from studiolake.sources.operational import Source, Sources, open_sources
 from studiolake.sources.warehouse import Warehouse
@@ -70,7 +71,7 @@ class Star:
     def recent_ledger(self) -> DataFrame:
         """The ledger of the trailing period, built without tallying older outcomes."""
         recent = self.recent_bookings
-        outcomes = [ledger.from_lowest_booking(records, recent) for records in self._outcomes()]
+        outcomes = [from_lowest_booking(records, recent) for records in self._outcomes()]
         return ledger.booking_ledger(recent, self.schedules, *outcomes, self.policy)
 
     @cached_property

@@ -16,6 +16,11 @@ Result = TypeVar("Result")
 RUNTIME_SETTINGS = {
     # A hot key in a row-level join is split even when an aggregate on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids and times shrink about this much in Parquet. Without the factor, Spark takes a table
+    # of millions of rows for small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # A join needs no sort if every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, microsecond timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

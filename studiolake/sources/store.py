@@ -116,6 +116,13 @@ class TableStore:
         """
         self._add(table, rows, list(key), batch)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table as one part, so that readers have no superseded rows to leave out."""
+        if self.exists(table):
+            manifest = self._manifest(table)
+            self._fold(table, manifest, start=0)
+            self._publish(table, manifest, batch=None)
+
     def obsolete_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses, for the owner's retention job."""
         used = {part.folder for part in self._manifest(table).parts}
@@ -132,11 +139,13 @@ class TableStore:
         manifest.schema = manifest.schema or dict(rows.dtypes)
         manifest.parts.append(self._write_part(table, conform(rows, table, manifest.schema)))
         if len(manifest.parts) > MAX_PARTS:
-            start = _first_part_to_fold(manifest.parts)
-            folded = self._read_parts(manifest, manifest.parts[start:]).hint("rebalance")
-            manifest.parts[start:] = [self._write_part(table, folded)]
+            self._fold(table, manifest, _first_part_to_fold(manifest.parts))
         self._publish(table, manifest, batch)
 
+    def _fold(self, table: str, manifest: _Manifest, start: int) -> None:
+        folded = self._read_parts(manifest, manifest.parts[start:]).hint("rebalance")
+        manifest.parts[start:] = [self._write_part(table, folded)]
+
     def _read_parts(self, manifest: _Manifest, parts: list[_Part]) -> DataFrame:
         def scan(*chosen: _Part) -> DataFrame:
             paths = [self.root.path_of(part.folder) for part in chosen]

@@ -1,7 +1,6 @@
 """Reading arriving files as streams, and writing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from os import PathLike
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from studiolake.session import apply_defaults
-from studiolake.sources.folders import shared_folder
+from studiolake.sources.folders import Folder, shared_folder
 from studiolake.sources.schemas import SOURCE_SCHEMAS, ddl
 from studiolake.sources.store import Batch, TableStore
 
@@ -21,7 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-Writer = Callable[[DataFrame, Batch], None]
+Writer = Callable[[DataFrame, Batch, Folder], None]
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ class Feed:
 def maintain(
     table: str, store: TableStore, feed: Feed, changes: DataFrame, write: Writer
 ) -> StreamingQuery:
-    """Start handing the changed rows of each micro-batch to ``write``.
+    """Start handing the changed rows of each micro-batch to ``write``, with a scratch folder.
 
     Progress and state are kept beside the table, so starting again resumes. Spark repeats a
     batch that was under way at a stop; it is written only if the table does not hold it yet.
@@ -61,7 +60,8 @@ def maintain(
             # The rows must still be computed, or the batch's state would never be saved.
             rows.write.format("noop").mode("append").save()
         else:
-            write(rows, batch)
+            with shared_folder(store.spark).scratch("batch") as scratch:
+                write(rows, batch, scratch)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     return (
@@ -71,14 +71,3 @@ def maintain(
         .trigger(**trigger)
         .start()
     )
-
-
-@contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """A batch's rows as read back from the shared folder, for joining to a large table.
-
-    Spark then knows their size and broadcasts them if they are few, in place of shuffling the
-    large table for every batch.
-    """
-    with shared_folder(spark).scratch("batch") as scratch:
-        yield scratch.keep("rows", rows)

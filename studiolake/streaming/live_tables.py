@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studiolake.functions.clock import days_until, utc_date
 from studiolake.functions.rules import is_late, is_present, outcome
-from studiolake.operators.ledger import booking_blocks, class_sessions, from_lowest_booking, sums
+from studiolake.operators.ledger import booking_blocks, class_sessions, sums
+from studiolake.operators.lookups import rows_matching
 from studiolake.policy import DEFAULT, Policy
+from studiolake.sources.folders import Folder
 from studiolake.sources.operational import Sources
 from studiolake.sources.store import Batch, TableStore
-from studiolake.streaming.feed import Feed, maintain, staged
+from studiolake.streaming.feed import Feed, maintain
 
 BOOKING_STATUS = "booking_status"
 DAILY_BOOKINGS = "daily_bookings"
@@ -62,7 +64,7 @@ def follow_booking_status(feed: Feed, store: TableStore) -> StreamingQuery:
         )
     )
 
-    def write(rows: DataFrame, batch: Batch) -> None:
+    def write(rows: DataFrame, batch: Batch, _: Folder) -> None:
         store.upsert(BOOKING_STATUS, rows.where("booked").drop("booked"), ["booking_id"], batch)
 
     return maintain(BOOKING_STATUS, store, feed, statuses, write)
@@ -75,15 +77,13 @@ def follow_daily_bookings(feed: Feed, store: TableStore, lookups: Sources) -> St
     have one row per day and type, so they serve as the state and are rewritten whole.
     """
     key = ["booking_date", "class_type"]
-    sessions = class_sessions(lookups["schedules"], lookups["classes"])
-
-    def write(bookings: DataFrame, batch: Batch) -> None:
-        counts = (
-            bookings.groupBy(utc_date("booked_at").alias("booking_date"), "schedule_id")
-            .agg(F.count("*").alias("bookings"))
-            .join(sessions, "schedule_id", "left")
-            .select(*key, "bookings")
-        )
+
+    def write(bookings: DataFrame, batch: Batch, scratch: Folder) -> None:
+        by_session = bookings.groupBy(utc_date("booked_at").alias("booking_date"), "schedule_id")
+        added = scratch.keep("added", by_session.agg(F.count("*").alias("bookings")))
+        schedules = rows_matching(lookups["schedules"], added, "schedule_id")
+        sessions = class_sessions(schedules, lookups["classes"])
+        counts = added.join(sessions, "schedule_id", "left").select(*key, "bookings")
         if store.exists(DAILY_BOOKINGS):
             counts = counts.unionByName(store.read(DAILY_BOOKINGS))
         store.replace(DAILY_BOOKINGS, counts.groupBy(*key).agg(*sums("bookings")), batch)
@@ -101,10 +101,10 @@ def follow_session_fill(feed: Feed, store: TableStore, lookups: Sources) -> Stre
         .agg(F.count("*").alias("checked_in"), F.max("check_in_time").alias("last_check_in"))
     )
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        with staged(store.spark, rows) as changed:
-            fills = _session_fills(changed, lookups["schedules"])
-            store.upsert(SESSION_FILL, fills, ["schedule_id"], batch)
+    def write(rows: DataFrame, batch: Batch, scratch: Folder) -> None:
+        changed = scratch.keep("changed", rows)
+        schedules = rows_matching(lookups["schedules"], changed, "schedule_id")
+        store.upsert(SESSION_FILL, _session_fills(changed, schedules), ["schedule_id"], batch)
 
     return maintain(SESSION_FILL, store, feed, head_counts, write)
 
@@ -118,14 +118,15 @@ def follow_late_cancellations(
     """
     event = ["booking_id", "cancelled_at"]
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        with staged(store.spark, rows.distinct()) as events:
-            bookings = from_lowest_booking(lookups["bookings"], events)
-            if store.exists(LATE_CANCELLATIONS):
-                raised = from_lowest_booking(store.read(LATE_CANCELLATIONS), events)
-                events = events.join(raised, event, "left_anti")
-            alerts = _late_alerts(events, bookings, lookups["schedules"], policy)
-            store.append(LATE_CANCELLATIONS, alerts, batch)
+    def write(rows: DataFrame, batch: Batch, scratch: Folder) -> None:
+        events = scratch.keep("events", rows.distinct())
+        bookings = rows_matching(lookups["bookings"], events, "booking_id")
+        if store.exists(LATE_CANCELLATIONS):
+            raised = rows_matching(store.read(LATE_CANCELLATIONS), events, *event)
+            events = events.join(raised, event, "left_anti")
+        new = scratch.keep("new", events.join(bookings, "booking_id"))
+        schedules = rows_matching(lookups["schedules"], new, "schedule_id")
+        store.append(LATE_CANCELLATIONS, _late_alerts(new, schedules, policy), batch)
 
     cancellations = feed.read(store.spark, "cancellations").select(*event).dropna()
     return maintain(LATE_CANCELLATIONS, store, feed, cancellations, write)
@@ -141,12 +142,12 @@ def follow_activity_spells(
     """
     gap = policy.churn_days
 
-    def write(bookings: DataFrame, batch: Batch) -> None:
-        with staged(store.spark, _spell_pieces(bookings, gap)) as pieces:
-            if store.exists(ACTIVITY_SPELLS):
-                known = store.read(ACTIVITY_SPELLS).join(pieces, "member_id", "left_semi")
-                pieces = pieces.unionByName(known)
-            store.upsert(ACTIVITY_SPELLS, _joined_spells(pieces, gap), ["member_id"], batch)
+    def write(bookings: DataFrame, batch: Batch, scratch: Folder) -> None:
+        pieces = scratch.keep("pieces", _spell_pieces(bookings, gap))
+        if store.exists(ACTIVITY_SPELLS):
+            known = rows_matching(store.read(ACTIVITY_SPELLS), pieces, "member_id")
+            pieces = pieces.unionByName(known)
+        store.upsert(ACTIVITY_SPELLS, _joined_spells(pieces, gap), ["member_id"], batch)
 
     return maintain(ACTIVITY_SPELLS, store, feed, feed.read(store.spark, "bookings"), write)
 
@@ -170,12 +171,9 @@ def _session_fills(head_counts: DataFrame, schedules: DataFrame) -> DataFrame:
     )
 
 
-def _late_alerts(
-    events: DataFrame, bookings: DataFrame, schedules: DataFrame, policy: Policy
-) -> DataFrame:
+def _late_alerts(cancelled_bookings: DataFrame, schedules: DataFrame, policy: Policy) -> DataFrame:
     return (
-        events.join(bookings, "booking_id")
-        .join(schedules, "schedule_id")
+        cancelled_bookings.join(schedules, "schedule_id")
         .where(is_late("cancelled_at", "scheduled_at", policy))
         .select(
             "booking_id",

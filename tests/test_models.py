@@ -80,6 +80,14 @@ def test_churn_score_holds_up_on_later_members_and_is_stored(spark, sample, stor
     assert_same_rows(rescored.drop("churned"), scored.drop("churned"))
 
 
+def test_every_member_of_corrupt_tables_gets_a_calibrated_churn_score(spark, awkward):
+    members = table_of(churn.early_churn_score(spark, awkward))
+    assert len(members) == len(datasets.awkward_gym()["members"])
+    assert members.churn_probability.between(0, 1).all()
+    train = members[members.split == "train"]
+    assert train.churn_probability.mean() == pytest.approx(train.churned.mean(), abs=0.01)
+
+
 def test_no_show_risk_beats_the_training_share_on_held_out_sessions(spark, sample, store):
     risks = table_of(no_shows.no_show_risk(spark, sample, store))
     assert risks.booking_id.is_unique and risks.no_show_probability.between(0, 1).all()
@@ -122,8 +130,10 @@ def test_outcomes_after_the_cut_off_do_not_change_the_risk_of_earlier_bookings(s
     assert_same_rows(without, with_outcomes)
 
 
-def test_segments_are_compact_ordered_and_independent_of_partitioning(spark, sample):
-    scores = Star(Sources.from_files(spark, sample)).member_engagement_features
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_segments_are_compact_ordered_and_independent_of_partitioning(spark, request, data):
+    folder = request.getfixturevalue(data)
+    scores = Star(Sources.from_files(spark, folder)).member_engagement_features
     segmented = segments.segment_members(scores, 4)
     members = table_of(segmented)
     points = members[list(segments.SCORES)]

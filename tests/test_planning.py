@@ -1,7 +1,11 @@
 """Timetable proposals, reconstructed waitlists and attributed payments."""
 
+import random
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from statistics import mean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +81,89 @@ def test_no_proposed_move_gives_a_trainer_two_sessions_at_once(spark, request, d
                 assert offset >= minutes or -offset >= other_minutes
 
 
+def random_timetable(seed: int) -> dict[str, list[dict]]:
+    """Made-up sessions around the reporting date that fill better the later they start."""
+    rng = random.Random(seed)
+    classes = rows(
+        "class_id class_type duration_minutes",
+        *[(1, "cardio", 45), (2, "cardio", None), (3, "hiit", 200), (4, None, 30), (5, "hiit", 0)],
+    )
+    schedules, bookings = [], []
+    for key in range(600):
+        hours = rng.randrange(20, 96) / 4
+        start = at("2024-07-01") + timedelta(days=rng.randrange(-9, 9), hours=hours)
+        schedules += rows(
+            "schedule_id class_id trainer_id scheduled_at capacity status",
+            (
+                key,
+                rng.choice([1, 1, 2, 3, 3, 4, 5, 404, None]),
+                rng.choice([*range(8), None]),
+                start,
+                rng.choice([4, 4, 4, 0, None]),
+                rng.choice(["scheduled", "scheduled", None, "cancelled"]),
+            ),
+        )
+        for _ in range(rng.randrange(int(hours / 3))):
+            bookings += rows("booking_id schedule_id", (len(bookings), key))
+    return {
+        "trainers": rows("trainer_id", *[(key,) for key in range(7)]),
+        "classes": classes,
+        "schedules": schedules,
+        "bookings": bookings,
+        "attendance": [booking | {"status": "attended"} for booking in bookings],
+    }
+
+
+def moves_by_brute_force(tables: dict[str, list[dict]]) -> list[tuple]:
+    """The moves when every booking is attended, all sessions are in range and no quota binds."""
+    slots = {"morning": (6, 12), "afternoon": (12, 16.5), "evening": (16.5, 21)}
+    classes = {row["class_id"]: row for row in tables["classes"]}
+    seats = Counter(row["schedule_id"] for row in tables["bookings"])
+    sessions, fills = [], defaultdict(list)
+    for row in tables["schedules"]:
+        described = classes.get(row["class_id"], {"class_type": None, "duration_minutes": None})
+        if row["status"] == "cancelled" or described["duration_minutes"] == 0:
+            continue
+        session = SimpleNamespace(**row, kind=described["class_type"], start=row["scheduled_at"])
+        session.length = timedelta(minutes=described["duration_minutes"] or 60)
+        hour = session.start.hour + session.start.minute / 60
+        session.slot = next((s for s, (first, end) in slots.items() if first <= hour < end), "off")
+        session.fill = min(seats[session.schedule_id] * 25, 100)
+        sessions.append(session)
+        if session.capacity and session.kind and session.start < at("2024-07-01"):
+            fills[session.kind, session.slot].append(session.fill)
+
+    moves = {}
+    for session in sorted(sessions, key=lambda s: (s.fill, s.schedule_id)):
+        here = fills[session.kind, session.slot]
+        crowded = [slot for slot in slots if 100 in fills[session.kind, slot]]
+        movable = session.capacity and session.fill <= 50 and session.trainer_id in range(7)
+        if not (here and crowded and movable and session.start >= at("2024-07-03")):
+            continue
+        best, slot = max((mean(fills[session.kind, slot]), slot) for slot in crowded)
+        midnight = session.start.replace(hour=0, minute=0)
+        for half_hours in range(*[int(2 * hour) for hour in slots[slot]]):
+            start = midnight + timedelta(hours=half_hours / 2)
+            clash = any(
+                start < other.start + other.length and other.start < start + session.length
+                for other in sessions
+                if other.trainer_id == session.trainer_id
+            )
+            if best - mean(here) >= 5 and not clash:
+                moves.setdefault((session.trainer_id, midnight), (session.schedule_id, start))
+    return list(moves.values())
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_moves_equal_those_found_by_brute_force(spark, gym, seed):
+    tables = random_timetable(seed)
+    ample_quota = MoveRules(lookback_days=10, horizon_days=1000)
+    moves = timetable_rebalancing(spark, gym(**tables), ample_quota)
+    expected = moves_by_brute_force(tables)
+    assert len(expected) > 5
+    assert_same_rows(moves.select("schedule_id", "proposed_start"), expected)
+
+
 def test_a_freed_seat_goes_to_the_first_who_is_still_waiting(spark, gym):
     folder = gym(
         schedules=rows("schedule_id scheduled_at capacity", (1, at("2024-05-10 18:00"), 1)),

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from studiolake.operators import lookups
 from studiolake.operators.skew import repeat_rows, running_totals
 from studiolake.plans import REPORTS
 from studiolake.session import report_frame, task_count
@@ -24,6 +25,18 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """A session in which nothing is small enough to broadcast and a few kilobytes are skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    return session
+
+
 def scanned_tables(plan: str) -> Counter:
     return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
 
@@ -48,6 +61,36 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_gym, plan_of):
     assert len(re.findall(r"row_number\(\), 2, Partial", plan)) == 2
 
 
+def test_both_branches_of_the_fact_table_share_one_tally(spark, awkward, plan_of):
+    facts = REPORTS["fact_bookings"](spark, awkward)
+    facts.collect()
+    assert re.search(r"ReusedExchange .*\nOutput .*booking_id.*count.*min", plan_of(facts))
+
+
+@pytest.mark.parametrize("report", ["fact_bookings", "member_features_30d", "class_reminders"])
+def test_row_level_joins_on_a_hot_key_are_split(as_if_large, small_gym, plan_of, report):
+    key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    bookings = as_if_large.range(60_000, numPartitions=8).select(
+        F.col("id").alias("booking_id"),
+        key.alias("member_id"),
+        key.alias("schedule_id"),
+        F.timestamp_seconds(1_704_067_200 + F.col("id")).alias("booked_at"),
+    )
+    sources = Sources.from_files(as_if_large, small_gym).replacing(bookings=bookings)
+    result = REPORTS[report](as_if_large, sources)
+    result.toArrow()
+    assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+def test_lookup_keys_are_broadcast_only_if_few(as_if_large, plan_of, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", limit)
+    wanted = report_frame(as_if_large, [(1,), (1,), (None,)], "id bigint")
+    matching = lookups.rows_matching(as_if_large.range(5), wanted, "id")
+    assert ("Broadcast" in plan_of(matching)) == broadcast
+    assert rows_of(matching) == [(1,)]
+
+
 def test_a_trillion_combinations_of_one_bookings_records_are_counted_not_formed(spark, small_gym):
     records = spark.range(10**6).withColumn("booking_id", F.lit(5).cast("long"))
     class_time = 1_718_046_000

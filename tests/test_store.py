@@ -71,6 +71,15 @@ def test_upserts_behave_like_a_dictionary_across_folding(store, pairs, monkeypat
     assert len({file.rsplit("/", 1)[0] for file in store.read("pairs").inputFiles()}) <= 3
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(store, pairs):
+    for number in (0, 1):
+        store.upsert("pairs", pairs((1, str(number))), ["key"], Batch("feed", number))
+    store.compact("pairs")
+    store.upsert("pairs", pairs((1, "replayed")), ["key"], Batch("feed", 0))
+    assert_same_rows(store.read("pairs"), [(1, "1")])
+    assert len(store.obsolete_folders("pairs")) == 2
+
+
 def test_appends_and_upserts_cannot_be_mixed(store, pairs):
     for _ in range(2):
         store.append("pairs", pairs((1, "a")))
