@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studiolake.jobs import extract, incremental, refresh, validate
 from studiolake.models import churn, no_shows, segments
 from studiolake.plans import REPORTS, Star
+from studiolake.plans.stored import stored_star
 from studiolake.plans.tables import with_check_ins
 from studiolake.policy import Policy
 from studiolake.session import start_session
@@ -65,8 +66,6 @@ class Run:
     def validate(self) -> int:
         """Run the quality checks on a stored warehouse."""
         checks = validate.validate_warehouse(Warehouse(self._holder(self.options.target)))
-        if not checks:
-            raise SchemaError("the target holds no warehouse table")
         self._emit(validate.check_report(self.spark, checks))
         return SUCCESS if all(check.passed for check in checks) else CHECKS_FAILED
 
@@ -114,7 +113,7 @@ class Run:
         if self.options.warehouse is None:
             return Star(self._sources(), self.policy)
         warehouse = Warehouse(self._holder(self.options.warehouse))
-        return Star.stored(warehouse, self._sources(), self.policy)
+        return stored_star(warehouse, self._sources(), self.policy)
 
     def _store(self) -> TableStore:
         return TableStore(self.spark, self.options.target)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studiolake.operators.audits import union_all
 from studiolake.plans import churn, engagement, operations, retention, revenue
 from studiolake.plans.star import Star
+from studiolake.plans.stored import stored_star
 from studiolake.policy import DEFAULT, Policy
 from studiolake.session import side_by_side
 from studiolake.sources.folders import checkpoint
@@ -59,7 +60,7 @@ class KpiCatalog:
         versions = self._warehouse_versions()
         sources = self._sources.reopened()
         if self._warehouse:
-            star = Star.stored(self._warehouse, sources, self._policy)
+            star = stored_star(self._warehouse, sources, self._policy)
         else:
             star = Star(sources, self._policy)
         self._computed.clear()

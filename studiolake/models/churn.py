@@ -32,7 +32,7 @@ SCORE_INPUTS = {
     "attendance": "attendance_rate_30d",
     "no_shows": "no_show_rate_30d",
     "late_cancels": "late_cancel_rate_30d",
-    "log_lead_hours": "asinh(avg_booking_lead_time / 3600)",
+    "log_lead_hours": "sign(avg_booking_lead_time) * log1p(abs(avg_booking_lead_time) / 3600)",
 }
 
 

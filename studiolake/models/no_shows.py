@@ -19,7 +19,7 @@ INPUTS = {
     # The member's log odds of a no-show so far, starting from one miss and four visits.
     "record": "rint(8 * ln((missed_before + 1) / (held_before - missed_before + 4)))",
     "experience": "rint(log1p(held_before))",
-    "log_lead_hours": "rint(asinh(lead_hours))",
+    "log_lead_hours": "rint(sign(lead_hours) * log1p(abs(lead_hours)))",
     "log_tenure": "rint(log1p(tenure_days))",
     "stranger": "tenure_days IS NULL",
     "weekend": "weekday(class_date) >= 5",

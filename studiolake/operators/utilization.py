@@ -26,13 +26,19 @@ def fill_percent(seats: Column) -> Column:
     return F.when(capacity > 0, percent).otherwise(0).cast("int")
 
 
-def session_usage(schedules: DataFrame, ledger: DataFrame, policy: Policy) -> DataFrame:
-    """Every session with its ``attended_count``, ``fill_percent`` and recent bookings."""
+def recent_counts(policy: Policy) -> list[Column]:
+    """Aggregates of the ledger: ``recent_bookings``, and ``recent_attended`` among them."""
     recent = is_recent("booked_at", policy)
-    counts = ledger.groupBy("schedule_id").agg(
-        F.sum("attended").alias("attended_count"),
+    return [
         F.sum(F.when(recent, F.col("facts"))).alias("recent_bookings"),
         F.sum(F.when(recent, F.col("attended"))).alias("recent_attended"),
+    ]
+
+
+def session_usage(schedules: DataFrame, ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Every session with its ``attended_count``, ``fill_percent`` and recent bookings."""
+    counts = ledger.groupBy("schedule_id").agg(
+        F.sum("attended").alias("attended_count"), *recent_counts(policy)
     )
     attended = zero_if_null("attended_count")
     return schedules.join(counts, "schedule_id", "left").withColumns(

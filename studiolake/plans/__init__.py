@@ -1,7 +1,7 @@
 """The published reports. Each is a function of a session and a source, and returns a DataFrame.
 
 The source is a folder of Parquet tables, open ``Sources``, or a ``Star``. Pass a ``Star`` to
-choose the policy or to report from a stored warehouse.
+choose the policy, or a ``stored.stored_star`` to report from a stored warehouse.
 """
 
 import inspect

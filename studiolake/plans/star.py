@@ -4,15 +4,12 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from studiolake.functions.clock import utc_date
 from studiolake.functions.rules import is_recent
 from studiolake.operators import dimensions, facts, features, ledger, utilization
 from studiolake.operators.lookups import from_lowest_booking
 from studiolake.policy import DEFAULT, Policy
 from studiolake.sources.operational import Source, Sources, open_sources
-from studiolake.sources.warehouse import Warehouse
 
 
 class Star:
@@ -151,36 +148,6 @@ class Star:
     def member_cohort_assignments(self) -> DataFrame:
         return features.cohort_assignments(self.members)
 
-    @classmethod
-    def stored(cls, warehouse: Warehouse, sources: Sources, policy: Policy = DEFAULT) -> "Star":
-        """A star whose reports read a loaded warehouse instead of joining the sources again.
-
-        ``sources`` supplies what the warehouse does not hold, such as payments. ``policy``
-        should be the one that the warehouse was built with.
-        """
-        star = cls(sources, policy)
-        for table, frame in warehouse.read_all().items():
-            setattr(star, table, frame)
-        star.counted_facts = star.fact_bookings.withColumn("copies", F.lit(1))
-        star.classes = star.dim_classes
-        star.schedules = star.fact_class_sessions.select(
-            F.col("class_session_id").alias("schedule_id"),
-            "class_id",
-            "trainer_id",
-            F.col("start_time").alias("scheduled_at"),
-            "capacity",
-        )
-        # The account state is not stored; taking all but the churned as active gives equal flags.
-        star.members = star.dim_members.select(
-            "member_id",
-            utc_date("signup").alias("join_date"),
-            F.col("membership_type").alias("membership_tier"),
-            (~F.col("churned")).alias("is_active"),
-        )
-        star.use_ledger(ledger.ledger_of_facts(star.fact_bookings))
-        star.bookings = star.ledger.select("booking_id", "member_id", "schedule_id", "booked_at")
-        return star
-
     def _outcomes(self) -> tuple[DataFrame, DataFrame]:
         return self.sources["cancellations"], self.sources["attendance"]
 

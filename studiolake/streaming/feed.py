@@ -39,9 +39,14 @@ class Feed:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table's stream, with its declared schema."""
-        reader = spark.readStream.schema(ddl(SOURCE_SCHEMAS[table]))
-        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-        return reader.parquet(f"{self.folder}/{table}")
+        return (
+            spark.readStream.schema(ddl(SOURCE_SCHEMAS[table]))
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            .option("recursiveFileLookup", True)
+            # By default Spark ignores a late file that is dated a week before the newest.
+            .option("maxFileAge", "36500d")
+            .parquet(f"{self.folder}/{table}")
+        )
 
 
 def maintain(
@@ -51,7 +56,14 @@ def maintain(
 
     Progress and state are kept beside the table, so starting again resumes. Spark repeats a
     batch that was under way at a stop; it is written only if the table does not hold it yet.
+
+    Raises:
+        ValueError: The table exists without its progress, so that no batch could be told apart
+            from one that it holds.
     """
+    progress = f"{table}/progress"
+    if store.exists(table) and not store.root.has(progress):
+        raise ValueError(f"cannot resume {table}: {store.root.path_of(progress)} is missing")
     apply_defaults(store.spark, STATE_SETTINGS)
 
     def write_once(rows: DataFrame, number: int) -> None:
@@ -66,7 +78,7 @@ def maintain(
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     return (
         changes.writeStream.outputMode("update")
-        .option("checkpointLocation", store.root.path_of(f"{table}/progress"))
+        .option("checkpointLocation", store.root.path_of(progress))
         .foreachBatch(write_once)
         .trigger(**trigger)
         .start()

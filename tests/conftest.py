@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from studiolake.jobs.refresh import refresh_warehouse
 from studiolake.session import start_session
 from studiolake.sources.database import Database
 from studiolake.sources.folders import unique_name
 from studiolake.sources.store import TableStore
+from studiolake.sources.warehouse import Warehouse
 from tests import datasets
 
 
@@ -55,6 +57,14 @@ def empty(tmp_path_factory) -> Path:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def small_warehouse(spark, small_gym, tmp_path_factory) -> Warehouse:
+    """The small gym's warehouse, refreshed and stored. Tests only read it."""
+    holder = TableStore(spark, tmp_path_factory.mktemp("warehouse"))
+    refresh_warehouse(spark, small_gym, holder)
+    return Warehouse(holder)
+
+
 @pytest.fixture
 def gym(tmp_path_factory):
     """Writes the given rows as tables, leaves the other tables empty, and gives the folder."""

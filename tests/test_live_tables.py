@@ -1,5 +1,6 @@
 """Live tables equal a brute-force reading of all rows, whatever the order, batches and stops."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -93,6 +94,9 @@ def test_a_live_table_survives_a_crash_and_late_rows(spark, awkward, store, tmp_
         for stream in ("bookings", "cancellations", "attendance", "check_ins"):
             file = feed.folder / stream / f"{part}.parquet"
             datasets.write_table(file, stream, TABLES[stream][part::3])
+            # Each delivery is dated a month before the last, like files restored from a backup.
+            dated = file.stat().st_mtime - part * 30 * 86_400
+            os.utime(file, (dated, dated))
 
     deliver(0)
     deliver(1)
@@ -105,6 +109,13 @@ def test_a_live_table_survives_a_crash_and_late_rows(spark, awkward, store, tmp_
     assert_same_rows(store.read(table), expected())
 
 
+def test_a_table_without_its_progress_is_not_resumed(spark, store, tmp_path):
+    datasets.write_table(tmp_path / "bookings" / "none.parquet", "bookings", [])
+    store.replace(live_tables.ACTIVITY_SPELLS, spark.range(1))
+    with pytest.raises(ValueError, match="cannot resume"):
+        live_tables.follow_activity_spells(Feed(tmp_path), store)
+
+
 def test_a_late_booking_unites_two_spells_in_a_running_stream(store, tmp_path):
     feed = Feed(tmp_path / "feed", interval="100 milliseconds")
 

@@ -13,7 +13,7 @@ from studiolake.session import report_frame
 from studiolake.sources.operational import Sources
 from tests import datasets
 from tests.comparing import assert_same_rows, rows_of
-from tests.datasets import day
+from tests.datasets import at, day
 
 
 def table_of(frame) -> pd.DataFrame:
@@ -170,6 +170,15 @@ def test_empty_tables_give_no_rows(spark, empty, model):
     assert rows_of(model(spark, empty)) == []
 
 
+def test_a_class_time_that_is_millennia_off_does_not_upset_the_no_show_model(spark, gym):
+    tables = datasets.small_gym()
+    tables["schedules"][0]["scheduled_at"] = at("0001-01-02")
+    tables["bookings"][0]["booked_at"] = at("9999-01-01")
+    del tables["attendance"][0]
+    risks = table_of(no_shows.no_show_risk(spark, gym(**tables)))
+    assert len(risks) == 3 and risks.no_show_probability.between(0, 1).all()
+
+
 def test_without_training_members_everyone_gets_the_same_score(spark, small_gym):
     scores = churn.early_churn_score(spark, small_gym).select("churn_probability")
     assert rows_of(scores) == [(0.0,)] * 4
