@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from studiolake.jobs import extract, incremental, refresh, validate
+from studiolake.jobs.catalog import KpiCatalog
 from studiolake.models import churn, no_shows, segments
 from studiolake.plans import REPORTS, Star
 from studiolake.plans.stored import stored_star
@@ -74,11 +75,22 @@ class Run:
         self._emit(ALL_REPORTS[self.options.name](self.spark, self._star()))
         return SUCCESS
 
+    def publish(self) -> int:
+        """Store the KPI views as tables, for dashboards to read."""
+        catalog = KpiCatalog(self._sources(), self.policy, self._warehouse())
+        catalog.export(self._holder(self.options.target))
+        return SUCCESS
+
     def train(self) -> int:
         """Train a model, store it and give its scores."""
         self._emit(MODELS[self.options.name](self.spark, self._star(), self._store()))
         return SUCCESS
 
+    def score_members(self) -> int:
+        """Give every member's churn risk by the stored model."""
+        self._emit(churn.score_members(self._store(), self._star().member_features_30d))
+        return SUCCESS
+
     def merge_bookings(self) -> int:
         """Merge a delivery of new bookings and outcomes into the stored booking facts."""
         name = self.options.delivery
@@ -109,11 +121,14 @@ class Run:
             sources = Sources.from_delivery(self.spark, place, defaults)
         return with_check_ins(sources) if self.options.check_ins else sources
 
+    def _warehouse(self) -> Warehouse | None:
+        place = self.options.warehouse
+        return Warehouse(self._holder(place)) if place else None
+
     def _star(self) -> Star:
-        if self.options.warehouse is None:
-            return Star(self._sources(), self.policy)
-        warehouse = Warehouse(self._holder(self.options.warehouse))
-        return stored_star(warehouse, self._sources(), self.policy)
+        if warehouse := self._warehouse():
+            return stored_star(warehouse, self._sources(), self.policy)
+        return Star(self._sources(), self.policy)
 
     def _store(self) -> TableStore:
         return TableStore(self.spark, self.options.target)
@@ -177,9 +192,11 @@ def parser() -> argparse.ArgumentParser:
     reporting.add_argument("name", choices=ALL_REPORTS, metavar="name", help="%(choices)s")
     training = command(Run.train, reading, target="folder for the model")
     training.add_argument("name", choices=MODELS)
-    for sub in (reporting, training):
+    publishing = command(Run.publish, reading, target="folder or JDBC URL for the views")
+    scoring = command(Run.score_members, reading, target="folder of the model")
+    for sub in (reporting, training, publishing, scoring):
         sub.add_argument("--warehouse", help="read this stored warehouse instead of rebuilding it")
-    for sub in (refreshing, reporting, training):
+    for sub in (refreshing, reporting, training, publishing, scoring):
         sub.add_argument("--check-ins", action="store_true", help="take attendance from check_ins")
     command(Run.merge_bookings, reading, target="folder of the stored facts").add_argument(
         "--delivery", required=True, help="a name that is unique to this delivery"

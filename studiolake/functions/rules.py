@@ -1,6 +1,7 @@
 """Business rules that several tables and reports share, each stated once."""
 
 from dataclasses import dataclass
+from datetime import time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,11 +19,19 @@ PRICE_TIERS = ("low", "medium", "high")
 
 @dataclass(frozen=True)
 class TimeSlots:
-    """Named parts of the UTC day, as minutes with the end excluded, and a name for the rest."""
+    """Named parts of the UTC day, with the end time excluded, and a name for the rest."""
 
-    spans: dict[str, tuple[int, int]]
+    times: dict[str, tuple[time, time]]
     rest: str
 
+    @property
+    def minutes(self) -> dict[str, range]:
+        """Each slot's minutes of the day."""
+        return {
+            name: range(start.hour * 60 + start.minute, end.hour * 60 + end.minute)
+            for name, (start, end) in self.times.items()
+        }
+
     def of(self, instant: Column | str) -> Column:
         """The slot of a timestamp. A null timestamp belongs to the rest."""
         return self.of_minute(minute_of_day(instant))
@@ -30,8 +39,7 @@ class TimeSlots:
     def of_minute(self, minute: Column) -> Column:
         """The slot of a minute of the day."""
         matches = [
-            F.when((minute >= start) & (minute < end), name)
-            for name, (start, end) in self.spans.items()
+            F.when(minute.between(span[0], span[-1]), name) for name, span in self.minutes.items()
         ]
         return F.coalesce(*matches, F.lit(self.rest))
 
@@ -39,14 +47,14 @@ class TimeSlots:
 # Utilisation is reported until 21:00; the attendance report closes its evening at 19:00.
 UTILIZATION_SLOTS = TimeSlots(
     {
-        "morning": (6 * 60, 12 * 60),
-        "afternoon": (12 * 60, 16 * 60 + 30),
-        "evening": (16 * 60 + 30, 21 * 60),
+        "morning": (time(6, 0), time(12, 0)),
+        "afternoon": (time(12, 0), time(16, 30)),
+        "evening": (time(16, 30), time(21, 0)),
     },
     rest="off_hours",
 )
 ATTENDANCE_SLOTS = TimeSlots(
-    UTILIZATION_SLOTS.spans | {"evening": (16 * 60 + 30, 19 * 60)}, rest="closed"
+    UTILIZATION_SLOTS.times | {"evening": (time(16, 30), time(19, 0))}, rest="closed"
 )
 
 

@@ -13,7 +13,7 @@ from studiolake.sources.folders import checkpoint
 from studiolake.sources.operational import Source, Sources, open_sources
 from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
 from studiolake.sources.store import TableStore
-from studiolake.sources.warehouse import Warehouse
+from studiolake.sources.warehouse import Holder, Warehouse
 
 VIEWS = {
     view.__name__: view
@@ -76,14 +76,28 @@ class KpiCatalog:
         """
         if name not in PUBLISHED_NAMES:
             raise KeyError(f"unknown view {name!r}; choose from {', '.join(PUBLISHED_NAMES)}")
-        if self._published_versions != self._warehouse_versions():
-            self.publish()
+        self._publish_if_stale()
         view = PUBLISHED_NAMES[name]
         if view not in self._computed:
             self._define(view, checkpoint(self._views[view]))
             self._computed.add(view)
         return self._views[view]
 
+    def fetch_all(self) -> dict[str, DataFrame]:
+        """All views by their own names, computed side by side."""
+        self._publish_if_stale()
+        return side_by_side(self._spark, self.fetch, VIEWS)
+
+    def export(self, holder: Holder) -> None:
+        """Store every view as a table under each of its names, for readers outside the session."""
+        views = self.fetch_all()
+        tables = {name: views[view] for name, view in PUBLISHED_NAMES.items()}
+        side_by_side(self._spark, lambda name: holder.replace(name, tables[name]), tables)
+
+    def _publish_if_stale(self) -> None:
+        if self._published_versions != self._warehouse_versions():
+            self.publish()
+
     def _define(self, view: str, frame: DataFrame) -> None:
         self._views[view] = frame
         for name in PUBLISHED_NAMES:
@@ -99,9 +113,7 @@ class KpiCatalog:
 
 def kpi_view_catalog(spark: SparkSession, source: Source, policy: Policy = DEFAULT) -> DataFrame:
     """Publish and compute the KPI views; list each published name with its rows and columns."""
-    catalog = KpiCatalog(open_sources(spark, source), policy)
-    catalog.publish()
-    side_by_side(spark, catalog.fetch, VIEWS)
+    KpiCatalog(open_sources(spark, source), policy).fetch_all()
 
     def describe(name: str) -> DataFrame:
         view = spark.table(name)

@@ -23,7 +23,7 @@ INPUTS = {
     "log_tenure": "rint(log1p(tenure_days))",
     "stranger": "tenure_days IS NULL",
     "weekend": "weekday(class_date) >= 5",
-    **{f"slot_{slot}": f"slot = '{slot}'" for slot in UTILIZATION_SLOTS.spans},
+    **{f"slot_{slot}": f"slot = '{slot}'" for slot in UTILIZATION_SLOTS.times},
     **{f"type_{kind}": f"class_type <=> '{kind}'" for kind in CLASS_TYPES},
     **{f"tier_{tier}": f"membership_tier <=> '{tier}'" for tier in MEMBERSHIP_TIERS},
 }

@@ -20,7 +20,7 @@ from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
 
 # A moved session starts on a half hour within a regular time slot.
-START_MINUTES = [minute for span in UTILIZATION_SLOTS.spans.values() for minute in range(*span, 30)]
+START_MINUTES = [minute for span in UTILIZATION_SLOTS.minutes.values() for minute in span[::30]]
 # Equally booked candidates are admitted in this many lots, in place of one by one.
 LOTS = 1024
 
@@ -58,7 +58,7 @@ def uncovered_slots(sessions: DataFrame, class_type: str) -> DataFrame:
     )
     in_slot = F.col("offered_in") == slot
     return (
-        offers.withColumn("class_time_bucket", F.explode(F.lit(list(UTILIZATION_SLOTS.spans))))
+        offers.withColumn("class_time_bucket", F.explode(F.lit(list(UTILIZATION_SLOTS.times))))
         .groupBy("date", slot)
         .agg(
             F.sum(F.when(in_slot, F.col("count")).otherwise(0)).alias("other_sessions"),

@@ -5,16 +5,27 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
+from studiolake.sources.folders import checkpoint
+
 log = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
+SPANS_PER_COUNT = 256
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
+class _Span(NamedTuple):
+    lowest: int
+    highest: int
+    rows: int
+
+
 class Database:
     """Tables of one database schema. Rows move between it and the executors in parallel.
 
@@ -38,6 +49,7 @@ class Database:
         self.schema = schema and _plain(schema)
         self.connections = connections
         self._url = url
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         self._properties = {"fetchsize": "10000", "batchsize": "10000", **(properties or {})}
 
     def exists(self, table: str) -> bool:
@@ -54,22 +66,22 @@ class Database:
         return False
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, in parallel ranges of its first integer column if it has one."""
+        """A whole table, in parallel ranges of its first integer column if it has one.
+
+        Each range is read in its own transaction. For one consistent state, read a replica or
+        snapshot that nobody writes to.
+        """
         name = self._qualified(table)
         whole = self._scan(name)
-        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
-        if integers:
-            column = _quoted(integers[0])
-            bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) b"
-            lowest, highest = self._scan(bounds).first()
-            if lowest != highest:
-                whole = self._scan(
-                    name,
-                    column=integers[0],
-                    lowerBound=lowest,
-                    upperBound=highest,
-                    numPartitions=self.connections,
-                )
+        integers = (f.name for f in whole.schema if isinstance(f.dataType, IntegralType))
+        key = next(map(self._quoted, integers), None)
+        if key and (cuts := self._even_cuts(name, key)):
+            ranges = [
+                f"{key} < {cuts[0]} OR {key} IS NULL",
+                *[f"{key} >= {first} AND {key} < {end}" for first, end in pairwise(cuts)],
+                f"{key} >= {cuts[-1]}",
+            ]
+            whole = self._scan(name, ranges)
         return whole.toDF(*[column.lower() for column in whole.columns])
 
     def count(self, table: str) -> int:
@@ -86,6 +98,7 @@ class Database:
         A task that commits and is then lost runs again, and inserts its rows a second time. The
         staged rows are therefore counted, and staged afresh if their number is wrong.
         """
+        rows = checkpoint(rows)
         expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
             with self._staging_table(table) as staging:
@@ -111,11 +124,40 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _even_cuts(self, table: str, key: str) -> list[int]:
+        """Key values that cut a table into about equally many rows per connection.
+
+        Ids may be sparse or have outliers, so equal ranges would not do. The database counts
+        rows per range, and ranges that hold too many are counted again more finely.
+        """
+
+        def spans(clauses: str = "") -> list[_Span]:
+            measures = f"MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS row_count"
+            counted = self._scan(f"(SELECT {measures} FROM {table} {clauses}) s").collect()
+            return [_Span(*map(int, row)) for row in counted if row[2]]
+
+        pending, fine = spans(), []
+        share = sum(span.rows for span in pending) / self.connections
+        while pending:
+            lowest, highest, rows = span = pending.pop()
+            if rows <= share / 2 or lowest == highest:
+                fine.append(span)
+            else:
+                width = (highest - lowest) // SPANS_PER_COUNT + 1
+                within = f"WHERE {key} BETWEEN {lowest} AND {highest}"
+                pending += spans(f"{within} GROUP BY {key} - MOD({key}, {width})")
+        cuts, before = [], 0
+        for span in sorted(fine):
+            if before >= share * (len(cuts) + 1):
+                cuts.append(span.lowest)
+            before += span.rows
+        return cuts
+
     def _move_rows(self, staging: str, table: str, columns: list[str]) -> None:
         target = self._qualified(table)
         spelling = {name.lower(): name for name in self._scan(target).columns}
-        into = ", ".join(_quoted(spelling.get(name.lower(), name)) for name in columns)
-        values = ", ".join(_quoted(name) for name in columns)
+        into = ", ".join(self._quoted(spelling.get(name.lower(), name)) for name in columns)
+        values = ", ".join(self._quoted(name) for name in columns)
         self.execute(
             f"DELETE FROM {target}",
             f"INSERT INTO {target} ({into}) SELECT {values} FROM {self._qualified(staging)}",
@@ -130,9 +172,9 @@ class Database:
             if self.exists(staging):
                 self.execute(f"DROP TABLE {self._qualified(staging)}")
 
-    def _scan(self, relation: str, **partitioning) -> DataFrame:
+    def _scan(self, relation: str, ranges: list[str] | None = None) -> DataFrame:
         reader = self.spark.read
-        return reader.jdbc(self._url, relation, properties=self._properties, **partitioning)
+        return reader.jdbc(self._url, relation, predicates=ranges, properties=self._properties)
 
     def _write(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.option("numPartitions", self.connections)
@@ -140,11 +182,13 @@ class Database:
 
     def _connect(self):
         """Open a connection the way Spark does, so that jars given with ``--jars`` are found."""
-        sql = self.spark._jvm.org.apache.spark.sql
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         settings = self.spark._jvm.PythonUtils.toScalaMap(self._properties)
-        options = sql.execution.datasources.jdbc.JDBCOptions(self._url, "unused", settings)
-        factory = sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options)
-        return closing(factory.apply(-1))
+        options = jdbc.JDBCOptions(self._url, "unused", settings)
+        return closing(self._dialect.createConnectionFactory(options).apply(-1))
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
 
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{_plain(table)}" if self.schema else _plain(table)
@@ -154,7 +198,3 @@ def _plain(name: str) -> str:
     if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"not a plain SQL name: {name!r}")
     return name
-
-
-def _quoted(column: str) -> str:
-    return '"' + column.replace('"', '""') + '"'

@@ -3,9 +3,8 @@
 import pytest
 
 from studiolake import plain_sql
-from studiolake.jobs.catalog import PUBLISHED_NAMES, VIEWS, KpiCatalog, kpi_view_catalog
+from studiolake.jobs.catalog import PUBLISHED_NAMES, KpiCatalog, kpi_view_catalog
 from studiolake.jobs.refresh import reload_tables
-from studiolake.session import side_by_side
 from studiolake.sources.operational import Sources
 from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
 from studiolake.sources.warehouse import Warehouse
@@ -29,7 +28,7 @@ def test_views_read_the_stored_warehouse_until_it_is_refreshed(spark, awkward, s
     unused = dict.fromkeys(["bookings", "cancellations", "attendance"])
     catalog = KpiCatalog(sources.replacing(**unused), warehouse=warehouse)
     catalog.publish()
-    fetched = side_by_side(spark, catalog.fetch, VIEWS)
+    fetched = catalog.fetch_all()
     for name, view in PUBLISHED_NAMES.items():
         assert catalog.fetch(name) is fetched[view]
         assert_matches_sql(spark.sql(f"SELECT * FROM {name}"), plain_sql.statement(view), awkward)

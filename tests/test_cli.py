@@ -14,7 +14,7 @@ def run(spark, monkeypatch):
     return lambda command: cli.main([*command.split(), "--as-of", "2024-07-01"])
 
 
-def test_extract_refresh_validate_and_report(spark, run, small_gym, tmp_path):
+def test_from_extract_to_published_views(spark, run, small_gym, tmp_path, database, database_url):
     landing, warehouse, output = (tmp_path / name for name in ("landing", "warehouse", "output"))
     source = f"--source {landing} --landing"
     assert run(f"extract --source {small_gym} --target {landing}") == 0
@@ -23,6 +23,9 @@ def test_extract_refresh_validate_and_report(spark, run, small_gym, tmp_path):
     assert run(f"report executive_page {source} --warehouse {warehouse} --output {output}") == 0
     page = spark.read.parquet(str(output))
     assert_matches_sql(page, plain_sql.statement("executive_page"), small_gym)
+    assert run(f"publish {source} --warehouse {warehouse} --target {database_url}") == 0
+    view = database.read("vw_churn_implication")
+    assert_matches_sql(view, plain_sql.statement("churn_implication"), small_gym)
 
 
 def test_a_failed_check_exits_with_status_1_and_writes_nothing(run, awkward, tmp_path, capsys):
@@ -46,5 +49,6 @@ def test_merges_streams_and_models_store_their_tables(spark, run, small_gym, tmp
     assert run(f"merge-members {places}") == 0
     assert run(f"stream daily_bookings {places} --feed {feed}") == 0
     assert run(f"train early_churn_score {places}") == 0
+    assert run(f"score-members {places} --warehouse {target}") == 0
     tables = ("fact_bookings", "dim_members", "daily_bookings", "early_churn_model")
     assert list(map(TableStore(spark, target).count, tables)) == [8, 4, 8, 1]

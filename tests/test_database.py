@@ -10,7 +10,7 @@ from studiolake.session import report_frame
 from studiolake.sources.database import Database
 from studiolake.sources.operational import Sources
 from studiolake.sources.warehouse import Warehouse
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def copy_into(url, spark, folder, tables):
@@ -39,6 +39,14 @@ def test_a_parallel_read_loses_no_null_and_no_extreme_key(spark, awkward, databa
     assert_same_rows(read, Sources.from_files(spark, awkward)["cancellations"])
 
 
+@pytest.mark.parametrize("key", ["if(id = 0, 9000000000000, id)", "id * id * id * 1024", "-id"])
+def test_connections_get_even_shares_of_uneven_ids(spark, database, key):
+    database.replace("ids", spark.range(4000).selectExpr(f"{key} AS id"))
+    shares = rows_of(database.read("ids").groupBy(F.spark_partition_id()).count())
+    assert sum(rows for _, rows in shares) == 4000
+    assert max(rows for _, rows in shares) <= 1.5 * 4000 / database.connections
+
+
 def test_the_whole_refresh_runs_from_and_into_a_database(spark, small_gym, database, database_url):
     copy_into(database_url, spark, small_gym, WAREHOUSE_SOURCES)
     database.execute("CREATE SCHEMA analytics")
