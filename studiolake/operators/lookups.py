@@ -8,7 +8,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def rows_matching(table: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``wanted``, which should be stored already.
+    """The rows of ``table`` whose key occurs in ``wanted``, which should be cheap to scan.
 
     The wanted keys are counted. If they are few, they are broadcast and the table is only
     scanned. Otherwise both are shuffled, in a shape in which Spark can split a hot key.

@@ -14,7 +14,6 @@ from studiolake.functions.clock import (
     utc_midnight,
 )
 from studiolake.functions.rules import ATTENDED, CANCELLED, UTILIZATION_SLOTS, is_past, takes_place
-from studiolake.operators.ledger import class_sessions
 from studiolake.operators.utilization import fill_percent, session_minutes
 from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
@@ -69,15 +68,29 @@ def uncovered_slots(sessions: DataFrame, class_type: str) -> DataFrame:
     )
 
 
+def sessions_in_play(sessions: DataFrame, policy: Policy, rules: MoveRules) -> DataFrame:
+    """The sessions that take place between the start of the lookback and the horizon."""
+    since = utc_midnight(policy.as_of - timedelta(days=rules.lookback_days))
+    until = utc_midnight(policy.as_of + timedelta(days=rules.horizon_days))
+    return sessions.withColumns(
+        {
+            "minutes": session_minutes(policy),
+            "ends_at": plus_minutes("scheduled_at", session_minutes(policy)),
+            "date": utc_date("scheduled_at"),
+            "from_slot": UTILIZATION_SLOTS.of("scheduled_at"),
+        }
+    ).where(
+        takes_place("schedule_status")
+        & (F.col("minutes") > 0)
+        & (F.col("ends_at") > since)
+        & (F.col("scheduled_at") < until)
+    )
+
+
 def proposed_moves(
-    schedules: DataFrame,
-    classes: DataFrame,
-    trainers: DataFrame,
-    ledger: DataFrame,
-    policy: Policy,
-    rules: MoveRules,
+    in_play: DataFrame, trainers: DataFrame, ledger: DataFrame, policy: Policy, rules: MoveRules
 ) -> DataFrame:
-    """Upcoming sessions to move to the slot in which their class type fills best.
+    """Upcoming ``sessions_in_play`` to move to the slot in which their class type fills best.
 
     A session keeps its day and trainer, so nobody works more, and takes the earliest start in
     the new slot at which the trainer is free throughout. A trainer gets one move a day at most,
@@ -86,7 +99,7 @@ def proposed_moves(
     """
     first_day = policy.as_of + timedelta(days=rules.notice_days)
     end_day = policy.as_of + timedelta(days=rules.horizon_days)
-    sessions = checkpoint(_sessions_in_play(schedules, classes, ledger, policy, rules, end_day))
+    sessions = checkpoint(_with_seats(in_play, ledger))
     candidates = (
         sessions.where(F.col("date") >= F.lit(first_day))
         .where((F.col("capacity") > 0) & (F.col("booked_percent") <= rules.max_booked_percent))
@@ -116,35 +129,15 @@ def proposed_moves(
     )
 
 
-def _sessions_in_play(
-    schedules: DataFrame,
-    classes: DataFrame,
-    ledger: DataFrame,
-    policy: Policy,
-    rules: MoveRules,
-    end_day: date,
-) -> DataFrame:
-    """Sessions from the lookback to the horizon, with their seats booked and attended."""
+def _with_seats(sessions: DataFrame, ledger: DataFrame) -> DataFrame:
     seats = ledger.groupBy("schedule_id").agg(
         F.count_if(F.col("status") != CANCELLED).alias("booked_seats"),
         F.count_if(F.col("status") == ATTENDED).alias("attended_seats"),
     )
-    since = utc_midnight(policy.as_of - timedelta(days=rules.lookback_days))
     return (
-        class_sessions(schedules, classes, "left")
-        .withColumn("minutes", session_minutes(policy))
-        .withColumn("ends_at", plus_minutes("scheduled_at", F.col("minutes")))
-        .where(takes_place("schedule_status") & (F.col("minutes") > 0))
-        .where((F.col("ends_at") > since) & (F.col("scheduled_at") < utc_midnight(end_day)))
-        .join(seats, "schedule_id", "left")
+        sessions.join(seats, "schedule_id", "left")
         .fillna({"booked_seats": 0, "attended_seats": 0})
-        .withColumns(
-            {
-                "date": utc_date("scheduled_at"),
-                "from_slot": UTILIZATION_SLOTS.of("scheduled_at"),
-                "booked_percent": fill_percent(F.col("booked_seats")),
-            }
-        )
+        .withColumn("booked_percent", fill_percent(F.col("booked_seats")))
     )
 
 

@@ -81,7 +81,7 @@ def retention_page(spark: SparkSession, source: Input) -> DataFrame:
 
 def operations_page(spark: SparkSession, source: Input) -> DataFrame:
     """Recent attendance and fill rate by time slot."""
-    usage = checkpoint(utilization.recently_booked(open_star(spark, source).session_usage))
+    usage = checkpoint(open_star(spark, source).recent_usage)
     filled = utilization.regular_slot_utilization(usage)
     return page(
         filled.columns,
@@ -93,8 +93,7 @@ def operations_page(spark: SparkSession, source: Input) -> DataFrame:
 def filter_options(spark: SparkSession, source: Input) -> DataFrame:
     """The choices for the class-type and time-slot filters."""
     star = open_star(spark, source)
-    booked = star.recent_bookings.select("schedule_id").distinct()
-    slots = star.schedules.join(booked, "schedule_id", "left_semi").select(
+    slots = star.recent_schedules.select(
         UTILIZATION_SLOTS.of("scheduled_at").alias("class_time_bucket")
     )
     return dashboard.options(first_week(star), "class_type").unionByName(

@@ -5,22 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studiolake.operators import no_shows, utilization
+from studiolake.operators import no_shows, timetable, utilization
 from studiolake.operators.ledger import class_sessions
-from studiolake.operators.timetable import MoveRules, proposed_moves, uncovered_slots
+from studiolake.operators.timetable import MoveRules
 from studiolake.operators.waitlist import waitlist_outcomes
 from studiolake.plans.star import Input, open_star
 
 
 def vw_time_slot_utilization(spark: SparkSession, source: Input) -> DataFrame:
     """Attendance and fill rate per time slot for recent bookings, off hours included."""
-    usage = open_star(spark, source).session_usage
+    usage = open_star(spark, source).recent_usage
     return utilization.slot_utilization(usage).orderBy(F.desc("attendance_rate"))
 
 
 def vw_average_utilization(spark: SparkSession, source: Input) -> DataFrame:
     """The three regular time slots ranked by recent attendance, with their fill rates."""
-    usage = open_star(spark, source).session_usage
+    usage = open_star(spark, source).recent_usage
     return utilization.regular_slot_utilization(usage).orderBy(F.desc("attendance_rate"))
 
 
@@ -106,7 +106,7 @@ def onboarding_class_gaps(
     """The days and time slots that do not offer the class type recommended to new members."""
     tables = open_star(spark, source).sources
     sessions = class_sessions(tables["schedules"], tables["classes"], "left")
-    return uncovered_slots(sessions, class_type)
+    return timetable.uncovered_slots(sessions, class_type)
 
 
 def timetable_rebalancing(
@@ -114,7 +114,7 @@ def timetable_rebalancing(
 ) -> DataFrame:
     """Upcoming sessions to move from weak time slots to crowded ones, trainers permitting."""
     star = open_star(spark, source)
-    tables = star.sources
-    return proposed_moves(
-        tables["schedules"], star.classes, tables["trainers"], star.ledger, star.policy, rules
-    )
+    sessions = class_sessions(star.sources["schedules"], star.classes, "left")
+    in_play = timetable.sessions_in_play(sessions, star.policy, rules)
+    ledger = star.ledger_of_sessions(in_play)
+    return timetable.proposed_moves(in_play, star.sources["trainers"], ledger, star.policy, rules)

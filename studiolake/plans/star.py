@@ -1,14 +1,15 @@
 """The warehouse's star schema as lazy plans over the operational tables."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studiolake.functions.rules import is_recent
 from studiolake.operators import dimensions, facts, features, ledger, utilization
-from studiolake.operators.lookups import from_lowest_booking
+from studiolake.operators.lookups import from_lowest_booking, rows_matching
 from studiolake.policy import DEFAULT, Policy
+from studiolake.sources.folders import checkpoint
 from studiolake.sources.operational import Source, Sources, open_sources
 
 
@@ -22,6 +23,7 @@ class Star:
     def __init__(self, sources: Sources, policy: Policy = DEFAULT):
         self.sources = sources
         self.policy = policy
+        self._ledger_is_stored = False
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Some of the warehouse tables by name."""
@@ -30,8 +32,13 @@ class Star:
     def use_ledger(self, stored: DataFrame) -> None:
         """Take the ledger, and the parts of it that reports use, from a stored copy."""
         self.ledger = stored
-        self.recent_ledger = stored.where(is_recent("booked_at", self.policy))
-        self.onboarding_ledger = self._onboarding(stored)
+        self._ledger_is_stored = True
+
+    def ledger_of_sessions(self, sessions: DataFrame) -> DataFrame:
+        """The ledger of some sessions' bookings. It costs little if the sessions are recent."""
+        return self._ledger_part(
+            lambda bookings: checkpoint(rows_matching(bookings, sessions, "schedule_id"))
+        )
 
     @cached_property
     def members(self) -> DataFrame:
@@ -52,7 +59,13 @@ class Star:
     @cached_property
     def recent_bookings(self) -> DataFrame:
         """The bookings made in the trailing period."""
-        return self.bookings.where(is_recent("booked_at", self.policy))
+        return self._recent(self.bookings)
+
+    @cached_property
+    def recent_schedules(self) -> DataFrame:
+        """The known sessions that were booked in the trailing period."""
+        booked = self.recent_bookings.select("schedule_id").distinct()
+        return self.schedules.join(booked, "schedule_id", "left_semi")
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -66,16 +79,13 @@ class Star:
 
     @cached_property
     def recent_ledger(self) -> DataFrame:
-        """The ledger of the trailing period, built without tallying older outcomes."""
-        recent = self.recent_bookings
-        outcomes = [from_lowest_booking(records, recent) for records in self._outcomes()]
-        return ledger.booking_ledger(recent, self.schedules, *outcomes, self.policy)
+        """The ledger of the trailing period."""
+        return self._ledger_part(self._recent)
 
     @cached_property
     def onboarding_ledger(self) -> DataFrame:
-        """The ledger of members' first days, built without joining their later bookings."""
-        early = self._onboarding(self.bookings)
-        return ledger.booking_ledger(early, self.schedules, *self._outcomes(), self.policy)
+        """The ledger of members' first days."""
+        return self._ledger_part(self._onboarding, skip_older_ids=False)
 
     @cached_property
     def counted_facts(self) -> DataFrame:
@@ -98,6 +108,13 @@ class Star:
     def session_usage(self) -> DataFrame:
         return utilization.session_usage(self.schedules, self.ledger, self.policy)
 
+    @cached_property
+    def recent_usage(self) -> DataFrame:
+        """``session_usage`` of just the sessions that were booked in the trailing period."""
+        their_ledger = self.ledger_of_sessions(self.recent_schedules)
+        usage = utilization.session_usage(self.schedules, their_ledger, self.policy)
+        return utilization.recently_booked(usage)
+
     @cached_property
     def dim_members(self) -> DataFrame:
         return dimensions.member_dimension(self.members, self.booking_spans, self.policy)
@@ -148,8 +165,22 @@ class Star:
     def member_cohort_assignments(self) -> DataFrame:
         return features.cohort_assignments(self.members)
 
-    def _outcomes(self) -> tuple[DataFrame, DataFrame]:
-        return self.sources["cancellations"], self.sources["attendance"]
+    def _outcomes(self) -> list[DataFrame]:
+        return [self.sources["cancellations"], self.sources["attendance"]]
+
+    def _ledger_part(
+        self, choose: Callable[[DataFrame], DataFrame], skip_older_ids: bool = True
+    ) -> DataFrame:
+        """The ledger of the chosen bookings, without the cost of building that of the others."""
+        if self._ledger_is_stored:
+            return choose(self.ledger)
+        bookings, outcomes = choose(self.bookings), self._outcomes()
+        if skip_older_ids:
+            outcomes = [from_lowest_booking(records, bookings) for records in outcomes]
+        return ledger.booking_ledger(bookings, self.schedules, *outcomes, self.policy)
+
+    def _recent(self, bookings: DataFrame) -> DataFrame:
+        return bookings.where(is_recent("booked_at", self.policy))
 
     def _onboarding(self, bookings: DataFrame) -> DataFrame:
         signups = self.members.select("member_id", "join_date")

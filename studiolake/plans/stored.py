@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import utc_date
 from studiolake.operators.ledger import ledger_of_facts
-from studiolake.operators.utilization import recent_counts
+from studiolake.operators.utilization import recent_counts, recently_booked
 from studiolake.plans.star import Star
 from studiolake.policy import DEFAULT, Policy
 from studiolake.sources.operational import Sources
@@ -35,6 +35,7 @@ def stored_star(warehouse: Warehouse, sources: Sources, policy: Policy = DEFAULT
         star.schedules = sessions.drop("attended_count", "fill_percent")
         recent = star.recent_ledger.groupBy("schedule_id").agg(*recent_counts(policy))
         star.session_usage = sessions.join(recent, "schedule_id", "left")
+        star.recent_usage = recently_booked(star.session_usage)
     return star
 
 

@@ -8,7 +8,7 @@ from studiolake.jobs.incremental import (
     merge_booking_delivery,
     merge_member_dimension,
 )
-from studiolake.plans.engagement import churn_implication
+from studiolake.plans import REPORTS
 from studiolake.plans.stored import stored_star
 from studiolake.plans.tables import dim_members
 from studiolake.sources.operational import Sources
@@ -41,9 +41,10 @@ def test_deliveries_in_any_order_with_stops_and_replays_equal_a_rebuild(
     assert store.version("fact_bookings") == 3
     assert_matches_sql(store.read("fact_bookings"), plain_sql.statement("fact_bookings"), awkward)
 
-    without_events = Sources.from_files(spark, gym(members=tables["members"]))
-    signals = churn_implication(spark, stored_star(Warehouse(store), without_events))
-    assert_matches_sql(signals, plain_sql.statement("churn_implication"), awkward)
+    without_events = Sources.from_files(spark, gym(schedules=tables["schedules"]))
+    star = stored_star(Warehouse(store), without_events)
+    for name in ("churn_implication", "operations_page"):
+        assert_matches_sql(REPORTS[name](spark, star), plain_sql.statement(name), awkward)
 
 
 def test_a_delivery_rewrites_only_the_bookings_that_it_touches(

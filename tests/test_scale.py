@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from studiolake.operators import lookups
 from studiolake.operators.skew import repeat_rows, running_totals
-from studiolake.plans import REPORTS
-from studiolake.session import report_frame, task_count
+from studiolake.plans import REPORTS, Star
+from studiolake.session import report_frame, side_by_side, task_count
 from studiolake.sources.operational import Sources
 from tests.comparing import assert_same_rows, rows_of
 
@@ -41,6 +41,13 @@ def scanned_tables(plan: str) -> Counter:
     return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
 
 
+def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, small_gym, plan_of):
+    star = Star(Sources.from_files(spark, small_gym))
+    planned = side_by_side(spark, lambda name: REPORTS[name](spark, star), REPORTS)
+    for name, report in planned.items():
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(report)), name
+
+
 def test_the_ledger_costs_only_the_joins_that_a_report_uses(spark, small_gym, plan_of):
     plan = plan_of(REPORTS["fact_activity_daily"](spark, small_gym))
     assert scanned_tables(plan) == {"bookings": 1, "cancellations": 1, "attendance": 1}
