@@ -1 +1 @@
-"""Column expressions: UTC time arithmetic, rounded rates and the business rules."""
+"""Column expressions: UTC time, rounded rates, the business rules and reshaping."""

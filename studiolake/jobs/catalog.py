@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studiolake.operators.audits import union_all
+from studiolake.functions.shapes import union_all
 from studiolake.plans import churn, engagement, operations, retention, revenue
 from studiolake.plans.star import Star
 from studiolake.plans.stored import stored_star

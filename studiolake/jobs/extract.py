@@ -4,7 +4,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studiolake.operators.audits import column_profile, default_usage, union_all
+from studiolake.functions.shapes import union_all
+from studiolake.operators.audits import column_profile, default_usage
 from studiolake.policy import Policy
 from studiolake.session import side_by_side
 from studiolake.sources.operational import Source, Sources, open_checked

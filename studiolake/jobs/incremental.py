@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studiolake.operators.audits import union_all
+from studiolake.functions.shapes import union_all
 from studiolake.operators.lookups import from_lowest_booking, rows_matching
 from studiolake.plans.star import Star
 from studiolake.policy import DEFAULT, Policy
@@ -40,19 +40,19 @@ def merge_booking_delivery(
     if store.exists("fact_bookings") and not store.exists("received_bookings"):
         raise ValueError("fact_bookings was not built from deliveries, so it has no history")
 
-    def receive(table: str) -> None:
-        store.append(f"received_{table}", delivery[table], batch)
-
-    side_by_side(store.spark, receive, DELIVERED_TABLES)
     with shared_folder(store.spark).scratch("delivery") as scratch:
-        ids = union_all(delivery[table].select("booking_id") for table in DELIVERED_TABLES)
+        new = delivery.settled(DELIVERED_TABLES, scratch)
+        ids = union_all(new[table].select("booking_id") for table in DELIVERED_TABLES)
         touched = scratch.keep("touched", ids.distinct())
 
-        def history(table: str) -> DataFrame:
+        def receive_and_recall(table: str) -> DataFrame:
+            store.append(f"received_{table}", new[table], batch)
             received = from_lowest_booking(store.read(f"received_{table}"), touched)
-            return scratch.keep(table, rows_matching(received, touched, "booking_id"))
+            return scratch.keep(f"all_{table}", rows_matching(received, touched, "booking_id"))
 
-        affected = delivery.replacing(**side_by_side(store.spark, history, DELIVERED_TABLES))
+        history = side_by_side(store.spark, receive_and_recall, DELIVERED_TABLES)
+        schedules = rows_matching(delivery["schedules"], history["bookings"], "schedule_id")
+        affected = new.replacing(schedules=scratch.keep("schedules", schedules), **history)
         store.upsert("fact_bookings", Star(affected, policy).fact_bookings, ["booking_id"], batch)
 
 

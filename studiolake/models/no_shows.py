@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import MICROS_PER_HOUR, micros_between, utc_date, utc_midnight
 from studiolake.functions.rules import CANCELLED, NO_SHOW, UTILIZATION_SLOTS, is_past
+from studiolake.functions.shapes import as_rows, record, sums
 from studiolake.models.risk import RiskModel
-from studiolake.operators.ledger import class_sessions, sums
+from studiolake.operators.ledger import class_sessions
 from studiolake.plans.star import Input, open_star
 from studiolake.sources.folders import checkpoint, shared_folder
 from studiolake.sources.schemas import CLASS_TYPES, MEMBERSHIP_TIERS
@@ -93,17 +94,15 @@ def _daily_records(held: DataFrame, members: DataFrame) -> DataFrame:
     An outcome is known once both the class and the booking lie in the past. Reducing to days
     first bounds a member's rows by the calendar, however much they book.
     """
-    zero, one = F.lit(0), F.lit(1)
-    booking = ("date", one, zero, zero)
+    booking = record(date=F.col("date"), booked=1, held=0, missed=0)
     known_on = F.greatest("booking_date", "class_date")
-    result = (known_on, zero, one, F.col("is_no_show").cast("int"))
-    events = F.stack(F.lit(2), *booking, *result).alias("date", "booked", "held", "missed")
+    outcome = record(date=known_on, booked=0, held=1, missed=F.col("is_no_show").cast("int"))
     before = Window.partitionBy("member_id").orderBy("date")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     has_joined = F.col("join_date") <= F.col("date")
     return (
         held.where(F.col("member_id").isNotNull())
-        .select("member_id", events)
+        .select("member_id", as_rows(booking, outcome))
         .groupBy("member_id", "date")
         .agg(*sums("booked", "held", "missed"))
         .withColumns({f"{name}_before": F.sum(name).over(before) for name in ("held", "missed")})

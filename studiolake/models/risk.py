@@ -15,7 +15,7 @@ from studiolake.session import report_frame
 from studiolake.sources.folders import checkpoint
 from studiolake.sources.store import TableStore
 
-_RECORD = (
+_STORED_SCHEMA = (
     "test_rows bigint, test_positives bigint, area_under_roc double, squared_error double, "
     "baseline_squared_error double, base_rate double, intercept double, "
     "terms array<struct<name string, expression string, mean double, deviation double, "
@@ -122,14 +122,14 @@ class RiskModel:
     def save(self, store: TableStore, table: str, quality: Quality) -> None:
         """Replace a one-row table with this model and its quality."""
         terms = [term._asdict() for term in self.terms]
-        record = (*quality, self.base_rate, self.intercept, terms)
-        store.replace(table, report_frame(store.spark, [record], _RECORD))
+        row = (*quality, self.base_rate, self.intercept, terms)
+        store.replace(table, report_frame(store.spark, [row], _STORED_SCHEMA))
 
     @classmethod
     def load(cls, store: TableStore, table: str) -> "RiskModel":
         """The model that was last saved to a table."""
-        record = store.read(table).first()
-        return cls(record.base_rate, record.intercept, tuple(Term(*t) for t in record.terms))
+        row = store.read(table).first()
+        return cls(row.base_rate, row.intercept, tuple(Term(*term) for term in row.terms))
 
 
 def _base_rate_and_terms(cells: DataFrame, inputs: Mapping[str, str]) -> tuple[float, list[Term]]:

@@ -3,8 +3,7 @@
 A database enforces such rules on insert. Files enforce nothing, so here they are counted.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from studiolake.functions.clock import utc_date
 from studiolake.functions.rates import zero_if_null
 from studiolake.functions.rules import is_late, is_present
-from studiolake.operators.ledger import sums
+from studiolake.functions.shapes import record, sums, union_all
 from studiolake.operators.skew import copies_of
 from studiolake.policy import Policy
 from studiolake.sources import schemas
@@ -90,18 +89,13 @@ WAREHOUSE_LINKS = (
 )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name. Columns that a frame lacks are null in its rows."""
-    return reduce(lambda top, frame: top.unionByName(frame, allowMissingColumns=True), frames)
-
-
 def key_violations(tables: Tables) -> DataFrame:
     """Null and repeated primary keys, and repeats among other values that should be unique."""
     repeats = F.sum(F.col("count") - 1)
 
     def audit(table: str, counted: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
         lines = [
-            _line(table, check_name=F.lit(name), violations=zero_if_null(violations))
+            record(table_name=table, check_name=name, violations=zero_if_null(violations))
             for name, violations in checks.items()
         ]
         return _report(counted, lines)
@@ -135,10 +129,10 @@ def orphans(tables: Tables, links: Sequence[Parent]) -> DataFrame:
             .join(tables[parent.table].select(parent.column), parent.column, "left_anti")
         )
         lines = [
-            _line(
-                child,
-                column_name=F.lit(parent.column),
-                parent_table=F.lit(parent.table),
+            record(
+                table_name=child,
+                column_name=parent.column,
+                parent_table=parent.table,
                 violations=zero_if_null(F.sum(child)),
                 missing_keys=F.count(child),
             )
@@ -153,9 +147,10 @@ def domain_violations(tables: Tables) -> DataFrame:
     """Rows that break a value list or a number range, per rule. Nulls pass."""
 
     def audit(table: str) -> DataFrame:
+        rules = {name: F.expr(f"{name} {rule}") for name, rule in DOMAINS[table].items()}
         lines = [
-            _line(table, column_name=F.lit(name), violations=F.count_if(~F.expr(f"{name} {rule}")))
-            for name, rule in DOMAINS[table].items()
+            record(table_name=table, column_name=name, violations=F.count_if(~allowed))
+            for name, allowed in rules.items()
         ]
         return _report(tables[table], lines)
 
@@ -171,10 +166,10 @@ def column_profile(table: str, frame: DataFrame) -> DataFrame:
     """Each column's position and nulls, with the table's row count."""
     rows = F.count("*")
     lines = [
-        _line(
-            table,
-            column_name=F.lit(name),
-            column_position=F.lit(position),
+        record(
+            table_name=table,
+            column_name=name,
+            column_position=position,
             row_count=rows,
             null_count=rows - F.count(name),
         )
@@ -186,9 +181,9 @@ def column_profile(table: str, frame: DataFrame) -> DataFrame:
 def default_usage(table: str, frame: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """For each column with a default, how many rows are null and how many equal the default."""
     lines = [
-        _line(
-            table,
-            column_name=F.lit(name),
+        record(
+            table_name=table,
+            column_name=name,
             row_count=F.count("*"),
             null_count=F.count_if(F.isnull(name)),
             default_count=F.count_if(F.col(name) == default),
@@ -270,14 +265,8 @@ def declared_against_timed_notice(
     )
 
 
-def _line(table: str, **values: Column) -> Column:
-    """One report line about a table, whose values may be aggregates."""
-    named = [value.alias(name) for name, value in values.items()]
-    return F.struct(F.lit(table).alias("table_name"), *named)
-
-
 def _report(frame: DataFrame, lines: Sequence[Column]) -> DataFrame:
-    """Evaluate report lines in one aggregate. An empty frame still gives all of them."""
+    """Evaluate records of aggregates in one pass, as rows. An empty frame still gives them all."""
     return frame.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 

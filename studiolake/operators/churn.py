@@ -12,6 +12,7 @@ from studiolake.functions.rules import (
     is_large_class,
     price_tier,
 )
+from studiolake.functions.shapes import record
 from studiolake.operators.dimensions import members_with_churn
 from studiolake.operators.retention import member_milestones
 from studiolake.policy import Policy
@@ -147,7 +148,7 @@ def churn_by_class_size(
         ("mostly_attended", "low"): F.col("large_lead") < 0,
     }
     groups = [
-        F.when(holds, F.struct(F.lit(basis).alias("basis"), F.lit(tier).alias("capacity_tier")))
+        F.when(holds, record(basis=basis, capacity_tier=tier))
         for (basis, tier), holds in belongs.items()
     ]
     memberships = habits.select("member_id", F.inline(F.array_compact(F.array(*groups))))
@@ -163,12 +164,12 @@ def early_behaviour_correlations(onboarding: DataFrame, dim_members: DataFrame)
         label = F.when(value.isNotNull(), churned.cast("double"))
         varies = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
         spread = F.stddev_pop(value) * F.stddev_pop(label)
-        return F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(value).alias("members"),
-            F.avg(F.when(churned, value)).alias("mean_churned"),
-            F.avg(F.when(~churned, value)).alias("mean_not_churned"),
-            F.when(varies, F.try_divide(F.covar_pop(value, label), spread)).alias("correlation"),
+        return record(
+            feature=feature,
+            members=F.count(value),
+            mean_churned=F.avg(F.when(churned, value)),
+            mean_not_churned=F.avg(F.when(~churned, value)),
+            correlation=F.when(varies, F.try_divide(F.covar_pop(value, label), spread)),
         )
 
     return (

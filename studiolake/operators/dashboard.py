@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import days_until
 from studiolake.functions.rates import quotient_half_up
+from studiolake.functions.shapes import record, union_all
 from studiolake.policy import Policy
 
 
@@ -51,7 +52,9 @@ def mean_of(frame: DataFrame, column: str) -> Column:
 
 
 def mean_by(frame: DataFrame, key: str, column: str) -> DataFrame:
-    """A column's mean per non-null key."""
+    """A column's mean per non-null key. If the frame has no such column, the chart is empty."""
+    if column not in frame.columns:
+        frame = frame.where(F.lit(False)).withColumn(column, F.lit(0.0))
     return frame.dropna(subset=key).groupBy(key).agg(F.avg(column).alias(column))
 
 
@@ -62,8 +65,7 @@ def series(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> Dat
 
 def page(columns: Sequence[str], *panels: DataFrame) -> DataFrame:
     """Stack panels into one table. Columns that a panel lacks are null in its rows."""
-    stacked = reduce(lambda top, panel: top.unionByName(panel, allowMissingColumns=True), panels)
-    return stacked.select("panel", *columns)
+    return union_all(panels).select("panel", *columns)
 
 
 def panel(name: str, frame: DataFrame, **renamed: str) -> DataFrame:
@@ -103,9 +105,9 @@ def signals_per_selection(ledger: DataFrame, selections: Sequence[Selection]) ->
     passed = [
         F.when(
             passes(selection._asdict(), ledger.columns),
-            F.struct(
-                F.lit(selection.class_type).cast("string").alias("class_filter"),
-                F.lit(selection.class_time_bucket).cast("string").alias("slot_filter"),
+            record(
+                class_filter=F.lit(selection.class_type).cast("string"),
+                slot_filter=F.lit(selection.class_time_bucket).cast("string"),
             ),
         )
         for selection in dict.fromkeys(selections)

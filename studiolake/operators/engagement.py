@@ -14,7 +14,8 @@ from studiolake.functions.clock import (
 )
 from studiolake.functions.rates import quotient_half_up, whole_quotient, zero_if_null
 from studiolake.functions.rules import ATTENDED
-from studiolake.operators.ledger import booking_blocks, dated_bookings, member_totals, sums
+from studiolake.functions.shapes import sums
+from studiolake.operators.ledger import booking_blocks, dated_bookings, member_totals
 from studiolake.policy import Policy
 from studiolake.session import task_count
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from studiolake.functions.clock import plus_minutes
 from studiolake.functions.rates import round_binary, round_scaled, share
 from studiolake.functions.rules import is_late, outcome
-from studiolake.operators.ledger import class_sessions, dated_bookings, sums
+from studiolake.functions.shapes import record, sums
+from studiolake.operators.ledger import class_sessions, dated_bookings
 from studiolake.operators.skew import repeat_rows
 from studiolake.operators.utilization import session_minutes
 from studiolake.policy import Policy
@@ -59,6 +60,7 @@ def _distinct_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
     """
     # The shuffle tells Spark how many such bookings there are. It can then broadcast them, or
     # split the join below, so that a booking with very many cancellation times fills no task.
+    # The filter drops nothing, but repeats what the join implies, so both uses share the shuffle.
     ledger = ledger.where(F.col("booking_id").isNotNull()).hint("rebalance")
     per_time = (
         cancellations.where(F.col("cancelled_at").isNotNull())
@@ -68,11 +70,7 @@ def _distinct_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
     )
 
     def fact(cancelled_at: Column | None, is_attended: bool, copies: Column) -> Column:
-        return F.struct(
-            F.lit(cancelled_at).alias("cancelled_at"),
-            F.lit(is_attended).alias("is_attended"),
-            copies.alias("copies"),
-        )
+        return record(cancelled_at=cancelled_at, is_attended=is_attended, copies=copies)
 
     earliest, time, each = F.col("cancelled_at"), F.col("time"), F.col("facts_per_cancellation")
     described = F.array(

@@ -19,8 +19,8 @@ from studiolake.functions.rates import (
     whole_quotient,
     zero_if_null,
 )
+from studiolake.functions.shapes import record, sums
 from studiolake.operators.dimensions import members_with_churn
-from studiolake.operators.ledger import sums
 from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
 
@@ -95,9 +95,7 @@ def engagement_scores(members: DataFrame, totals: DataFrame, policy: Policy) ->
             round_scaled(share("no_show", "facts")).alias("no_show_rate"),
         )
     )
-    bounds = unscaled.agg(
-        F.struct(F.min("frequency").alias("low"), F.max("frequency").alias("high"))
-    ).scalar()
+    bounds = unscaled.agg(record(low=F.min("frequency"), high=F.max("frequency"))).scalar()
     frequency, low, high = F.col("frequency"), F.col("bounds.low"), F.col("bounds.high")
     score = F.when(frequency.isNotNull(), round_scaled(share(frequency - low, high - low)))
     return unscaled.withColumn("bounds", bounds).select(

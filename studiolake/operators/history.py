@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import month_start
 from studiolake.functions.rates import zero_if_null
-from studiolake.operators.ledger import dated_bookings, sums
+from studiolake.functions.shapes import sums
+from studiolake.operators.ledger import dated_bookings
 from studiolake.operators.retention import member_milestones
 from studiolake.policy import Policy
 

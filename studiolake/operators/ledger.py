@@ -26,6 +26,7 @@ from studiolake.functions.clock import month_start, utc_date
 from studiolake.functions.masks import bit
 from studiolake.functions.rates import zero_if_null
 from studiolake.functions.rules import is_late, is_present, outcome
+from studiolake.functions.shapes import sums
 from studiolake.policy import Policy
 
 
@@ -119,11 +120,6 @@ def first_cancellations(cancellations: DataFrame) -> DataFrame:
     return cancellations.groupBy("booking_id").agg(F.min("cancelled_at").alias("cancelled_at"))
 
 
-def sums(*counts: str) -> list[Column]:
-    """Aggregates that add up count columns under their own names."""
-    return [F.sum(name).alias(name) for name in counts]
-
-
 def member_totals(ledger: DataFrame) -> DataFrame:
     """The ledger's counts and the first and last booking date per member id, null included."""
     counts = sums("facts", "attended", "cancelled", "no_show", "late", "early")

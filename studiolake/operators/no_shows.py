@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import plus_hours, utc_month
 from studiolake.functions.rules import NO_SHOW, UTILIZATION_SLOTS, is_late, is_past, takes_place
-from studiolake.operators.ledger import dated_bookings, first_cancellations, sums
+from studiolake.functions.shapes import as_rows, record, sums
+from studiolake.operators.ledger import dated_bookings, first_cancellations
 from studiolake.operators.skew import running_totals
 from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
@@ -40,11 +41,9 @@ def penalties(
     missed = checkpoint(
         _past_no_shows(ledger, schedules.where(takes_place("status")), policy).drop("booked_at")
     )
-    expiry = plus_hours("class_time", 24 * window_days)
-    changes = missed.select(
-        "member_id",
-        F.stack(F.lit(2), "class_time", F.lit(1), expiry, F.lit(-1)).alias("at", "strikes"),
-    )
+    strike = record(at=F.col("class_time"), strikes=1)
+    expiry = record(at=plus_hours("class_time", 24 * window_days), strikes=-1)
+    changes = missed.select("member_id", as_rows(strike, expiry))
     over_limit = (
         running_totals(changes, ["member_id"], "at", ["strikes"])
         .where(F.col("strikes_total") >= threshold)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studiolake.functions.clock import days_until, month_start, utc_month
 from studiolake.functions.rates import WIDE_INTEGER, money_per
 from studiolake.functions.rules import PRICE_TIERS, price_tier
-from studiolake.operators.ledger import sums
+from studiolake.functions.shapes import sums
 from studiolake.policy import Policy
 from studiolake.sources.schemas import MONEY_TOTAL
 

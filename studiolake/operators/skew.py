@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studiolake.functions.shapes import sums
 from studiolake.session import task_count
 
 ROWS_PER_CHUNK = 100_000
@@ -44,16 +45,15 @@ def running_totals(
     into slices of time that are summed independently. Each slice starts from an opening balance,
     which takes only one row per slice to work out. Times must not be null.
     """
-    sums = [F.sum(name).alias(name) for name in amounts]
     instants = (
         changes.groupBy(*keys, time)
-        .agg(*sums)
+        .agg(*sums(*amounts))
         .withColumn("_slice", F.floor(F.unix_seconds(time) / (60 * slice_minutes)))
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         instants.groupBy(*keys, "_slice")
-        .agg(*sums)
+        .agg(*sums(*amounts))
         .withColumns({name: F.sum(name).over(earlier) for name in amounts})
     )
     so_far = (

@@ -14,13 +14,14 @@ from studiolake.functions.clock import (
     utc_midnight,
 )
 from studiolake.functions.rules import ATTENDED, CANCELLED, UTILIZATION_SLOTS, is_past, takes_place
+from studiolake.functions.shapes import record
 from studiolake.operators.utilization import fill_percent, session_minutes
 from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
 
 # A moved session starts on a half hour within a regular time slot.
 START_MINUTES = [minute for span in UTILIZATION_SLOTS.minutes.values() for minute in span[::30]]
-# Equally booked candidates are admitted in this many lots, in place of one by one.
+# Equally booked candidates are dealt into this many lots, which are ranked in parallel.
 LOTS = 1024
 
 
@@ -153,11 +154,8 @@ def _better_slots(sessions: DataFrame, policy: Policy, rules: MoveRules) -> Data
         )
     )
     planned_days = rules.horizon_days - rules.notice_days
-    offer = F.struct(
-        F.col("from_fill").alias("to_fill"),
-        F.col("from_slot").alias("to_slot"),
-        F.ceil(F.col("crowded") * planned_days / rules.lookback_days).alias("quota"),
-    )
+    quota = F.ceil(F.col("crowded") * planned_days / rules.lookback_days)
+    offer = record(to_fill=F.col("from_fill"), to_slot=F.col("from_slot"), quota=quota)
     in_demand = (F.col("crowded") > 0) & (F.col("from_slot") != UTILIZATION_SLOTS.rest)
     best = F.max(F.when(in_demand, offer)).over(Window.partitionBy("class_type"))
     return (
@@ -201,14 +199,15 @@ def _earliest_free_start() -> Column:
 
 
 def _within_quota(moves: DataFrame) -> DataFrame:
-    """Admit the emptiest moves of each class type. Only counts per lot are sorted, not moves."""
+    """Admit the emptiest moves of each class type, up to its quota.
+
+    A move's rank is its place in its lot plus the size of all earlier lots, so no task has to
+    sort a whole class type.
+    """
     moves = moves.withColumn("lot", F.pmod(F.xxhash64("schedule_id"), LOTS))
     lot = ["class_type", "booked_percent", "lot"]
-    so_far = Window.partitionBy("class_type").orderBy("booked_percent", "lot")
-    admitted = (
-        moves.groupBy(*lot, "quota")
-        .count()
-        .withColumn("admitted", F.sum("count").over(so_far))
-        .where(F.col("admitted") <= F.col("quota"))
-    )
-    return moves.join(admitted, lot, "left_semi")
+    so_far = F.sum("count").over(Window.partitionBy("class_type").orderBy("booked_percent", "lot"))
+    ahead = moves.groupBy(*lot).count().select(*lot, (so_far - F.col("count")).alias("ahead"))
+    place = F.row_number().over(Window.partitionBy(*lot).orderBy("schedule_id"))
+    ranked = moves.join(ahead, lot).withColumn("rank", F.col("ahead") + place)
+    return ranked.where(F.col("rank") <= F.col("quota"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studiolake.functions.clock import hour_of_day
 from studiolake.functions.rates import quotient_half_up, zero_if_null
 from studiolake.functions.rules import ATTENDANCE_SLOTS, UTILIZATION_SLOTS, TimeSlots, is_recent
+from studiolake.functions.shapes import record
 from studiolake.operators.ledger import class_sessions
 from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
@@ -104,7 +105,7 @@ def trainer_fill(usage: DataFrame) -> DataFrame:
     histogram = checkpoint(usage.groupBy("trainer_id", "fill_percent").count())
     count, percent = F.col("count"), F.col("fill_percent")
     sessions, points = F.sum(count), F.sum(count * percent)
-    overall = histogram.agg(F.struct(sessions.alias("sessions"), points.alias("points"))).scalar()
+    overall = histogram.agg(record(sessions=sessions, points=points)).scalar()
     all_sessions, all_points = F.col("overall.sessions"), F.col("overall.points")
     above = F.when(percent * all_sessions > all_points, count).otherwise(0)
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.functions.rates import zero_if_null
+from studiolake.functions.shapes import as_rows, record, sums
 from studiolake.operators.skew import copies_of
 from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
 
@@ -153,13 +154,8 @@ def _calendar_faults(frame: DataFrame, column: str) -> DataFrame:
     Each run of dates is followed by one day that has no row, and all runs but the last end in
     a gap.
     """
-    marks = F.stack(F.lit(2), column, F.lit(1), F.date_add(column, 1), F.lit(0))
-    days = (
-        frame.dropna(subset=column)
-        .select(marks.alias("day", "rows"))
-        .groupBy("day")
-        .agg(F.sum("rows").alias("rows"))
-    )
+    marks = as_rows(record(day=F.col(column), rows=1), record(day=F.date_add(column, 1), rows=0))
+    days = frame.dropna(subset=column).select(marks).groupBy("day").agg(*sums("rows"))
     repeats = zero_if_null(F.sum(F.greatest(F.col("rows") - 1, F.lit(0))))
     gaps = F.greatest(F.count_if(F.col("rows") == 0) - 1, F.lit(0))
     return days.agg(repeats + gaps)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import utc_month
 from studiolake.functions.rules import is_past, takes_place
+from studiolake.functions.shapes import as_rows, record
 from studiolake.operators.ledger import first_cancellations
 from studiolake.operators.skew import running_totals
 from studiolake.policy import Policy
@@ -67,9 +68,8 @@ def _queue_changes(
     )
     start = F.col("scheduled_at")
     left_at = F.when(F.col("cancelled_at") < start, F.col("cancelled_at"))
-    one, zero = F.lit(1), F.lit(0)
-    joining = ("booked_at", one, zero, left_at.isNull().cast("int"))
-    leaving = (left_at, zero, one, zero)
+    joining = record(at=F.col("booked_at"), joined=1, left=0, staying=left_at.isNull().cast("int"))
+    leaving = record(at=left_at, joined=0, left=1, staying=0)
     return (
         bookings.join(oversubscribed, "schedule_id")
         .join(first_cancellations(cancellations), "booking_id", "left")
@@ -78,7 +78,7 @@ def _queue_changes(
             "schedule_id",
             utc_month(start).alias("class_month"),
             "capacity",
-            F.stack(F.lit(2), *joining, *leaving).alias("at", "joined", "left", "staying"),
+            as_rows(joining, leaving),
         )
         .where(F.col("at").isNotNull())
     )

@@ -124,7 +124,10 @@ class TableStore:
             self._publish(table, manifest, batch=None)
 
     def obsolete_folders(self, table: str) -> list[str]:
-        """Data folders that the table no longer uses, for the owner's retention job."""
+        """Data folders that the table no longer uses, for the owner's retention job.
+
+        A folder that is being written is listed too, so remove only those that have some age.
+        """
         used = {part.folder for part in self._manifest(table).parts}
         folders = [f"{table}/data/{name}" for name in self.root.names(f"{table}/data")]
         return [self.root.path_of(folder) for folder in folders if folder not in used]

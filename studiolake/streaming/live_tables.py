@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studiolake.functions.clock import days_until, utc_date
 from studiolake.functions.rules import is_late, is_present, outcome
-from studiolake.operators.ledger import booking_blocks, class_sessions, sums
+from studiolake.functions.shapes import sums
+from studiolake.operators.ledger import booking_blocks, class_sessions
 from studiolake.operators.lookups import rows_matching
 from studiolake.policy import DEFAULT, Policy
 from studiolake.sources.folders import Folder

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studiolake import plain_sql
+from studiolake.operators import timetable
 from studiolake.operators.timetable import MoveRules
 from studiolake.plans.operations import timetable_rebalancing, waitlist_conversion
 from studiolake.plans.revenue import class_type_payment_revenue
@@ -66,16 +67,16 @@ def test_no_proposed_move_gives_a_trainer_two_sessions_at_once(spark, request, d
         SELECT schedule_id, trainer_id, class_time, minutes
         FROM ({plain_sql.statement("utc_sessions")})
         WHERE schedule_status IS DISTINCT FROM 'cancelled' AND class_time IS NOT NULL"""
-    timetable = {key: rest for key, *rest in connect(folder).sql(query).fetchall()}
+    sessions = {key: rest for key, *rest in connect(folder).sql(query).fetchall()}
     moves = timetable_rebalancing(spark, folder)
     gain = F.col("to_slot_fill_rate") - F.col("from_slot_fill_rate")
     proposals = rows_of(moves.select("schedule_id", "trainer_id", "proposed_start", gain))
     assert proposals or data != "sample"
     assert len({(trainer, start.date()) for _, trainer, start, _ in proposals}) == len(proposals)
     for key, trainer, start, gained in proposals:
-        _, current_start, minutes = timetable[key]
+        _, current_start, minutes = sessions[key]
         assert start.date() == current_start.date() >= day("2024-07-03") and gained > 0.049
-        for other_trainer, other_start, other_minutes in timetable.values():
+        for other_trainer, other_start, other_minutes in sessions.values():
             if other_trainer == trainer and other_minutes > 0:
                 offset = (other_start - start) / timedelta(minutes=1)
                 assert offset >= minutes or -offset >= other_minutes
@@ -164,6 +165,24 @@ def test_moves_equal_those_found_by_brute_force(spark, gym, seed):
     assert_same_rows(moves.select("schedule_id", "proposed_start"), expected)
 
 
+def test_the_quota_is_used_up_exactly_when_it_ends_inside_a_lot(spark, gym, monkeypatch):
+    monkeypatch.setattr(timetable, "LOTS", 2)
+    folder = gym(
+        trainers=rows("trainer_id", *[(key,) for key in range(40)]),
+        classes=rows("class_id class_type", (1, "cardio")),
+        schedules=rows(
+            "schedule_id class_id trainer_id scheduled_at capacity",
+            (100, 1, 1, at("2024-06-29 18:00"), 1),
+            (101, 1, 1, at("2024-06-29 08:00"), 1),
+            *[(key, 1, key, at("2024-07-05 08:00"), 4) for key in range(40)],
+        ),
+        bookings=rows("booking_id schedule_id", (1, 100)),
+        attendance=rows("booking_id status", (1, "attended")),
+    )
+    # One crowded session in two days earns thirteen more in the 26 days that are planned.
+    assert timetable_rebalancing(spark, folder, MoveRules(lookback_days=2)).count() == 13
+
+
 def test_a_freed_seat_goes_to_the_first_who_is_still_waiting(spark, gym):
     folder = gym(
         schedules=rows("schedule_id scheduled_at capacity", (1, at("2024-05-10 18:00"), 1)),

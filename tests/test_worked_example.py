@@ -115,3 +115,4 @@ def test_dashboard_helpers_skip_unset_filters_and_absent_columns(spark, small_gy
     assert_same_rows(dashboard.apply_filters(classes, filters).select("class_id"), [(2,)])
     cards = classes.agg(dashboard.mean_of(classes, "capacity"), dashboard.mean_of(classes, "other"))
     assert rows_of(cards) == [(20.0, 0.0)]
+    assert rows_of(dashboard.mean_by(classes, "class_type", "other")) == []
