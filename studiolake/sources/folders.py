@@ -16,9 +16,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._to_path(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(location).toString()
 
     def path_of(self, name: str) -> str:
         """The path of an entry of this folder."""
@@ -98,9 +99,10 @@ def shared_folder(spark: SparkSession) -> Folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="studiolake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return Folder(spark, path)
+    folder = Folder(spark, path)
+    if not (context.getCheckpointDir() or "").startswith(folder.path):
+        context.setCheckpointDir(folder.path)
+    return folder
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:

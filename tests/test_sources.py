@@ -9,7 +9,7 @@ from studiolake import plain_sql
 from studiolake.jobs.extract import defaults_profile, source_extract
 from studiolake.plans.quality import source_keys
 from studiolake.policy import DEFAULT
-from studiolake.sources.folders import shared_folder
+from studiolake.sources.folders import checkpoint, shared_folder
 from studiolake.sources.operational import Sources
 from studiolake.sources.schemas import EXTRACTED_TABLES, SOURCE_SCHEMAS, SchemaError, conform
 from tests import datasets
@@ -92,6 +92,14 @@ def test_scratch_folders_are_removed_even_after_a_failure(spark):
     assert not scratch.has("numbers")
 
 
+def test_checkpoints_go_to_the_shared_folder(spark):
+    shared = shared_folder(spark)
+    own_folder = spark.sparkContext.getCheckpointDir()
+    assert checkpoint(spark.range(3)).count() == 3
+    assert own_folder.startswith(shared.path)
+    assert spark.sparkContext.getCheckpointDir() == own_folder
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
