@@ -94,13 +94,8 @@ def train_suffix_tree(
     tree, tokens = _candidate_tree(texts, max_depth, min_share, discount)
     shards = max(task_count(spark), math.ceil(tokens / SHARD_TOKENS))
     counts = checkpoint(_count_successors(texts, tree, shards))
-    size = len(tree.depths)
-
-    def tally(_: ContextTree, events: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(events["node"], weights, size) for weights in (events["count"], None)]
-
-    totals, successors = _sum_by_node(counts, tree, tally, ["total", "successors"])
-    tree = replace(tree, totals=totals.astype(np.int64), successors=successors.astype(np.int64))
+    totals, successors = _sum_by_node(counts, tree, ContextTree.tallies, ["total", "successors"])
+    tree = tree.counted(totals, successors)
     (divergence,) = _sum_by_node(counts, tree, lambda t, e: [t.divergences(e)], ["divergence"])
     retained = (totals >= max(min_count, min_share * tokens)) & (divergence >= min_divergence)
     retained[np.maximum(tree.paths[:, retained], ROOT)] = True

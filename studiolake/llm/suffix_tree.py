@@ -5,7 +5,7 @@ oldest word, and node 0 is the empty context. An event is a pair of a symbol and
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -130,6 +130,21 @@ class ContextTree:
         depth, row = np.nonzero(ancestors >= ROOT)
         return count_events(events["symbol"][row], ancestors[depth, row], events["count"][row])
 
+    def tallies(self, events: np.ndarray) -> list[np.ndarray]:
+        """A shard's part of each node's total and of its distinct successors.
+
+        Frequent symbols follow the root in many shards, and are left to :meth:`counted`.
+        """
+        nodes, size = events["node"], len(self.depths)
+        only_here = (nodes != ROOT) | (self._own_nodes(events["symbol"]) <= ROOT)
+        return [np.bincount(nodes, events["count"], size), np.bincount(nodes, only_here, size)]
+
+    def counted(self, totals: np.ndarray, successors: np.ndarray) -> "ContextTree":
+        """This tree with the sums of all shards' :meth:`tallies`."""
+        successors = successors.astype(np.int64)
+        successors[ROOT] += np.count_nonzero(self.depths == 1)
+        return replace(self, totals=totals.astype(np.int64), successors=successors)
+
     def count(self, shard: EventCounts, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """How often each symbol followed its node in all training texts."""
         own = self._own_nodes(symbols)
