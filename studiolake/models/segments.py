@@ -16,8 +16,8 @@ SCORES = (
     "late_cancel_rate",
     "no_show_rate",
 )
-POINTS_PER_TASK = 200_000
-SEEDS = range(10)
+# Fixed, because the layout of the points steers the random start of k-means.
+PARTITIONS = 16
 
 
 def engagement_segments(spark: SparkSession, source: Input, count: int = 4) -> DataFrame:
@@ -34,18 +34,16 @@ def segment_members(scores: DataFrame, count: int) -> DataFrame:
     """
     members = scores.fillna(0.0, SCORES)
     points = members.groupBy(*SCORES).agg(F.count("*").alias("members"))
-    distinct = points.count()
-    count = min(count, distinct)
+    count = min(count, points.count())
     if count < 2:
         return members.withColumn("segment", F.lit(1))
-    tasks = distinct // POINTS_PER_TASK + 1
-    points = checkpoint(points.repartition(tasks, *SCORES).sortWithinPartitions(*SCORES))
-    # Now and then k-means leaves a cluster empty; another seed mends that.
-    for seed in SEEDS:
-        cluster = _nearest(_centres(points, count, seed))
-        order = _by_attendance(points, cluster)
-        if len(order) == count:
-            break
+    points = checkpoint(points.repartition(PARTITIONS, *SCORES).sortWithinPartitions(*SCORES))
+    centres = _centres(points, count)
+    # A cluster that k-means left empty starts anew on the point that is farthest from all centres.
+    # It then keeps that point for good, so this ends after ``count`` turns at most.
+    while len(order := _by_attendance(points, cluster := _nearest(centres))) < count:
+        centres = [centres[number - 1] for number in order]
+        centres.append(_farthest(points, centres))
     return members.withColumn("segment", F.array_position(F.lit(order), cluster).cast("int"))
 
 
@@ -53,21 +51,29 @@ def _percent(score: str) -> Column:
     return F.rint(F.col(score) * 100)
 
 
-def _centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+def _centres(points: DataFrame, count: int) -> list[list[float]]:
     located = points.withColumn("features", array_to_vector(F.array(*map(_percent, SCORES))))
-    means = KMeans(k=count, seed=seed, weightCol="members", initSteps=count, tol=0.05, maxIter=200)
+    means = KMeans(k=count, seed=0, weightCol="members", initSteps=count, tol=0.05, maxIter=200)
     return [centre.tolist() for centre in means.fit(located).clusterCenters()]
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The position, from 1, of the centre nearest to a row's scores."""
-    distances = F.array(
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
+    return F.array(
         *[
             sum((_percent(score) - at) ** 2 for score, at in zip(SCORES, centre, strict=True))
             for centre in centres
         ]
     )
-    return F.array_position(distances, F.array_min(distances))
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The position, from 1, of the centre nearest to a row's scores."""
+    return F.array_position(_distances(centres), F.array_min(_distances(centres)))
+
+
+def _farthest(points: DataFrame, centres: Sequence[Sequence[float]]) -> list[float]:
+    gap_and_place = F.array(F.array_min(_distances(centres)), *map(_percent, SCORES))
+    return points.agg(F.max(gap_and_place)).first()[0][1:]
 
 
 def _by_attendance(points: DataFrame, cluster: Column) -> list[int]:
