@@ -36,7 +36,7 @@ UNION ALL SELECT 'fact_activity_daily', count(*), MAP {
     'not_null:date': count(*) - count(date),
     'not_null:member_id': count(*) - count(member_id),
     'range:attendance_rate': count(*) FILTER (attendance_rate NOT BETWEEN 0 AND 1),
-    'components_sum': count(*) FILTER (bookings <> attended + cancelled + no_show)
+    'components_sum': count(*) FILTER ((bookings = attended + cancelled + no_show) IS NOT TRUE)
 } FROM fact_activity_daily
 UNION ALL SELECT 'fact_class_sessions', count(*), MAP {
     'unique_key': count(*) - count(DISTINCT [class_session_id]),

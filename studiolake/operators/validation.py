@@ -57,7 +57,7 @@ SUITES = {
     "fact_activity_daily": Suite(
         key=("date", "member_id"),
         required=("date", "member_id"),
-        offences={"components_sum": "attended + cancelled + no_show <> bookings"},
+        offences={"components_sum": "(attended + cancelled + no_show = bookings) IS NOT TRUE"},
     ),
     "fact_class_sessions": Suite(
         key=("class_session_id",),
