@@ -257,10 +257,12 @@ def declared_against_timed_notice(
     declared = F.col("cancellation_type")
     conflicting = declared.isin("early", "late") & (declared != F.col("notice"))
     return (
-        cancellations.join(bookings, "booking_id", "left")
+        cancellations.groupBy("booking_id", "cancelled_at", declared)
+        .count()
+        .join(bookings, "booking_id", "left")
         .join(schedules, "schedule_id", "left")
         .groupBy(declared, F.when(late, "late").when(~late, "early").alias("notice"))
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum("count").alias("records"))
         .withColumn("conflicting", conflicting.eqNullSafe(True))
     )
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from studiolake.functions.clock import days_until
 from studiolake.functions.rates import quotient_half_up
-from studiolake.functions.shapes import record, union_all
+from studiolake.functions.shapes import record, sums, union_all
 from studiolake.policy import Policy
+from studiolake.session import report_frame
 
 
 class Selection(NamedTuple):
@@ -123,3 +124,36 @@ def signals_per_selection(ledger: DataFrame, selections: Sequence[Selection]) ->
             (F.sum("late") / facts).alias("late_cancellation_rate"),
         )
     )
+
+
+def cards_per_selection(described: DataFrame, flags: DataFrame) -> DataFrame:
+    """The headline figures under every selection that some booking passes, and under none.
+
+    Retention is about members, not bookings, so the filters leave it alone.
+    """
+    selection = ["class_filter", "slot_filter"]
+    counts, facts = sums("facts", "no_show", "late"), F.col("facts")
+
+    def set_or_unset(column: str) -> Column:
+        return F.explode(F.array_distinct(F.array(column, F.lit(None))))
+
+    by_member = (
+        described.withColumn("class_filter", set_or_unset("class_type"))
+        .withColumn("slot_filter", set_or_unset("class_time_bucket"))
+        .groupBy(*selection, "member_id")
+        .agg(*counts)
+    )
+    unset = report_frame(described.sparkSession, [(0,)], "facts bigint")
+    retention = flags.agg(mean_of(flags, "retained_after_30d")).scalar()
+    cards = union_all([by_member, unset]).groupBy(*selection).agg(
+        F.sum(facts).alias("total_bookings"),
+        F.count_if(facts > 0).alias("members"),
+        F.avg(F.try_divide("no_show", facts)).alias("avg_no_show"),
+        F.avg(F.try_divide("late", facts)).alias("avg_late_cancel"),
+    )
+    return cards.select(
+        *cards.columns[:4],
+        retention.alias("retention_rate"),
+        (1 - retention).alias("churn_rate"),
+        *cards.columns[4:],
+    )

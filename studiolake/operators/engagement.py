@@ -25,10 +25,10 @@ SKETCH_BITS = 13
 PERCENTILE_ACCURACY = 2_000
 
 
-def churn_signals(recent_ledger: DataFrame, policy: Policy) -> DataFrame:
+def churn_signals(recent_notices: DataFrame, policy: Policy) -> DataFrame:
     """Cancellations, no-shows, frequency and consistency per member id with a recent booking."""
     facts = F.col("facts")
-    return member_totals(recent_ledger).select(
+    return member_totals(recent_notices).select(
         "member_id",
         facts.alias("total_bookings"),
         F.col("attended").alias("total_attendance"),

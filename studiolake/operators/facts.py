@@ -9,12 +9,11 @@ from studiolake.functions.clock import plus_minutes
 from studiolake.functions.rates import round_binary, round_scaled, share
 from studiolake.functions.rules import is_late, outcome
 from studiolake.functions.shapes import record, sums
-from studiolake.operators.ledger import class_sessions, dated_bookings
+from studiolake.operators.ledger import BOOKING, class_sessions, dated_bookings, with_varied_records
 from studiolake.operators.skew import repeat_rows
 from studiolake.operators.utilization import session_minutes
 from studiolake.policy import Policy
 
-_BOOKING = ("booking_id", "member_id", "schedule_id", "booked_at")
 _OUTCOMES = ("attended", "cancelled", "no_show")
 
 
@@ -26,10 +25,12 @@ def booking_facts(
     A booking with several cancellation or attendance records appears once per combination of
     them. The repeats are not hidden, because validation has to report them.
     """
-    single = ledger.where(F.col("facts") == 1).select(
-        *_BOOKING, "cancelled_at", (F.col("attended") == 1).alias("is_attended")
+    # All branches name the same columns of both sides, so they share the ledger's two shuffles.
+    repeats = F.when(F.col("times_differ") | (F.col("facts") > 1), F.col("booking_id")).isNotNull()
+    single = ledger.where(~repeats).select(
+        *BOOKING, "cancelled_at", (F.col("attended") == 1).alias("is_attended")
     )
-    counted = _distinct_facts(ledger.where(F.col("facts") > 1), cancellations)
+    counted = _distinct_facts(ledger.where(repeats), cancellations)
     # Copies are made last, so that no shuffle brings those of one booking together again.
     sessions = schedules.select("schedule_id", "class_id", "trainer_id", "scheduled_at")
     repeated = repeat_rows(counted.join(sessions, "schedule_id", "left"))
@@ -55,32 +56,25 @@ def booking_facts(
 def _distinct_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Each booking's different facts, with the number of ``copies`` of each.
 
-    The ledger itself describes the uncancelled facts and those of the earliest cancellation
-    record. Only the further records have to be looked up.
+    The ledger itself describes them, except where the booking's cancellation times differ.
     """
-    # The shuffle tells Spark how many such bookings there are. It can then broadcast them, or
-    # split the join below, so that a booking with very many cancellation times fills no task.
-    # The filter drops nothing, but repeats what the join implies, so both uses share the shuffle.
-    ledger = ledger.where(F.col("booking_id").isNotNull()).hint("rebalance")
     per_time = (
-        cancellations.where(F.col("cancelled_at").isNotNull())
-        .groupBy("booking_id", F.col("cancelled_at").alias("time"))
-        .agg(F.count("*").alias("records"))
-        .join(ledger, "booking_id")
+        with_varied_records(ledger, cancellations)
+        .groupBy(*ledger.drop("status", "facts").columns, "time")
+        .agg(F.sum("facts_per_cancellation").alias("at_that_time"))
     )
 
     def fact(cancelled_at: Column | None, is_attended: bool, copies: Column) -> Column:
         return record(cancelled_at=cancelled_at, is_attended=is_attended, copies=copies)
 
-    earliest, time, each = F.col("cancelled_at"), F.col("time"), F.col("facts_per_cancellation")
     described = F.array(
         fact(None, True, F.col("attended")),
         fact(None, False, F.col("no_show")),
-        fact(earliest, False, earliest.isNotNull().cast("int") * each),
+        fact(F.col("cancelled_at"), False, F.when(~F.col("times_differ"), F.col("cancelled"))),
     )
-    further = F.array(fact(time, False, (F.col("records") - (time == earliest).cast("int")) * each))
+    looked_up = F.array(fact(F.col("time"), False, F.col("at_that_time")))
     return ledger.unionByName(per_time, allowMissingColumns=True).select(
-        *_BOOKING, F.inline(F.when(time.isNull(), described).otherwise(further))
+        *BOOKING, F.inline(F.when(F.col("time").isNull(), described).otherwise(looked_up))
     )
 
 

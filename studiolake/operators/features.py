@@ -27,23 +27,17 @@ from studiolake.sources.folders import checkpoint
 DAYS_PER_MONTH = 30
 
 
-def onboarding_features(
-    members: DataFrame, onboarding_ledger: DataFrame, schedules: DataFrame
-) -> DataFrame:
+def onboarding_features(members: DataFrame, onboarding_notices: DataFrame) -> DataFrame:
     """Every member's bookings, outcome shares and mean lead time in their first days.
 
     The lead time is in whole seconds. Its microseconds are summed as decimals, since a shared
     account's total would overflow 64 bits.
     """
     lead = micros_between("booked_at", "scheduled_at").cast(WIDE_INTEGER)
-    early = (
-        onboarding_ledger.join(schedules, "schedule_id", "left")
-        .groupBy("member_id")
-        .agg(
-            *sums("facts", "attended", "cancelled", "late", "no_show"),
-            F.sum(lead * F.col("facts")).alias("lead_micros"),
-            F.sum(F.when(lead.isNotNull(), F.col("facts"))).alias("timed_facts"),
-        )
+    early = onboarding_notices.groupBy("member_id").agg(
+        *sums("facts", "attended", "cancelled", "late", "no_show"),
+        F.sum(lead * F.col("facts")).alias("lead_micros"),
+        F.sum(F.when(lead.isNotNull(), F.col("facts"))).alias("timed_facts"),
     )
     mean_lead_micros = whole_quotient(F.col("lead_micros"), F.col("timed_facts"))
     return members.join(early, "member_id", "left").select(

@@ -13,10 +13,10 @@ Ledger columns, after those of ``bookings``:
     The booking's number of rows in the fact table.
 ``attended``, ``cancelled``, ``no_show``
     Those rows by outcome; they add up to ``facts``.
-``late``, ``early``
-    The cancelled rows by notice given. Without a class time a row is neither.
 ``facts_per_cancellation``
     How many of the rows each cancellation record stands for.
+``times_differ``
+    Whether the booking also has a later cancellation time. Only then are its records needed again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +26,12 @@ from studiolake.functions.clock import month_start, utc_date
 from studiolake.functions.masks import bit
 from studiolake.functions.rates import zero_if_null
 from studiolake.functions.rules import is_late, is_present, outcome
-from studiolake.functions.shapes import sums
+from studiolake.functions.shapes import as_rows, record, sums
 from studiolake.policy import Policy
 
+BOOKING = ("booking_id", "member_id", "schedule_id", "booked_at")
+COUNTS = ("facts", "attended", "cancelled", "no_show")
+
 
 def outcome_tallies(cancellations: DataFrame, attendance: DataFrame) -> DataFrame:
     """Count each booking's cancellation and attendance records, in one shuffle."""
@@ -40,74 +43,110 @@ def outcome_tallies(cancellations: DataFrame, attendance: DataFrame) -> DataFram
         (F.count("*") - F.count("present")).alias("cancellation_rows"),
         F.count("cancelled_at").alias("timed_rows"),
         F.min("cancelled_at").alias("cancelled_at"),
+        F.max("cancelled_at").alias("last_cancelled_at"),
         F.count("present").alias("attendance_rows"),
         F.count_if("present").alias("present_rows"),
     )
 
 
 def booking_ledger(
-    bookings: DataFrame,
-    schedules: DataFrame,
-    cancellations: DataFrame,
-    attendance: DataFrame,
-    policy: Policy,
+    bookings: DataFrame, cancellations: DataFrame, attendance: DataFrame
 ) -> DataFrame:
-    """Build the ledger.
-
-    Only cancellations are joined to the timetable. Both tallies are unique per booking, so
-    Spark drops their joins from any query that does not use their columns.
-    """
-    late = is_late("cancelled_at", "scheduled_at", policy)
-    notices = (
-        cancellations.where(F.col("cancelled_at").isNotNull())
-        .join(bookings, "booking_id")
-        .join(schedules, "schedule_id")
-        .groupBy("booking_id")
-        .agg(F.count_if(late).alias("late_rows"), F.count_if(~late).alias("early_rows"))
-    )
+    """Build the ledger, with one join and one scan of each table."""
     per_cancellation = F.greatest("attendance_rows", F.lit(1))
     cancellation_rows = F.greatest("cancellation_rows", F.lit(1))
     timed, present = zero_if_null("timed_rows"), zero_if_null("present_rows")
     untimed = cancellation_rows - timed
-    return (
-        bookings.join(outcome_tallies(cancellations, attendance), "booking_id", "left")
-        .join(notices, "booking_id", "left")
-        .select(
-            *bookings.columns,
-            outcome(timed > 0, present > 0).alias("status"),
-            "cancelled_at",
-            (cancellation_rows * per_cancellation).alias("facts"),
-            (untimed * present).alias("attended"),
-            (timed * per_cancellation).alias("cancelled"),
-            (untimed * (per_cancellation - present)).alias("no_show"),
-            (zero_if_null("late_rows") * per_cancellation).alias("late"),
-            (zero_if_null("early_rows") * per_cancellation).alias("early"),
-            per_cancellation.alias("facts_per_cancellation"),
+    return bookings.join(outcome_tallies(cancellations, attendance), "booking_id", "left").select(
+        *bookings.columns,
+        outcome(timed > 0, present > 0).alias("status"),
+        "cancelled_at",
+        (cancellation_rows * per_cancellation).alias("facts"),
+        (untimed * present).alias("attended"),
+        (timed * per_cancellation).alias("cancelled"),
+        (untimed * (per_cancellation - present)).alias("no_show"),
+        per_cancellation.alias("facts_per_cancellation"),
+        (F.col("last_cancelled_at") > F.col("cancelled_at")).eqNullSafe(True).alias("times_differ"),
+    )
+
+
+def with_varied_records(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The ledger's bookings whose cancellation times differ, once per record, with its ``time``.
+
+    Joining on a key that only those bookings have leaves the ledger's own plan as it is, so its
+    shuffles are shared. The few bookings get a shuffle of their own, after which Spark broadcasts
+    them or splits the join, and a booking with very many records fills no task.
+    """
+    records = cancellations.select(
+        F.col("booking_id").alias("varied_id"), F.col("cancelled_at").alias("time")
+    )
+    varied = ledger.withColumn("varied_id", F.when(F.col("times_differ"), F.col("booking_id")))
+    return varied.join(records.dropna(), "varied_id").drop("varied_id")
+
+
+def with_notice(
+    ledger: DataFrame, schedules: DataFrame, cancellations: DataFrame, policy: Policy
+) -> DataFrame:
+    """The ledger's counts with ``scheduled_at``, and the cancelled rows as ``late`` and ``early``.
+
+    Without a class time a row is neither. The result is for adding up: a booking whose
+    cancellation times differ has a further row for each of its records.
+    """
+    is_record = F.col("time").isNotNull()
+    in_own_row = F.when(F.col("times_differ"), 0).otherwise(F.col("cancelled"))
+    part = F.when(
+        is_record,
+        record(at=F.col("time"), attended=0, cancelled=F.col("facts_per_cancellation"), no_show=0),
+    ).otherwise(
+        record(
+            at=F.col("cancelled_at"),
+            attended=F.col("attended"),
+            cancelled=in_own_row,
+            no_show=F.col("no_show"),
         )
     )
+    records = with_varied_records(ledger, cancellations)
+    parts = ledger.unionByName(records, allowMissingColumns=True).select(*BOOKING, as_rows(part))
+    late, cancelled = is_late("at", "scheduled_at", policy), F.col("cancelled")
+    return parts.join(schedules, "schedule_id", "left").select(
+        *BOOKING,
+        "scheduled_at",
+        (F.col("attended") + cancelled + F.col("no_show")).alias("facts"),
+        *COUNTS[1:],
+        F.when(late, cancelled).otherwise(0).alias("late"),
+        F.when(~late, cancelled).otherwise(0).alias("early"),
+    )
 
 
-def ledger_of_facts(fact_bookings: DataFrame) -> DataFrame:
-    """Read a stored fact table as a ledger in which every row weighs 1."""
+def notices_of_facts(fact_bookings: DataFrame) -> DataFrame:
+    """Read a stored fact table like :func:`with_notice`, with rows that each weigh 1."""
     early = F.col("is_cancelled") & ~F.col("is_late_cancel") & F.col("class_time").isNotNull()
-    one = F.lit(1).cast("long")
     return fact_bookings.select(
         "booking_id",
         "member_id",
         F.col("class_session_id").alias("schedule_id"),
         F.col("booking_time").alias("booked_at"),
-        "status",
+        F.col("class_time").alias("scheduled_at"),
         F.col("cancellation_time").alias("cancelled_at"),
-        one.alias("facts"),
+        F.lit(1).cast("long").alias("facts"),
         F.col("is_attended").cast("long").alias("attended"),
         F.col("is_cancelled").cast("long").alias("cancelled"),
         F.col("is_no_show").cast("long").alias("no_show"),
         F.col("is_late_cancel").cast("long").alias("late"),
         early.cast("long").alias("early"),
-        one.alias("facts_per_cancellation"),
     )
 
 
+def ledger_of_facts(fact_bookings: DataFrame, unique: bool) -> DataFrame:
+    """Fold a stored fact table to one row per booking, unless it is known to be ``unique``."""
+    rows = notices_of_facts(fact_bookings)
+    if not unique:
+        earliest = F.min("cancelled_at").alias("cancelled_at")
+        rows = rows.groupBy(*BOOKING).agg(earliest, *sums(*COUNTS))
+    status = outcome(F.col("cancelled") > 0, F.col("attended") > 0)
+    return rows.select(*BOOKING, status.alias("status"), "cancelled_at", *COUNTS)
+
+
 def attendance_from_check_ins(bookings: DataFrame, check_ins: DataFrame) -> DataFrame:
     """Turn check-ins into attendance by booking. One serves all bookings of its pair."""
     return bookings.join(check_ins, ["member_id", "schedule_id"]).select(
@@ -122,7 +161,7 @@ def first_cancellations(cancellations: DataFrame) -> DataFrame:
 
 def member_totals(ledger: DataFrame) -> DataFrame:
     """The ledger's counts and the first and last booking date per member id, null included."""
-    counts = sums("facts", "attended", "cancelled", "no_show", "late", "early")
+    counts = sums(*[name for name in (*COUNTS, "late", "early") if name in ledger.columns])
     return ledger.groupBy("member_id").agg(*counts, *_first_and_last_date())
 
 

@@ -1,5 +1,8 @@
 """Narrowing a large table to what a smaller one refers to, ahead of a join between them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,21 @@ def rows_matching(table: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     return table.join(keys, list(key), "left_semi")
 
 
+def near_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow a table to a few stretches of an integer key that hold all wanted values.
+
+    The filter reaches the scan, which skips the files and row groups outside. Wanted values are
+    grouped by the magnitude of their distance from the highest, so there are 65 stretches at most
+    and one old id among recent ones does not bring in everything between.
+    """
+    highest = wanted.agg(F.max(key)).scalar()
+    distance = highest.cast("double") - F.col(key).cast("double")
+    spread = wanted.select(key, F.floor(F.log2(distance + 1)).alias("magnitude")).dropna()
+    stretches = spread.groupBy("magnitude").agg(F.min(key), F.max(key)).collect()
+    inside = [F.col(key).between(lowest, highest) for _, lowest, highest in stretches]
+    return table.where(reduce(or_, inside, F.lit(False)))
+
+
 def from_lowest_booking(records: DataFrame, wanted: DataFrame) -> DataFrame:
     """Leave out records whose ``booking_id`` is below all wanted ones.
 

@@ -16,7 +16,7 @@ from studiolake.plans.retention import (
     first_week,
     retained_after_30d_by_member,
 )
-from studiolake.plans.star import Input, open_star
+from studiolake.plans.star import Input, Star, open_star
 from studiolake.session import side_by_side
 from studiolake.sources.folders import checkpoint
 
@@ -29,10 +29,15 @@ STANDING_SELECTIONS = (
 )
 
 
-def executive_kpis(spark: SparkSession, source: Input) -> DataFrame:
-    """The four headline figures in one row: retention, churn, no-shows and late cancellations."""
+def executive_kpis(
+    spark: SparkSession, source: Input, selection: Selection = Selection()
+) -> DataFrame:
+    """The four headline figures in one row: retention, churn, no-shows and late cancellations.
+
+    ``selection`` narrows the bookings behind the last two.
+    """
     star = open_star(spark, source)
-    signals = churn_signals(star.recent_ledger, star.policy)
+    signals = _selected_signals(star, selection)
     return dashboard.headline_kpis(retained_after_30d_by_member(spark, star), signals)
 
 
@@ -49,12 +54,17 @@ def price_vs_tenure(spark: SparkSession, source: Input) -> DataFrame:
     return dashboard.tenure_by_price(star.members, star.booking_spans, prices, star.policy)
 
 
-def executive_page(spark: SparkSession, source: Input) -> DataFrame:
-    """The headline figures, two per-member engagement series and retention by class type."""
+def executive_page(
+    spark: SparkSession, source: Input, selection: Selection = Selection()
+) -> DataFrame:
+    """The headline figures, two per-member engagement series and retention by class type.
+
+    ``selection`` narrows the bookings behind everything but retention and churn.
+    """
     star = open_star(spark, source)
     used_twice = [
         retained_after_30d_by_member(spark, star),
-        churn_signals(star.recent_ledger, star.policy),
+        _selected_signals(star, selection),
     ]
     flags, signals = side_by_side(spark, checkpoint, used_twice).values()
     cards = dashboard.headline_kpis(flags, signals)
@@ -68,10 +78,15 @@ def executive_page(spark: SparkSession, source: Input) -> DataFrame:
     )
 
 
-def retention_page(spark: SparkSession, source: Input) -> DataFrame:
-    """No-show and late-cancellation rates per member, and tenure by personal-training price."""
+def retention_page(
+    spark: SparkSession, source: Input, selection: Selection = Selection()
+) -> DataFrame:
+    """No-show and late-cancellation rates per member, and tenure by personal-training price.
+
+    ``selection`` narrows the bookings behind the rates.
+    """
     star = open_star(spark, source)
-    signals = churn_signals(star.recent_ledger, star.policy)
+    signals = _selected_signals(star, selection)
     return page(
         ["member_id", "avg_session_price", "value"],
         series(signals, ["member_id"], ["no_show_rate", "late_cancellation_rate"]),
@@ -105,9 +120,24 @@ def filtered_member_signals(
     spark: SparkSession, source: Input, selections: Sequence[Selection] = STANDING_SELECTIONS
 ) -> DataFrame:
     """Members' recent no-show and late-cancellation rates under each setting of the filters."""
+    return dashboard.signals_per_selection(_filterable(open_star(spark, source)), selections)
+
+
+def dashboard_selections(spark: SparkSession, source: Input) -> DataFrame:
+    """The executive cards for every class-type and time-slot selection that a user can make."""
     star = open_star(spark, source)
+    flags = retained_after_30d_by_member(spark, star)
+    return dashboard.cards_per_selection(_filterable(star), flags)
+
+
+def _filterable(star: Star) -> DataFrame:
+    """The recent bookings' counts, with the columns that a selection tests."""
     sessions = class_sessions(star.schedules, star.classes, "left").select(
         "schedule_id", "class_type", UTILIZATION_SLOTS.of("scheduled_at").alias("class_time_bucket")
     )
-    described = star.recent_ledger.join(sessions, "schedule_id", "left")
-    return dashboard.signals_per_selection(described, selections)
+    return star.recent_notices.join(sessions, "schedule_id", "left")
+
+
+def _selected_signals(star: Star, selection: Selection) -> DataFrame:
+    recent = star.recent_notices if selection == Selection() else _filterable(star)
+    return churn_signals(dashboard.apply_filters(recent, selection._asdict()), star.policy)

@@ -15,7 +15,7 @@ def by_member(report: DataFrame) -> DataFrame:
 def churn_implication(spark: SparkSession, source: Input) -> DataFrame:
     """Each recently active member's churn signals over the trailing 30 days."""
     star = open_star(spark, source)
-    return by_member(engagement.churn_signals(star.recent_ledger, star.policy))
+    return by_member(engagement.churn_signals(star.recent_notices, star.policy))
 
 
 def cancellation_rate_30d(spark: SparkSession, source: Input) -> DataFrame:
@@ -45,7 +45,7 @@ def attended_class_diversity_30d(spark: SparkSession, source: Input) -> DataFram
 def engagement_by_tier_and_cohort(spark: SparkSession, source: Input) -> DataFrame:
     """Recent no-show rates and consistency by membership tier and cohort, with subtotals."""
     star = open_star(spark, source)
-    signals = engagement.churn_signals(star.recent_ledger, star.policy)
+    signals = engagement.churn_signals(star.recent_notices, star.policy)
     return engagement.signals_by_tier_and_cohort(signals, star.members)
 
 

@@ -52,4 +52,6 @@ def cohort_retention_curve(spark: SparkSession, source: Input) -> DataFrame:
 def monthly_kpi_backfill(spark: SparkSession, source: Input, months: int = 18) -> DataFrame:
     """The executive KPIs at past month starts, which a refresh does not keep."""
     star = open_star(spark, source)
-    return history.monthly_kpis(star.members, star.ledger, star.booking_months, star.policy, months)
+    return history.monthly_kpis(
+        star.members, star.notices, star.booking_months, star.policy, months
+    )

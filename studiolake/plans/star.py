@@ -17,13 +17,15 @@ class Star:
     """The twelve warehouse tables, and the intermediate frames that they and the reports share.
 
     Each attribute is planned on first use. Assigning to one, for instance a copy that has been
-    written out, makes everything planned afterwards build on that copy.
+    written out, makes everything planned afterwards build on that copy. Planning may
+    run small jobs to narrow a join, unless ``plans_only`` is set.
     """
 
     def __init__(self, sources: Sources, policy: Policy = DEFAULT):
         self.sources = sources
         self.policy = policy
-        self._ledger_is_stored = False
+        self.plans_only = False
+        self._ledger_is_stored = self._notices_are_stored = False
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Some of the warehouse tables by name."""
@@ -34,10 +36,20 @@ class Star:
         self.ledger = stored
         self._ledger_is_stored = True
 
+    def use_facts(self, stored: DataFrame, unique: bool) -> None:
+        """Take everything about bookings from a stored fact table, which may repeat them."""
+        self.use_ledger(ledger.ledger_of_facts(stored, unique))
+        self.bookings = self.ledger.select(*ledger.BOOKING)
+        self.notices, self._notices_are_stored = ledger.notices_of_facts(stored), True
+
     def ledger_of_sessions(self, sessions: DataFrame) -> DataFrame:
         """The ledger of some sessions' bookings. It costs little if the sessions are recent."""
+        wanted = sessions.select("schedule_id").distinct()
+        if self.plans_only:
+            return self.ledger.join(wanted.hint("rebalance"), "schedule_id", "left_semi")
+        wanted = checkpoint(wanted)
         return self._ledger_part(
-            lambda bookings: checkpoint(rows_matching(bookings, sessions, "schedule_id"))
+            lambda bookings: checkpoint(rows_matching(bookings, wanted, "schedule_id"))
         )
 
     @cached_property
@@ -75,7 +87,7 @@ class Star:
     @cached_property
     def ledger(self) -> DataFrame:
         """Every booking with its outcome counts; see ``operators.ledger``."""
-        return ledger.booking_ledger(self.bookings, self.schedules, *self._outcomes(), self.policy)
+        return ledger.booking_ledger(self.bookings, *self._outcomes())
 
     @cached_property
     def recent_ledger(self) -> DataFrame:
@@ -83,9 +95,23 @@ class Star:
         return self._ledger_part(self._recent)
 
     @cached_property
-    def onboarding_ledger(self) -> DataFrame:
-        """The ledger of members' first days."""
-        return self._ledger_part(self._onboarding, skip_older_ids=False)
+    def notices(self) -> DataFrame:
+        """The ledger's counts with class times and lateness; see ``ledger.with_notice``."""
+        return self._with_notice(self.ledger)
+
+    @cached_property
+    def recent_notices(self) -> DataFrame:
+        """``notices`` of the trailing period."""
+        if self._notices_are_stored:
+            return self._recent(self.notices)
+        return self._with_notice(self.recent_ledger)
+
+    @cached_property
+    def onboarding_notices(self) -> DataFrame:
+        """``notices`` of members' first days."""
+        if self._notices_are_stored:
+            return self._onboarding(self.notices)
+        return self._with_notice(self._ledger_part(self._onboarding, skip_older_ids=False))
 
     @cached_property
     def counted_facts(self) -> DataFrame:
@@ -104,6 +130,10 @@ class Star:
     def member_totals(self) -> DataFrame:
         return ledger.member_totals(self.ledger)
 
+    @cached_property
+    def member_notice_totals(self) -> DataFrame:
+        return ledger.member_totals(self.notices)
+
     @cached_property
     def session_usage(self) -> DataFrame:
         return utilization.session_usage(self.schedules, self.ledger, self.policy)
@@ -111,7 +141,7 @@ class Star:
     @cached_property
     def recent_usage(self) -> DataFrame:
         """``session_usage`` of just the sessions that were booked in the trailing period."""
-        their_ledger = self.ledger_of_sessions(self.recent_schedules)
+        their_ledger = self.ledger_of_sessions(self.recent_bookings)
         usage = utilization.session_usage(self.schedules, their_ledger, self.policy)
         return utilization.recently_booked(usage)
 
@@ -151,7 +181,7 @@ class Star:
 
     @cached_property
     def member_features_30d(self) -> DataFrame:
-        return features.onboarding_features(self.members, self.onboarding_ledger, self.schedules)
+        return features.onboarding_features(self.members, self.onboarding_notices)
 
     @cached_property
     def member_lifetime_summary(self) -> DataFrame:
@@ -159,7 +189,7 @@ class Star:
 
     @cached_property
     def member_engagement_features(self) -> DataFrame:
-        return features.engagement_scores(self.members, self.member_totals, self.policy)
+        return features.engagement_scores(self.members, self.member_notice_totals, self.policy)
 
     @cached_property
     def member_cohort_assignments(self) -> DataFrame:
@@ -177,7 +207,10 @@ class Star:
         bookings, outcomes = choose(self.bookings), self._outcomes()
         if skip_older_ids:
             outcomes = [from_lowest_booking(records, bookings) for records in outcomes]
-        return ledger.booking_ledger(bookings, self.schedules, *outcomes, self.policy)
+        return ledger.booking_ledger(bookings, *outcomes)
+
+    def _with_notice(self, part: DataFrame) -> DataFrame:
+        return ledger.with_notice(part, self.schedules, self.sources["cancellations"], self.policy)
 
     def _recent(self, bookings: DataFrame) -> DataFrame:
         return bookings.where(is_recent("booked_at", self.policy))

@@ -41,11 +41,42 @@ def scanned_tables(plan: str) -> Counter:
     return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
 
 
-def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, small_gym, plan_of):
+def executed(plan: str) -> str:
+    """The tree that adaptive execution ran in the end, and the details of its scans."""
+    tree = plan[: plan.index("== Initial Plan ==")]
+    scans = tuple(re.findall(r"Scan parquet +(\(\d+\))", tree))
+    return "\n".join([tree, *(p for p in plan.split("\n\n") if p.strip().startswith(scans))])
+
+
+def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, small_gym, plan_of, monkeypatch):
+    frame_type = type(spark.range(0))
+    cut_off, checkpoint = [], frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda f: cut_off.append(f) or checkpoint(f))
     star = Star(Sources.from_files(spark, small_gym))
     planned = side_by_side(spark, lambda name: REPORTS[name](spark, star), REPORTS)
-    for name, report in planned.items():
-        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(report)), name
+    assert cut_off
+    for name, frame in [*planned.items(), *enumerate(cut_off)]:
+        assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(frame)), name
+
+
+@pytest.mark.parametrize(
+    ("report", "shuffles"),
+    [("fact_bookings", 9), ("member_features_30d", 10), ("churn_implication", 8)],
+)
+def test_the_ledger_scans_bookings_once(as_if_large, awkward, plan_of, report, shuffles):
+    result = REPORTS[report](as_if_large, awkward)
+    result.collect()
+    plan = executed(plan_of(result))
+    tables = scanned_tables(plan)
+    assert [tables[name] for name in ("bookings", "attendance", "schedules")] == [1, 1, 1]
+    assert len(re.findall(r"\bExchange", plan)) <= shuffles
+
+
+def test_a_lookup_skips_the_ids_between_an_old_key_and_recent_ones(spark, small_gym, plan_of):
+    wanted = report_frame(spark, [(1,), (7,), (8,), (None,), (-(2**63),)], "booking_id bigint")
+    near = lookups.near_keys(Sources.from_files(spark, small_gym)["bookings"], wanted, "booking_id")
+    assert "PushedFilters: [Or(" in plan_of(near)
+    assert_same_rows(near.select("booking_id"), [(1,), (7,), (8,)])
 
 
 def test_the_ledger_costs_only_the_joins_that_a_report_uses(spark, small_gym, plan_of):
@@ -71,7 +102,8 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_gym, plan_of):
 def test_both_branches_of_the_fact_table_share_one_tally(spark, awkward, plan_of):
     facts = REPORTS["fact_bookings"](spark, awkward)
     facts.collect()
-    assert re.search(r"ReusedExchange .*\nOutput .*booking_id.*count.*min", plan_of(facts))
+    plan = executed(plan_of(facts))
+    assert "ReusedExchange" in plan and scanned_tables(plan)["attendance"] == 1
 
 
 @pytest.mark.parametrize("report", ["fact_bookings", "member_features_30d", "class_reminders"])
