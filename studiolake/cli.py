@@ -1,9 +1,11 @@
 """The command line. The exit status is 1 if a quality check fails, and 2 for unusable input."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -12,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from studiolake.jobs import extract, incremental, refresh, validate
 from studiolake.jobs.catalog import KpiCatalog
 from studiolake.models import churn, no_shows, segments
+from studiolake.operators.dashboard import Selection
 from studiolake.plans import REPORTS, Star
 from studiolake.plans.stored import stored_star
 from studiolake.plans.tables import with_check_ins
-from studiolake.policy import Policy
+from studiolake.policy import Policy, PolicyMismatch
 from studiolake.session import start_session
 from studiolake.sources.database import Database
+from studiolake.sources.folders import Folder
 from studiolake.sources.operational import Sources
 from studiolake.sources.schemas import EXTRACTED_TABLES, SOURCE_SCHEMAS, SchemaError
 from studiolake.sources.store import TableStore
@@ -28,7 +32,6 @@ from studiolake.streaming.feed import Feed
 log = logging.getLogger(__name__)
 
 SUCCESS, CHECKS_FAILED, BAD_INPUT = 0, 1, 2
-SHOWN_ROWS = 100
 
 ALL_REPORTS = REPORTS | {
     "churn_driver_coefficients": churn.churn_driver_coefficients,
@@ -37,23 +40,30 @@ ALL_REPORTS = REPORTS | {
 MODELS = {"early_churn_score": churn.early_churn_score, "no_show_risk": no_shows.no_show_risk}
 
 
+class UsageError(ValueError):
+    """The options cannot be followed."""
+
+
 class Run:
     """One call of the command line, with a method per command that returns the exit status."""
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
-        self.policy = Policy(as_of=options.as_of)
+        self.policy = Policy(as_of=options.as_of or datetime.now(UTC).date())
+        # Checked first, because a merge cannot tell what changed a second time.
+        if options.output and Folder(spark, options.output).has(""):
+            raise UsageError(f"the output folder {options.output} exists already")
 
     def extract(self) -> int:
         """Copy the operational tables into a landing store."""
-        target = self._holder(self.options.target)
-        self._emit(extract.source_extract(self.spark, self._sources(), target, self.options.tables))
+        tables = self.options.tables
+        self._emit(extract.source_extract(self.spark, self._sources(), self._target(), tables))
         return SUCCESS
 
     def refresh(self) -> int:
         """Build and validate the warehouse, and load it if every check passes."""
-        arguments = self.spark, self._sources(), self._holder(self.options.target), self.policy
+        arguments = self.spark, self._sources(), self._target(), self.policy
         if self.options.quarantine:
             self._emit(refresh.warehouse_refresh_quarantined(*arguments))
             return SUCCESS
@@ -66,19 +76,24 @@ class Run:
 
     def validate(self) -> int:
         """Run the quality checks on a stored warehouse."""
-        checks = validate.validate_warehouse(Warehouse(self._holder(self.options.target)))
+        checks = validate.validate_warehouse(Warehouse(self._target()))
         self._emit(validate.check_report(self.spark, checks))
         return SUCCESS if all(check.passed for check in checks) else CHECKS_FAILED
 
     def report(self) -> int:
         """Compute one report."""
-        self._emit(ALL_REPORTS[self.options.name](self.spark, self._star()))
+        report = ALL_REPORTS[self.options.name]
+        selection = Selection(self.options.class_type, self.options.time_slot)
+        filters = {} if selection == Selection() else {"selection": selection}
+        if not filters.keys() <= inspect.signature(report).parameters.keys():
+            raise UsageError(f"{self.options.name} takes no filters")
+        self._emit(report(self.spark, self._star(), **filters))
         return SUCCESS
 
     def publish(self) -> int:
         """Store the KPI views as tables, for dashboards to read."""
-        catalog = KpiCatalog(self._sources(), self.policy, self._warehouse())
-        catalog.export(self._holder(self.options.target))
+        catalog = KpiCatalog(self._sources(), self._star().policy, self._warehouse())
+        catalog.export(self._target())
         return SUCCESS
 
     def train(self) -> int:
@@ -100,7 +115,7 @@ class Run:
     def merge_members(self) -> int:
         """Merge the current member dimension into the stored one."""
         current = Star(self._sources(), self.policy).dim_members
-        self._emit(incremental.merge_member_dimension(self._store(), current))
+        self._emit(incremental.merge_member_dimension(self._store(), current, self.policy))
         return SUCCESS
 
     def stream(self) -> int:
@@ -115,36 +130,44 @@ class Run:
     def _sources(self) -> Sources:
         place = self.options.source
         if self.options.landing or place.startswith("jdbc:"):
-            sources = Sources.from_tables(self._holder(place))
+            sources = Sources.from_tables(self._holder("source"))
         else:
             defaults = self.policy if self.options.fill_defaults else None
-            sources = Sources.from_delivery(self.spark, place, defaults)
+            sources = Sources.from_files(self.spark, place, defaults)
         return with_check_ins(sources) if self.options.check_ins else sources
 
     def _warehouse(self) -> Warehouse | None:
-        place = self.options.warehouse
-        return Warehouse(self._holder(place)) if place else None
+        return Warehouse(self._holder("warehouse")) if self.options.warehouse else None
 
     def _star(self) -> Star:
         if warehouse := self._warehouse():
-            return stored_star(warehouse, self._sources(), self.policy)
+            policy = warehouse.policy(fallback=self.policy)
+            policy = replace(policy, as_of=self.options.as_of or policy.as_of)
+            return stored_star(warehouse, self._sources(), policy)
         return Star(self._sources(), self.policy)
 
     def _store(self) -> TableStore:
         return TableStore(self.spark, self.options.target)
 
-    def _holder(self, place: str) -> Holder:
-        if not place.startswith("jdbc:"):
-            return TableStore(self.spark, place)
-        file = self.options.connection
+    def _target(self) -> Holder:
+        return self._holder("target")
+
+    def _holder(self, side: str) -> Holder:
+        """The source, target or warehouse. Its own database settings go before the common ones."""
+        options = vars(self.options)
+        if not options[side].startswith("jdbc:"):
+            return TableStore(self.spark, options[side])
+        file, schema = (options[f"{side}_{key}"] or options[key] for key in ("connection", "schema"))
         properties = json.loads(file.read_text()) if file else {}
-        return Database(self.spark, place, properties, self.options.schema)
+        return Database(self.spark, options[side], properties, schema, options["connections"])
 
     def _emit(self, result: DataFrame) -> None:
+        """Store a result, or show it. Only a job's report of a few rows comes without a choice."""
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
-            result.show(SHOWN_ROWS, truncate=False)
+            rows = self.options.preview
+            result.show(result.count() if rows is None else rows, truncate=False)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -153,12 +176,23 @@ def parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--as-of",
         type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
-        help="the reporting date (default: today in UTC)",
+        help="the reporting date (default: that of --warehouse, else today in UTC)",
     )
-    common.add_argument("--connection", type=Path, help="JSON file of JDBC connection settings")
-    common.add_argument("--schema", help="the database schema")
-    common.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
+    jdbc = common.add_argument_group("database settings, for all sides or for one")
+    for prefix in ("--", "--source-", "--target-", "--warehouse-"):
+        jdbc.add_argument(f"{prefix}connection", type=Path, metavar="JSON_FILE")
+        jdbc.add_argument(f"{prefix}schema", metavar="NAME")
+    jdbc.add_argument("--connections", type=int, default=8, help="per table (default: 8)")
+
+    output = "new folder for the whole result as Parquet"
+    summary = argparse.ArgumentParser(add_help=False)
+    summary.add_argument("--output", help=f"{output}; else it is shown")
+    rows = argparse.ArgumentParser(add_help=False)
+    destination = rows.add_mutually_exclusive_group(required=True)
+    destination.add_argument("--output", help=output)
+    destination.add_argument("--preview", type=int, metavar="ROWS", help="only show so many rows")
+    once = argparse.ArgumentParser(add_help=False)
+    once.add_argument("--output", required=True, help=output)
 
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--source", required=True, help="folder of <table>.parquet, or JDBC URL")
@@ -175,25 +209,27 @@ def parser() -> argparse.ArgumentParser:
     def command(action, *parents, target: str | None = None) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         sub = commands.add_parser(name, parents=[common, *parents], help=action.__doc__)
-        sub.set_defaults(action=action, check_ins=False)
+        sub.set_defaults(action=action, check_ins=False, output=None, preview=None)
         if target:
             sub.add_argument("--target", required=True, help=target)
         return sub
 
-    command(Run.extract, reading, target="landing folder or JDBC URL").add_argument(
+    command(Run.extract, reading, summary, target="landing folder or JDBC URL").add_argument(
         "--tables", nargs="+", choices=SOURCE_SCHEMAS, default=EXTRACTED_TABLES, metavar="TABLE"
     )
-    refreshing = command(Run.refresh, reading, target="warehouse folder or JDBC URL")
+    refreshing = command(Run.refresh, reading, summary, target="warehouse folder or JDBC URL")
     mode = refreshing.add_mutually_exclusive_group()
     mode.add_argument("--dry-run", action="store_true", help="report all checks, load nothing")
     mode.add_argument("--quarantine", action="store_true", help="set aside rows that fail checks")
-    command(Run.validate, target="warehouse folder or JDBC URL")
-    reporting = command(Run.report, reading)
+    command(Run.validate, summary, target="warehouse folder or JDBC URL")
+    reporting = command(Run.report, reading, rows)
     reporting.add_argument("name", choices=ALL_REPORTS, metavar="name", help="%(choices)s")
-    training = command(Run.train, reading, target="folder for the model")
+    reporting.add_argument("--class-type", help="filter a dashboard page by this class type")
+    reporting.add_argument("--time-slot", help="filter a dashboard page by this time slot")
+    training = command(Run.train, reading, once, target="folder for the model")
     training.add_argument("name", choices=MODELS)
     publishing = command(Run.publish, reading, target="folder or JDBC URL for the views")
-    scoring = command(Run.score_members, reading, target="folder of the model")
+    scoring = command(Run.score_members, reading, rows, target="folder of the model")
     for sub in (reporting, training, publishing, scoring):
         sub.add_argument("--warehouse", help="read this stored warehouse instead of rebuilding it")
     for sub in (refreshing, reporting, training, publishing, scoring):
@@ -201,7 +237,7 @@ def parser() -> argparse.ArgumentParser:
     command(Run.merge_bookings, reading, target="folder of the stored facts").add_argument(
         "--delivery", required=True, help="a name that is unique to this delivery"
     )
-    command(Run.merge_members, reading, target="folder of the stored dimension")
+    command(Run.merge_members, reading, once, target="folder of the stored dimension")
     streaming = command(Run.stream, reading, target="folder of the live tables")
     streaming.add_argument("name", choices=live_tables.LIVE_TABLES)
     streaming.add_argument("--feed", required=True, help="folder where files arrive, by table")
@@ -219,6 +255,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except refresh.ValidationFailed as error:
         log.error("%s", error)
         return CHECKS_FAILED
-    except SchemaError as error:
+    except (SchemaError, PolicyMismatch, UsageError) as error:
         log.error("%s", error)
         return BAD_INPUT

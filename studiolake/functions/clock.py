@@ -79,3 +79,9 @@ def interval_text(seconds: Column) -> Column:
         size % 60,
     )
     return F.when(seconds.isNotNull(), text)
+
+
+def interval_seconds(text: Column) -> Column:
+    """The whole seconds of :func:`interval_text`."""
+    hours, minutes, seconds = (F.abs(F.split(text, ":")[i].cast("long")) for i in range(3))
+    return F.when(text.startswith("-"), -1).otherwise(1) * (hours * 3600 + minutes * 60 + seconds)

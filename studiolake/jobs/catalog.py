@@ -1,5 +1,7 @@
 """The KPI views by name, for dashboards and SQL users."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,13 @@ from studiolake.functions.shapes import union_all
 from studiolake.plans import churn, engagement, operations, retention, revenue
 from studiolake.plans.star import Star
 from studiolake.plans.stored import stored_star
-from studiolake.policy import DEFAULT, Policy
+from studiolake.policy import DEFAULT, Policy, PolicyMismatch
 from studiolake.session import side_by_side
 from studiolake.sources.folders import checkpoint
 from studiolake.sources.operational import Source, Sources, open_sources
-from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
-from studiolake.sources.store import TableStore
-from studiolake.sources.warehouse import Holder, Warehouse
+from studiolake.sources.warehouse import Holder, Warehouse, follow_loads
+
+log = logging.getLogger(__name__)
 
 VIEWS = {
     view.__name__: view
@@ -39,34 +41,37 @@ PUBLISHED_NAMES = {name: v for v in VIEWS for name in (v, "vw_" + v.removeprefix
 class KpiCatalog:
     """The KPI views of one session, over a stored warehouse or straight over the sources.
 
-    A view is computed when it is first fetched, and its result is kept in the shared folder
-    until the views are published again. That happens by itself when a warehouse in a folder has
-    been refreshed; after any other change, call ``publish``.
+    Publishing computes nothing. A view is computed when it is first fetched, and its result is
+    kept in the shared folder until the views are published again. A load of the warehouse from
+    this process does that at once; one from elsewhere is noticed at the next fetch. After the
+    sources have changed, call ``publish``. The policy defaults to that of the stored warehouse.
     """
 
     def __init__(
-        self, sources: Sources, policy: Policy = DEFAULT, warehouse: Warehouse | None = None
+        self, sources: Sources, policy: Policy | None = None, warehouse: Warehouse | None = None
     ):
         self._spark = sources.spark
         self._sources = sources
         self._policy = policy
         self._warehouse = warehouse
-        self._published_versions: list[int] | None = None
+        self._published_notes: dict[str, dict] | None = None
+        self._star: Star | None = None
         self._views: dict[str, DataFrame] = {}
         self._computed: set[str] = set()
 
     def publish(self) -> None:
         """Define all views for ``spark.sql`` over the current data, replacing earlier ones."""
-        versions = self._warehouse_versions()
-        sources = self._sources.reopened()
+        notes, sources = self._warehouse_notes(), self._sources.reopened()
         if self._warehouse:
-            star = stored_star(self._warehouse, sources, self._policy)
+            self._star = declared = stored_star(self._warehouse, sources, self._policy)
         else:
-            star = Star(sources, self._policy)
+            self._star, declared = (Star(sources, self._policy or DEFAULT) for _ in range(2))
+        declared.plans_only = True
         self._computed.clear()
         for view, plan in VIEWS.items():
-            self._define(view, plan(self._spark, star))
-        self._published_versions = versions
+            self._define(view, plan(self._spark, declared))
+        self._published_notes = notes
+        follow_loads(self._spark, self._warehouse and self._warehouse.holder, self._follow_load)
 
     def fetch(self, name: str) -> DataFrame:
         """The rows of a view, by any of its published names.
@@ -79,7 +84,7 @@ class KpiCatalog:
         self._publish_if_stale()
         view = PUBLISHED_NAMES[name]
         if view not in self._computed:
-            self._define(view, checkpoint(self._views[view]))
+            self._define(view, checkpoint(VIEWS[view](self._spark, self._star)))
             self._computed.add(view)
         return self._views[view]
 
@@ -95,8 +100,16 @@ class KpiCatalog:
         side_by_side(self._spark, lambda name: holder.replace(name, tables[name]), tables)
 
     def _publish_if_stale(self) -> None:
-        if self._published_versions != self._warehouse_versions():
+        if self._published_notes != self._warehouse_notes():
+            self.publish()
+
+    def _follow_load(self) -> None:
+        try:
             self.publish()
+        except PolicyMismatch as error:
+            log.warning("the KPI views are withdrawn: %s", error)
+            for name in PUBLISHED_NAMES:
+                self._spark.catalog.dropTempView(name)
 
     def _define(self, view: str, frame: DataFrame) -> None:
         self._views[view] = frame
@@ -104,11 +117,8 @@ class KpiCatalog:
             if PUBLISHED_NAMES[name] == view:
                 frame.createOrReplaceTempView(name)
 
-    def _warehouse_versions(self) -> list[int]:
-        holder = self._warehouse and self._warehouse.holder
-        if not isinstance(holder, TableStore):
-            return []
-        return [holder.version(table) for table in WAREHOUSE_SCHEMAS]
+    def _warehouse_notes(self) -> dict[str, dict]:
+        return self._warehouse.notes() if self._warehouse else {}
 
 
 def kpi_view_catalog(spark: SparkSession, source: Source, policy: Policy = DEFAULT) -> DataFrame:

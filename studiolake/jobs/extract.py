@@ -8,7 +8,7 @@ from studiolake.functions.shapes import union_all
 from studiolake.operators.audits import column_profile, default_usage
 from studiolake.policy import Policy
 from studiolake.session import side_by_side
-from studiolake.sources.operational import Source, Sources, open_checked
+from studiolake.sources.operational import Source, Sources, open_sources
 from studiolake.sources.schemas import EXTRACTED_TABLES, column_defaults
 from studiolake.sources.warehouse import Holder, Target, open_target
 
@@ -24,7 +24,7 @@ def source_extract(
     Nothing is filtered or cleaned. All tables are opened before the first is written, so a
     missing table or column raises ``SchemaError`` and leaves the earlier extract as it was.
     """
-    frames = side_by_side(spark, open_checked(spark, source).__getitem__, tables)
+    frames = side_by_side(spark, open_sources(spark, source).__getitem__, tables)
     landing = open_target(spark, target, "landing")
     side_by_side(spark, lambda table: landing.replace(table, frames[table]), tables)
     return stored_profile(landing, tables)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.functions.shapes import union_all
-from studiolake.operators.lookups import from_lowest_booking, rows_matching
+from studiolake.operators.lookups import rows_matching
 from studiolake.plans.star import Star
 from studiolake.policy import DEFAULT, Policy
 from studiolake.session import side_by_side
 from studiolake.sources.folders import checkpoint, shared_folder
 from studiolake.sources.operational import Sources
 from studiolake.sources.store import Batch, TableStore
+from studiolake.sources.warehouse import announce_load, load_note
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ def merge_booking_delivery(
     ``delivery`` holds only new bookings, cancellations and attendance, and the whole of
     ``schedules``. The new rows are appended to ``received_<table>``, so an outcome that comes
     before its booking waits there. Then the facts of the bookings that the delivery touches are
-    rebuilt from everything received for them, and replace their stored rows.
+    rebuilt from everything received for them, and replace their stored rows. Only the ranges of
+    booking ids that hold such a booking are read and rewritten.
 
     Every write is recorded under the delivery's ``name``. Merging a delivery again, in whole or
     after a stop, does only what is still missing. The store must not also be the target of a
@@ -47,23 +49,30 @@ def merge_booking_delivery(
 
         def receive_and_recall(table: str) -> DataFrame:
             store.append(f"received_{table}", new[table], batch)
-            received = from_lowest_booking(store.read(f"received_{table}"), touched)
-            return scratch.keep(f"all_{table}", rows_matching(received, touched, "booking_id"))
+            received = store.read_matching(f"received_{table}", touched, "booking_id")
+            return scratch.keep(f"all_{table}", received)
 
         history = side_by_side(store.spark, receive_and_recall, DELIVERED_TABLES)
         schedules = rows_matching(delivery["schedules"], history["bookings"], "schedule_id")
         affected = new.replacing(schedules=scratch.keep("schedules", schedules), **history)
-        store.upsert("fact_bookings", Star(affected, policy).fact_bookings, ["booking_id"], batch)
+        facts, note = Star(affected, policy).fact_bookings, load_note(policy, ["late_cancel_hours"])
+        store.upsert("fact_bookings", facts, ["booking_id"], batch, note)
+    announce_load(store)
 
 
-def merge_member_dimension(store: TableStore, current: DataFrame) -> DataFrame:
+def merge_member_dimension(
+    store: TableStore, current: DataFrame, policy: Policy = DEFAULT
+) -> DataFrame:
     """Insert new members into the stored ``dim_members`` and update those who differ.
 
     Returns the table as stored afterwards, with a ``change_type``: ``inserted``, ``updated`` if
-    the churn state changed, else ``unchanged``. If nothing differs, nothing is written.
+    the churn state changed, else ``unchanged``. ``policy`` is the one that ``current`` was built
+    with. If neither it nor any member differs, nothing is written.
     """
+    note = load_note(policy, ["as_of", "churn_days"])
     if not store.exists("dim_members"):
-        store.replace("dim_members", current)
+        store.upsert("dim_members", current, ["member_id"], note=note)
+        announce_load(store)
         return store.read("dim_members").withColumn("change_type", F.lit("inserted"))
 
     def differs(*columns: str) -> Column:
@@ -80,8 +89,10 @@ def merge_member_dimension(store: TableStore, current: DataFrame) -> DataFrame:
         .where(differs(*current.columns))
         .select(*current.columns, change_type.alias("change_type"))
     )
-    if not changes.isEmpty():
-        store.upsert("dim_members", changes.drop("change_type"), ["member_id"])
+    earlier = store.notes(["dim_members"]).get("dim_members", {})
+    if earlier.get("policy") != note["policy"] or not changes.isEmpty():
+        store.upsert("dim_members", changes.drop("change_type"), ["member_id"], note=note)
+        announce_load(store)
     return (
         store.read("dim_members")
         .join(changes.select("member_id", "change_type"), "member_id", "left")

@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.functions.clock import utc_date
-from studiolake.operators.ledger import ledger_of_facts
 from studiolake.operators.utilization import recent_counts, recently_booked
 from studiolake.plans.star import Star
-from studiolake.policy import DEFAULT, Policy
+from studiolake.policy import DEFAULT, Policy, PolicyMismatch
 from studiolake.sources.operational import Sources
-from studiolake.sources.schemas import SOURCE_SCHEMAS
 from studiolake.sources.warehouse import Warehouse
 
 
-def stored_star(warehouse: Warehouse, sources: Sources, policy: Policy = DEFAULT) -> Star:
+def stored_star(warehouse: Warehouse, sources: Sources, policy: Policy | None = None) -> Star:
     """A star that builds on whichever tables a warehouse holds.
 
-    ``sources`` supplies the rest, such as payments. ``policy`` should be the one that the stored
-    tables were built with.
+    ``sources`` supplies the rest, such as payments. ``policy`` defaults to the stored one.
+
+    Raises:
+        PolicyMismatch: The tables were built with another policy. Churn flags, tenures and
+            lateness are stored as they were then, so reports under this one would be wrong.
     """
-    star, tables = Star(sources, policy), warehouse.read_all()
+    stored = warehouse.policy(fallback=policy or DEFAULT)
+    if policy and policy != stored:
+        asked = policy.encoded()
+        built = ", ".join(f"{k} {v}" for k, v in stored.encoded().items() if v != asked[k])
+        raise PolicyMismatch(f"the warehouse was built with {built}; use that, or refresh it")
+    star, tables = Star(sources, stored), warehouse.read_all()
     for table, frame in tables.items():
         setattr(star, table, frame)
     if "dim_classes" in tables:
@@ -27,20 +33,20 @@ def stored_star(warehouse: Warehouse, sources: Sources, policy: Policy = DEFAULT
     if "dim_members" in tables:
         star.members = _members(star.dim_members)
     if "fact_bookings" in tables:
-        star.use_ledger(ledger_of_facts(star.fact_bookings))
-        star.bookings = star.ledger.select(*SOURCE_SCHEMAS["bookings"])
+        checked = warehouse.notes().get("fact_bookings", {}).get("checked", False)
+        star.use_facts(star.fact_bookings, unique=checked)
         star.counted_facts = star.fact_bookings.withColumn("copies", F.lit(1))
     if "fact_class_sessions" in tables:
         sessions = _sessions(star.fact_class_sessions)
         star.schedules = sessions.drop("attended_count", "fill_percent")
-        recent = star.recent_ledger.groupBy("schedule_id").agg(*recent_counts(policy))
+        recent = star.recent_ledger.groupBy("schedule_id").agg(*recent_counts(stored))
         star.session_usage = sessions.join(recent, "schedule_id", "left")
         star.recent_usage = recently_booked(star.session_usage)
     return star
 
 
 def _members(dim_members: DataFrame) -> DataFrame:
-    """The account state is not stored. Taking all but the churned as active gives equal churn."""
+    """Account states are not stored. For the stored date, "not churned" gives the same churn."""
     return dim_members.select(
         "member_id",
         utc_date("signup").alias("join_date"),

@@ -1,9 +1,14 @@
 """The reporting date and the business thresholds that all jobs share."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 
+class PolicyMismatch(ValueError):
+    """Stored tables were built for another date, or other thresholds, than are asked of them."""
+
+
 @dataclass(frozen=True)
 class Policy:
     """What "recent", "late", "churned" and the like mean for one run.
@@ -43,5 +48,15 @@ class Policy:
         """First day of the trailing period, which has no last day."""
         return self.as_of - timedelta(days=self.recent_days)
 
+    def encoded(self) -> dict[str, object]:
+        """The settings as values that JSON can hold."""
+        return asdict(self) | {"as_of": self.as_of.isoformat()}
+
+
+def decoded(settings: Mapping[str, object]) -> dict[str, object]:
+    """Some or all settings of ``Policy.encoded``, read from JSON, with their own types again."""
+    typed = {name: tuple(v) if isinstance(v, list) else v for name, v in settings.items()}
+    return typed | ({"as_of": date.fromisoformat(typed["as_of"])} if "as_of" in typed else {})
+
 
 DEFAULT = Policy()

@@ -1,22 +1,25 @@
 """Reading and replacing tables of a SQL database over JDBC."""
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack, closing
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
+from studiolake.session import side_by_side
 from studiolake.sources.folders import checkpoint
 
 log = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
 SPANS_PER_COUNT = 256
+NOTES_TABLE = "load_notes"
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -48,6 +51,7 @@ class Database:
         self.spark = spark
         self.schema = schema and _plain(schema)
         self.connections = connections
+        self.location = f"{url} {(schema or '').lower()}"
         self._url = url
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         self._properties = {"fetchsize": "10000", "batchsize": "10000", **(properties or {})}
@@ -55,61 +59,69 @@ class Database:
     def exists(self, table: str) -> bool:
         """Whether the schema has a table or view of this name."""
         with self._connect() as connection:
-            catalog = connection.getMetaData()
-            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            schema = fold(self.schema) if self.schema else connection.getSchema()
-            name = fold(_plain(table))
-            with closing(catalog.getTables(None, schema, name, None)) as matches:
+            schema, name = self._catalog_names(connection, table)
+            with closing(connection.getMetaData().getTables(None, schema, name, None)) as matches:
                 while matches.next():
                     if matches.getString("TABLE_NAME") == name:
                         return True
         return False
 
+    def foreign_keys(self, table: str) -> int:
+        """The number of foreign keys that the database declares from a table."""
+        with self._connect() as connection:
+            names = self._catalog_names(connection, table)
+            with closing(connection.getMetaData().getImportedKeys(None, *names)) as columns:
+                return sum(columns.getInt("KEY_SEQ") == 1 for _ in iter(columns.next, False))
+
+    def takes_text(self, table: str, column: str) -> bool:
+        """Whether a column is filled with text: it holds characters, or an interval."""
+        _, kind = self._columns(table).get(column, ("", ""))
+        return bool(re.search("char|text|clob|interval", kind))
+
+    def notes(self, tables: Iterable[str]) -> dict[str, dict]:
+        """What the last load of each of these tables recorded about itself, if anything."""
+        if not self.exists(NOTES_TABLE):
+            return {}
+        stored = dict(self._ask(f"SELECT table_name, note FROM {self._qualified(NOTES_TABLE)}"))
+        return {table: json.loads(stored[table]) for table in tables if table in stored}
+
     def read(self, table: str) -> DataFrame:
-        """A whole table, in parallel ranges of its first integer column if it has one.
+        """A whole table, in parallel ranges of its integer columns if it has any.
 
         Each range is read in its own transaction. For one consistent state, read a replica or
         snapshot that nobody writes to.
         """
         name = self._qualified(table)
         whole = self._scan(name)
-        integers = (f.name for f in whole.schema if isinstance(f.dataType, IntegralType))
-        key = next(map(self._quoted, integers), None)
-        if key and (cuts := self._even_cuts(name, key)):
-            ranges = [
-                f"{key} < {cuts[0]} OR {key} IS NULL",
-                *[f"{key} >= {first} AND {key} < {end}" for first, end in pairwise(cuts)],
-                f"{key} >= {cuts[-1]}",
-            ]
-            whole = self._scan(name, ranges)
+        keys = [self._quoted(f.name) for f in whole.schema if isinstance(f.dataType, IntegralType)]
+        if keys:
+            share = self.count(table) / self.connections
+            whole = self._scan(name, self._even_ranges(name, keys, share, within="1 = 1"))
+            whole = whole.coalesce(self.connections)
         return whole.toDF(*[column.lower() for column in whole.columns])
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
-        query = f"(SELECT COUNT(*) AS row_count FROM {self._qualified(table)}) c"
-        return int(self._scan(query).first()[0])
+        return int(self._ask(f"SELECT COUNT(*) FROM {self._qualified(table)}")[0][0])
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace all rows of a table, or create it. After a failure the old rows remain.
+        """Replace all rows of one table, or create it; see :meth:`replace_all`."""
+        self.replace_all({table: rows})
 
-        The executors fill a staging table, and one transaction then moves its rows over. The
-        table keeps its constraints, grants and dependent views.
+    def replace_all(self, tables: Mapping[str, DataFrame], note: Mapping | None = None) -> None:
+        """Replace all rows of some tables, or create them. After a failure the old rows remain.
 
-        A task that commits and is then lost runs again, and inserts its rows a second time. The
-        staged rows are therefore counted, and staged afresh if their number is wrong.
+        Give each table before those that refer to it. The executors fill staging tables. One
+        transaction then empties the tables from last to first, fills them from first to last,
+        and records ``note``. They keep their constraints, grants and dependent views.
         """
-        rows = checkpoint(rows)
-        expected = rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            with self._staging_table(table) as staging:
-                self._write(staging, rows)
-                if self.count(staging) == expected:
-                    if not self.exists(table):
-                        self._write(table, rows.limit(0))
-                    self._move_rows(staging, table, rows.columns)
-                    return
-            log.warning("staging %s gave a wrong number of rows", table)
-        raise RuntimeError(f"could not stage {table} in {STAGING_ATTEMPTS} attempts")
+        with ExitStack() as cleanup:
+            staged = side_by_side(self.spark, lambda t: self._stage(t, tables[t], cleanup), tables)
+            self.execute(
+                *self._emptying(list(tables)),
+                *[self._filling(table, staged[table], tables[table].columns) for table in tables],
+                *(self._noting(tables, note) if note else []),
+            )
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
@@ -124,53 +136,129 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _even_cuts(self, table: str, key: str) -> list[int]:
-        """Key values that cut a table into about equally many rows per connection.
+    def _even_ranges(self, table: str, keys: Sequence[str], share: float, within: str) -> list[str]:
+        """Conditions that cut the rows ``within`` a condition into about ``share`` rows each.
+
+        A single value of the first key that has more rows, null included, is cut by the next key.
+        """
+        key, *further = keys
+        spans = self._fine_spans(table, key, share, within)
+        heavy = [s for s in spans if further and s.rows > max(share, 1)]
+        alone = [f"{key} = {span.lowest}" for span in heavy]
+        others = [within, *(f"({key} <> {span.lowest} OR {key} IS NULL)" for span in heavy)]
+        nulls = int(self._ask(f"SELECT COUNT(*) FROM {table} WHERE {within} AND {key} IS NULL")[0][0])
+        cuts, before = [], nulls
+        if further and nulls > max(share, 1):
+            alone.append(f"{key} IS NULL")
+            others.append(f"{key} IS NOT NULL")
+            before = 0
+        for span in sorted(set(spans) - set(heavy)):
+            if before >= share * (len(cuts) + 1):
+                cuts.append(span.lowest)
+            before += span.rows
+        ranges = [f"{key} >= {first} AND {key} < {end}" for first, end in pairwise(cuts)]
+        if cuts:
+            ranges = [f"({key} < {cuts[0]} OR {key} IS NULL)", *ranges, f"{key} >= {cuts[-1]}"]
+        conditions = [" AND ".join([*others, condition]) for condition in ranges or ["1 = 1"]]
+        for value in alone:
+            conditions += self._even_ranges(table, further, share, f"{within} AND {value}")
+        return conditions
+
+    def _fine_spans(self, table: str, key: str, share: float, within: str) -> list[_Span]:
+        """Stretches of a key that hold half a share at most, or a single value.
 
         Ids may be sparse or have outliers, so equal ranges would not do. The database counts
         rows per range, and ranges that hold too many are counted again more finely.
         """
 
         def spans(clauses: str = "") -> list[_Span]:
-            measures = f"MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS row_count"
-            counted = self._scan(f"(SELECT {measures} FROM {table} {clauses}) s").collect()
-            return [_Span(*map(int, row)) for row in counted if row[2]]
+            measures = f"MIN({key}), MAX({key}), COUNT({key})"
+            counted = self._ask(f"SELECT {measures} FROM {table} WHERE {within} {clauses}")
+            return [_Span(*map(int, row)) for row in counted if int(row[2])]
 
         pending, fine = spans(), []
-        share = sum(span.rows for span in pending) / self.connections
         while pending:
             lowest, highest, rows = span = pending.pop()
             if rows <= share / 2 or lowest == highest:
                 fine.append(span)
             else:
                 width = (highest - lowest) // SPANS_PER_COUNT + 1
-                within = f"WHERE {key} BETWEEN {lowest} AND {highest}"
-                pending += spans(f"{within} GROUP BY {key} - MOD({key}, {width})")
-        cuts, before = [], 0
-        for span in sorted(fine):
-            if before >= share * (len(cuts) + 1):
-                cuts.append(span.lowest)
-            before += span.rows
-        return cuts
-
-    def _move_rows(self, staging: str, table: str, columns: list[str]) -> None:
-        target = self._qualified(table)
-        spelling = {name.lower(): name for name in self._scan(target).columns}
-        into = ", ".join(self._quoted(spelling.get(name.lower(), name)) for name in columns)
-        values = ", ".join(self._quoted(name) for name in columns)
-        self.execute(
-            f"DELETE FROM {target}",
-            f"INSERT INTO {target} ({into}) SELECT {values} FROM {self._qualified(staging)}",
-        )
-
-    @contextmanager
-    def _staging_table(self, table: str) -> Iterator[str]:
-        staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
-        try:
-            yield staging
-        finally:
-            if self.exists(staging):
-                self.execute(f"DROP TABLE {self._qualified(staging)}")
+                narrowed = f"AND {key} BETWEEN {lowest} AND {highest}"
+                pending += spans(f"{narrowed} GROUP BY {key} - MOD({key}, {width})")
+        return fine
+
+    def _stage(self, table: str, rows: DataFrame, cleanup: ExitStack) -> str:
+        """Fill a new staging table, and give its name.
+
+        A task that commits and is then lost runs again, and inserts its rows a second time. The
+        staged rows are therefore counted, and staged afresh if their number is wrong.
+        """
+        rows = checkpoint(rows)
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
+            cleanup.callback(self._drop_staging, staging)
+            self._write(staging, rows)
+            if self.count(staging) == expected:
+                if not self.exists(table):
+                    self._write(table, rows.limit(0))
+                return staging
+            log.warning("staging %s gave a wrong number of rows", table)
+        raise RuntimeError(f"could not stage {table} in {STAGING_ATTEMPTS} attempts")
+
+    def _drop_staging(self, staging: str) -> None:
+        if self.exists(staging):
+            self.execute(f"DROP TABLE {self._qualified(staging)}")
+
+    def _emptying(self, tables: list[str]) -> list[str]:
+        """PostgreSQL can undo a TRUNCATE, which does not visit the rows. Others commit it."""
+        names = [self._qualified(table) for table in reversed(tables)]
+        if names and self._url.startswith("jdbc:postgresql:"):
+            return [f"TRUNCATE {', '.join(names)}"]
+        return [f"DELETE FROM {name}" for name in names]
+
+    def _filling(self, table: str, staging: str, columns: list[str]) -> str:
+        declared = self._columns(table)
+        into, values = [], []
+        for column in columns:
+            spelling, kind = declared.get(column.lower(), (column, ""))
+            value = self._quoted(column)
+            into.append(self._quoted(spelling))
+            values.append(f"CAST({value} AS {kind})" if kind.startswith("interval") else value)
+        target, source = self._qualified(table), self._qualified(staging)
+        return f"INSERT INTO {target} ({', '.join(into)}) SELECT {', '.join(values)} FROM {source}"
+
+    def _noting(self, tables: Iterable[str], note: Mapping) -> list[str]:
+        notes, text = self._qualified(NOTES_TABLE), json.dumps(note).replace("'", "''")
+        if not self.exists(NOTES_TABLE):
+            self.execute(f"CREATE TABLE {notes} (table_name VARCHAR(128), note VARCHAR(2000))")
+        statements = []
+        for table in map(_plain, tables):
+            statements.append(f"DELETE FROM {notes} WHERE table_name = '{table}'")
+            statements.append(f"INSERT INTO {notes} VALUES ('{table}', '{text}')")
+        return statements
+
+    def _columns(self, table: str) -> dict[str, tuple[str, str]]:
+        """Each column's spelling and lower-case type in the database, by its lower-case name."""
+        with self._connect() as connection, closing(connection.createStatement()) as cursor:
+            query = f"SELECT * FROM {self._qualified(table)} WHERE 1 = 0"
+            columns = cursor.executeQuery(query).getMetaData()
+            described = [
+                (columns.getColumnName(number), columns.getColumnTypeName(number).lower())
+                for number in range(1, columns.getColumnCount() + 1)
+            ]
+        return {name.lower(): (name, kind) for name, kind in described}
+
+    def _ask(self, query: str) -> list[list[str | None]]:
+        """The few rows of a query about a table, as text, without a Spark job."""
+        with self._connect() as connection, closing(connection.createStatement()) as cursor:
+            found = cursor.executeQuery(query)
+            columns = range(1, found.getMetaData().getColumnCount() + 1)
+            return [[found.getString(number) for number in columns] for _ in iter(found.next, False)]
+
+    def _catalog_names(self, connection, table: str) -> tuple[str, str]:
+        fold = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str.lower
+        return fold(self.schema) if self.schema else connection.getSchema(), fold(_plain(table))
 
     def _scan(self, relation: str, ranges: list[str] | None = None) -> DataFrame:
         reader = self.spark.read

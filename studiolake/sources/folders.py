@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach, and the cluster's shared working space."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -68,6 +70,14 @@ class Folder:
         frame.write.parquet(self.path_of(name))
         return self.spark.read.schema(frame.schema).parquet(self.path_of(name))
 
+    def hand_over(self, name: str, receiver: "Folder", new_name: str) -> bool:
+        """Move what was kept here into another folder, if that is possible without copying."""
+        if self._files.getUri() != receiver._files.getUri():
+            return False
+        destination = receiver._entry(new_name)
+        self._files.mkdirs(destination.getParent())
+        return self._files.rename(self._entry(name), destination)
+
     @contextmanager
     def scratch(self, purpose: str) -> Iterator["Folder"]:
         """A new, uniquely named subfolder that is removed again on leaving the block."""
@@ -90,6 +100,8 @@ def unique_name(purpose: str) -> str:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder for intermediate results, which every executor must be able to reach.
 
+    A local session that names none gets a temporary one, which lasts as long as the process.
+
     Raises:
         RuntimeError: The session runs on a cluster that names no such folder.
     """
@@ -99,6 +111,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="studiolake-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     folder = Folder(spark, path)
     if not (context.getCheckpointDir() or "").startswith(folder.path):
         context.setCheckpointDir(folder.path)

@@ -3,12 +3,12 @@
 from collections.abc import Callable, Iterable
 from os import PathLike
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from studiolake.policy import Policy
 from studiolake.session import RUNTIME_SETTINGS, apply_defaults, side_by_side
 from studiolake.sources.database import Database
+from studiolake.sources.files import read_conformed
 from studiolake.sources.folders import Folder
 from studiolake.sources.schemas import SOURCE_SCHEMAS, SchemaError, column_defaults, conform, ddl
 from studiolake.sources.store import TableStore
@@ -61,28 +61,19 @@ class Sources:
         return Sources(self.spark, side_by_side(self.spark, settle, tables).__getitem__)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str | PathLike) -> "Sources":
-        """Read ``<folder>/<table>.parquet``, taking the declared schemas on trust."""
-
-        def open_table(table: str) -> DataFrame:
-            return _read_parquet(spark.read.schema(ddl(SOURCE_SCHEMAS[table])), folder, table)
-
-        return cls(spark, open_table)
-
-    @classmethod
-    def from_delivery(
+    def from_files(
         cls, spark: SparkSession, folder: str | PathLike, defaults: Policy | None = None
     ) -> "Sources":
-        """Read ``<folder>/<table>.parquet`` after checking which columns the files hold.
+        """Read ``<folder>/<table>.parquet`` after checking which columns each file holds.
 
-        An absent column is an error, unless ``defaults`` is given and the operational database
-        has a default for it.
+        A column that a file lacks is an error, unless ``defaults`` is given and the operational
+        database has a default for it.
         """
         fills = column_defaults(defaults) if defaults else {}
 
         def open_table(table: str) -> DataFrame:
-            delivered = _read_parquet(spark.read, folder, table)
-            return conform(delivered, table, SOURCE_SCHEMAS[table], fills.get(table))
+            path = f"{folder}/{table}.parquet"
+            return read_conformed(spark, path, table, SOURCE_SCHEMAS[table], fills.get(table))
 
         return cls(spark, open_table)
 
@@ -102,20 +93,5 @@ Source = str | PathLike | Sources
 
 
 def open_sources(spark: SparkSession, source: Source) -> Sources:
-    """Sources for a report, from a folder of Parquet tables unless they are open already."""
+    """Sources from a folder of Parquet tables unless they are open already."""
     return source if isinstance(source, Sources) else Sources.from_files(spark, source)
-
-
-def open_checked(spark: SparkSession, source: Source) -> Sources:
-    """Sources for a job that stores tables, and so must not mistake an absent column for nulls."""
-    return source if isinstance(source, Sources) else Sources.from_delivery(spark, source)
-
-
-def _read_parquet(reader: DataFrameReader, folder: str | PathLike, table: str) -> DataFrame:
-    path = f"{folder}/{table}.parquet"
-    try:
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise SchemaError(f"table {table} is missing: no data at {path}") from error
-        raise

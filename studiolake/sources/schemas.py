@@ -89,10 +89,20 @@ SOURCE_SCHEMAS: dict[str, Schema] = {
         "payment_type": "string",
         "notes": "string",
     },
+    "payment_links": {"payment_id": "bigint", "booking_id": "bigint", "session_id": "bigint"},
+    "waitlist": {
+        "entry_id": "bigint",
+        "member_id": "bigint",
+        "schedule_id": "bigint",
+        "joined_at": "timestamp",
+        "confirmed_at": "timestamp",
+        "withdrawn_at": "timestamp",
+    },
 }
 
-# check_ins is a second record of attendance that not every site keeps.
-EXTRACTED_TABLES = tuple(name for name in SOURCE_SCHEMAS if name != "check_ins")
+# Not every site keeps these, so they are extracted only on request.
+OPTIONAL_TABLES = ("check_ins", "payment_links", "waitlist")
+EXTRACTED_TABLES = tuple(name for name in SOURCE_SCHEMAS if name not in OPTIONAL_TABLES)
 
 _OUTCOME_COUNTS: Schema = {
     "bookings": "bigint",
@@ -206,6 +216,9 @@ WAREHOUSE_SCHEMAS = DIMENSIONS | FACTS | FEATURES
 # Columns that are stored under another name: DATE is a reserved word in many databases.
 STORED_NAMES = {"dim_time": {"date": "date_pk"}}
 
+# Columns of whole seconds that a database may hold as an interval, or as the text of one.
+DURATIONS = {"member_features_30d": "avg_booking_lead_time"}
+
 
 class SchemaError(ValueError):
     """A table, or a column that it must have, is missing."""

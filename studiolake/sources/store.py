@@ -4,31 +4,38 @@ Spark's own overwrite deletes the old files before the new ones exist, so a job
 midway leaves no table. Here Spark always writes to a new folder, and a small manifest that is
 published afterwards names the folders that make up the table::
 
-    <root>/<table>/data/part-<id>/*.parquet
+    <root>/<table>/data/part-<id>/[from_key=<lowest key>/]*.parquet
     <root>/<table>/manifests/0000000001.json
 
+A table that grows by appends or upserts is partitioned into ranges of an integer key. A change
+rewrites only the ranges that it touches, and reading is a plain scan.
+
 Readers see the old table or the new one, and a reader that is under way keeps its files.
 A table must have one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studiolake.session import RUNTIME_SETTINGS, apply_defaults
-from studiolake.sources.folders import Folder, new_shared_path, unique_name
+from studiolake.operators.lookups import MAX_BROADCAST_KEYS, rows_matching
+from studiolake.session import RUNTIME_SETTINGS, apply_defaults, report_frame
+from studiolake.sources.folders import Folder, checkpoint, new_shared_path, unique_name
 from studiolake.sources.schemas import Schema, SchemaError, conform, ddl
 
 log = logging.getLogger(__name__)
 
-MAX_PARTS = 16
+# A key range that outgrows this is cut into ranges of about half as many rows.
+MAX_RANGE_ROWS = 8_000_000
+
+_LOWEST_KEY = -(2**63)
+_RANGE = "from_key"
 
 
 class Batch(NamedTuple):
@@ -41,18 +48,16 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-class _Part(NamedTuple):
-    folder: str
-    size: int
-
-
 @dataclass
 class _Manifest:
     version: int = 0
     schema: Schema = field(default_factory=dict)
+    # The column that the table is partitioned by, and each range's folder by its lowest key.
+    ranged_by: str | None = None
+    folders: dict[int, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    parts: list[_Part] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
+    note: dict = field(default_factory=dict)
 
 
 class TableStore:
@@ -62,6 +67,7 @@ class TableStore:
         apply_defaults(spark, RUNTIME_SETTINGS)
         self.spark = spark
         self.root = Folder(spark, root)
+        self.location = self.root.path
         self._seen: dict[str, int] = {}
 
     def version(self, table: str) -> int:
@@ -84,91 +90,140 @@ class TableStore:
         """Whether a table already holds a batch."""
         return self._manifest(table).applied.get(batch.writer, -1) >= batch.number
 
+    def notes(self, tables: Iterable[str]) -> dict[str, dict]:
+        """What the last write of each of these tables recorded about itself, if anything."""
+        return {table: note for table in tables if (note := self._manifest(table).note)}
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        manifest = self._manifest(table)
-        if not manifest.parts:
-            raise SchemaError(f"table {table} is missing from {self.root.path}")
-        return self._read_parts(manifest, manifest.parts)
+        manifest = self._existing_manifest(table)
+        return self._scan(manifest, manifest.folders)
+
+    def read_matching(self, table: str, wanted: DataFrame, *key: str) -> DataFrame:
+        """The rows whose key is not null and occurs in ``wanted``. Other ranges are not opened."""
+        manifest = self._existing_manifest(table)
+        ranges = manifest.folders
+        if len(ranges) > 1 and manifest.ranged_by in key:
+            ranges = _rows_per_range(wanted, manifest)
+        return rows_matching(self._scan(manifest, ranges), wanted, *key)
 
     def count(self, table: str) -> int:
         """The number of rows in a table."""
         return self.read(table).count()
 
-    def replace(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(
+        self, table: str, rows: DataFrame, batch: Batch | None = None, note: Mapping | None = None
+    ) -> None:
         """Replace all rows of a table, and its schema, or create it."""
         if batch and self.has_applied(table, batch):
             return
-        manifest = _Manifest(self.version(table), dict(rows.dtypes))
-        manifest.parts.append(self._write_part(table, rows))
-        self._publish(table, manifest, batch)
+        folder = _new_folder(table)
+        rows.write.parquet(self.root.path_of(folder))
+        self._publish(table, self._whole(table, rows, folder, note), batch)
+
+    def adopt(self, table: str, rows: DataFrame, scratch: Folder, note: Mapping | None) -> None:
+        """Replace a table by ``rows``, which the caller has kept as ``table`` in its scratch.
+
+        Their files are moved in as they are. Only across file systems are they written again.
+        """
+        folder = _new_folder(table)
+        if scratch.hand_over(table, self.root, folder):
+            self._publish(table, self._whole(table, rows, folder, note), None)
+        else:
+            self.replace(table, rows, note=note)
 
     def append(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows to a table, or create it."""
-        self._add(table, rows, [], batch)
+        """Add rows to a table, or create it. It is partitioned by its first column, an integer."""
+        self._change(table, rows, [], batch, None)
 
     def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], batch: Batch | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        batch: Batch | None = None,
+        note: Mapping | None = None,
     ) -> None:
         """Replace all stored rows of the keys in ``rows`` by those rows. Null keys are equal.
 
-        Only the new rows are written; readers leave out the rows that they supersede.
+        The table is partitioned by the first column of the key, an integer.
         """
-        self._add(table, rows, list(key), batch)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table as one part, so that readers have no superseded rows to leave out."""
-        if self.exists(table):
-            manifest = self._manifest(table)
-            self._fold(table, manifest, start=0)
-            self._publish(table, manifest, batch=None)
+        self._change(table, rows, list(key), batch, note)
 
     def obsolete_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses, for the owner's retention job.
 
         A folder that is being written is listed too, so remove only those that have some age.
         """
-        used = {part.folder for part in self._manifest(table).parts}
-        folders = [f"{table}/data/{name}" for name in self.root.names(f"{table}/data")]
+        used = set(self._manifest(table).folders.values())
+        writes = [f"{table}/data/{name}" for name in self.root.names(f"{table}/data")]
+        folders = [f for write in writes for f in self._ranges_in(write).values() or [write]]
         return [self.root.path_of(folder) for folder in folders if folder not in used]
 
-    def _add(self, table: str, rows: DataFrame, key: list[str], batch: Batch | None) -> None:
+    def _change(
+        self, table: str, rows: DataFrame, key: list[str], batch: Batch | None, note: Mapping | None
+    ) -> None:
         if batch and self.has_applied(table, batch):
             return
         manifest = self._manifest(table)
-        if len(manifest.parts) > 1 and manifest.key != key:
+        if manifest.ranged_by and manifest.key != key:
             raise ValueError(f"table {table} is merged by {manifest.key}, not by {key}")
-        manifest.key = key
         manifest.schema = manifest.schema or dict(rows.dtypes)
-        manifest.parts.append(self._write_part(table, conform(rows, table, manifest.schema)))
-        if len(manifest.parts) > MAX_PARTS:
-            self._fold(table, manifest, _first_part_to_fold(manifest.parts))
+        manifest.key, manifest.ranged_by = key, [*key, *manifest.schema][0]
+        manifest.note = dict(note or {})
+        rows = checkpoint(conform(rows, table, manifest.schema))
+        if added := _rows_per_range(rows, manifest):
+            folders = {low: f for low, f in manifest.folders.items() if low not in added}
+            folders |= self._rewrite(table, manifest, rows, added)
+            folders[_LOWEST_KEY] = folders.pop(min(folders))
+            manifest.folders = folders
         self._publish(table, manifest, batch)
 
-    def _fold(self, table: str, manifest: _Manifest, start: int) -> None:
-        folded = self._read_parts(manifest, manifest.parts[start:]).hint("rebalance")
-        manifest.parts[start:] = [self._write_part(table, folded)]
-
-    def _read_parts(self, manifest: _Manifest, parts: list[_Part]) -> DataFrame:
-        def scan(*chosen: _Part) -> DataFrame:
-            paths = [self.root.path_of(part.folder) for part in chosen]
-            return self.spark.read.schema(ddl(manifest.schema)).parquet(*paths)
-
-        if len(parts) == 1 or not manifest.key:
-            return scan(*parts)
-        return _newest_rows([scan(part) for part in parts], manifest.key)
-
-    def _write_part(self, table: str, rows: DataFrame) -> _Part:
-        folder = f"{table}/data/{unique_name('part')}"
-        rows.write.parquet(self.root.path_of(folder))
-        return _Part(folder, self.root.size(folder))
+    def _rewrite(
+        self, table: str, manifest: _Manifest, rows: DataFrame, added: dict[int, int]
+    ) -> dict[int, str]:
+        """Write the touched ranges anew, and give their folders. Stored rows are not shuffled
+        while the new keys are few, and new rows are never brought together by key."""
+        column, stored = manifest.ranged_by, self._scan(manifest, added)
+        bounds = sorted({*added, *_further_bounds(stored, rows, manifest, added)})
+        if manifest.key and manifest.folders:
+            new_keys = rows.select(*[F.col(name).alias(f"_{name}") for name in manifest.key])
+            few = sum(added.values()) <= MAX_BROADCAST_KEYS
+            new_keys = F.broadcast(new_keys) if few else new_keys.distinct().hint("rebalance")
+            equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in manifest.key]
+            stored = stored.join(new_keys, equal, "left_anti")
+        stored, rows = (f.withColumn(_RANGE, _range_of(column, bounds)) for f in (stored, rows))
+        if len(bounds) > 1:
+            rows = rows.hint("rebalance", _RANGE)
+        folder = _new_folder(table)
+        stored.unionByName(rows).write.partitionBy(_RANGE).parquet(self.root.path_of(folder))
+        return self._ranges_in(folder)
+
+    def _ranges_in(self, folder: str) -> dict[int, str]:
+        names = (name for name in self.root.names(folder) if name.startswith(f"{_RANGE}="))
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+    def _scan(self, manifest: _Manifest, ranges: Iterable[int]) -> DataFrame:
+        if not (folders := [manifest.folders[low] for low in ranges if low in manifest.folders]):
+            return report_frame(self.spark, [], ddl(manifest.schema))
+        return self.spark.read.schema(ddl(manifest.schema)).parquet(*map(self.root.path_of, folders))
+
+    def _whole(self, table: str, rows: DataFrame, folder: str, note: Mapping | None) -> _Manifest:
+        version, schema = self.version(table), dict(rows.dtypes)
+        return _Manifest(version, schema, folders={_LOWEST_KEY: folder}, note=dict(note or {}))
+
+    def _existing_manifest(self, table: str) -> _Manifest:
+        manifest = self._manifest(table)
+        if not manifest.version:
+            raise SchemaError(f"table {table} is missing from {self.root.path}")
+        return manifest
 
     def _manifest(self, table: str) -> _Manifest:
         version = self.version(table)
         if version == 0:
             return _Manifest()
         manifest = _Manifest(**json.loads(self.root.read_text(_manifest_name(table, version))))
-        manifest.parts = [_Part(*part) for part in manifest.parts]
+        manifest.folders = {int(lowest): folder for lowest, folder in manifest.folders.items()}
         return manifest
 
     def _publish(self, table: str, manifest: _Manifest, batch: Batch | None) -> None:
@@ -196,28 +251,37 @@ def _manifest_name(table: str, version: int) -> str:
     return f"{table}/manifests/{version:010d}.json"
 
 
-def _newest_rows(parts: list[DataFrame], key: list[str]) -> DataFrame:
-    """For each key, its rows in the last part that has it.
+def _new_folder(table: str) -> str:
+    return f"{table}/data/{unique_name('part')}"
 
-    Only the keys of the later parts are aggregated. While they are few, Spark broadcasts them
-    and the large first part is not shuffled.
-    """
-    base, *changes = [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)]
-    changed = reduce(DataFrame.unionByName, changes)
-    newest = changed.groupBy(*[F.col(name).alias(f"_{name}") for name in key]).agg(
-        F.max("_part").alias("_newest")
-    )
-    return (
-        base.unionByName(changed)
-        .join(newest, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "left")
-        .where(F.col("_part") == F.coalesce("_newest", F.lit(0)))
-        .select(*parts[0].columns)
-    )
-
-
-def _first_part_to_fold(parts: list[_Part]) -> int:
-    """Fold from the oldest part that the later ones outweigh, so big parts are rarely rewritten."""
-    for index, part in enumerate(parts[:-2]):
-        if part.size <= sum(later.size for later in parts[index + 1 :]):
-            return index
-    return len(parts) - 2
+
+def _range_of(column: str, bounds: Sequence[int]) -> Column:
+    """The last of the sorted bounds that a key reaches, by bisection. Null takes the first."""
+    ladder = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})")
+    strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
+
+    def climb(step: Column, stride: Column) -> Column:
+        return F.when(F.get(ladder, step + stride) <= F.col(column), step + stride).otherwise(step)
+
+    return F.get(ladder, F.aggregate(F.lit(strides), F.lit(0), climb) if len(bounds) > 1 else 0)
+
+
+def _rows_per_range(rows: DataFrame, manifest: _Manifest) -> dict[int, int]:
+    bounds = sorted(manifest.folders) or [_LOWEST_KEY]
+    return dict(rows.groupBy(_range_of(manifest.ranged_by, bounds)).count().collect())
+
+
+def _further_bounds(
+    stored: DataFrame, rows: DataFrame, manifest: _Manifest, added: dict[int, int]
+) -> list[int]:
+    """Keys at which to cut the ranges that the new rows make too large. Ids may be sparse."""
+    held, column = _rows_per_range(stored, manifest), manifest.ranged_by
+    sizes = {lowest: count + held.get(lowest, 0) for lowest, count in added.items()}
+    overfull = {lowest: size for lowest, size in sizes.items() if size > MAX_RANGE_ROWS}
+    if not overfull:
+        return []
+    pieces = 2 * sum(overfull.values()) // MAX_RANGE_ROWS
+    keys = stored.select(column).union(rows.select(column))
+    keys = keys.where(_range_of(column, sorted(added)).isin(list(overfull)))
+    shares = F.lit([piece / pieces for piece in range(1, pieces)])
+    return keys.agg(F.percentile_approx(column, shares, max(10 * pieces, 1000))).first()[0] or []

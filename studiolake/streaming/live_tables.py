@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studiolake.functions.clock import days_until, utc_date
 from studiolake.functions.rules import is_late, is_present, outcome
-from studiolake.functions.shapes import sums
+from studiolake.functions.shapes import sums, union_all
 from studiolake.operators.ledger import booking_blocks, class_sessions
-from studiolake.operators.lookups import rows_matching
+from studiolake.operators.lookups import near_keys, rows_matching
 from studiolake.policy import DEFAULT, Policy
 from studiolake.sources.folders import Folder
 from studiolake.sources.operational import Sources
@@ -25,6 +25,7 @@ SESSION_FILL = "session_fill"
 LATE_CANCELLATIONS = "late_cancellations"
 ACTIVITY_SPELLS = "activity_spells"
 LIVE_TABLES = (BOOKING_STATUS, DAILY_BOOKINGS, SESSION_FILL, LATE_CANCELLATIONS, ACTIVITY_SPELLS)
+WAITING_OUTCOMES = "booking_status_waiting"
 
 
 def follow(
@@ -44,31 +45,30 @@ def follow(
 def follow_booking_status(feed: Feed, store: TableStore) -> StreamingQuery:
     """Keep each booking's status current from bookings, cancellations and attendance.
 
-    The three streams are folded into one row of state per booking rather than joined, so an
-    outcome can wait for its booking, and repeats take no room.
+    The stored table is the state: a batch is folded together with the rows of its own bookings.
+    An outcome that comes before its booking waits in ``booking_status_waiting``.
     """
     spark = store.spark
     booked = feed.read(spark, "bookings").withColumn("booked", F.lit(True))
-    cancelled = feed.read(spark, "cancellations")
-    present = feed.read(spark, "attendance").withColumn("present", is_present("status"))
-    cancellation_time = F.min("cancelled_at")
-    statuses = (
-        booked.unionByName(cancelled, allowMissingColumns=True)
-        .unionByName(present.where("present"), allowMissingColumns=True)
-        .groupBy("booking_id")
-        .agg(
-            F.max("member_id").alias("member_id"),
-            F.max("schedule_id").alias("schedule_id"),
-            outcome(cancellation_time.isNotNull(), F.bool_or("present")).alias("status"),
-            cancellation_time.alias("cancellation_time"),
-            F.bool_or("booked").alias("booked"),
-        )
+    cancelled = feed.read(spark, "cancellations").withColumnRenamed(
+        "cancelled_at", "cancellation_time"
     )
+    present = feed.read(spark, "attendance").where(is_present("status"))
 
-    def write(rows: DataFrame, batch: Batch, _: Folder) -> None:
-        store.upsert(BOOKING_STATUS, rows.where("booked").drop("booked"), ["booking_id"], batch)
+    def write(rows: DataFrame, batch: Batch, scratch: Folder) -> None:
+        new = scratch.keep("new", _folded_statuses(rows))
+        known = [
+            store.read_matching(table, new, "booking_id").withColumn("booked", F.lit(is_booked))
+            for table, is_booked in [(BOOKING_STATUS, True), (WAITING_OUTCOMES, False)]
+            if store.exists(table)
+        ]
+        merged = scratch.keep("merged", _folded_statuses(union_all([new, *known]))) if known else new
+        # The waiting rows go first: once the table itself holds the batch, it is not repeated.
+        for table, is_booked in [(WAITING_OUTCOMES, False), (BOOKING_STATUS, True)]:
+            changed = merged.where(F.col("booked") == is_booked).drop("booked")
+            store.upsert(table, changed, ["booking_id"], batch)
 
-    return maintain(BOOKING_STATUS, store, feed, statuses, write)
+    return maintain(BOOKING_STATUS, store, feed, union_all([booked, cancelled, present]), write)
 
 
 def follow_daily_bookings(feed: Feed, store: TableStore, lookups: Sources) -> StreamingQuery:
@@ -121,9 +121,10 @@ def follow_late_cancellations(
 
     def write(rows: DataFrame, batch: Batch, scratch: Folder) -> None:
         events = scratch.keep("events", rows.distinct())
-        bookings = rows_matching(lookups["bookings"], events, "booking_id")
+        nearby = near_keys(lookups["bookings"], events, "booking_id")
+        bookings = rows_matching(nearby, events, "booking_id")
         if store.exists(LATE_CANCELLATIONS):
-            raised = rows_matching(store.read(LATE_CANCELLATIONS), events, *event)
+            raised = store.read_matching(LATE_CANCELLATIONS, events, *event)
             events = events.join(raised, event, "left_anti")
         new = scratch.keep("new", events.join(bookings, "booking_id"))
         schedules = rows_matching(lookups["schedules"], new, "schedule_id")
@@ -146,7 +147,7 @@ def follow_activity_spells(
     def write(bookings: DataFrame, batch: Batch, scratch: Folder) -> None:
         pieces = scratch.keep("pieces", _spell_pieces(bookings, gap))
         if store.exists(ACTIVITY_SPELLS):
-            known = rows_matching(store.read(ACTIVITY_SPELLS), pieces, "member_id")
+            known = store.read_matching(ACTIVITY_SPELLS, pieces, "member_id")
             pieces = pieces.unionByName(known)
         store.upsert(ACTIVITY_SPELLS, _joined_spells(pieces, gap), ["member_id"], batch)
 
@@ -159,6 +160,18 @@ def activity_spells(store: TableStore, policy: Policy = DEFAULT) -> DataFrame:
     return store.read(ACTIVITY_SPELLS).withColumn("lapsed", lapsed)
 
 
+def _folded_statuses(records: DataFrame) -> DataFrame:
+    """One row per booking from any mix of events and earlier rows. Repeats change nothing."""
+    cancellation_time = F.min("cancellation_time")
+    return records.groupBy("booking_id").agg(
+        F.max("member_id").alias("member_id"),
+        F.max("schedule_id").alias("schedule_id"),
+        outcome(cancellation_time.isNotNull(), F.bool_or(is_present("status"))).alias("status"),
+        cancellation_time.alias("cancellation_time"),
+        F.bool_or("booked").eqNullSafe(True).alias("booked"),
+    )
+
+
 def _session_fills(head_counts: DataFrame, schedules: DataFrame) -> DataFrame:
     checked_in, capacity = F.col("checked_in"), F.col("capacity")
     fill_rate = F.when(capacity > 0, F.least(checked_in / capacity, F.lit(1.0))).otherwise(0.0)

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from studiolake.jobs.refresh import refresh_warehouse
+from studiolake.jobs.refresh import refresh_warehouse, reload_tables
 from studiolake.session import start_session
 from studiolake.sources.database import Database
 from studiolake.sources.folders import unique_name
+from studiolake.sources.operational import Sources
+from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
 from studiolake.sources.store import TableStore
 from studiolake.sources.warehouse import Warehouse
 from tests import datasets
@@ -36,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """A realistic copy of a gym's tables, with about 32,000 bookings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
@@ -65,6 +69,14 @@ def small_warehouse(spark, small_gym, tmp_path_factory) -> Warehouse:
     return Warehouse(holder)
 
 
+@pytest.fixture(scope="session")
+def awkward_warehouse(spark, awkward, tmp_path_factory) -> Warehouse:
+    """The corrupt tables' warehouse, stored without validation, so that its facts repeat."""
+    warehouse = Warehouse(TableStore(spark, tmp_path_factory.mktemp("unchecked")))
+    reload_tables(Sources.from_files(spark, awkward), warehouse, list(WAREHOUSE_SCHEMAS))
+    return warehouse
+
+
 @pytest.fixture
 def gym(tmp_path_factory):
     """Writes the given rows as tables, leaves the other tables empty, and gives the folder."""

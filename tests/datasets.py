@@ -107,6 +107,7 @@ def small_gym() -> dict[str, Rows]:
             (3, 3, Decimal("90.00"), at("2024-06-01")),
             (4, 3, Decimal("20.00"), at("2024-05-31 23:59")),
         ),
+        "payment_links": rows("payment_id session_id", (1, 1), (4, 3), (404, 2)),
     }
 
 
@@ -195,7 +196,7 @@ def awkward_gym(seed: int = 1) -> dict[str, Rows]:
     statuses = (*["attended"] * 5, "no_show", "Attended", "attended ", "")
     visits = {(row["member_id"], row["schedule_id"]) for row in bookings[::2]}
     visits |= {(link(member_ids), link(schedule_ids)) for _ in range(30)}
-    return {
+    tables = {
         "members": members,
         "trainers": [
             {
@@ -244,6 +245,9 @@ def awkward_gym(seed: int = 1) -> dict[str, Rows]:
             }
             for key in ids(120)
         ],
+    }
+    lesson_ids, payment_ids = [row["session_id"] for row in tables["trainer_sessions"]], ids(250)
+    return tables | {
         "payments": [
             {
                 "payment_id": key,
@@ -253,6 +257,21 @@ def awkward_gym(seed: int = 1) -> dict[str, Rows]:
                 "payment_type": pick("membership", "personal_training", "drop_in", "voucher"),
                 "notes": pick(*texts[:-1]),
             }
-            for key in ids(250)
+            for key in payment_ids
+        ],
+        "payment_links": [
+            {"payment_id": key, "booking_id": link(booking_ids), "session_id": link(lesson_ids)}
+            for key in [404, *payment_ids[:200]]
+        ],
+        "waitlist": [
+            {
+                "entry_id": key,
+                "member_id": link(member_ids, 1 / 3),
+                "schedule_id": (schedule := link(schedule_ids, 0.2)),
+                "joined_at": near(starts.get(schedule), -72, -48, -24, -2, 0, 1),
+                "confirmed_at": pick(None, None, near(starts.get(schedule), -24)),
+                "withdrawn_at": pick(None, near(starts.get(schedule), -48, -24, -2, 0)),
+            }
+            for key in ids(400)
         ],
     }

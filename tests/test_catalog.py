@@ -34,5 +34,33 @@ def test_views_read_the_stored_warehouse_until_it_is_refreshed(spark, awkward, s
         assert_matches_sql(spark.sql(f"SELECT * FROM {name}"), plain_sql.statement(view), awkward)
 
     reload_tables(Sources.from_files(spark, small_gym), warehouse, ["dim_members"])
-    assert catalog.fetch("retained_after_30d_by_member").count() == 4
     assert spark.table("vw_retained_after_30d_by_member").count() == 4
+    assert catalog.fetch("retained_after_30d_by_member").count() == 4
+
+
+@pytest.mark.parametrize("holder", ["store", "database"])
+def test_loads_from_this_process_and_from_others_are_noticed(
+    spark, request, awkward, small_gym, monkeypatch, holder
+):
+    warehouse, view = Warehouse(request.getfixturevalue(holder)), "retained_after_30d_by_member"
+
+    def load_members(folder) -> None:
+        reload_tables(Sources.from_files(spark, folder), warehouse, ["dim_members"])
+
+    load_members(awkward)
+    catalog = KpiCatalog(Sources.from_files(spark, small_gym), warehouse=warehouse)
+    assert catalog.fetch(view).count() == 60
+    load_members(small_gym)
+    assert spark.sql(f"SELECT * FROM {view}").count() == 4
+    monkeypatch.setattr("studiolake.sources.warehouse.announce_load", lambda _: None)
+    load_members(awkward)
+    assert catalog.fetch(view).count() == 60
+
+
+def test_publishing_runs_no_job_and_sql_needs_no_fetch(spark, awkward):
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs()
+    KpiCatalog(Sources.from_files(spark, awkward)).publish()
+    assert jobs() == before
+    view = "vw_time_slot_utilization"
+    assert_matches_sql(spark.table(view), plain_sql.statement(view), awkward)

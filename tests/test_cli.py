@@ -3,6 +3,8 @@
 import pytest
 
 from studiolake import cli, plain_sql
+from studiolake.sources.database import Database
+from studiolake.sources.operational import Sources
 from studiolake.sources.store import TableStore
 from tests import datasets
 from tests.comparing import assert_matches_sql
@@ -35,7 +37,7 @@ def test_a_failed_check_exits_with_status_1_and_writes_nothing(run, awkward, tmp
 
 
 def test_missing_input_exits_with_status_2(run, tmp_path, caplog):
-    assert run(f"report dim_classes --source {tmp_path}") == 2
+    assert run(f"report dim_classes --source {tmp_path} --preview 5") == 2
     assert "table classes is missing" in caplog.text
     assert run(f"validate --target {tmp_path}") == 2
 
@@ -46,9 +48,45 @@ def test_merges_streams_and_models_store_their_tables(spark, run, small_gym, tmp
     datasets.write_table(feed / "bookings" / "all.parquet", "bookings", bookings)
     places = f"--source {small_gym} --target {target}"
     assert run(f"merge-bookings {places} --delivery first") == 0
-    assert run(f"merge-members {places}") == 0
+    assert run(f"merge-members {places} --output {tmp_path / 'changes'}") == 0
     assert run(f"stream daily_bookings {places} --feed {feed}") == 0
-    assert run(f"train early_churn_score {places}") == 0
-    assert run(f"score-members {places} --warehouse {target}") == 0
+    assert run(f"train early_churn_score {places} --output {tmp_path / 'scores'}") == 0
+    assert run(f"score-members {places} --warehouse {target} --preview 5") == 0
     tables = ("fact_bookings", "dim_members", "daily_bookings", "early_churn_model")
     assert list(map(TableStore(spark, target).count, tables)) == [8, 4, 8, 1]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "report dim_members",
+        "score-members --target t",
+        "merge-members --target t",
+        "merge-members --target t --preview 5",
+        "train no_show_risk --target t",
+    ],
+)
+def test_no_result_is_cut_short_unasked(run, command):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"{command} --source s")
+
+
+def test_a_merge_whose_result_could_not_be_stored_does_not_start(run, small_gym, tmp_path):
+    assert run(f"merge-members --source {small_gym} --target {tmp_path}/t --output {tmp_path}") == 2
+    assert not (tmp_path / "t").exists()
+
+
+def test_a_stored_warehouse_sets_the_date(run, small_gym, small_warehouse, capsys):
+    places = f"--source {small_gym} --warehouse {small_warehouse.holder.location}"
+    command = f"report executive_kpis {places} --class-type strength --preview 1".split()
+    assert cli.main(command) == 0
+    assert "|0.25|0.75|0.0|1.0|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main([*command, "--as-of", "2024-08-01"]) == 2
+
+
+def test_source_and_target_have_their_own_schemas(spark, run, small_gym, database, database_url):
+    database.execute("CREATE SCHEMA gym", "CREATE SCHEMA landing")
+    Sources.from_files(spark, small_gym)["classes"].write.jdbc(database_url, "gym.classes")
+    sides = f"--source {database_url} --source-schema gym --target {database_url} --schema landing"
+    assert run(f"extract {sides} --connections 2 --tables classes") == 0
+    assert Database(spark, database_url, schema="landing").count("classes") == 3

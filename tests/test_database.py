@@ -5,10 +5,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from studiolake import plain_sql
+from studiolake.jobs.database_load import load_database
 from studiolake.jobs.refresh import WAREHOUSE_SOURCES, refresh_warehouse, reload_tables
 from studiolake.session import report_frame
 from studiolake.sources.database import Database
 from studiolake.sources.operational import Sources
+from studiolake.sources.schemas import WAREHOUSE_SCHEMAS, ddl
 from studiolake.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -29,7 +31,7 @@ def test_reloading_twice_gives_the_same_dimension_as_files(spark, awkward, datab
     for _ in range(2):
         reload_tables(Sources.from_tables(database), warehouse, ["dim_members"])
     assert_matches_sql(warehouse.read("dim_members"), plain_sql.statement("dim_members"), awkward)
-    assert table_names(spark, database_url) == {"members", "bookings", "dim_members"}
+    assert table_names(spark, database_url) == {"members", "bookings", "dim_members", "load_notes"}
 
 
 def test_a_parallel_read_loses_no_null_and_no_extreme_key(spark, awkward, database, database_url):
@@ -47,6 +49,42 @@ def test_connections_get_even_shares_of_uneven_ids(spark, database, key):
     assert max(rows for _, rows in shares) <= 1.5 * 4000 / database.connections
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_one_heavy_value_is_shared_out_by_the_next_column(spark, database, hot):
+    visits = spark.range(3000).selectExpr(f"if(id % 2 = 0, {hot}, id) AS member", "id AS visit")
+    database.replace("visits", visits)
+    read = database.read("visits")
+    assert_same_rows(read, visits)
+    shares = rows_of(read.groupBy(F.spark_partition_id()).count())
+    assert max(rows for _, rows in shares) <= 2.2 * 3000 / database.connections
+
+
+def test_loads_keep_foreign_keys_and_store_lead_times_as_text(
+    spark, small_gym, database, database_url
+):
+    children = ("fact_bookings", "member_features_30d")
+    for table in ("dim_members", *children):
+        columns = ddl(WAREHOUSE_SCHEMAS[table]).replace("lead_time` bigint", "lead_time` string")
+        report_frame(spark, [], columns).write.jdbc(database_url, table)
+    database.execute(
+        'ALTER TABLE dim_members ALTER COLUMN "member_id" NOT NULL',
+        'ALTER TABLE dim_members ADD PRIMARY KEY ("member_id")',
+        *[f'ALTER TABLE {t} ADD FOREIGN KEY ("member_id") REFERENCES dim_members' for t in children],
+    )
+    expected = [("fact_bookings", 8, 1, None), ("member_features_30d", 4, 1, 1_941_580)]
+    for _ in range(2):
+        assert_same_rows(load_database(spark, small_gym, database).where("foreign_keys > 0"), expected)
+    lead_times = database.read("member_features_30d").select("avg_booking_lead_time").dropna()
+    assert_same_rows(lead_times, [("393:00:00",), ("146:19:40",)])
+
+    warehouse = Warehouse(database)
+    tables = {table: warehouse.read(table) for table in ("dim_members", *children)}
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        warehouse.load(tables | {"dim_members": tables["dim_members"].where("member_id > 1")})
+    assert list(map(database.count, tables)) == [4, 8, 4]
+    assert table_names(spark, database_url) == {*WAREHOUSE_SCHEMAS, "load_notes"}
+
+
 def test_the_whole_refresh_runs_from_and_into_a_database(spark, small_gym, database, database_url):
     copy_into(database_url, spark, small_gym, WAREHOUSE_SOURCES)
     database.execute("CREATE SCHEMA analytics")

@@ -1,5 +1,8 @@
 """Merged tables equal rebuilt ones, however the rows are delivered."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from studiolake import plain_sql
@@ -11,6 +14,7 @@ from studiolake.jobs.incremental import (
 from studiolake.plans import REPORTS
 from studiolake.plans.stored import stored_star
 from studiolake.plans.tables import dim_members
+from studiolake.sources import store as store_module
 from studiolake.sources.operational import Sources
 from studiolake.sources.warehouse import Warehouse
 from tests import datasets
@@ -43,7 +47,7 @@ def test_deliveries_in_any_order_with_stops_and_replays_equal_a_rebuild(
 
     without_events = Sources.from_files(spark, gym(schedules=tables["schedules"]))
     star = stored_star(Warehouse(store), without_events)
-    for name in ("churn_implication", "operations_page"):
+    for name in ("churn_implication", "operations_page", "no_show_penalties"):
         assert_matches_sql(REPORTS[name](spark, star), plain_sql.statement(name), awkward)
 
 
@@ -57,7 +61,7 @@ def test_a_delivery_rewrites_only_the_bookings_that_it_touches(
     )
     written = []
 
-    def record(table, facts, key, batch):
+    def record(table, facts, *_):
         written.extend(rows_of(facts.select("booking_id", "status")))
 
     monkeypatch.setattr(store, "upsert", record)
@@ -65,6 +69,27 @@ def test_a_delivery_rewrites_only_the_bookings_that_it_touches(
     assert written == [(7, "attended")]
 
 
+def test_one_old_booking_in_a_delivery_opens_no_range_in_between(spark, gym, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_RANGE_ROWS", 200)
+    history = rows("booking_id status", *[(key, "no_show") for key in range(1000)])
+    first = gym(bookings=history, attendance=history[1:])
+    merge_booking_delivery(store, "all", Sources.from_files(spark, first))
+    # The ranges in between are deliberately corrupted, so that opening one would fail.
+    files = [Path(urlparse(file).path) for file in store.read("fact_bookings").inputFiles()]
+    files += [*files[0].parents[4].glob("received_*/data/*/*/*.parquet")]
+    between = {f: f.read_bytes() for f in files if 0 < int(f.parent.name.split("=")[1]) < 850}
+    assert len(between) >= 24
+    for file in between:
+        file.write_bytes(b"unreadable")
+
+    late = gym(bookings=rows("booking_id", (1000,)), attendance=[history[0] | {"status": "attended"}])
+    merge_booking_delivery(store, "late", Sources.from_files(spark, late))
+    for file, content in between.items():
+        file.write_bytes(content)
+    statuses = store.read("fact_bookings").groupBy("status").count()
+    assert_same_rows(statuses, [("attended", 1), ("no_show", 1000)])
+
+
 def test_deliveries_are_not_merged_into_facts_without_history(spark, small_gym, store):
     store.replace("fact_bookings", spark.range(1))
     with pytest.raises(ValueError, match="no history"):

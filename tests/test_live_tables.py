@@ -77,16 +77,24 @@ def activity_spells():
 class CrashingStore(TableStore):
     """Fails right after storing the second batch, before the stream has noted it as done."""
 
+    fatal_table: str
+
     def _publish(self, table, manifest, batch):
         super()._publish(table, manifest, batch)
-        if batch.number == 1:
+        if batch.number == 1 and table == self.fatal_table:
             raise ConnectionError
 
 
+EXPECTATIONS = [booking_status, daily_bookings, session_fill, late_cancellations, activity_spells]
+
+
 @pytest.mark.parametrize(
-    "expected", [booking_status, daily_bookings, session_fill, late_cancellations, activity_spells]
+    ("expected", "fatal_table"),
+    [*[(each, each.__name__) for each in EXPECTATIONS], (booking_status, "booking_status_waiting")],
 )
-def test_a_live_table_survives_a_crash_and_late_rows(spark, awkward, store, tmp_path, expected):
+def test_a_live_table_survives_a_crash_and_late_rows(
+    spark, awkward, store, tmp_path, expected, fatal_table
+):
     table, feed = expected.__name__, Feed(tmp_path / "feed", files_per_batch=1)
     lookups = Sources.from_files(spark, awkward)
 
@@ -101,6 +109,7 @@ def test_a_live_table_survives_a_crash_and_late_rows(spark, awkward, store, tmp_
     deliver(0)
     deliver(1)
     crashing = CrashingStore(spark, store.root.path)
+    crashing.fatal_table = fatal_table
     with pytest.raises(StreamingQueryException, match="ConnectionError"):
         live_tables.follow(table, feed, crashing, lookups).awaitTermination()
     deliver(2)

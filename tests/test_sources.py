@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from studiolake import plain_sql
 from studiolake.jobs.extract import defaults_profile, source_extract
 from studiolake.plans.quality import source_keys
+from studiolake.plans.tables import fact_bookings
 from studiolake.policy import DEFAULT
 from studiolake.sources.folders import checkpoint, shared_folder
 from studiolake.sources.operational import Sources
 from studiolake.sources.schemas import EXTRACTED_TABLES, SOURCE_SCHEMAS, SchemaError, conform
 from tests import datasets
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.datasets import rows
+from tests.datasets import day, rows
 
 
 def test_extract_copies_every_value_and_replaces_an_earlier_extract(spark, empty, awkward, store):
@@ -46,7 +47,7 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark, gym):
     folder = gym(**tables)
     for table, omit in {"members": ["join_date"], "bookings": ["booked_at"]}.items():
         datasets.write_table(folder / f"{table}.parquet", table, tables[table], omit)
-    delivery = Sources.from_delivery(spark, folder, defaults=DEFAULT)
+    delivery = Sources.from_files(spark, folder, defaults=DEFAULT)
     assert delivery["members"].dtypes == list(SOURCE_SCHEMAS["members"].items())
     assert_same_rows(
         defaults_profile(delivery, DEFAULT),
@@ -60,6 +61,25 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark, gym):
     )
 
 
+@pytest.mark.parametrize("bare_file", ["a bare.parquet", "z bare.parquet"])
+def test_defaults_fill_only_the_files_that_omit_the_column(spark, tmp_path, bare_file):
+    folder, columns = tmp_path / "members.parquet", "member_id join_date is_active"
+    supplied = [(1, day("2020-01-01"), False), (2, None, None)]
+    datasets.write_table(folder / "full.parquet", "members", rows(columns, *supplied))
+    datasets.write_table(folder / bare_file, "members", rows("member_id", (3,)), columns.split()[1:])
+    members = Sources.from_files(spark, tmp_path, defaults=DEFAULT)["members"]
+    assert_same_rows(members.select(*columns.split()), [*supplied, (3, DEFAULT.as_of, True)])
+    with pytest.raises(SchemaError, match="join_date, is_active"):
+        Sources.from_files(spark, tmp_path)["members"]
+
+
+def test_a_report_does_not_take_a_missing_column_for_nulls(spark, gym):
+    folder = gym()
+    datasets.write_table(folder / "attendance.parquet", "check_ins", [])
+    with pytest.raises(SchemaError, match="attendance lacks the column.* booking_id, status"):
+        fact_bookings(spark, folder)
+
+
 def test_conform_orders_casts_and_turns_nan_into_null(spark):
     frame = spark.range(1).select(F.lit(float("nan")).alias("RATE"), "id", F.lit("x").alias("more"))
     conformed = conform(frame, "example", {"id": "int", "rate": "double"})

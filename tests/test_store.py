@@ -57,27 +57,49 @@ def test_a_batch_is_written_once(store, pairs):
     assert_same_rows(store.read("pairs"), [(0, "a"), (1, "a"), (0, "b")])
 
 
-def test_upserts_behave_like_a_dictionary_across_folding(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+@pytest.fixture
+def small_ranges(monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_RANGE_ROWS", 200)
+
+
+def folders_of(frame) -> set[str]:
+    return {file.rsplit("/", 1)[0] for file in frame.inputFiles()}
+
+
+def test_upserts_behave_like_a_dictionary_while_ranges_split(store, pairs, small_ranges):
     rng = random.Random(3)
-    expected = {key: [(key, "first")] for key in range(2000)}
+    expected = {key: [(key, "first")] for key in range(600)}
     store.replace("pairs", pairs(*[rows[0] for rows in expected.values()]))
-    for step in range(7):
-        keys = rng.sample([None, -1, -2, *range(5)], 4)
-        change = {key: [(key, str(step))] * rng.randint(1, 3) for key in keys}
+    extremes = [None, -(2**63), 2**63 - 1]
+    for step in range(5):
+        keys = rng.sample(extremes, 2) + rng.sample(range(-300, 900), 100)
+        change = {key: [(key, str(step))] * rng.choice([1, 1, 2, 3]) for key in keys}
+        change[keys[-1]] *= 100
         store.upsert("pairs", pairs(*sum(change.values(), [])), ["key"])
         expected |= change
     assert_same_rows(store.read("pairs"), sum(expected.values(), []))
-    assert len({file.rsplit("/", 1)[0] for file in store.read("pairs").inputFiles()}) <= 3
+    wanted = pairs(*[(key, "") for key in [*extremes, 7]])
+    matching = [row for key in [*extremes[1:], 7] for row in expected[key]]
+    assert_same_rows(store.read_matching("pairs", wanted, "key"), matching)
+
+
+def test_a_change_reads_and_rewrites_only_the_ranges_that_it_touches(store, pairs, small_ranges):
+    store.upsert("pairs", pairs(*[(key**5, "old") for key in range(1000)]), ["key"])
+    before, change = folders_of(store.read("pairs")), pairs((1, "new"), (2**60, "new"))
+    assert len(before) == 10
+    assert len(folders_of(store.read_matching("pairs", change, "key"))) == 2
+    store.upsert("pairs", change, ["key"])
+    assert len(before & folders_of(store.read("pairs"))) == 8
+    assert len(store.obsolete_folders("pairs")) == 2
+    assert store.count("pairs") == 1001
 
 
-def test_compacting_keeps_the_rows_and_the_memory_of_batches(store, pairs):
-    for number in (0, 1):
+def test_an_empty_or_replayed_upsert_changes_no_row(store, pairs):
+    store.upsert("pairs", pairs(), ["key"], Batch("feed", 0))
+    assert store.read("pairs").dtypes == pairs().dtypes and store.count("pairs") == 0
+    for number in (1, 2, 1):
         store.upsert("pairs", pairs((1, str(number))), ["key"], Batch("feed", number))
-    store.compact("pairs")
-    store.upsert("pairs", pairs((1, "replayed")), ["key"], Batch("feed", 0))
-    assert_same_rows(store.read("pairs"), [(1, "1")])
-    assert len(store.obsolete_folders("pairs")) == 2
+    assert_same_rows(store.read("pairs"), [(1, "2")])
 
 
 def test_appends_and_upserts_cannot_be_mixed(store, pairs):
