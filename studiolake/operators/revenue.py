@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studiolake.functions.clock import days_until, month_start, utc_month
-from studiolake.functions.rates import WIDE_INTEGER, money_per
+from studiolake.functions.rates import WIDE_INTEGER, money_per, zero_if_null
 from studiolake.functions.rules import PRICE_TIERS, price_tier
-from studiolake.functions.shapes import sums
+from studiolake.functions.shapes import union_all
 from studiolake.policy import Policy
 from studiolake.sources.schemas import MONEY_TOTAL
 
@@ -71,12 +71,13 @@ def attributed_payments(
 ) -> DataFrame:
     """Share out payments among class types by what each member used in the month of payment.
 
-    Nothing links a payment to a class, so usage stands in. Personal-training payments follow the
+    Dues pay for no single class, so usage stands in for all. Personal-training payments follow the
     member's personal sessions, which have the type of the class they were added to, if any. All
-    other payments follow the member's bookings, by month of the class. Payments without such
-    usage are reported with ``attributed`` false, so the rows add up to all payments to the cent.
+    other payments follow the member's bookings, by month of the class. What reaches no class type
+    is reported with ``attributed`` false, so the rows add up to all payments to the cent.
 
-    ``sessions`` in the result counts the personal sessions or booked seats that carried revenue.
+    ``seats`` in the result counts the bookings or personal sessions that carried a class type's
+    revenue, and ``sessions`` the distinct class sessions to which these belong.
     """
     account = ["member_id", "month", "service"]
     service = F.when(F.col("payment_type") == PERSONAL_TRAINING, PERSONAL_TRAINING)
@@ -92,19 +93,66 @@ def attributed_payments(
     lessons = trainer_sessions.join(
         sessions.select("schedule_id", "class_type"), "schedule_id", "left"
     ).withColumns({"month": month_start("session_date"), "service": F.lit(PERSONAL_TRAINING)})
-    used = (
-        seats.select(*account, "class_type")
-        .unionByName(lessons.select(*account, "class_type"))
-        .groupBy(*account, "class_type")
-        .agg(F.count("*").alias("sessions"))
+    visits = union_all(f.select(*account, "class_type", "schedule_id") for f in (seats, lessons))
+    used = visits.groupBy(*account, "class_type").agg(F.count("*").alias("seats"))
+    held = (
+        visits.join(paid.select(*account).hint("rebalance"), account, "left_semi")
+        .groupBy("service", "class_type")
+        .agg(F.count_distinct("schedule_id").alias("sessions"))
     )
+    attributed = F.col("class_type").isNotNull()
     return (
         paid.join(used, account, "left")
         .withColumn("share", F.coalesce(_split_cents(account), "cents") / 100)
-        .groupBy("service", F.col("sessions").isNotNull().alias("attributed"), "class_type")
-        .agg(*sums("sessions"), money_sum("share").alias("total_revenue"))
-        .withColumn("revenue_per_session", money_per("total_revenue", "sessions"))
-        .fillna({"sessions": 0})
+        .groupBy("service", "class_type")
+        .agg(
+            F.sum(F.when(attributed, F.col("seats")).otherwise(0)).alias("seats"),
+            money_sum("share").alias("total_revenue"),
+        )
+        .join(held, ["service", "class_type"], "left")
+        .select(
+            "service",
+            attributed.alias("attributed"),
+            "class_type",
+            "seats",
+            zero_if_null("sessions").alias("sessions"),
+            "total_revenue",
+            money_per("total_revenue", "seats").alias("revenue_per_seat"),
+            money_per("total_revenue", "sessions").alias("revenue_per_session"),
+        )
+    )
+
+
+def unsettled_sessions(
+    trainer_sessions: DataFrame, payment_links: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """The personal sessions whose linked payments do not add up to their listed price.
+
+    Every linked payment counts, whoever made it, refunds and double charges included.
+    """
+    paid = (
+        payment_links.join(payments, "payment_id")
+        .groupBy("session_id")
+        .agg(F.count("*").alias("payments"), money_sum("amount").alias("paid_amount"))
+    )
+    paid_amount = F.coalesce("paid_amount", F.lit(0)).cast(MONEY_TOTAL)
+    balance = (F.col("rate_charged") - paid_amount).cast(MONEY_TOTAL)
+    finding = (
+        F.when(balance.isNull(), "unpriced")
+        .when(balance < 0, "overpaid")
+        .when(F.isnull("payments"), "unpaid")
+        .otherwise("underpaid")
+    )
+    return (
+        trainer_sessions.join(paid, "session_id", "left")
+        .where(~balance.eqNullSafe(0))
+        .select(
+            *("session_id", "member_id", "trainer_id", "rate_charged"),
+            zero_if_null("payments").alias("payments"),
+            paid_amount.alias("paid_amount"),
+            balance.alias("balance"),
+            finding.alias("finding"),
+        )
     )
 
 
@@ -120,12 +168,12 @@ def _revenue(amount: str, units: Column) -> list[Column]:
 def _split_cents(account: list[str]) -> Column:
     """A class type's whole cents of an account. Cutting running totals loses no cent."""
     whole = Window.partitionBy(*account)
-    total = F.sum("sessions").over(whole)
-    through = F.sum("sessions").over(whole.orderBy("class_type"))
+    total = F.sum("seats").over(whole)
+    through = F.sum("seats").over(whole.orderBy("class_type"))
 
     def cents_for(sessions: Column) -> Column:
         # Cut toward zero, so that a refund is split exactly like the charge that it undoes.
         product = F.col("cents") * sessions
         return (product - product % total) / total
 
-    return cents_for(through) - cents_for(through - F.col("sessions"))
+    return cents_for(through) - cents_for(through - F.col("seats"))

@@ -1,12 +1,14 @@
 """Building blocks for work that would otherwise put all rows of a hot key into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studiolake.functions.shapes import sums
 from studiolake.session import task_count
+from studiolake.sources.folders import checkpoint
 
 ROWS_PER_CHUNK = 100_000
 
@@ -66,3 +68,25 @@ def running_totals(
         .withColumns({f"{name}_total": F.sum(name).over(so_far) for name in amounts})
         .where(F.col(time).isNotNull())
     )
+
+
+def counts_before(
+    frame: DataFrame, order: Sequence[str], conditions: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, how many rows earlier in a total ``order`` meet the condition.
+
+    The order is cut into ranges of equal size, wherever that splits a key. Each range is counted
+    by its own task and starts from the totals of those before it, which take one row per range.
+    """
+    ranged = checkpoint(frame).repartitionByRange(*order)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*tallies).collect()}
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(name: str) -> Column:
+        counts = [totals[n][name] if n in totals else 0 for n in range(max(totals, default=0))]
+        openings = F.lit(list(accumulate(counts, initial=0)))
+        return openings[F.col("_range")] + F.count_if(conditions[name]).over(earlier)
+
+    return ranged.withColumns({name: before(name) for name in conditions}).drop("_range")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from studiolake.functions.clock import (
     MICROS_PER_MINUTE,
     micros_between,
+    minute_of_day,
     plus_minutes,
     utc_date,
     utc_midnight,
@@ -23,6 +24,8 @@ from studiolake.sources.folders import checkpoint
 START_MINUTES = [minute for span in UTILIZATION_SLOTS.minutes.values() for minute in span[::30]]
 # Equally booked candidates are dealt into this many lots, which are ranked in parallel.
 LOTS = 1024
+# Multiples of these, modulo 1, spread evenly: over the moves of a day, and from day to day.
+_STEP_PER_MOVE, _STEP_PER_DAY = (5**0.5 - 1) / 2, 2**0.5 - 1
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,7 @@ class MoveRules:
         horizon_days: Sessions that start this long after it, or later, are not planned yet.
         min_gain_percent: Points by which the new slot must have filled better than the old.
         max_booked_percent: Sessions booked beyond this stay put, to spare their members.
+        moves_per_crowded: The extra sessions that a slot earns for each crowded one.
     """
 
     lookback_days: int = 90
@@ -42,6 +46,7 @@ class MoveRules:
     horizon_days: int = 28
     min_gain_percent: int = 5
     max_booked_percent: int = 50
+    moves_per_crowded: float = 1
 
 
 def uncovered_slots(sessions: DataFrame, class_type: str) -> DataFrame:
@@ -93,10 +98,11 @@ def proposed_moves(
 ) -> DataFrame:
     """Upcoming ``sessions_in_play`` to move to the slot in which their class type fills best.
 
-    A session keeps its day and trainer, so nobody works more, and takes the earliest start in
-    the new slot at which the trainer is free throughout. A trainer gets one move a day at most,
-    so proposals cannot collide. A slot takes as many extra sessions per day as it has lately had
-    crowded ones, emptiest candidates first.
+    A session keeps its day and trainer, so nobody works more. A trainer gets one move a day at
+    most, so proposals cannot collide. On each day, and over all planned days, a slot takes as many
+    extra sessions of a type as it has lately had crowded ones in that time, rounded up; the
+    emptiest candidates go first. A day's moves aim at the start times of those crowded sessions,
+    in proportion, and each takes the nearest start at which its trainer is free throughout.
     """
     first_day = policy.as_of + timedelta(days=rules.notice_days)
     end_day = policy.as_of + timedelta(days=rules.horizon_days)
@@ -107,22 +113,25 @@ def proposed_moves(
         .join(trainers, "trainer_id", "left_semi")
         .join(_better_slots(sessions, policy, rules), ["class_type", "from_slot"])
         .join(_next_duties(sessions, first_day, end_day), ["trainer_id", "date"])
-        .withColumn("proposed_start", _earliest_free_start())
-        .where(F.col("proposed_start").isNotNull())
+        .withColumn("free_minutes", _free_minutes())
+        .where(F.size("free_minutes") > 0)
     )
     one_per_trainer_day = checkpoint(
         candidates.groupBy("trainer_id", "date")
         .agg(F.min_by(F.struct("*"), F.struct("booked_percent", "schedule_id")).alias("move"))
         .select("move.*")
     )
-    return _within_quota(one_per_trainer_day).select(
+    by_day = _ranked(one_per_trainer_day, ["class_type", "date"], "rank_in_day")
+    by_day = checkpoint(by_day.where(F.col("rank_in_day") <= F.col("daily_quota")))
+    admitted = _ranked(by_day, ["class_type"], "rank").where(F.col("rank") <= F.col("quota"))
+    return admitted.select(
         "schedule_id",
         "class_id",
         "class_type",
         "trainer_id",
         "booked_seats",
         F.col("scheduled_at").alias("current_start"),
-        "proposed_start",
+        plus_minutes(utc_midnight("date"), _nearest_free_minute()).alias("proposed_start"),
         "from_slot",
         "to_slot",
         (F.col("from_fill") / 100).alias("from_slot_fill_rate"),
@@ -145,17 +154,26 @@ def _with_seats(sessions: DataFrame, ledger: DataFrame) -> DataFrame:
 def _better_slots(sessions: DataFrame, policy: Policy, rules: MoveRules) -> DataFrame:
     """Per class type and weak slot, the best crowded slot and how many sessions it can take."""
     fill = fill_percent(F.col("attended_seats"))
+    is_crowded, start = fill > policy.crowded_percent, minute_of_day("scheduled_at")
+    crowded_by = [F.count_if(is_crowded & (start < minute + 30)) for minute in START_MINUTES]
     slots = (
         sessions.where(is_past("scheduled_at", policy) & (F.col("capacity") > 0))
         .groupBy("class_type", "from_slot")
         .agg(
             F.avg(fill).alias("from_fill"),
-            F.count_if(fill > policy.crowded_percent).alias("crowded"),
+            F.count_if(is_crowded).alias("crowded"),
+            F.array(*crowded_by).alias("crowded_by"),
         )
     )
     planned_days = rules.horizon_days - rules.notice_days
-    quota = F.ceil(F.col("crowded") * planned_days / rules.lookback_days)
-    offer = record(to_fill=F.col("from_fill"), to_slot=F.col("from_slot"), quota=quota)
+    earned = F.col("crowded") * rules.moves_per_crowded
+    offer = record(
+        to_fill=F.col("from_fill"),
+        to_slot=F.col("from_slot"),
+        quota=F.ceil(earned * planned_days / rules.lookback_days),
+        daily_quota=F.ceil(earned / rules.lookback_days),
+        crowded_by=F.col("crowded_by"),
+    )
     in_demand = (F.col("crowded") > 0) & (F.col("from_slot") != UTILIZATION_SLOTS.rest)
     best = F.max(F.when(in_demand, offer)).over(Window.partitionBy("class_type"))
     return (
@@ -186,28 +204,36 @@ def _next_duties(sessions: DataFrame, first_day: date, end_day: date) -> DataFra
     )
 
 
-def _earliest_free_start() -> Column:
-    """The first start in the new slot that lets the session end before the next duty and day."""
+def _free_minutes() -> Column:
+    """The starts in the new slot that let the session end before the next duty and day."""
 
-    def if_free(minute: Column, busy_from: Column) -> Column:
+    def is_free(minute: Column, place: Column) -> Column:
+        free_until = F.least(F.col("busy_from")[place], utc_midnight(F.date_add("date", 1)))
         start = plus_minutes(utc_midnight("date"), minute)
-        free_until = F.least(busy_from, utc_midnight(F.date_add("date", 1)))
         fits = plus_minutes(start, F.col("minutes")) <= free_until
-        return F.when(fits & (UTILIZATION_SLOTS.of_minute(minute) == F.col("to_slot")), start)
+        return fits & (UTILIZATION_SLOTS.of_minute(minute) == F.col("to_slot"))
+
+    return F.filter(F.lit(START_MINUTES), is_free)
+
 
-    return F.array_min(F.zip_with(F.lit(START_MINUTES), "busy_from", if_free))
+def _nearest_free_minute() -> Column:
+    """Aim at a quantile of the crowded start times; of two equally near starts take the earlier."""
+    quantile = F.pmod(F.col("rank_in_day") * _STEP_PER_MOVE + F.unix_date("date") * _STEP_PER_DAY, 1)
+    passed = F.filter("crowded_by", lambda count: count <= quantile * F.array_max("crowded_by"))
+    aim = F.lit(START_MINUTES)[F.size(passed)]
+    by_distance = F.transform("free_minutes", lambda at: record(off=F.abs(at - aim), minute=at))
+    return F.array_min(by_distance)["minute"]
 
 
-def _within_quota(moves: DataFrame) -> DataFrame:
-    """Admit the emptiest moves of each class type, up to its quota.
+def _ranked(moves: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Number the moves of each group from 1, emptiest first.
 
     A move's rank is its place in its lot plus the size of all earlier lots, so no task has to
-    sort a whole class type.
+    sort a whole group.
     """
     moves = moves.withColumn("lot", F.pmod(F.xxhash64("schedule_id"), LOTS))
-    lot = ["class_type", "booked_percent", "lot"]
-    so_far = F.sum("count").over(Window.partitionBy("class_type").orderBy("booked_percent", "lot"))
+    lot = [*group, "booked_percent", "lot"]
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("booked_percent", "lot"))
     ahead = moves.groupBy(*lot).count().select(*lot, (so_far - F.col("count")).alias("ahead"))
     place = F.row_number().over(Window.partitionBy(*lot).orderBy("schedule_id"))
-    ranked = moves.join(ahead, lot).withColumn("rank", F.col("ahead") + place)
-    return ranked.where(F.col("rank") <= F.col("quota"))
+    return moves.join(ahead, lot).withColumn(name, F.col("ahead") + place).drop("ahead")

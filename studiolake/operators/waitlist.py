@@ -1,4 +1,4 @@
-"""Waitlists, reconstructed from the order of bookings and cancellations."""
+"""Waitlists, as recorded or as reconstructed from the order of bookings and cancellations."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,32 @@ from studiolake.policy import Policy
 from studiolake.sources.folders import checkpoint
 
 
+def recorded_outcomes(waitlist: DataFrame, schedules: DataFrame, policy: Policy) -> DataFrame:
+    """Per month of class, what became of the recorded entries for past sessions that took place.
+
+    An entry that got a seat is ``confirmed``, even if it was withdrawn as well.
+    """
+    held = schedules.where(takes_place("status") & is_past("scheduled_at", policy))
+    seated, left = F.isnotnull("confirmed_at"), F.isnotnull("withdrawn_at")
+    return (
+        waitlist.join(held, "schedule_id")
+        .groupBy(utc_month("scheduled_at").alias("class_month"))
+        .agg(
+            F.count("*").alias("waitlist_entries"),
+            F.count_if(seated).alias("confirmed"),
+            F.count_if(~seated & left).alias("withdrawn"),
+            F.count_if(~seated & ~left).alias("unserved"),
+            (F.count_if(seated) / F.count("*")).alias("conversion_rate"),
+        )
+    )
+
+
 def waitlist_outcomes(
     bookings: DataFrame, schedules: DataFrame, cancellations: DataFrame, policy: Policy
 ) -> DataFrame:
     """Per month of class, what became of the bookings that were made for a full session.
 
-    The operational tables keep no waitlist. A booking counts as an entry if, when it was made,
+    This is for sites that keep no waitlist. A booking counts as an entry if, when it was made,
     the session already had as many open bookings as seats. Freed seats go to the entries in
     order of booking. By the start of the session an entry is ``converted`` (it holds a seat),
     ``withdrawn`` (it was cancelled) or ``unserved`` (it is still waiting). Among bookings of the

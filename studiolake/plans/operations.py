@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studiolake.operators import no_shows, timetable, utilization
+from studiolake.operators import no_shows, reallocation, timetable, utilization
 from studiolake.operators.ledger import class_sessions
 from studiolake.operators.timetable import MoveRules
-from studiolake.operators.waitlist import waitlist_outcomes
+from studiolake.operators.waitlist import recorded_outcomes, waitlist_outcomes
 from studiolake.plans.star import Input, open_star
 
 
@@ -100,6 +100,19 @@ def waitlist_conversion(spark: SparkSession, source: Input) -> DataFrame:
     )
 
 
+def waitlist_entry_outcomes(spark: SparkSession, source: Input) -> DataFrame:
+    """Per month, the share of recorded waitlist entries that were confirmed."""
+    star = open_star(spark, source)
+    return recorded_outcomes(star.sources["waitlist"], star.sources["schedules"], star.policy)
+
+
+def waitlist_seat_reallocation(spark: SparkSession, source: Input) -> DataFrame:
+    """Every seat that a cancellation or no-show freed, and the waiting member it could go to."""
+    star = open_star(spark, source)
+    seats = reallocation.freed_seats(star.ledger, star.sources["schedules"], star.policy)
+    return reallocation.reallocated_seats(seats, star.sources["waitlist"])
+
+
 def onboarding_class_gaps(
     spark: SparkSession, source: Input, class_type: str = "flexibility"
 ) -> DataFrame:

@@ -60,6 +60,14 @@ def class_type_payment_revenue(spark: SparkSession, source: Input) -> DataFrame:
     )
 
 
+def personal_training_reconciliation(spark: SparkSession, source: Input) -> DataFrame:
+    """Personal sessions whose listed price, which the revenue views count, was not what was paid."""
+    tables = open_star(spark, source).sources
+    return revenue.unsettled_sessions(
+        tables["trainer_sessions"], tables["payment_links"], tables["payments"]
+    )
+
+
 def revenue_page(spark: SparkSession, source: Input) -> DataFrame:
     """All data of the revenue page: revenue by membership tier, class type and trainer."""
     star = open_star(spark, source)

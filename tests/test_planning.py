@@ -45,13 +45,13 @@ def crowded_evenings(gym):
     )
 
 
-def test_moves_go_to_the_first_free_start_in_the_crowded_slot(spark, crowded_evenings):
+def test_moves_go_to_the_free_start_nearest_to_the_crowded_one(spark, crowded_evenings):
     moves = timetable_rebalancing(spark, crowded_evenings, MoveRules(lookback_days=3))
     assert_same_rows(
         moves.select("schedule_id", "proposed_start", "from_slot", "to_slot"),
         [
             (3, at("2024-07-05 18:30"), "morning", "evening"),
-            (11, at("2024-07-06 16:30"), "morning", "evening"),
+            (11, at("2024-07-06 18:00"), "morning", "evening"),
         ],
     )
 
@@ -120,7 +120,7 @@ def moves_by_brute_force(tables: dict[str, list[dict]]) -> list[tuple]:
     slots = {"morning": (6, 12), "afternoon": (12, 16.5), "evening": (16.5, 21)}
     classes = {row["class_id"]: row for row in tables["classes"]}
     seats = Counter(row["schedule_id"] for row in tables["bookings"])
-    sessions, fills = [], defaultdict(list)
+    sessions, fills, crowded_hours = [], defaultdict(list), defaultdict(list)
     for row in tables["schedules"]:
         described = classes.get(row["class_id"], {"class_type": None, "duration_minutes": None})
         if row["status"] == "cancelled" or described["duration_minutes"] == 0:
@@ -133,6 +133,7 @@ def moves_by_brute_force(tables: dict[str, list[dict]]) -> list[tuple]:
         sessions.append(session)
         if session.capacity and session.kind and session.start < at("2024-07-01"):
             fills[session.kind, session.slot].append(session.fill)
+            crowded_hours[session.kind, session.slot] += [int(2 * hour) / 2] * (session.fill == 100)
 
     moves = {}
     for session in sorted(sessions, key=lambda s: (s.fill, s.schedule_id)):
@@ -151,14 +152,25 @@ def moves_by_brute_force(tables: dict[str, list[dict]]) -> list[tuple]:
                 if other.trainer_id == session.trainer_id
             )
             if best - mean(here) >= 5 and not clash:
-                moves.setdefault((session.trainer_id, midnight), (session.schedule_id, start))
-    return list(moves.values())
+                chosen, _, free = moves.setdefault((session.trainer_id, midnight), (session, slot, []))
+                free += [start] * (chosen is session)
+
+    ranks, proposals = Counter(), []
+    for (_, midnight), (session, slot, free) in moves.items():
+        ranks[session.kind, midnight] += 1
+        days = (midnight - at("1970-01-01")).days
+        quantile = (ranks[session.kind, midnight] * (5**0.5 - 1) / 2 + days * (2**0.5 - 1)) % 1
+        hours = sorted(crowded_hours[session.kind, slot])
+        aim = midnight + timedelta(hours=hours[int(quantile * len(hours))])
+        proposals.append((session.schedule_id, min((abs(start - aim), start) for start in free)[1]))
+    return proposals
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_moves_equal_those_found_by_brute_force(spark, gym, seed):
+def test_moves_equal_those_found_by_brute_force(spark, gym, monkeypatch, seed):
+    monkeypatch.setattr(timetable, "LOTS", 1)
     tables = random_timetable(seed)
-    ample_quota = MoveRules(lookback_days=10, horizon_days=1000)
+    ample_quota = MoveRules(lookback_days=10, moves_per_crowded=1000)
     moves = timetable_rebalancing(spark, gym(**tables), ample_quota)
     expected = moves_by_brute_force(tables)
     assert len(expected) > 5
@@ -174,7 +186,7 @@ def test_the_quota_is_used_up_exactly_when_it_ends_inside_a_lot(spark, gym, monk
             "schedule_id class_id trainer_id scheduled_at capacity",
             (100, 1, 1, at("2024-06-29 18:00"), 1),
             (101, 1, 1, at("2024-06-29 08:00"), 1),
-            *[(key, 1, key, at("2024-07-05 08:00"), 4) for key in range(40)],
+            *[(key, 1, key, at(f"2024-07-{3 + key % 26:02} 08:00"), 4) for key in range(40)],
         ),
         bookings=rows("booking_id schedule_id", (1, 100)),
         attendance=rows("booking_id status", (1, "attended")),
@@ -183,6 +195,27 @@ def test_the_quota_is_used_up_exactly_when_it_ends_inside_a_lot(spark, gym, monk
     assert timetable_rebalancing(spark, folder, MoveRules(lookback_days=2)).count() == 13
 
 
+def test_a_day_takes_only_its_quota_and_spreads_it_over_the_crowded_hours(spark, gym):
+    crowded = [(-key, 1, 1, at(f"2024-06-29 {17 + key % 3}:00"), 1) for key in range(1, 13)]
+    folder = gym(
+        trainers=rows("trainer_id", *[(key,) for key in range(40)]),
+        classes=rows("class_id class_type", (1, "cardio")),
+        schedules=rows(
+            "schedule_id class_id trainer_id scheduled_at capacity",
+            *crowded,
+            (100, 1, 1, at("2024-06-29 08:00"), 1),
+            *[(key, 1, key, at(f"2024-07-0{5 + key % 2} 08:00"), 4) for key in range(40)],
+        ),
+        bookings=rows("booking_id schedule_id", *[(key, -key) for key in range(1, 13)]),
+        attendance=rows("booking_id status", *[(key, "attended") for key in range(1, 13)]),
+    )
+    moves = timetable_rebalancing(spark, folder, MoveRules(lookback_days=2))
+    starts = Counter(start for (start,) in rows_of(moves.select("proposed_start")))
+    assert Counter(start.day for start in starts.elements()) == {5: 6, 6: 6}
+    assert {start.hour for start in starts} == {17, 18, 19}
+    assert len(starts) == 6 and max(starts.values()) <= 3
+
+
 def test_a_freed_seat_goes_to_the_first_who_is_still_waiting(spark, gym):
     folder = gym(
         schedules=rows("schedule_id scheduled_at capacity", (1, at("2024-05-10 18:00"), 1)),
@@ -218,11 +251,11 @@ def test_payments_follow_what_the_member_used_that_month(spark, gym):
     assert_same_rows(
         class_type_payment_revenue(spark, folder),
         [
-            ("classes", True, "cardio", 1, Decimal("33.33"), 33.33),
-            ("classes", True, "hiit", 2, Decimal("66.67"), 33.335),
-            ("classes", False, None, 0, Decimal("12.00"), None),
-            ("personal_training", True, "cardio", 1, Decimal("40.00"), 40.0),
-            ("personal_training", True, None, 1, Decimal("40.00"), 40.0),
+            ("classes", True, "cardio", 1, 1, Decimal("33.33"), 33.33, 33.33),
+            ("classes", True, "hiit", 2, 1, Decimal("66.67"), 33.335, 66.67),
+            ("classes", False, None, 0, 0, Decimal("12.00"), None, None),
+            ("personal_training", True, "cardio", 1, 1, Decimal("40.00"), 40.0, 40.0),
+            ("personal_training", False, None, 0, 0, Decimal("40.00"), None, None),
         ],
     )
 

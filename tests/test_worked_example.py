@@ -59,6 +59,7 @@ EXPECTED = {
         "*",
         [("evening", 1, 1, 1.0, 0.02), ("morning", 1, 0, 0.0, 0.0), ("off_hours", 1, 0, 0.0, 0.0)],
     ),
+    "vw_average_utilization": ("*", [("evening", 1, 1, 1.0, 0.02), ("morning", 1, 0, 0.0, 0.0)]),
     "vw_time_attendance_rate": ("*", [("closed", 2, 1, 0.5), ("morning", 1, 0, 0.0)]),
     "vw_membership_per_capita_revenue": (
         "*",
@@ -72,6 +73,132 @@ EXPECTED = {
     "trainer_workload": ("*", [(1, 2.5), (2, 2.0)]),
     "inactive_members": ("*", [(1,), (2,), (4,)]),
     "executive_kpis": ("*", [(0.25, 0.75, 1 / 3, 1 / 3)]),
+    "fact_activity_daily": (
+        "date member_id attended cancelled no_show attendance_rate",
+        [
+            (day("2024-01-01"), 1, 1, 0, 0, 1.0),
+            (day("2024-01-08"), 1, 1, 0, 0, 1.0),
+            (day("2024-01-31"), 1, 0, 1, 0, 0.0),
+            (day("2024-05-02"), 2, 1, 0, 0, 1.0),
+            (day("2024-05-31"), 3, 0, 0, 1, 0.0),
+            (day("2024-06-01"), 3, 1, 0, 0, 1.0),
+            (day("2024-06-15"), 3, 0, 1, 0, 0.0),
+            (day("2024-06-30"), 3, 0, 0, 1, 0.0),
+        ],
+    ),
+    "fact_member_activity_windowed": (
+        "member_id window_type window_start bookings",
+        [(1, "7d", day(f"2024-01-{first}"), 1) for first in ("01", "08", "29")]
+        + [(1, "30d", day("2024-01-01"), 2), (1, "30d", day("2024-01-31"), 1)]
+        + [(1, "90d", day("2024-01-01"), 3), (2, "90d", day("2024-03-03"), 1)]
+        + [(2, "7d", day("2024-04-28"), 1), (2, "30d", day("2024-05-02"), 1)]
+        + [(3, "7d", day(f"2024-06-{first}"), 1) for first in ("01", "15", "29")]
+        + [(3, size, day("2024-06-01"), 3) for size in ("30d", "90d")],
+    ),
+    "dim_classes": (
+        "*",
+        [(1, "flexibility", 20, 60), (2, "strength", 10, 45), (3, "cardio", 30, 30)],
+    ),
+    "dim_trainers": ("*", [(1, at("2023-07-01"), None), (2, at("2024-01-01"), None)]),
+    "member_cohort_assignments": (
+        "member_id cohort_month",
+        [(member, day(f"2024-0{month}-01")) for member, month in [(1, 1), (2, 3), (3, 6), (4, 2)]],
+    ),
+    "cohort_activity": (
+        "*",
+        [
+            (at(f"2024-0{cohort}-01"), at(f"2024-0{month}-01"), 1)
+            for cohort, month in [(1, 1), (3, 5), (6, 5), (6, 6)]
+        ],
+    ),
+    "rolling_bookings_per_member": (
+        "*",
+        [
+            (day("2024-01-01"), 1, 1, 1.0),
+            (day("2024-01-08"), 2, 1, 2.0),
+            (day("2024-01-31"), 2, 1, 2.0),
+            (day("2024-05-02"), 1, 1, 1.0),
+            (day("2024-05-31"), 2, 2, 1.0),
+            (day("2024-06-01"), 2, 1, 2.0),
+            (day("2024-06-15"), 3, 1, 3.0),
+            (day("2024-06-30"), 3, 1, 3.0),
+        ],
+    ),
+    "cancellation_rate_30d": ("*", [(3, 1 / 3)]),
+    "no_show_rate_30d": ("*", [(3, 1 / 3)]),
+    "class_diversity_30d": ("*", [(3, 3)]),
+    "revenue_per_member": (
+        "*",
+        [(1, Decimal("30.00")), (2, Decimal("90.00")), (3, Decimal("110.00"))],
+    ),
+    "attended_per_class": ("*", [(1, 2), (2, 1), (3, 1)]),
+    "retention_by_class_type": ("*", [("flexibility", 0.5)]),
+    "price_vs_tenure": ("*", [(Decimal("24.995000"), 182.0), (Decimal("75.000000"), 31.0)]),
+    "filter_options": (
+        "option_value option_position",
+        [("flexibility", 1), ("evening", 1), ("morning", 2), ("off_hours", 3)],
+    ),
+    "executive_page": (
+        "*",
+        [
+            ("retention_rate", None, None, 0.25),
+            ("churn_rate", None, None, 0.75),
+            ("avg_no_show", None, None, 1 / 3),
+            ("avg_late_cancel", None, None, 1 / 3),
+            ("no_show_rate", None, 3, 1 / 3),
+            ("attendance_consistency", None, 3, 0.5),
+            ("retention_by_class_type", "flexibility", None, 0.5),
+        ],
+    ),
+    "retention_page": (
+        "*",
+        [
+            ("no_show_rate", 3, None, 1 / 3),
+            ("late_cancellation_rate", 3, None, 1 / 3),
+            ("price_vs_tenure", None, Decimal("24.995000"), 182.0),
+            ("price_vs_tenure", None, Decimal("75.000000"), 31.0),
+        ],
+    ),
+    "operations_page": (
+        "*",
+        [
+            ("attendance", "closed", 2, 1, 0.5, None),
+            ("attendance", "morning", 1, 0, 0.0, None),
+            ("utilization", "evening", 1, 1, 1.0, 0.02),
+            ("utilization", "morning", 1, 0, 0.0, 0.0),
+        ],
+    ),
+    "revenue_page": (
+        "*",
+        [
+            ("membership_tier", "premium", None, None, 2, Decimal("200.00"), 100.0),
+            ("membership_tier", "basic", None, None, 1, Decimal("30.00"), 30.0),
+            ("class_type", "flexibility", None, None, 2, Decimal("49.99"), 24.995),
+            ("trainer", None, 1, 366, 2, Decimal("49.99"), 24.995),
+            ("trainer", None, 2, 182, 1, Decimal("75.00"), 75.0),
+        ],
+    ),
+    "dashboard_selections": (
+        "class_filter slot_filter total_bookings avg_no_show avg_late_cancel",
+        [(None, None, 3, 1 / 3, 1 / 3)]
+        + [
+            (*selection, 1, no_show, late)
+            for kind, slot, no_show, late in [
+                ("flexibility", "evening", 0.0, 0.0),
+                ("strength", "off_hours", 0.0, 1.0),
+                ("cardio", "morning", 1.0, 0.0),
+            ]
+            for selection in [(kind, slot), (kind, None), (None, slot)]
+        ],
+    ),
+    "personal_training_reconciliation": (
+        "session_id payments balance finding",
+        [
+            (1, 1, Decimal("-5.01"), "overpaid"),
+            (2, 0, Decimal("25.00"), "unpaid"),
+            (3, 1, Decimal("55.00"), "underpaid"),
+        ],
+    ),
 }
 
 
@@ -81,6 +208,64 @@ def test_report_gives_the_figures_worked_out_by_hand(spark, small_gym, report):
     assert_same_rows(REPORTS[report](spark, small_gym).select(*columns.split()), expected)
 
 
+def test_a_selection_narrows_the_member_figures_of_the_pages(spark, small_gym):
+    cardio = dashboard.Selection("cardio", "morning")
+    executive = REPORTS["executive_page"](spark, small_gym, cardio).select("panel", "value")
+    assert dict(rows_of(executive)) == {
+        "retention_rate": 0.25,
+        "churn_rate": 0.75,
+        "avg_no_show": 1.0,
+        "avg_late_cancel": 0.0,
+        "no_show_rate": 1.0,
+        "attendance_consistency": 0.0,
+        "retention_by_class_type": 0.5,
+    }
+    retention = REPORTS["retention_page"](spark, small_gym, dashboard.Selection("strength"))
+    assert_same_rows(
+        retention.where("member_id = 3").select("panel", "value"),
+        [("no_show_rate", 0.0), ("late_cancellation_rate", 1.0)],
+    )
+    nothing = REPORTS["executive_kpis"](spark, small_gym, dashboard.Selection("cardio", "evening"))
+    assert rows_of(nothing) == [(0.25, 0.75, None, None)]
+
+
+def test_source_audits_count_exactly_the_values_beyond_their_bounds(spark, gym):
+    # The phone numbers are made up.
+    folder = gym(
+        members=rows(
+            "member_id membership_tier phone",
+            (1, "basic", "555-010-0001"),
+            (2, "Basic", "555-010-0001\n"),
+            (3, None, "555-0100-001"),
+            (4, "premium", None),
+        ),
+        classes=rows("class_id capacity", (1, 0), (2, 1), (3, 100), (4, 101), (5, None)),
+        payments=rows("payment_id member_id amount", (1, 1, Decimal("0.01")), (2, 9, Decimal(0))),
+        bookings=rows("booking_id member_id", (1, 9), (2, 9), (3, None), (4, 1)),
+    )
+
+    def failures(report: str):
+        return REPORTS[report](spark, folder).where("violations > 0").select("table_name", "violations")
+
+    assert_same_rows(failures("source_foreign_keys"), [("bookings", 2), ("payments", 1)])
+    assert_same_rows(failures("source_domains"), [("members", 1), ("classes", 2), ("payments", 1)])
+    assert_same_rows(REPORTS["source_phone_format"](spark, folder).select("member_id"), [(2,), (3,)])
+
+
+def test_the_backfill_sees_only_what_was_known_on_each_date(spark, small_gym):
+    dates = [day(f"2024-0{month}-01") for month in (1, 2, 6, 7)]
+    backfill = REPORTS["monthly_kpi_backfill"](spark, small_gym)
+    assert_same_rows(
+        backfill.where(backfill.as_of_date.isin(dates)),
+        [
+            (dates[0], 0, None, 0, None, None),
+            (dates[1], 1, 1.0, 1, 0.0, 0.0),
+            (dates[2], 3, 1 / 3, 2, 0.5, 0.0),
+            (dates[3], 4, 0.25, 1, 1 / 3, 1 / 3),
+        ],
+    )
+
+
 def test_the_policy_moves_the_thresholds(spark, small_gym):
     policy = replace(DEFAULT, as_of=day("2024-06-30"), late_cancel_hours=25, activity_windows=(14,))
     star = Star(Sources.from_files(spark, small_gym), policy)
