@@ -157,7 +157,8 @@ class Run:
         options = vars(self.options)
         if not options[side].startswith("jdbc:"):
             return TableStore(self.spark, options[side])
-        file, schema = (options[f"{side}_{key}"] or options[key] for key in ("connection", "schema"))
+        file = options[f"{side}_connection"] or options["connection"]
+        schema = options[f"{side}_schema"] or options["schema"]
         properties = json.loads(file.read_text()) if file else {}
         return Database(self.spark, options[side], properties, schema, options["connections"])
 

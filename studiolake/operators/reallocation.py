@@ -77,15 +77,14 @@ def _served(claims: DataFrame) -> DataFrame:
     first piece side by side; a longer one goes on in a further step from its next free number.
     """
     claim = F.struct("place", "first", "end", "entry_id", "member_id")
-    pieces = checkpoint(
-        claims.groupBy("schedule_id", F.floor(F.col("place") / ENTRIES_PER_PIECE).alias("piece")).agg(
-            F.sort_array(F.collect_list(claim)).alias("claims")
-        )
-    )
+    piece = F.floor(F.col("place") / ENTRIES_PER_PIECE).alias("piece")
+    in_order = F.sort_array(F.collect_list(claim)).alias("claims")
+    pieces = checkpoint(claims.groupBy("schedule_id", piece).agg(in_order))
     queues = pieces.groupBy("schedule_id").agg(F.sort_array(F.collect_list("piece")).alias("to_do"))
     queues, steps = queues.withColumn("free", F.lit(0).cast("long")), []
     while not steps or not queues.isEmpty():
-        current = queues.withColumn("piece", F.col("to_do")[0]).join(pieces, ["schedule_id", "piece"])
+        due = queues.withColumn("piece", F.col("to_do")[0])
+        current = due.join(pieces, ["schedule_id", "piece"])
         rest = F.slice("to_do", 2, F.size("to_do")).alias("to_do")
         outcome = as_rows(_serve(F.col("claims"), F.col("free")))
         steps.append(checkpoint(current.select("schedule_id", rest, outcome)))

@@ -82,7 +82,8 @@ def counts_before(
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*tallies).collect()}
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
 
     def before(name: str) -> Column:
         counts = [totals[n][name] if n in totals else 0 for n in range(max(totals, default=0))]

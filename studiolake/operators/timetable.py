@@ -218,7 +218,8 @@ def _free_minutes() -> Column:
 
 def _nearest_free_minute() -> Column:
     """Aim at a quantile of the crowded start times; of two equally near starts take the earlier."""
-    quantile = F.pmod(F.col("rank_in_day") * _STEP_PER_MOVE + F.unix_date("date") * _STEP_PER_DAY, 1)
+    steps = F.col("rank_in_day") * _STEP_PER_MOVE + F.unix_date("date") * _STEP_PER_DAY
+    quantile = F.pmod(steps, 1)
     passed = F.filter("crowded_by", lambda count: count <= quantile * F.array_max("crowded_by"))
     aim = F.lit(START_MINUTES)[F.size(passed)]
     by_distance = F.transform("free_minutes", lambda at: record(off=F.abs(at - aim), minute=at))

@@ -61,7 +61,7 @@ def class_type_payment_revenue(spark: SparkSession, source: Input) -> DataFrame:
 
 
 def personal_training_reconciliation(spark: SparkSession, source: Input) -> DataFrame:
-    """Personal sessions whose listed price, which the revenue views count, was not what was paid."""
+    """Personal sessions whose listed price, which the revenue views count, was not paid exactly."""
     tables = open_star(spark, source).sources
     return revenue.unsettled_sessions(
         tables["trainer_sessions"], tables["payment_links"], tables["payments"]

@@ -20,7 +20,8 @@ WITH paid AS (
     FROM paid LEFT JOIN used USING (member_id, month, service)
     WINDOW account AS (PARTITION BY member_id, month, service)
 ), totals AS (
-    SELECT service, class_type, coalesce(sum(n) FILTER (class_type IS NOT NULL), 0)::BIGINT AS seats,
+    SELECT service, class_type,
+           coalesce(sum(n) FILTER (class_type IS NOT NULL), 0)::BIGINT AS seats,
            (sum(coalesce(cents * so_far // whole - cents * (so_far - n) // whole, cents))
                ::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS total_revenue
     FROM shares GROUP BY 1, 2

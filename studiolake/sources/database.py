@@ -102,7 +102,7 @@ class Database:
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
-        return int(self._ask(f"SELECT COUNT(*) FROM {self._qualified(table)}")[0][0])
+        return self._rows_in(self._qualified(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of one table, or create it; see :meth:`replace_all`."""
@@ -146,7 +146,7 @@ class Database:
         heavy = [s for s in spans if further and s.rows > max(share, 1)]
         alone = [f"{key} = {span.lowest}" for span in heavy]
         others = [within, *(f"({key} <> {span.lowest} OR {key} IS NULL)" for span in heavy)]
-        nulls = int(self._ask(f"SELECT COUNT(*) FROM {table} WHERE {within} AND {key} IS NULL")[0][0])
+        nulls = self._rows_in(f"{table} WHERE {within} AND {key} IS NULL")
         cuts, before = [], nulls
         if further and nulls > max(share, 1):
             alone.append(f"{key} IS NULL")
@@ -249,12 +249,15 @@ class Database:
             ]
         return {name.lower(): (name, kind) for name, kind in described}
 
+    def _rows_in(self, relation: str) -> int:
+        return int(self._ask(f"SELECT COUNT(*) FROM {relation}")[0][0])
+
     def _ask(self, query: str) -> list[list[str | None]]:
         """The few rows of a query about a table, as text, without a Spark job."""
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
             found = cursor.executeQuery(query)
             columns = range(1, found.getMetaData().getColumnCount() + 1)
-            return [[found.getString(number) for number in columns] for _ in iter(found.next, False)]
+            return [list(map(found.getString, columns)) for _ in iter(found.next, False)]
 
     def _catalog_names(self, connection, table: str) -> tuple[str, str]:
         fold = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str.lower

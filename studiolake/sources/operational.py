@@ -10,7 +10,7 @@ from studiolake.session import RUNTIME_SETTINGS, apply_defaults, side_by_side
 from studiolake.sources.database import Database
 from studiolake.sources.files import read_conformed
 from studiolake.sources.folders import Folder
-from studiolake.sources.schemas import SOURCE_SCHEMAS, SchemaError, column_defaults, conform, ddl
+from studiolake.sources.schemas import SOURCE_SCHEMAS, SchemaError, column_defaults, conform
 from studiolake.sources.store import TableStore
 
 

@@ -206,7 +206,8 @@ class TableStore:
     def _scan(self, manifest: _Manifest, ranges: Iterable[int]) -> DataFrame:
         if not (folders := [manifest.folders[low] for low in ranges if low in manifest.folders]):
             return report_frame(self.spark, [], ddl(manifest.schema))
-        return self.spark.read.schema(ddl(manifest.schema)).parquet(*map(self.root.path_of, folders))
+        reader = self.spark.read.schema(ddl(manifest.schema))
+        return reader.parquet(*map(self.root.path_of, folders))
 
     def _whole(self, table: str, rows: DataFrame, folder: str, note: Mapping | None) -> _Manifest:
         version, schema = self.version(table), dict(rows.dtypes)

@@ -62,10 +62,11 @@ def follow_booking_status(feed: Feed, store: TableStore) -> StreamingQuery:
             for table, is_booked in [(BOOKING_STATUS, True), (WAITING_OUTCOMES, False)]
             if store.exists(table)
         ]
-        merged = scratch.keep("merged", _folded_statuses(union_all([new, *known]))) if known else new
+        if known:
+            new = scratch.keep("merged", _folded_statuses(union_all([new, *known])))
         # The waiting rows go first: once the table itself holds the batch, it is not repeated.
         for table, is_booked in [(WAITING_OUTCOMES, False), (BOOKING_STATUS, True)]:
-            changed = merged.where(F.col("booked") == is_booked).drop("booked")
+            changed = new.where(F.col("booked") == is_booked).drop("booked")
             store.upsert(table, changed, ["booking_id"], batch)
 
     return maintain(BOOKING_STATUS, store, feed, union_all([booked, cancelled, present]), write)

@@ -63,17 +63,19 @@ def test_loads_keep_foreign_keys_and_store_lead_times_as_text(
     spark, small_gym, database, database_url
 ):
     children = ("fact_bookings", "member_features_30d")
+    foreign_key = 'FOREIGN KEY ("member_id") REFERENCES dim_members'
     for table in ("dim_members", *children):
         columns = ddl(WAREHOUSE_SCHEMAS[table]).replace("lead_time` bigint", "lead_time` string")
         report_frame(spark, [], columns).write.jdbc(database_url, table)
     database.execute(
         'ALTER TABLE dim_members ALTER COLUMN "member_id" NOT NULL',
         'ALTER TABLE dim_members ADD PRIMARY KEY ("member_id")',
-        *[f'ALTER TABLE {t} ADD FOREIGN KEY ("member_id") REFERENCES dim_members' for t in children],
+        *[f"ALTER TABLE {table} ADD {foreign_key}" for table in children],
     )
     expected = [("fact_bookings", 8, 1, None), ("member_features_30d", 4, 1, 1_941_580)]
     for _ in range(2):
-        assert_same_rows(load_database(spark, small_gym, database).where("foreign_keys > 0"), expected)
+        report = load_database(spark, small_gym, database)
+        assert_same_rows(report.where("foreign_keys > 0"), expected)
     lead_times = database.read("member_features_30d").select("avg_booking_lead_time").dropna()
     assert_same_rows(lead_times, [("393:00:00",), ("146:19:40",)])
 

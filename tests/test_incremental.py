@@ -78,11 +78,13 @@ def test_one_old_booking_in_a_delivery_opens_no_range_in_between(spark, gym, sto
     files = [Path(urlparse(file).path) for file in store.read("fact_bookings").inputFiles()]
     files += [*files[0].parents[4].glob("received_*/data/*/*/*.parquet")]
     between = {f: f.read_bytes() for f in files if 0 < int(f.parent.name.split("=")[1]) < 850}
-    assert len(between) >= 24
+    assert len(between) > 20 and len({file.parents[3].name for file in between}) == 3
     for file in between:
         file.write_bytes(b"unreadable")
 
-    late = gym(bookings=rows("booking_id", (1000,)), attendance=[history[0] | {"status": "attended"}])
+    late = gym(
+        bookings=rows("booking_id", (1000,)), attendance=[history[0] | {"status": "attended"}]
+    )
     merge_booking_delivery(store, "late", Sources.from_files(spark, late))
     for file, content in between.items():
         file.write_bytes(content)

@@ -151,7 +151,8 @@ def test_clusters_that_come_back_empty_are_started_anew(spark, monkeypatch):
     monkeypatch.setattr(segments, "_centres", lambda *_: [[0.0] * 4, [500.0] * 4, [600.0] * 4])
     schema = ", ".join(f"{name} double" for name in segments.SCORES)
     scores = report_frame(spark, [(0.0, value, 0.0, 0.0) for value in (0.0, 0.1, 0.5, 1.0)], schema)
-    assert rows_of(segments.segment_members(scores, 3).select("segment")) == [(1,), (1,), (2,), (3,)]
+    found = segments.segment_members(scores, 3)
+    assert rows_of(found.select("segment")) == [(1,), (1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])

@@ -152,7 +152,9 @@ def moves_by_brute_force(tables: dict[str, list[dict]]) -> list[tuple]:
                 if other.trainer_id == session.trainer_id
             )
             if best - mean(here) >= 5 and not clash:
-                chosen, _, free = moves.setdefault((session.trainer_id, midnight), (session, slot, []))
+                chosen, _, free = moves.setdefault(
+                    (session.trainer_id, midnight), (session, slot, [])
+                )
                 free += [start] * (chosen is session)
 
     ranks, proposals = Counter(), []

@@ -3,8 +3,6 @@
 import random
 from datetime import timedelta
 
-import pytest
-
 from studiolake.operators import reallocation
 from studiolake.plans.operations import waitlist_seat_reallocation
 from tests import datasets

@@ -66,7 +66,9 @@ def test_defaults_fill_only_the_files_that_omit_the_column(spark, tmp_path, bare
     folder, columns = tmp_path / "members.parquet", "member_id join_date is_active"
     supplied = [(1, day("2020-01-01"), False), (2, None, None)]
     datasets.write_table(folder / "full.parquet", "members", rows(columns, *supplied))
-    datasets.write_table(folder / bare_file, "members", rows("member_id", (3,)), columns.split()[1:])
+    datasets.write_table(
+        folder / bare_file, "members", rows("member_id", (3,)), columns.split()[1:]
+    )
     members = Sources.from_files(spark, tmp_path, defaults=DEFAULT)["members"]
     assert_same_rows(members.select(*columns.split()), [*supplied, (3, DEFAULT.as_of, True)])
     with pytest.raises(SchemaError, match="join_date, is_active"):

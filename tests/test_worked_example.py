@@ -245,11 +245,13 @@ def test_source_audits_count_exactly_the_values_beyond_their_bounds(spark, gym):
     )
 
     def failures(report: str):
-        return REPORTS[report](spark, folder).where("violations > 0").select("table_name", "violations")
+        failing = REPORTS[report](spark, folder).where("violations > 0")
+        return failing.select("table_name", "violations")
 
     assert_same_rows(failures("source_foreign_keys"), [("bookings", 2), ("payments", 1)])
     assert_same_rows(failures("source_domains"), [("members", 1), ("classes", 2), ("payments", 1)])
-    assert_same_rows(REPORTS["source_phone_format"](spark, folder).select("member_id"), [(2,), (3,)])
+    phones = REPORTS["source_phone_format"](spark, folder)
+    assert_same_rows(phones.select("member_id"), [(2,), (3,)])
 
 
 def test_the_backfill_sees_only_what_was_known_on_each_date(spark, small_gym):
