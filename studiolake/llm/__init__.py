@@ -1,5 +1,8 @@
 """Operators that prepare text corpora for training language models.
 
+Every operator works on whole texts of any length, and gives no rows for an empty table. Each says
+in its own docstring what becomes of nulls, repeated rows and columns that it does not know.
+
 The rest of the library does not depend on this package.
 """
 

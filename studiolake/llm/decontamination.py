@@ -121,7 +121,9 @@ def _items(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     def tokenise(texts: pa.Array) -> pa.Array:
         tokens = _tokens(texts)
         parts = {"tokens": tokens, "seeds": hash_windows(tokens, tiling.min_tile)}
-        lists = [pa.ListArray.from_arrays(p.offsets, p.values.view(np.int64)) for p in parts.values()]
+        lists = [
+            pa.ListArray.from_arrays(p.offsets, p.values.view(np.int64)) for p in parts.values()
+        ]
         return pa.StructArray.from_arrays(lists, list(parts))
 
     distinct = benchmark.select("item_id", "text").distinct()
@@ -210,7 +212,9 @@ def _tiles(item_tokens: Column, shared_seeds: Column, min_tile: int) -> Column:
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: int' for name in _TILE_FIELDS)}>>")
     def tile_pairs(items: pa.Array, seeds: pa.Array) -> pa.Array:
-        tiles = [tile_pair(item.as_py(), own.as_py()) for item, own in zip(items, seeds, strict=True)]
+        tiles = [
+            tile_pair(item.as_py(), own.as_py()) for item, own in zip(items, seeds, strict=True)
+        ]
         return pa.array(tiles, pa.list_(pa.struct([(name, pa.int32()) for name in _TILE_FIELDS])))
 
     return tile_pairs(item_tokens, shared_seeds)

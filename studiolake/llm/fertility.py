@@ -76,7 +76,9 @@ def measure_texts(
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = _Lexicon([load_vocabulary(*file) for file in files.value])
         for texts in batches:
-            blocks = [_measure(texts[rows], lexicon) for rows in slices_by_size(texts, _BLOCK_BYTES)]
+            blocks = [
+                _measure(texts[rows], lexicon) for rows in slices_by_size(texts, _BLOCK_BYTES)
+            ]
             yield pa.concat_arrays(blocks)
 
     return documents.drop(*MEASURES).select("*", F.inline(F.array(measure(text))))
@@ -203,7 +205,9 @@ def _fertility(
 ) -> list[np.ndarray]:
     """Tokens, characters per token, fallback share and entropy of each text for one vocabulary."""
     token_owners = np.repeat(owners, word_tokens.value_lengths().to_numpy())
-    pairs, uses = np.unique(token_owners << 32 | word_tokens.flatten().to_numpy(), return_counts=True)
+    pairs, uses = np.unique(
+        token_owners << 32 | word_tokens.flatten().to_numpy(), return_counts=True
+    )
     text, token = pairs >> 32, pairs & 0xFFFFFFFF
     totals = np.bincount(text, uses, len(chars))
     shares = uses / totals[text]

@@ -83,7 +83,9 @@ def train_language_code(
         ValueError: There are more than ``max_languages`` labels. This bounds the model, which
             takes one count per language and feature.
     """
-    labelled = documents.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
+    labelled = documents.select(
+        F.col(label).cast("string").alias("lang"), F.col(text).alias("text")
+    )
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     found = labelled.select("lang").distinct().take(max_languages + 1)
     if len(found) > max_languages:
@@ -96,7 +98,9 @@ def train_language_code(
     number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     examples = labelled.select(number.alias("language"), "text")
     counts = _sum_by_language(examples, len(languages), FEATURES, _count_features)
-    model = LanguageCode(languages, codewords, _fit_bits(counts, codewords), np.ones(codewords.shape))
+    model = LanguageCode(
+        languages, codewords, _fit_bits(counts, codewords), np.ones(codewords.shape)
+    )
 
     def count_right_bits(language: int, texts: pa.Array) -> np.ndarray:
         return (model.margins(texts) * codewords[language] > 0).sum(axis=0)
@@ -180,7 +184,8 @@ def _sum_by_language(examples: DataFrame, languages: int, width: int, count) ->
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in pc.unique(batch["language"]).to_pylist():
-                counts = count(language, batch["text"].filter(pc.equal(batch["language"], language)))
+                texts = batch["text"].filter(pc.equal(batch["language"], language))
+                counts = count(language, texts)
                 cells = np.flatnonzero(counts)
                 yield pa.record_batch({"cell": language * width + cells, "n": counts[cells]})
 

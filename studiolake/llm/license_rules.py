@@ -93,7 +93,9 @@ NOTICES = (
     *_creative_commons_notices(),
     Sentence("CC0-1.0", f"{_UNDER}(?:creative commons )?(?:cc0|cc zero)|cc0 1\\.0 universal"),
     Sentence("Apache-2.0", f"{_UNDER}apache (?:software )?(?:license )?{_version('2.0')}"),
-    Sentence("MPL-2.0", f"(?:{_UNDER}|terms of the )(?:mozilla public license|mpl) {_version('2.0')}"),
+    Sentence(
+        "MPL-2.0", f"(?:{_UNDER}|terms of the )(?:mozilla public license|mpl) {_version('2.0')}"
+    ),
     Sentence("EPL-1.0", f"{_UNDER}(?:eclipse public license|epl) {_version('1.0')}"),
     Sentence("EPL-2.0", f"{_UNDER}(?:eclipse public license|epl) {_version('2.0')}"),
     Sentence("BSL-1.0", f"{_UNDER}(?:boost software license|bsl {_version('1.0')})"),
@@ -102,8 +104,12 @@ NOTICES = (
     Sentence("BSD", f"{_UNDER}bsd (?:style )?license"),
     Sentence("MIT", f"{_UNDER}(?:mit|expat)(?: (?:style )?license|$)|mit licensed"),
     Sentence("ISC", f"{_UNDER}isc(?: license|$)"),
-    Sentence("Unlicense", f"{_UNDER}unlicense|unencumbered software released into the public domain"),
-    Sentence("Public-Domain", "(?:released|placed|dedicated|work is) (?:in|into|to) the public domain"),
+    Sentence(
+        "Unlicense", f"{_UNDER}unlicense|unencumbered software released into the public domain"
+    ),
+    Sentence(
+        "Public-Domain", "(?:released|placed|dedicated|work is) (?:in|into|to) the public domain"
+    ),
 )
 
 NEGATION = "negation"
@@ -118,9 +124,15 @@ CLAUSES = (
     Sentence("bsd-source", "redistributions of source code must retain"),
     Sentence("bsd-binary", "redistributions in binary form must reproduce"),
     Sentence("bsd-endorse", "to endorse or promote products derived from this software without"),
-    Sentence("no-warranty", "(?:provided|distributed) .{0,80}as is|without (?:any|even) .{0,12}warranty"),
-    Sentence("license-pointer", "(?:obtain|received) a copy of the .{0,40}license|see the .{0,40}license"),
-    Sentence("no-copying", "(?:may not|no part of .{0,60}may) be (?:copied|reproduced|redistributed)"),
+    Sentence(
+        "no-warranty", "(?:provided|distributed) .{0,80}as is|without (?:any|even) .{0,12}warranty"
+    ),
+    Sentence(
+        "license-pointer", "(?:obtain|received) a copy of the .{0,40}license|see the .{0,40}license"
+    ),
+    Sentence(
+        "no-copying", "(?:may not|no part of .{0,60}may) be (?:copied|reproduced|redistributed)"
+    ),
     Sentence(ALL_RIGHTS, "all rights reserved"),
     Sentence("copyright", r"copyright (?:c )?\d{4}"),
 )

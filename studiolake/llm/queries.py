@@ -4,7 +4,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 html) and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studiolake.llm.decontamination import find_contamination
@@ -19,6 +19,7 @@ from studiolake.llm.near_duplicates import near_duplicate_classes
 from studiolake.llm.pii import CORE_RECOGNIZERS, find_pii
 from studiolake.llm.quality import fertility_bands, judge_quality
 from studiolake.llm.warc import PAGE_ID_HEADER, read_archives, write_archives
+from studiolake.operators.skew import counts_before
 from studiolake.session import RUNTIME_SETTINGS, apply_defaults
 from studiolake.sources.folders import checkpoint, new_shared_path
 
@@ -109,20 +110,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alternating_rates(documents: DataFrame, tokens: Column) -> DataFrame:
-    """Rates for a mix as large as the corpus, whose sources weigh 1, 2, 3, 1, … by name.
-
-    The names are ranked within ranges, so that they need not meet in one task.
-    """
-    by_name = F.asc_nulls_last("source")
-    sizes = checkpoint(source_sizes(documents, tokens)).repartitionByRange(by_name)
-    ranged = checkpoint(sizes.withColumn("range", F.spark_partition_id()))
-    counts = dict(ranged.groupBy("range").count().collect())
-    before = [0]
-    for number in range(max(counts, default=0)):
-        before.append(before[-1] + counts.get(number, 0))
-    in_range = F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
-    rank = F.lit(before)[F.col("range")] + in_range
-    return share_budget(ranged.withColumn("weight", rank % 3 + 1), budget_share=1, max_rate=3)
+    """Rates for a mix as large as the corpus, whose sources weigh 1, 2, 3, 1, … by name."""
+    sizes = source_sizes(documents, tokens).withColumn("unnamed", F.isnull("source"))
+    ranked = counts_before(sizes, ["unnamed", "source"], {"rank": F.lit(True)})
+    weighted = ranked.withColumn("weight", F.col("rank") % 3 + 1)
+    return share_budget(weighted, budget_share=1, max_rate=3)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,9 @@ from studiolake.sources.folders import Folder, checkpoint
 PAGE_ID_HEADER = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 2**23
 _RECORDS = "path string, offset long, status string, headers map<string,string>, payload binary"
