@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages that each store their result.
 
 A stage takes the session, what the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given. Null and empty texts have no language and leave in the
-first stage; what the later stages do with them is described at their operators.
+return the columns that they were given. Texts of any length are taken whole, further columns are
+carried along whatever their names, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
 """
@@ -24,28 +24,44 @@ from studiolake.sources.folders import Folder, new_shared_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop documents that are in none of them clearly."""
+    """Learn the labelled languages, and drop documents that are in none of them clearly.
+
+    Null texts and texts without a letter go. A null label only keeps its row from being learnt
+    from; without any label nothing is identified. Repeated rows share one fate.
+    """
     return drop_unidentified(docs, train_language_code(docs))
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike or more."""
+    """Keep the first document of each group whose five-word shingles are 80% alike or more.
+
+    Of repeated rows one stays. Rows without an id or without words are alike to none.
+    """
     apply_defaults(spark, RUNTIME_SETTINGS)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of an item of the corpus folder's benchmark."""
+    """Drop documents that hold half or more of an item of the corpus folder's benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
+    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date.
+
+    Every row stays. A null text stays null, and so does its length.
+    """
     return mask_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until each source has its share; ``copy`` numbers repeats."""
+    """Repeat and sample documents until each source has its share; ``copy`` numbers repeats.
+
+    Null is a source like any other, a null text has no words, and repeated rows each count.
+    """
     return mix_sources(docs, alternating_rates(docs, word_count(F.col("text"))))
 
 
