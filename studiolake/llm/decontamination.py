@@ -63,7 +63,7 @@ def find_contamination(
     seeds = checkpoint(_item_seeds(items, tiling))
     texts = documents.select(
         F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("document"),
-        F.col(text).alias("text"),
+        F.make_valid_utf8(text).alias("text"),
     )
     hits = checkpoint(_seed_hits(texts, seeds, tiling))
 
@@ -126,7 +126,7 @@ def _items(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
         ]
         return pa.StructArray.from_arrays(lists, list(parts))
 
-    distinct = benchmark.select("item_id", "text").distinct()
+    distinct = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
     item = F.xxhash64("item_id", "text").alias("item")
     return distinct.select(item, "item_id", F.inline(F.array(tokenise("text"))))
 

@@ -81,7 +81,8 @@ def measure_texts(
             ]
             yield pa.concat_arrays(blocks)
 
-    return documents.drop(*MEASURES).select("*", F.inline(F.array(measure(text))))
+    measures = measure(F.make_valid_utf8(text))
+    return documents.drop(*MEASURES).select("*", F.inline(F.array(measures)))
 
 
 def load_vocabulary(suffix: str, content: bytes) -> Vocabulary:

@@ -84,7 +84,7 @@ def train_language_code(
             takes one count per language and feature.
     """
     labelled = documents.select(
-        F.col(label).cast("string").alias("lang"), F.col(text).alias("text")
+        F.col(label).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text")
     )
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     found = labelled.select("lang").distinct().take(max_languages + 1)
@@ -232,4 +232,4 @@ def _prediction(text: Column, model: LanguageCode, min_lead: float) -> Column:
         }
         return pa.record_batch(fields).to_struct_array()
 
-    return decode(F.when(_has_letter(text), text))
+    return decode(F.when(_has_letter(text), F.make_valid_utf8(text)))

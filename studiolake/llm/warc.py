@@ -53,8 +53,9 @@ def write_archives(
     folder = Folder(pages.sparkSession, folder).path
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
+    url = F.make_valid_utf8("url").alias("url")
     pages = pages.select(
-        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+        "page_id", url, payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
     originals = checkpoint(
         pages.where(F.length("payload") >= min_revisit_bytes)

@@ -79,6 +79,17 @@ def test_every_query_gives_a_row_for_each_odd_row(spark, tmp_path):
     assert sizes == dict.fromkeys(QUERIES, len(keyed))
 
 
+def test_bytes_that_are_not_utf8_stop_no_query(spark, tmp_path):
+    # Deliberately corrupted text.
+    broken = F.lit(b"one two \xff three \xc3 four five a@b.co \xe2\x82").cast("string")
+    for name, ddl in SCHEMAS.items():
+        fields = [field.split() for field in ddl.split(", ")]
+        columns = [(broken if kind == "string" else F.col("id")).alias(c) for c, kind in fields]
+        spark.range(2).select(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    sizes = side_by_side(spark, lambda query: len(query(spark, str(tmp_path)).collect()), QUERIES)
+    assert sizes == dict.fromkeys(QUERIES, 2)
+
+
 def test_four_operators_run_no_python_and_three_of_them_move_no_text(table, capsys):
     documents = table([], SCHEMAS["documents"])
     turns = table([], "conv_id long, turn long, role string, text string")
