@@ -13,6 +13,7 @@ from studiolake.policy import DEFAULT, Policy, PolicyMismatch
 from studiolake.session import side_by_side
 from studiolake.sources.folders import checkpoint
 from studiolake.sources.operational import Source, Sources, open_sources
+from studiolake.sources.schemas import SchemaError
 from studiolake.sources.warehouse import Holder, Warehouse, follow_loads
 
 log = logging.getLogger(__name__)
@@ -106,7 +107,7 @@ class KpiCatalog:
     def _follow_load(self) -> None:
         try:
             self.publish()
-        except PolicyMismatch as error:
+        except (PolicyMismatch, SchemaError) as error:
             log.warning("the KPI views are withdrawn: %s", error)
             for name in PUBLISHED_NAMES:
                 self._spark.catalog.dropTempView(name)

@@ -5,10 +5,12 @@ import pytest
 from studiolake import plain_sql
 from studiolake.jobs.catalog import PUBLISHED_NAMES, KpiCatalog, kpi_view_catalog
 from studiolake.jobs.refresh import reload_tables
+from studiolake.policy import DEFAULT, Policy, PolicyMismatch
 from studiolake.sources.operational import Sources
 from studiolake.sources.schemas import WAREHOUSE_SCHEMAS
 from studiolake.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql
+from tests.datasets import day
 
 
 def test_the_catalog_lists_fifteen_names_with_their_sizes(spark, awkward):
@@ -64,3 +66,14 @@ def test_publishing_runs_no_job_and_sql_needs_no_fetch(spark, awkward):
     assert jobs() == before
     view = "vw_time_slot_utilization"
     assert_matches_sql(spark.table(view), plain_sql.statement(view), awkward)
+
+
+def test_views_for_one_date_are_withdrawn_by_a_load_for_another(spark, small_gym, store):
+    sources, warehouse = Sources.from_files(spark, small_gym), Warehouse(store)
+    reload_tables(sources, warehouse, ["dim_members"])
+    catalog = KpiCatalog(sources, DEFAULT, warehouse)
+    catalog.publish()
+    reload_tables(sources, warehouse, ["dim_members"], Policy(as_of=day("2024-08-01")))
+    assert not any(map(spark.catalog.tableExists, PUBLISHED_NAMES))
+    with pytest.raises(PolicyMismatch):
+        catalog.fetch("churn_implication")
