@@ -7,6 +7,7 @@ neighbour is found by an aggregate and joined back, so the edges of a hub never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studiolake.llm.expressions import per_key
 from studiolake.sources.folders import checkpoint
 
 
@@ -26,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the larger neighbours of each node to its smallest neighbour, if that is smaller."""
-    smallest = links.groupBy(F.col("high").alias("centre")).agg(F.min("low").alias("smallest"))
+    smallest = per_key(links, "high", F.min("low")).toDF("centre", "smallest")
     joined = links.join(smallest, F.col("low") == F.col("centre"), "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = per_key(links, "high", F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     joined = links.join(smallest, "high")
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

@@ -39,6 +39,16 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(numbers, scan)
 
 
+def per_key(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by a key in order to join the result back to the rows.
+
+    The key comes out as an aggregate itself, so the small result is shuffled afresh for that join.
+    Only between two shuffles can Spark split a hot key.
+    """
+    grouped = frame.groupBy(F.col(key).alias("_group"))
+    return grouped.agg(F.min(key).alias(key), *aggregates).drop("_group")
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure a frame that is cheap to scan, and hint a broadcast if it is under a fixed size.
 

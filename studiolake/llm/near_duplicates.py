@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.llm.components import connected_components
-from studiolake.llm.expressions import broadcast_if_small
+from studiolake.llm.expressions import broadcast_if_small, per_key
 from studiolake.llm.minhash import MinHash
 from studiolake.llm.words import blocks_of
 from studiolake.session import task_count
@@ -142,7 +142,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], method: MinHash) -> Iterator[pa
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Rows of (bucket, node, crowded) for the buckets that hold more than one node."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
+    sizes = per_key(members, "bucket", F.count("*").alias("count")).where(F.col("count") > 1)
     crowded = (F.col("count") > CROWDED_BUCKET).alias("crowded")
     return members.join(sizes, "bucket").select("bucket", "node", crowded)
 
@@ -151,7 +151,8 @@ def _followers(members: DataFrame, profiles: DataFrame, method: MinHash) -> Data
     """Distinct rows of (leader, node, load), where load is the node's share of a tile's side.
 
     A shingle that only one node of all crowded buckets has is in no overlap there. The other
-    shingles bound that node's similarity, and the node with the fewest own shingles leads.
+    shingles, and the smallest set in the bucket, bound that node's similarity. The node with the
+    fewest own shingles leads.
     """
     in_crowds = profiles.join(members.where("crowded").select("node").distinct(), "node")
     own_counts = (
@@ -163,17 +164,22 @@ def _followers(members: DataFrame, profiles: DataFrame, method: MinHash) -> Data
         .agg(F.count("*").alias("own"))
     )
     sizes = profiles.groupBy("node").agg(
-        F.sum("n_shingles").alias("size"), F.count("*").alias("texts")
+        F.sum("n_shingles").alias("size"), F.min("n_shingles").alias("least")
     )
+    size, shareable = F.col("size"), F.col("size") - F.col("own")
+
+    def may_link(smallest_partner: Column) -> Column:
+        at_best = method.is_similar(shareable, size, F.greatest(shareable, smallest_partner))
+        has_several_texts = F.col("least") < size
+        return ~F.col("crowded") | at_best | has_several_texts
+
     traits = sizes.join(own_counts, "node", "left").fillna({"own": 0})
-    shareable = F.col("size") - F.col("own")
-    may_link = method.is_similar(shareable, F.col("size"), shareable) | (F.col("texts") > 1)
-    load = F.greatest(F.lit(1 / TILE_NODES), F.col("size") / TILE_SHINGLES).alias("load")
-    hopeful = members.join(traits, "node").where(~F.col("crowded") | may_link)
-    hopeful = checkpoint(hopeful.select("bucket", "node", "own", load))
-    leaders = hopeful.groupBy("bucket").agg(F.min(F.struct("own", "node"))["node"].alias("leader"))
+    hopeful = checkpoint(members.join(traits, "node").where(may_link(F.lit(0))))
+    leader = F.min(F.struct("own", "node"))["node"].alias("leader")
+    leaders = per_key(hopeful, "bucket", leader, F.min("least").alias("smallest"))
     led = hopeful.join(leaders, "bucket").where(F.col("node") != F.col("leader"))
-    return led.select("leader", "node", "load").distinct()
+    load = F.greatest(F.lit(1 / TILE_NODES), size / TILE_SHINGLES).alias("load")
+    return led.where(may_link(F.col("smallest"))).select("leader", "node", load).distinct()
 
 
 def _block_of_node(blocks: Column) -> Column:
@@ -182,7 +188,7 @@ def _block_of_node(blocks: Column) -> Column:
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
     """Tiles in which a leader probes one block of its followers."""
-    blocks = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
+    blocks = checkpoint(followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks")))
     targets = followers.join(blocks, "leader").select(
         "leader", _block_of_node(F.col("blocks")).alias("tile"), "node"
     )
