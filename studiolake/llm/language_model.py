@@ -11,17 +11,17 @@ these parcels, and the answers are put together again by block.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studiolake.llm.packing import pack, record_count, unpack
 from studiolake.llm.suffix_tree import (
     COUNTED_EVENT,
     EVENT,
@@ -168,7 +168,8 @@ def _candidate_tree(
     reported = checkpoint(reports.groupBy("depth", "context", "parent").agg(F.sum("n").alias("n")))
     tokens = reported.where(F.col("depth") == 0).agg(F.sum("n")).first()[0] or 0
     candidates = reported.where((F.col("depth") > 0) & (F.col("n") >= tokens * min_share / 2))
-    table = candidates.toArrow().sort_by([("depth", "ascending"), ("context", "ascending")])
+    # Frequent contexts get small numbers, which pack into fewer bytes.
+    table = candidates.toArrow().sort_by([("n", "descending"), ("context", "ascending")])
     depths, contexts, parents = (
         np.insert(table[name].to_numpy(), ROOT, 0) for name in ("depth", "context", "parent")
     )
@@ -190,10 +191,10 @@ def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataF
 
     def merge_shard(batches: Batches) -> Batches:
         parcels = (parcel for batch in batches for parcel in batch["records"].to_pylist())
-        partial = _unpack(parcels, COUNTED_EVENT)
+        partial = unpack(parcels, COUNTED_EVENT)
         merged = count_events(partial["symbol"], partial["node"], partial["count"])
         events = shared_tree().with_shorter_contexts(merged)
-        yield _parcels([TaskContext.get().partitionId()], [None], [events])
+        yield _parcels([TaskContext.get().partitionId()], [None], events)
 
     partial = texts.mapInArrow(count_blocks, _PARCELS)
     return partial.repartitionById(shards, F.col("shard")).mapInArrow(merge_shard, _PARCELS)
@@ -205,7 +206,7 @@ def _sum_by_node(counts: DataFrame, tree: ContextTree, measure: Callable, names:
 
     def measure_shards(batches: Batches) -> Batches:
         for parcel in (parcel for batch in batches for parcel in batch["records"].to_pylist()):
-            values = np.array(measure(shared_tree(), _unpack([parcel], COUNTED_EVENT)), float)
+            values = np.array(measure(shared_tree(), unpack([parcel], COUNTED_EVENT)), float)
             nodes = np.flatnonzero(values.any(axis=0))
             yield pa.record_batch([nodes, *values[:, nodes]], ["node", *names])
 
@@ -229,7 +230,7 @@ def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: in
     event, text = np.divmod(np.sort(rank[places] * len(block) + tokens.owners), len(block))
     layout = np.rec.fromarrays([np.diff(event, prepend=0), text], dtype=_LAYOUT)
     carrier = sum(divmod(number, 2**32)) % shards
-    yield _parcels([carrier], [number], [layout], block["key"].to_pylist())
+    yield _parcels([carrier], [number], layout, keys=block["key"].to_pylist())
 
 
 def _answers(batches: Batches, tree: ContextTree) -> Batches:
@@ -237,23 +238,23 @@ def _answers(batches: Batches, tree: ContextTree) -> Batches:
     shard = EventCounts(np.empty(0, COUNTED_EVENT))
     for batch in batches:
         if len(own := batch.filter(batch["block"].is_null())):
-            shard = EventCounts(_unpack(own["records"].to_pylist(), COUNTED_EVENT))
+            shard = EventCounts(unpack(own["records"].to_pylist(), COUNTED_EVENT))
         yield batch.filter(batch["keys"].is_valid())
         asking = batch.filter(pc.and_(batch["block"].is_valid(), batch["keys"].is_null()))
         for some in blocks_of([asking], BLOCK_BYTES // 2, "records"):
-            parcels = [_unpack([parcel], EVENT) for parcel in some["records"].to_pylist()]
-            probabilities, counts = tree.probabilities(shard, np.concatenate(parcels))
+            parcels = some["records"].to_pylist()
+            probabilities, counts = tree.probabilities(shard, unpack(parcels, EVENT))
             answers = np.rec.fromarrays([np.log10(probabilities), counts], dtype=_ANSWER)
-            ends = np.cumsum([len(parcel) for parcel in parcels])
-            yield _parcels(some["shard"], some["block"], np.split(answers, ends[:-1]))
+            firsts = np.cumsum([0, *map(record_count, parcels[:-1])])
+            yield _parcels(some["shard"], some["block"], answers, firsts)
 
 
 def _scores(parcels: pa.Table, tree: ContextTree) -> pa.Table:
     """Add up one block's answers by text."""
     own = parcels.filter(parcels["keys"].is_valid())
-    keys, layout = own["keys"][0].values, _unpack(own["records"].to_pylist(), _LAYOUT)
+    keys, layout = own["keys"][0].values, unpack(own["records"].to_pylist(), _LAYOUT)
     answered = parcels.filter(parcels["keys"].is_null()).sort_by("shard")
-    answers = _unpack(answered["records"].to_pylist(), _ANSWER)
+    answers = unpack(answered["records"].to_pylist(), _ANSWER)
     event, text = np.cumsum(layout["next_event"]), layout["text"].astype(np.intp)
 
     def by_text(values: np.ndarray) -> np.ndarray:
@@ -276,23 +277,18 @@ def _share(spark: SparkSession, tree: ContextTree) -> Callable[[], ContextTree]:
     return lambda: ContextTree(*arrays.value)
 
 
-def _parcels(shards, blocks, contents: list[np.ndarray], keys: list | None = None) -> pa.RecordBatch:
-    compressor = zstandard.ZstdCompressor(level=1)
+def _parcels(shards, blocks, records: np.ndarray, firsts=(0,), keys=None) -> pa.RecordBatch:
+    """One addressed parcel for each stretch of ``records`` that begins at one of ``firsts``."""
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int32()),
             "block": pa.array(blocks, pa.int64()),
-            "keys": pa.array([keys] * len(contents), pa.list_(pa.int64())),
-            "records": pa.array([compressor.compress(c.tobytes()) for c in contents], pa.binary()),
+            "keys": pa.array([keys] * len(firsts), pa.list_(pa.int64())),
+            "records": pa.array(pack(records, firsts), pa.binary()),
         }
     )
 
 
 def _parcels_by_shard(records: np.ndarray, homes: np.ndarray, block: int | None) -> pa.RecordBatch:
     firsts = np.flatnonzero(np.diff(homes, prepend=-1))
-    return _parcels(homes[firsts], [block] * len(firsts), np.split(records, firsts[1:]))
-
-
-def _unpack(parcels: Iterable[bytes], record: np.dtype) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    return np.frombuffer(b"".join(map(decompressor.decompress, parcels)), record)
+    return _parcels(homes[firsts], [block] * len(firsts), records, firsts)

@@ -70,7 +70,7 @@ class EventCounts:
 
 @dataclass(frozen=True)
 class ContextTree:
-    """Candidate contexts, ordered by depth, with one array element per node.
+    """Candidate contexts, with one array element per node.
 
     Attributes:
         contexts: The hashes. That of a one-word context is the word's symbol.
