@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studiolake.llm.expressions import let, running
+from studiolake.llm.expressions import broadcast_if_small, let, per_key, running
+from studiolake.sources.folders import checkpoint
 
 SIDES = ("chosen", "rejected")
 
@@ -62,25 +63,15 @@ def format_preferences(
 
     Repeated rows count once. Turns with one number are ordered by role and text, and a null number
     comes first. A null text is empty, a null role is ``unknown``, and a null key is a key.
+    Empty tables give no rows.
     """
     turns = _turns(chosen, key, "chosen").unionByName(_turns(rejected, key, "rejected"))
-    part = F.greatest(F.floor(F.col("message.turn") / turns_per_row), F.lit(0)).alias("part")
-    parts = turns.groupBy("pair", part).agg(
-        *[
-            F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
-            for side in SIDES
-        ]
-    )
-    agreement = F.zip_with(
-        *SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"])
-    )
-    parts = parts.withColumn("first_difference", F.array_position(agreement, False).cast("int"))
-    forks = parts.groupBy(F.col("pair").alias("forked_pair")).agg(
-        F.min(F.when(F.col("first_difference") > 0, F.col("part"))).alias("fork")
-    )
+    part = F.greatest(F.floor(F.col("message.turn") / turns_per_row), F.lit(0))
+    turns = turns.withColumn("part", part)
+    first_parts = _compared(turns.where(F.col("part") == 0)).withColumn("past_fork", F.lit(False))
     shared = (
-        F.when(F.col("part") > F.col("fork"), 0)
-        .when(F.col("part") == F.col("fork"), F.col("first_difference") - 1)
+        F.when(F.col("past_fork"), 0)
+        .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
         .otherwise(F.size("chosen"))
     )
     columns = {"prompt": _render(F.slice("chosen", 1, shared), template), "prompt_turns": shared}
@@ -90,7 +81,7 @@ def format_preferences(
         columns[f"{side}_turns"] = F.size(side) - shared
         columns[f"{side}_mask"] = let(completion, lambda own: _loss_mask(own, template))
     return (
-        parts.join(forks, F.col("pair").eqNullSafe(F.col("forked_pair")))
+        first_parts.unionByName(_later_parts(turns))
         .select(F.col("pair").alias(key), "part", *[c.alias(name) for name, c in columns.items()])
         .withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
     )
@@ -107,6 +98,29 @@ def _turns(conversations: DataFrame, key: str, side: str) -> DataFrame:
     )
 
 
+def _compared(turns: DataFrame) -> DataFrame:
+    """Per pair and part, both sides' turns in order and the place, from 1, where they differ."""
+    messages = [F.when(F.col("side") == side, F.col("message")) for side in SIDES]
+    parts = turns.groupBy("pair", "part").agg(*[F.sort_array(F.collect_set(m)) for m in messages])
+    agreement = F.zip_with(
+        *SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"])
+    )
+    first_difference = F.array_position(agreement, False).cast("int")
+    return parts.toDF("pair", "part", *SIDES).withColumn("first_difference", first_difference)
+
+
+def _later_parts(turns: DataFrame) -> DataFrame:
+    """The parts after the first, and whether an earlier one differs. Only they need a join."""
+    pair, is_later = F.col("pair"), F.col("part") > 0
+    long_pairs = checkpoint(turns.where(is_later).select(pair.alias("other")).distinct())
+    same_pair = pair.eqNullSafe(F.col("other"))
+    parts = _compared(turns.join(broadcast_if_small(long_pairs), same_pair, "left_semi"))
+    fork = F.min(F.when(F.col("first_difference") > 0, F.col("part")))
+    forks = per_key(parts, "pair", fork).toDF("other", "fork")
+    later = parts.where(is_later).join(forks, same_pair)
+    return later.withColumn("past_fork", F.col("part") > F.col("fork")).drop("other", "fork")
+
+
 def _render(turns: Column, template: ChatTemplate) -> Column:
     return F.array_join(F.transform(turns, lambda turn: template.render(turn)), "")
 
