@@ -100,6 +100,7 @@ class Recognizer:
     trigger: str = "[0-9]"
 
 
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|telefon|téléphone|teléfono|mobile|cell|fax|call"
 
 # Look-behinds and possessive quantifiers keep the search linear and off the stack, also in a
@@ -126,7 +127,7 @@ CORE_RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9]){11,}+",
         confirm=is_card_number,
         score=0.8,
-        support="card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta",
+        support=_CARD_WORDS,
         doubt="isbn|ean|imei|order|tracking|serial",
     ),
     Recognizer(
@@ -137,6 +138,21 @@ CORE_RECOGNIZERS = (
 # Kinds that start below MIN_SCORE count only where a nearby word supports them.
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
+    # The core patterns run on into a neighbouring number, such as an expiry date, and then fail.
+    Recognizer(
+        "embedded_card",
+        r"(?=[0-9]{15})(?<![0-9])(?:(?<=[0-9][ -])[0-9]{15,16}\b|[0-9]{15,16}(?=[ -][0-9]))",
+        confirm=is_card_number,
+        score=0.6,
+        support=_CARD_WORDS,
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+[0-9]{1,3} ?\([0-9]{1,4}\) ?[0-9]{3,4}[ -][0-9]{4}\b(?=(?:[ ().-]*+[0-9]){5})",
+        confirm=is_phone_number,
+        score=0.6,
+        support=_PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",

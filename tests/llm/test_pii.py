@@ -60,6 +60,9 @@ MASKED = {
     "pay GB82 WEST 1234 5698 7654 32 now": "pay [IBAN] now",
     "pay GB83 WEST 1234 5698 7654 32 now": None,
     "card 4111 1111 1111 1112": None,
+    "card 4111111111111111 12/29": "card [EMBEDDED_CARD] 12/29",
+    "card 4111111111111112 12/29": None,
+    "+1 (202) 555-0143 4111111111111111": "[EMBEDDED_PHONE] [EMBEDDED_CARD]",
     "SSN: 078-05-1120": "SSN: [SSN]",
     "part 078-05-1120": None,
     "SSN: 000-05-1120": None,
