@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from studiolake import plain_sql
+from studiolake.functions.clock import interval_seconds, interval_text
 from studiolake.jobs.database_load import load_database
 from studiolake.jobs.refresh import WAREHOUSE_SOURCES, refresh_warehouse, reload_tables
 from studiolake.session import report_frame
@@ -121,3 +122,8 @@ def test_rows_that_a_repeated_task_staged_twice_are_not_loaded(spark, database,
 def test_names_that_could_carry_sql_are_refused(database):
     with pytest.raises(ValueError, match="plain SQL name"):
         database.read("members; DROP TABLE members")
+
+
+def test_interval_text_is_read_back_to_the_second(spark):
+    seconds = report_frame(spark, [(n,) for n in (None, 0, -59, -3661, 10**10)], "lead bigint")
+    assert_same_rows(seconds.select(interval_seconds(interval_text(F.col("lead")))), seconds)

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from studiolake import plain_sql
 from studiolake.operators import timetable
 from studiolake.operators.timetable import MoveRules
-from studiolake.plans.operations import timetable_rebalancing, waitlist_conversion
+from studiolake.plans.operations import (
+    timetable_rebalancing,
+    waitlist_conversion,
+    waitlist_entry_outcomes,
+)
 from studiolake.plans.revenue import class_type_payment_revenue
 from studiolake.sources.operational import Sources
 from tests.comparing import assert_same_rows, connect, rows_of
@@ -231,6 +235,18 @@ def test_a_freed_seat_goes_to_the_first_who_is_still_waiting(spark, gym):
     assert_same_rows(waitlist_conversion(spark, folder), [one_of_each])
 
 
+def test_a_recorded_entry_has_one_outcome_once_its_session_is_past(spark, gym):
+    june, july = at("2024-06-30 23:59"), at("2024-07-01")
+    folder = gym(
+        schedules=rows("schedule_id scheduled_at", (1, june), (2, july)),
+        waitlist=rows(
+            "schedule_id confirmed_at withdrawn_at",
+            *[(1, june, None), (1, june, june), (1, None, june), (1, None, None), (2, june, None)],
+        ),
+    )
+    assert_same_rows(waitlist_entry_outcomes(spark, folder), [(day("2024-06-01"), 4, 2, 1, 1, 0.5)])
+
+
 def test_payments_follow_what_the_member_used_that_month(spark, gym):
     may = at("2024-05-10")
     folder = gym(

@@ -128,3 +128,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_columns_may_come_in_any_order_or_from_folder_names(spark, small_gym, tmp_path):
+    members = Sources.from_files(spark, small_gym)["members"]
+    reordered = members.select(*reversed(members.columns)).withColumn("more", F.lit(1))
+    reordered.write.partitionBy("membership_tier").parquet(f"{tmp_path}/members.parquet")
+    assert_same_rows(Sources.from_files(spark, tmp_path)["members"], members)
