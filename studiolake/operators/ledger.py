@@ -77,11 +77,11 @@ def with_varied_records(ledger: DataFrame, cancellations: DataFrame) -> DataFram
     shuffles are shared. The few bookings get a shuffle of their own, after which Spark broadcasts
     them or splits the join, and a booking with very many records fills no task.
     """
-    records = cancellations.select(
+    records = cancellations.where(F.isnotnull("cancelled_at")).select(
         F.col("booking_id").alias("varied_id"), F.col("cancelled_at").alias("time")
     )
     varied = ledger.withColumn("varied_id", F.when(F.col("times_differ"), F.col("booking_id")))
-    return varied.join(records.dropna(), "varied_id").drop("varied_id")
+    return varied.join(records, "varied_id").drop("varied_id")
 
 
 def with_notice(
