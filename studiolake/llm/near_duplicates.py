@@ -7,7 +7,9 @@ A bucket may hold a large part of the corpus, so its pairs are never listed:
    shingles are its own for any link to be possible, which clears the buckets of boilerplate.
 3. Each node is compared with the most typical node of its buckets, their leader. This joins a
    group of near copies in linear time.
-4. Followers of one leader that are still in different components are compared in tiles of
+4. The bound of step 2 is applied again to the components found so far. This clears the crowds of
+   template pages that have near copies, and so have hardly a shingle of their own.
+5. Followers of one leader that are still in different components are compared in tiles of
    bounded size, so no link between components is lost.
 
 Every comparison checks the signatures first and then counts the overlap of the full sets.
@@ -73,7 +75,8 @@ def near_duplicate_classes(
 
     followers = checkpoint(_followers(members, profiles, method))
     near_leaders = connected_components(_links(_leader_tiles(followers), profiles, method))
-    other_links = _links(_remaining_tiles(followers, near_leaders), profiles, method)
+    undecided = checkpoint(_undecided(followers, near_leaders, profiles, method))
+    other_links = _links(_remaining_tiles(undecided), profiles, method)
     components = connected_components(copy_links.union(near_leaders).union(other_links))
 
     component = F.coalesce("component", "doc_id")
@@ -148,21 +151,14 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _followers(members: DataFrame, profiles: DataFrame, method: MinHash) -> DataFrame:
-    """Distinct rows of (leader, node, load), where load is the node's share of a tile's side.
+    """Distinct rows of (leader, node, least, load): a node's smallest set and share of a tile.
 
     A shingle that only one node of all crowded buckets has is in no overlap there. The other
     shingles, and the smallest set in the bucket, bound that node's similarity. The node with the
     fewest own shingles leads.
     """
     in_crowds = profiles.join(members.where("crowded").select("node").distinct(), "node")
-    own_counts = (
-        in_crowds.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
+    held = in_crowds.select("node", F.explode("shingles").alias("shingle"))
     sizes = profiles.groupBy("node").agg(
         F.sum("n_shingles").alias("size"), F.min("n_shingles").alias("least")
     )
@@ -173,13 +169,56 @@ def _followers(members: DataFrame, profiles: DataFrame, method: MinHash) -> Data
         has_several_texts = F.col("least") < size
         return ~F.col("crowded") | at_best | has_several_texts
 
-    traits = sizes.join(own_counts, "node", "left").fillna({"own": 0})
+    traits = sizes.join(_own_counts(held, "node"), "node", "left").fillna({"own": 0})
     hopeful = checkpoint(members.join(traits, "node").where(may_link(F.lit(0))))
     leader = F.min(F.struct("own", "node"))["node"].alias("leader")
     leaders = per_key(hopeful, "bucket", leader, F.min("least").alias("smallest"))
     led = hopeful.join(leaders, "bucket").where(F.col("node") != F.col("leader"))
     load = F.greatest(F.lit(1 / TILE_NODES), size / TILE_SHINGLES).alias("load")
-    return led.where(may_link(F.col("smallest"))).select("leader", "node", load).distinct()
+    return led.where(may_link(F.col("smallest"))).select("leader", "node", "least", load).distinct()
+
+
+def _own_counts(held: DataFrame, holder: str) -> DataFrame:
+    """From rows of (holder, shingle), how many of each holder's shingles are in no other row."""
+    return (
+        held.groupBy("shingle")
+        .agg(F.min(holder).alias(holder), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy(holder)
+        .agg(F.count("*").alias("own"))
+    )
+
+
+def _undecided(
+    followers: DataFrame, components: DataFrame, profiles: DataFrame, method: MinHash
+) -> DataFrame:
+    """Rows of (leader, node, load, component) for followers that may link to another component.
+
+    Such a link consists of shingles that the follower's component has in common with others, so
+    their number bounds its similarity. Near copies fold into one set before that is counted.
+    """
+    placed = followers.join(components, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    groups = per_key(
+        placed,
+        "leader",
+        (F.min("component") < F.max("component")).alias("divided"),
+        (F.count("*") > CROWDED_BUCKET).alias("crowded"),
+        F.min("least").alias("smallest"),
+    )
+    placed = checkpoint(placed.join(groups.where("divided"), "leader"))
+
+    holders = placed.where("crowded").select("node", "component").distinct()
+    in_crowds = profiles.join(holders, "node")
+    held = in_crowds.select("component", F.explode("shingles").alias("shingle")).distinct()
+    counts = held.groupBy("component").agg(F.count("*").alias("held"))
+    counts = counts.join(_own_counts(held, "component"), "component", "left").fillna({"own": 0})
+
+    shareable = F.col("held") - F.col("own")
+    sizes = [F.greatest(shareable, F.col(name)) for name in ("least", "smallest")]
+    may_link = ~F.col("crowded") | method.is_similar(shareable, *sizes)
+    undecided = placed.join(counts, "component", "left").where(may_link)
+    return undecided.select("leader", "node", "load", "component")
 
 
 def _block_of_node(blocks: Column) -> Column:
@@ -199,14 +238,12 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     return targets.union(probes).withColumns(roles)
 
 
-def _remaining_tiles(followers: DataFrame, components: DataFrame) -> DataFrame:
+def _remaining_tiles(placed: DataFrame) -> DataFrame:
     """Tiles that cover all pairs of a leader's followers that are in different components.
 
     Followers in the leader's largest component are only probed; they need not meet each other.
     The others, the strays, take the first blocks. Each such block probes itself and all later ones.
     """
-    placed = followers.join(components, "node", "left")
-    placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
     loads = placed.groupBy("leader", "component").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("leader").agg(
         F.count("*").alias("components"),

@@ -1,6 +1,7 @@
 """Classes of near duplicates equal those from comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 from studiolake.llm import expressions, near_duplicates
 from studiolake.llm.components import connected_components
 from studiolake.llm.minhash import MinHash
-from studiolake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from studiolake.llm.near_duplicates import (
+    CROWDED_BUCKET,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, edited, prose, words_of
 
@@ -71,6 +76,37 @@ def test_classes_equal_those_of_all_pairs(table, monkeypatch, percent, tile_node
     assert_same_rows(classes, by_all_pairs(texts, percent))
 
 
+def template_pages(rng: random.Random, own_words: list[int]) -> dict[int, str]:
+    """Pages that start with one passage, each beside a copy with one more word."""
+    passage = prose(rng, 150)
+    pages = [f"{passage} {prose(rng, words)}" for words in own_words]
+    return dict(enumerate([*pages, *[f"{page} more" for page in pages]]))
+
+
+def test_template_pages_with_near_copies_are_not_compared_with_each_other(table, monkeypatch):
+    compared, links = [], near_duplicates._links
+
+    def recording_links(tiles, *others):
+        compared.append(tiles)
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", recording_links)
+    texts = template_pages(random.Random(15), [40] * 500)
+    classes = near_duplicate_classes(table(texts.items()))
+    assert_same_rows(classes.select("doc_id", "component_id"), [(key, key % 500) for key in texts])
+    seats = rows_of(compared[-1].select("leader", "node"))
+    assert len(seats) < len(texts)
+    assert max(Counter(leader for leader, _ in set(seats)).values()) <= CROWDED_BUCKET
+
+
+def test_template_pages_on_both_sides_of_the_threshold_lose_no_link(table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 1)
+    rng = random.Random(16)
+    texts = template_pages(rng, [rng.randint(14, 28) for _ in range(80)])
+    texts |= dict(enumerate(tangled_texts(rng), len(texts)))
+    assert_same_rows(near_duplicate_classes(table(texts.items())), by_all_pairs(texts, 80))
+
+
 def test_one_row_of_each_class_stays_whatever_the_keys_and_columns(table):
     rng = random.Random(11)
     long, other = prose(rng, 60_000), prose(rng, 50)
