@@ -1,16 +1,24 @@
 """Reading a Parquet table whose files need not all hold the same columns."""
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from studiolake.functions.shapes import union_all
+from studiolake.session import report_frame, task_count
 from studiolake.sources.schemas import Schema, SchemaError, conform, ddl
 
 FOOTER_READERS = 64
+# Up to this many footers are read sooner than a job could start.
+FEW_FILES = 512
 
 
 def read_conformed(
@@ -49,8 +57,35 @@ def read_conformed(
     return union_all(read(*group) for group in groups.items())
 
 
+def alike_files(spark: SparkSession, addresses: list[str]) -> list[list[str]]:
+    """Group the URIs of Parquet files by their stored columns, reading the footers in tasks.
+
+    A file that a task cannot open, as on a file system that only Hadoop knows, is a group of its
+    own. Only a digest per file comes back, beside the listing that Spark holds anyway.
+    """
+
+    def kind_of(address: str) -> str:
+        try:
+            files, location = FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+            stored = pq.read_metadata(location, filesystem=files).schema
+        except (OSError, pa.ArrowException):
+            return address
+        return hashlib.sha256(repr(list(stored)).encode()).hexdigest()
+
+    def with_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = pa.array(map(kind_of, batch["address"].to_pylist()), pa.string())
+            yield batch.append_column("kind", kinds)
+
+    listing = report_frame(spark, zip(addresses), "address string").repartition(task_count(spark))
+    described = listing.mapInArrow(with_kinds, "address string, kind string").toArrow()
+    return described.group_by("kind").aggregate([("address", "list")])["address_list"].to_pylist()
+
+
 def _files_by_columns(spark: SparkSession, addresses: list[str]) -> dict[str, list[str]]:
-    """The paths of files by their schema as text. Only the schema of each footer is decoded."""
+    """The paths of files by their schema as text, which Spark decodes from one of each kind."""
+    is_many = len(addresses) > FEW_FILES
+    kinds = alike_files(spark, addresses) if is_many else [[address] for address in addresses]
     java, settings = spark._jvm, spark._jsparkSession.sessionState()
     hadoop_settings = settings.newHadoopConf()
     to_uri, to_path = getattr(java, "java.net.URI"), getattr(java, "org.apache.hadoop.fs.Path")
@@ -61,13 +96,13 @@ def _files_by_columns(spark: SparkSession, addresses: list[str]) -> dict[str, li
     )(settings.conf())
     schema_only = formats.SKIP_ROW_GROUPS
 
-    def describe(address: str) -> tuple[str, str]:
-        file = to_path(to_uri(address))
+    def describe(kind: list[str]) -> str:
+        file = to_path(to_uri(kind[0]))
         stored = read_footer(hadoop_settings, file, schema_only).getFileMetaData().getSchema()
-        return converter.convert(stored).asNullable().toDDL(), file.toString()
+        return converter.convert(stored).asNullable().toDDL()
 
     groups = defaultdict(list)
     with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        for columns, file in pool.map(describe, addresses):
-            groups[columns].append(file)
+        for columns, kind in zip(pool.map(describe, kinds), kinds, strict=True):
+            groups[columns].extend(map(unquote, kind))
     return groups

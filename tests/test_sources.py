@@ -10,6 +10,7 @@ from studiolake.jobs.extract import defaults_profile, source_extract
 from studiolake.plans.quality import source_keys
 from studiolake.plans.tables import fact_bookings
 from studiolake.policy import DEFAULT
+from studiolake.sources import files
 from studiolake.sources.folders import checkpoint, shared_folder
 from studiolake.sources.operational import Sources
 from studiolake.sources.schemas import EXTRACTED_TABLES, SOURCE_SCHEMAS, SchemaError, conform
@@ -62,7 +63,11 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark, gym):
 
 
 @pytest.mark.parametrize("bare_file", ["a bare.parquet", "z bare.parquet"])
-def test_defaults_fill_only_the_files_that_omit_the_column(spark, tmp_path, bare_file):
+@pytest.mark.parametrize("few_files", [files.FEW_FILES, 0])
+def test_defaults_fill_only_the_files_that_omit_the_column(
+    spark, tmp_path, monkeypatch, bare_file, few_files
+):
+    monkeypatch.setattr(files, "FEW_FILES", few_files)
     folder, columns = tmp_path / "members.parquet", "member_id join_date is_active"
     supplied = [(1, day("2020-01-01"), False), (2, None, None)]
     datasets.write_table(folder / "full.parquet", "members", rows(columns, *supplied))
@@ -75,6 +80,17 @@ def test_defaults_fill_only_the_files_that_omit_the_column(spark, tmp_path, bare
         Sources.from_files(spark, tmp_path)["members"]
 
 
+def test_tasks_group_files_by_their_columns_and_set_apart_those_out_of_reach(spark, tmp_path):
+    kinds = [["unknown://bucket/a.parquet"], ["unknown://bucket/b.parquet"]]
+    for omit in ([], ["email"], ["phone"]):
+        paths = [tmp_path / f"{number}% without {omit}.parquet" for number in range(3)]
+        for number, path in enumerate(paths):
+            datasets.write_table(path, "members", rows("member_id", *zip(range(number))), omit)
+        kinds.append([path.as_uri() for path in paths])
+    found = files.alike_files(spark, [address for kind in kinds for address in kind])
+    assert sorted(map(sorted, found)) == sorted(kinds)
+
+
 def test_a_report_does_not_take_a_missing_column_for_nulls(spark, gym):
     folder = gym()
     datasets.write_table(folder / "attendance.parquet", "check_ins", [])
