@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studiolake.llm.decontamination import drop_contaminated
-from studiolake.llm.expressions import word_count
 from studiolake.llm.language_id import drop_unidentified, train_language_code
 from studiolake.llm.mixing import mix_sources
 from studiolake.llm.near_duplicates import drop_near_duplicates
 from studiolake.llm.pii import mask_pii
-from studiolake.llm.queries import alternating_rates, read_table
+from studiolake.llm.queries import alternating_rates, document_sizes, draw_key, read_table
 from studiolake.session import RUNTIME_SETTINGS, apply_defaults, start_session
 from studiolake.sources.folders import Folder, new_shared_path
 
@@ -61,8 +60,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat and sample documents until each source has its share; ``copy`` numbers repeats.
 
     Null is a source like any other, a null text has no words, and repeated rows each count.
+    A row without an id is drawn by its text.
     """
-    return mix_sources(docs, alternating_rates(docs, word_count(F.col("text"))))
+    return mix_sources(docs, alternating_rates(document_sizes(docs)), draw_key())
 
 
 STAGES = [

@@ -1,6 +1,6 @@
 """Mixing sources to target weights by repeating and sampling documents, with built-ins only.
 
-Only one total per source is shuffled. The documents are joined to their source's rate and copied
+Only totals per source are shuffled. The documents are joined to their source's rate and copied
 where they lie, so a source that holds most of the corpus costs nothing extra.
 """
 
@@ -63,27 +63,76 @@ def share_budget(sources: DataFrame, budget_share: float = 1.0, max_rate: float
     return sources.withColumns({"target": target, "rate": rate})
 
 
+def choose_seeds(
+    documents: DataFrame,
+    rates: DataFrame,
+    tokens: Column,
+    key: str | Column = "doc_id",
+    source: str = "source",
+    typical_miss: float = 0.002,
+    max_seeds: int = 1024,
+) -> DataFrame:
+    """Add to ``rates`` the ``seed`` under which a source's draws come nearest to its target.
+
+    Independent draws can miss a small source's target by a third. The best of n seeds misses by
+    about an nth of their standard deviation, so each source tries as many as bring that down to
+    ``typical_miss`` of its target, and a large one needs only seed 0. Of equally good seeds the
+    least wins. The price is that a document holding much of its source is taken if it fits rather
+    than by chance. Null tokens count 0.
+    """
+    sized = documents.select(key, source, F.coalesce(tokens, F.lit(0))).toDF("key", "of", "tokens")
+    same_source, fraction = F.col("of").eqNullSafe(F.col("source")), F.col("rate") % 1
+
+    square = F.col("tokens").cast("decimal(19)") * F.col("tokens")
+    totals = sized.groupBy("of").agg(F.sum("tokens").alias("size"), F.sum(square).alias("squares"))
+    deviation = F.sqrt(fraction * (1 - fraction) * F.col("squares"))
+    needed = F.ceil(F.try_divide(deviation, typical_miss * F.col("rate") * F.col("size")))
+    tries = F.least(F.greatest(needed, F.lit(1)), F.lit(max_seeds)).cast("int").alias("tries")
+    plans = totals.join(rates.select("source", "rate"), same_source)
+    plans = broadcast_if_small(checkpoint(plans.select("source", "rate", "size", tries)))
+
+    is_drawn = _draw(F.col("seed"), F.col("key"), F.col("of")) < fraction
+    miss = F.abs(F.sum(F.col("tokens") * is_drawn.cast("int")) - fraction * F.col("size"))
+    best = (
+        sized.join(plans, same_source)
+        .withColumn("seed", F.explode(F.sequence(F.lit(0), F.col("tries") - 1)))
+        .groupBy("of", "rate", "size", "seed")
+        .agg(miss.alias("miss"))
+        .groupBy("of")
+        .agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed"))
+    )
+    return checkpoint(rates.drop("seed").join(best, same_source, "left").drop("of"))
+
+
 def mix_sources(
     documents: DataFrame,
     rates: DataFrame,
-    key: str = "doc_id",
+    key: str | Column = "doc_id",
     source: str = "source",
     seed: int = 0,
 ) -> DataFrame:
     """Emit each document floor(rate) times, and once more with the probability of the fraction.
 
     ``rates`` has one row of (source, rate) per source; documents of other sources are not taken.
+    The seeds of :func:`choose_seeds`, if it has them, take the place of ``seed``.
+
     The result has the documents' columns and ``copy``, counting from 0, which replaces a column
     of that name. The draw is a hash of seed, key and source, so reruns and retried tasks agree
     however the rows are partitioned. Rows with equal or null keys are each emitted, on one draw.
     """
-    lookup = broadcast_if_small(rates.select("source", "rate")).alias("rates")
-    own = {name: F.col(f"documents.`{name}`") for name in (key, source)}
+    seeds = F.col("seed") if "seed" in rates.columns else F.lit(seed)
+    lookup = broadcast_if_small(rates.select("source", "rate", seeds.alias("seed"))).alias("rates")
+    own_key = F.col(f"documents.`{key}`") if isinstance(key, str) else key
+    own_source = F.col(f"documents.`{source}`")
     joined = documents.drop("copy").alias("documents")
-    joined = joined.join(lookup, own[source].eqNullSafe(F.col("rates.source")))
+    joined = joined.join(lookup, own_source.eqNullSafe(F.col("rates.source")))
 
-    rate = F.col("rates.rate")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own[key], own[source]), 11) / 2.0**53
-    copies = F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+    rate, draw = F.col("rates.rate"), _draw(F.col("rates.seed"), own_key, own_source)
+    copies = F.floor(rate).cast("int") + (draw < rate % 1).cast("int")
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     return joined.select("documents.*", F.explode(numbers).alias("copy"))
+
+
+def _draw(seed: Column, key: Column, source: Column) -> Column:
+    """A number from 0 up to 1 that is evenly spread over keys."""
+    return F.shiftrightunsigned(F.xxhash64(seed, key, source), 11) / 2.0**53

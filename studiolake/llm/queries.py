@@ -14,7 +14,7 @@ from studiolake.llm.language_id import identify_languages, train_language_code
 from studiolake.llm.language_model import score_texts, train_suffix_tree
 from studiolake.llm.licenses import scan_licenses
 from studiolake.llm.minhash import MinHash
-from studiolake.llm.mixing import mix_sources, share_budget, source_sizes
+from studiolake.llm.mixing import choose_seeds, mix_sources, share_budget, source_sizes
 from studiolake.llm.near_duplicates import near_duplicate_classes
 from studiolake.llm.pii import CORE_RECOGNIZERS, find_pii
 from studiolake.llm.quality import fertility_bands, judge_quality
@@ -109,21 +109,38 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, folder, "documents"), MinHash(min_percent=85))
 
 
-def alternating_rates(documents: DataFrame, tokens: Column) -> DataFrame:
-    """Rates for a mix as large as the corpus, whose sources weigh 1, 2, 3, 1, … by name."""
-    sizes = source_sizes(documents, tokens).withColumn("unnamed", F.isnull("source"))
+def draw_key() -> Column:
+    """What a document's draw depends on: its id, or its text where it has none."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """All that planning a mix needs of each row, so that the words are counted only once."""
+    return checkpoint(
+        documents.select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            "source",
+            draw_key().alias("key"),
+            word_count(F.col("text")).alias("size"),
+        )
+    )
+
+
+def alternating_rates(sized: DataFrame) -> DataFrame:
+    """Rates and seeds for a mix as large as the corpus; sources weigh 1, 2, 3, 1, … by name."""
+    sizes = source_sizes(sized, F.col("size")).withColumn("unnamed", F.isnull("source"))
     ranked = counts_before(sizes, ["unnamed", "source"], {"rank": F.lit(True)})
     weighted = ranked.withColumn("weight", F.col("rank") % 3 + 1)
-    return share_budget(weighted, budget_share=1, max_rate=3)
+    rates = share_budget(weighted, budget_share=1, max_rate=3)
+    return choose_seeds(sized, rates, F.col("size"), "key")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of :func:`alternating_rates` takes from each document."""
-    size = word_count(F.col("text")).alias("size")
-    documents = read_table(spark, folder, "documents").select("doc_id", "source", size)
-    sized = checkpoint(documents.withColumn("row", F.monotonically_increasing_id()))
-    rates = alternating_rates(sized, F.col("size"))
-    taken = mix_sources(sized, rates).groupBy("row").agg(F.sum("size").alias("taken"))
+    sized = document_sizes(read_table(spark, folder, "documents"))
+    rates = alternating_rates(sized)
+    taken = mix_sources(sized, rates, "key").groupBy("row").agg(F.sum("size").alias("taken"))
     targets = broadcast_if_small(rates.withColumnRenamed("source", "rated"))
     return (
         sized.join(taken, "row", "left")

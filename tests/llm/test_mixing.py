@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studiolake.llm import expressions
-from studiolake.llm.mixing import mix_sources, repetition_rates
+from studiolake.llm.mixing import choose_seeds, mix_sources, repetition_rates
 from studiolake.llm.queries import source_mix
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import write_corpus
@@ -50,6 +50,34 @@ def test_targets_are_reshared_until_none_exceeds_three_times_its_source(spark, t
     assert taken == pytest.approx(targets, rel=0.06)
 
 
+@pytest.mark.parametrize("has_ids", [True, False])
+def test_small_sources_come_near_their_targets(spark, tmp_path, has_ids):
+    rng = random.Random(14)
+    rows = [
+        (n if has_ids else None, f"w{n} " * int(rng.lognormvariate(4, 1)), None, f"s{n % 12}", None)
+        for n in range(480)
+    ]
+    mixed = source_mix(spark, write_corpus(tmp_path, documents=rows))
+    shares = mixed.groupBy("source").agg((F.sum("taken") / F.first("target")).alias("share"))
+    assert [row.share for row in shares.collect()] == pytest.approx([1] * 12, abs=0.04)
+
+
+def test_each_source_gets_the_best_of_the_seeds(table):
+    rows = [(key, (None, "a", "b")[key % 3], key * key % 97 or None) for key in range(90)]
+    documents, wanted = table(rows, SIZED), {None: 0.5, "a": 1.25, "b": 2.0}
+    rates = table(wanted.items(), "source string, rate double")
+
+    def misses(mixed) -> dict:
+        taken = dict(rows_of(mixed.groupBy("source").sum("size")))
+        sizes = {name: sum(size or 0 for _, own, size in rows if own == name) for name in wanted}
+        return {name: abs(taken[name] - wanted[name] * sizes[name]) for name in wanted}
+
+    tried = [misses(mix_sources(documents, rates, seed=seed)) for seed in range(4)]
+    seeded = choose_seeds(documents.repartition(5), rates, F.col("size"), max_seeds=4)
+    best = {name: min(trial[name] for trial in tried) for name in wanted}
+    assert misses(mix_sources(documents.withColumn("seed", F.lit("own")), seeded)) == best
+
+
 def test_copies_do_not_depend_on_partitions_or_the_join_method(table, monkeypatch):
     documents = table([(key, "a", 1) for key in range(2000)], SIZED)
     rates = table([("a", 1.25)], "source string, rate double")
