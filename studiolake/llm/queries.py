@@ -4,9 +4,12 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 html) and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studiolake import plain_sql
 from studiolake.llm.decontamination import find_contamination
 from studiolake.llm.expressions import broadcast_if_small, word_count
 from studiolake.llm.fertility import measure_texts
@@ -30,6 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """DuckDB SQL over the same tables that restates a query, or its exact columns, plainly."""
+    return plain_sql.statement(name, [Path(__file__).parent / "sql"])
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` stable folds that models do not learn from."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
