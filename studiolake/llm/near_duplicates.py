@@ -213,6 +213,7 @@ def _undecided(
     held = in_crowds.select("component", F.explode("shingles").alias("shingle")).distinct()
     counts = held.groupBy("component").agg(F.count("*").alias("held"))
     counts = counts.join(_own_counts(held, "component"), "component", "left").fillna({"own": 0})
+    counts = broadcast_if_small(checkpoint(counts))
 
     shareable = F.col("held") - F.col("own")
     sizes = [F.greatest(shareable, F.col(name)) for name in ("least", "smallest")]
