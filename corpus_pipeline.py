@@ -21,6 +21,10 @@ from studiolake.llm.queries import alternating_rates, document_sizes, draw_key,
 from studiolake.session import RUNTIME_SETTINGS, apply_defaults, start_session
 from studiolake.sources.folders import Folder, new_shared_path
 
+# The operators work on a few megabytes at a time. Larger batches would only take up memory, both
+# in the executor and in its Python workers.
+SETTINGS = RUNTIME_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop documents that are in none of them clearly.
@@ -28,6 +32,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Null texts and texts without a letter go. A null label only keeps its row from being learnt
     from; without any label nothing is identified. Repeated rows share one fate.
     """
+    apply_defaults(spark, SETTINGS)
     return drop_unidentified(docs, train_language_code(docs))
 
 
@@ -36,7 +41,7 @@ def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Of repeated rows one stays. Rows without an id or without words are alike to none.
     """
-    apply_defaults(spark, RUNTIME_SETTINGS)
+    apply_defaults(spark, SETTINGS)
     return drop_near_duplicates(docs)
 
 
@@ -45,6 +50,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Each row is judged by its own text, whatever its id. Null and empty texts stay.
     """
+    apply_defaults(spark, SETTINGS)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
