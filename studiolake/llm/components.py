@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiolake.llm.expressions import per_key
-from studiolake.sources.folders import checkpoint
+from studiolake.sources.folders import checkpoint, shared_folder, unique_name
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to the smallest node that they reach over the undirected edges (a, b).
 
     The result has a row of (node, component) for each node that is not itself the smallest.
-    Repeated edges, loops and edges with a null end change nothing. Each pass is checkpointed.
+    Repeated edges, loops and edges with a null end change nothing.
+
+    Each pass is a table in the shared folder, which Spark plans for by its real size. A checkpoint
+    would hand on the estimated size, which every pass raises to the fourth power; after a dozen
+    passes, multiplying those numbers takes longer than all the work on the edges.
     """
     links = edges.where(F.col("a") != F.col("b"))
     links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = checkpoint(links.distinct())
-    while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links.toDF("node", "component")
+    with shared_folder(edges.sparkSession).scratch("components") as passes:
+        links = passes.keep(unique_name("pass"), links.distinct())
+        while not _only_stars(links):
+            links = passes.keep(unique_name("pass"), _small_star(_large_star(links)))
+        return checkpoint(links.toDF("node", "component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

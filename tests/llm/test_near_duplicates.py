@@ -140,3 +140,8 @@ def test_components_of_a_path_a_hub_and_random_edges(table):
     expected = smallest_reachable({node for edge in edges for node in edge}, edges)
     found = connected_components(table([*edges, *edges, (None, 1)], "a long, b long"))
     assert sorted(rows_of(found)) == sorted(pair for pair in expected.items() if len(set(pair)) > 1)
+
+
+def test_a_chain_that_takes_over_a_dozen_passes_becomes_one_component(spark):
+    chain = spark.range(20_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 20_000)]
