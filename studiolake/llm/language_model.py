@@ -1,9 +1,10 @@
 """Training a probabilistic suffix tree over words, and scoring texts with it.
 
 After Ron, Singer and Tishby, "The Power of Amnesia" (1996): a context is a candidate if it
-precedes a given share of all tokens, and a state if its next words differ enough from those of
-its parent. That share bounds the tree, which is broadcast. The counts of next words grow with
-the corpus and stay on the cluster, in shards of about equal size.
+occurs a given number of times, and a state if its next words differ enough from those of its
+parent. The most frequent contexts would be hot keys, so they are broadcast as the tree's trunk,
+and their counts of next words are sharded by word. All other contexts form the branches, which
+are sharded by context. Both kinds of shard are of about equal size and stay on the cluster.
 
 A row per token would make the shuffles many times larger than the corpus. Instead a block of
 texts sends each shard one compressed parcel of its distinct events. To score, the shards answer
@@ -21,6 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studiolake.llm.branches import (
+    REFINEMENT,
+    Branches,
+    branch_shards,
+    count_phrases,
+    phrase_type,
+    phrases_of,
+)
 from studiolake.llm.packing import pack, record_count, unpack
 from studiolake.llm.suffix_tree import (
     COUNTED_EVENT,
@@ -33,7 +42,7 @@ from studiolake.llm.suffix_tree import (
     distinct_events,
     tokenise,
 )
-from studiolake.llm.words import blocks_of
+from studiolake.llm.words import Sequences, blocks_of
 from studiolake.session import task_count
 from studiolake.sources.folders import checkpoint
 
@@ -41,18 +50,25 @@ BLOCK_BYTES = 6 * 2**20
 SHARD_TOKENS = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
+# Gives one record for each record in some parcels of questions.
+Responder = Callable[[list[bytes]], np.ndarray]
 
 # A parcel without a block holds a shard's counts. One with keys is a block's layout: for each
-# token, in the order of the block's events, its text and whether the next event begins.
+# token, in the order of the block's events, whether the next event begins, its text, and the
+# number of its phrase from 1, or 0 if it has none.
 _PARCELS = "shard int, block long, keys array<long>, records binary"
-_LAYOUT = np.dtype([("next_event", "?"), ("text", "<u4")])
+_LAYOUT = np.dtype([("next_event", "?"), ("text", "<u4"), ("phrase", "<u4")])
+_COUNT = np.dtype([("count", "<i8")])
 _ANSWER = np.dtype([("log_probability", "<f4"), ("symbol_count", "<i8")])
 _SCORES = "key long, n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree of contexts, and a parcel of next-word counts for each shard."""
+    """The trunk of the tree, and a parcel of counts for each shard.
+
+    The first ``shards`` shards hold the trunk's events, and as many again the branches' phrases.
+    """
 
     tree: ContextTree
     counts: DataFrame
@@ -63,12 +79,17 @@ class SuffixTreeModel:
         """The number of tokens that the model learnt from, ends of texts included."""
         return int(self.tree.totals[ROOT])
 
+    @property
+    def state_count(self) -> int:
+        """The number of states, without the empty context."""
+        return int(self.tree.retained[1:].sum() + self.tree.branch_states.sum())
+
 
 def train_suffix_tree(
     documents: DataFrame,
     text: str = "text",
     max_depth: int = 3,
-    min_share: float = 1e-5,
+    trunk_share: float = 1e-5,
     min_count: int = 8,
     min_divergence: float = 0.01,
     discount: float = 0.9,
@@ -82,24 +103,28 @@ def train_suffix_tree(
         documents: The training texts.
         text: The column that holds them.
         max_depth: The most words in a context.
-        min_share: The least share of all tokens that a context must precede. There are at most
-            2 * max_depth / min_share candidates, whatever the size of the corpus.
-        min_count: The least number of tokens that it must precede.
+        trunk_share: The share of all tokens from which a context is broadcast; at most
+            2 * max_depth / trunk_share are. It has no bearing on which contexts are states.
+        min_count: The least number of tokens that a context must precede.
         min_divergence: The least divergence from its parent, in nats, that makes it a state. The
             suffixes of a state are states too.
         discount: Between 0 and 1; see :class:`ContextTree`.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(text).alias("text"))
-    tree, tokens = _candidate_tree(texts, max_depth, min_share, discount)
-    shards = max(task_count(spark), math.ceil(tokens / SHARD_TOKENS))
-    counts = checkpoint(_count_successors(texts, tree, shards))
-    totals, successors = _sum_by_node(counts, tree, ContextTree.tallies, ["total", "successors"])
-    tree = tree.counted(totals, successors)
-    (divergence,) = _sum_by_node(counts, tree, lambda t, e: [t.divergences(e)], ["divergence"])
-    retained = (totals >= max(min_count, min_share * tokens)) & (divergence >= min_divergence)
+    tree, tokens = _trunk(texts, max_depth, trunk_share, discount)
+    shards = math.ceil(max(task_count(spark) / 2, tokens / SHARD_TOKENS))
+    counts = checkpoint(_count_successors(texts, tree, shards, min_count))
+    events, phrases = counts.where(F.col("shard") < shards), counts.where(F.col("shard") >= shards)
+
+    tree = tree.counted(*_sum_by_node(events, tree, _tallies, ["total", "successors"]))
+    states = checkpoint(_divergent_branches(phrases, events, tree, shards, min_divergence))
+    (divergence,) = _sum_by_node(events, tree, _divergences, ["divergence"])
+    (branch_states,) = _sum_by_node(states, tree, _branch_sizes, ["states"]).astype(np.int64)
+    retained = (tree.totals >= min_count) & (divergence >= min_divergence) | (branch_states > 0)
     retained[np.maximum(tree.paths[:, retained], ROOT)] = True
-    return SuffixTreeModel(replace(tree, retained=retained), counts, shards)
+    tree = replace(tree, retained=retained, branch_states=branch_states)
+    return SuffixTreeModel(tree, events.union(states), shards)
 
 
 def score_texts(
@@ -125,21 +150,18 @@ def score_texts(
     # Sorted rows fall into the same blocks when a lost task is repeated.
     texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     questions = texts.sortWithinPartitions("key", "text").mapInArrow(ask, _PARCELS)
-    answers = (
-        questions.union(model.counts)
-        .repartitionById(shards, F.col("shard"))
-        .sortWithinPartitions(F.asc_nulls_first("block"))
-        .mapInArrow(lambda batches: _answers(batches, shared_tree()), _PARCELS)
+    answers = _answered(
+        questions, model.counts, 2 * shards, lambda *own: _scorer(*own, shared_tree(), shards)
     )
     by_block = answers.repartition(task_count(documents.sparkSession), "block").groupBy("block")
-    scores = by_block.applyInArrow(lambda parcels: _scores(parcels, shared_tree()), _SCORES)
+    scores = by_block.applyInArrow(lambda parcels: _scores(parcels, shared_tree(), shards), _SCORES)
     return scores.withColumnRenamed("key", key)
 
 
-def _candidate_tree(
-    texts: DataFrame, max_depth: int, min_share: float, discount: float
+def _trunk(
+    texts: DataFrame, max_depth: int, share: float, discount: float
 ) -> tuple[ContextTree, int]:
-    """A tree that holds every context of at least ``min_share``, and the number of tokens.
+    """A tree that holds every context of at least ``share``, and the number of tokens.
 
     Blocks report only what has half that share in them. What they keep quiet about is less than
     half that share of all tokens, so the reports of a wanted context add up to the other half.
@@ -154,7 +176,7 @@ def _candidate_tree(
                 order = np.argsort(hashes)
                 firsts = np.flatnonzero(np.diff(hashes[order], prepend=np.uint64(0)))
                 counts = np.diff(firsts, append=len(order))
-                frequent = counts >= size * min_share / 2
+                frequent = counts >= size * share / 2
                 chosen = order[firsts[frequent]]
                 found = {
                     "depth": np.full(len(chosen), depth),
@@ -167,46 +189,104 @@ def _candidate_tree(
     reports = texts.mapInArrow(report, "depth long, context long, parent long, n long")
     reported = checkpoint(reports.groupBy("depth", "context", "parent").agg(F.sum("n").alias("n")))
     tokens = reported.where(F.col("depth") == 0).agg(F.sum("n")).first()[0] or 0
-    candidates = reported.where((F.col("depth") > 0) & (F.col("n") >= tokens * min_share / 2))
-    # Frequent contexts get small numbers, which pack into fewer bytes.
-    table = candidates.toArrow().sort_by([("n", "descending"), ("context", "ascending")])
+    candidates = reported.where((F.col("depth") > 0) & (F.col("n") >= tokens * share / 2))
+    # Words and frequent contexts get small numbers, which pack into fewer bytes.
+    order = [("depth", "ascending"), ("n", "descending"), ("context", "ascending")]
+    table = candidates.toArrow().sort_by(order)
     depths, contexts, parents = (
         np.insert(table[name].to_numpy(), ROOT, 0) for name in ("depth", "context", "parent")
     )
     parent_nodes = pc.index_in(parents, pa.array(contexts)).to_numpy()
-    return ContextTree(contexts.view(np.uint64), depths, parent_nodes, discount), tokens
+    return ContextTree(contexts.view(np.uint64), depths, parent_nodes, discount, max_depth), tokens
 
 
-def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
+def _count_successors(
+    texts: DataFrame, tree: ContextTree, shards: int, min_count: int
+) -> DataFrame:
     shared_tree = _share(texts.sparkSession, tree)
 
     def count_blocks(batches: Batches) -> Batches:
         tree = shared_tree()
         for block in blocks_of(batches, BLOCK_BYTES):
-            tokens = tokenise(block["text"])
-            events = count_events(tokens.values, tree.states(tokens), None)
-            homes = tree.shards(events, shards)
-            order = np.argsort(homes, kind="stable")
-            yield _parcels_by_shard(events[order], homes[order], None)
+            tokens, nodes = _read(block, tree)
+            yield _event_parcels(count_events(tokens.values, nodes, None), None, tree, shards)[0]
+            phrases, _ = count_phrases(phrases_of(tokens, nodes, tree)[1])
+            if len(phrases):
+                yield _phrase_parcels(phrases, None, tree, shards)[0]
 
     def merge_shard(batches: Batches) -> Batches:
-        parcels = (parcel for batch in batches for parcel in batch["records"].to_pylist())
-        partial = unpack(parcels, COUNTED_EVENT)
-        merged = count_events(partial["symbol"], partial["node"], partial["count"])
-        events = shared_tree().with_shorter_contexts(merged)
-        yield _parcels([TaskContext.get().partitionId()], [None], events)
+        tree, shard = shared_tree(), TaskContext.get().partitionId()
+        records = [parcel for batch in batches for parcel in batch["records"].to_pylist()]
+        if shard < shards:
+            partial = unpack(records, COUNTED_EVENT)
+            events = count_events(partial["symbol"], partial["node"], partial["count"])
+            merged = tree.with_shorter_contexts(events)
+        else:
+            merged = _branches(records, tree).frequent(min_count)
+        yield _parcels([shard], [None], merged)
 
     partial = texts.mapInArrow(count_blocks, _PARCELS)
-    return partial.repartitionById(shards, F.col("shard")).mapInArrow(merge_shard, _PARCELS)
+    return partial.repartitionById(2 * shards, F.col("shard")).mapInArrow(merge_shard, _PARCELS)
+
+
+def _divergent_branches(
+    phrases: DataFrame, events: DataFrame, tree: ContextTree, shards: int, min_divergence: float
+) -> DataFrame:
+    """Cut the branches to their states. Each shard asks, as a block, for the trunk's counts."""
+    shared_tree = _share(phrases.sparkSession, tree)
+    record = phrase_type(tree.max_depth)
+
+    def ask(batches: Batches) -> Batches:
+        tree = shared_tree()
+        for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+            if len(own := unpack([parcel["records"]], record)):
+                asked, _ = distinct_events(own["symbol"], own["node"])
+                yield _event_parcels(asked, parcel["shard"], tree, shards)[0]
+
+    def counter(_: int, records: list[bytes]) -> Responder:
+        tree, shard = shared_tree(), EventCounts(unpack(records, COUNTED_EVENT))
+
+        def respond(parcels: list[bytes]) -> np.ndarray:
+            asked = unpack(parcels, EVENT)
+            return tree.count(shard, asked["symbol"], asked["node"]).astype(_COUNT)
+
+        return respond
+
+    def choose(batches: Batches) -> Batches:
+        parcels = pa.Table.from_batches(batches)
+        tree, shard = shared_tree(), parcels["block"][0].as_py()
+        *answers, records = parcels.sort_by("shard")["records"].to_pylist()
+        own = unpack([records], record)
+        asked, places = distinct_events(own["symbol"], own["node"])
+        ranks = _ranks(np.argsort(tree.shards(asked, shards), kind="stable"))
+        in_trunk = unpack(answers, _COUNT)["count"][ranks[places]] / tree.totals[own["node"]]
+        states = Branches(own, tree.discount).divergent(in_trunk, min_divergence)
+        yield _parcels([shard], [None], states)
+
+    answers = _answered(phrases.mapInArrow(ask, _PARCELS), events, shards, counter)
+    gathered = answers.union(phrases.withColumn("block", F.col("shard").cast("long")))
+    return gathered.repartitionById(shards, F.col("block").cast("int")).mapInArrow(choose, _PARCELS)
+
+
+def _tallies(tree: ContextTree, parcel: bytes) -> list[np.ndarray]:
+    return tree.tallies(unpack([parcel], COUNTED_EVENT))
+
+
+def _divergences(tree: ContextTree, parcel: bytes) -> list[np.ndarray]:
+    return [tree.divergences(unpack([parcel], COUNTED_EVENT))]
+
+
+def _branch_sizes(tree: ContextTree, parcel: bytes) -> list[np.ndarray]:
+    return [_branches([parcel], tree).sizes(len(tree.depths))]
 
 
 def _sum_by_node(counts: DataFrame, tree: ContextTree, measure: Callable, names: list[str]):
-    """Add up over all shards the arrays, one value per node, of ``measure(tree, events)``."""
+    """Add up over all shards the arrays, one value per node, of ``measure(tree, parcel)``."""
     shared_tree = _share(counts.sparkSession, tree)
 
     def measure_shards(batches: Batches) -> Batches:
         for parcel in (parcel for batch in batches for parcel in batch["records"].to_pylist()):
-            values = np.array(measure(shared_tree(), unpack([parcel], COUNTED_EVENT)), float)
+            values = np.array(measure(shared_tree(), parcel), float)
             nodes = np.flatnonzero(values.any(axis=0))
             yield pa.record_batch([nodes, *values[:, nodes]], ["node", *names])
 
@@ -218,45 +298,96 @@ def _sum_by_node(counts: DataFrame, tree: ContextTree, measure: Callable, names:
     return sums
 
 
-def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: int) -> Batches:
+def _read(block: pa.RecordBatch, tree: ContextTree) -> tuple[Sequences, np.ndarray]:
+    """A block's symbols, and the trunk node before each."""
     tokens = tokenise(block["text"])
-    events, places = distinct_events(tokens.values, tree.states(tokens))
-    homes = tree.shards(events, shards)
-    order = np.argsort(homes, kind="stable")
-    yield _parcels_by_shard(events[order], homes[order], number)
+    return tree.symbols(tokens), tree.states(tokens)
+
+
+def _branches(records: list[bytes], tree: ContextTree) -> Branches:
+    return Branches(unpack(records, phrase_type(tree.max_depth)), tree.discount)
+
 
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    event, text = np.divmod(np.sort(rank[places] * len(block) + tokens.owners), len(block))
-    layout = np.rec.fromarrays([np.diff(event, prepend=0), text], dtype=_LAYOUT)
+def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: int) -> Batches:
+    tokens, nodes = _read(block, tree)
+    events, places = distinct_events(tokens.values, nodes)
+    parcels, ranks = _event_parcels(events, number, tree, shards)
+    yield parcels
+    event, text, phrase = ranks[places], tokens.owners, np.zeros(len(nodes), np.uint32)
+
+    at, phrases = phrases_of(tokens, nodes, tree)
+    if len(at):
+        phrases, places = count_phrases(phrases)
+        # A question needs no count, and equal values take no room in a parcel.
+        phrases["count"] = 0
+        parcels, ranks = _phrase_parcels(phrases, number, tree, shards)
+        yield parcels
+        phrase[at] = ranks[places] + 1
+
+    order = np.argsort(event * len(block) + text)
+    columns = [np.diff(event[order], prepend=0), text[order], phrase[order]]
+    layout = np.rec.fromarrays(columns, dtype=_LAYOUT)
     carrier = sum(divmod(number, 2**32)) % shards
     yield _parcels([carrier], [number], layout, keys=block["key"].to_pylist())
 
 
-def _answers(batches: Batches, tree: ContextTree) -> Batches:
-    """Answer the questions to one shard, whose counts arrive first. Layouts only pass through."""
-    shard = EventCounts(np.empty(0, COUNTED_EVENT))
-    for batch in batches:
-        if len(own := batch.filter(batch["block"].is_null())):
-            shard = EventCounts(unpack(own["records"].to_pylist(), COUNTED_EVENT))
-        yield batch.filter(batch["keys"].is_valid())
-        asking = batch.filter(pc.and_(batch["block"].is_valid(), batch["keys"].is_null()))
-        for some in blocks_of([asking], BLOCK_BYTES // 2, "records"):
-            parcels = some["records"].to_pylist()
-            probabilities, counts = tree.probabilities(shard, unpack(parcels, EVENT))
-            answers = np.rec.fromarrays([np.log10(probabilities), counts], dtype=_ANSWER)
-            firsts = np.cumsum([0, *map(record_count, parcels[:-1])])
-            yield _parcels(some["shard"], some["block"], answers, firsts)
+def _answered(
+    questions: DataFrame,
+    counts: DataFrame,
+    shards: int,
+    load: Callable[[int, list[bytes]], Responder],
+) -> DataFrame:
+    """Answer the questions to each shard, whose counts arrive first. Layouts only pass through."""
+
+    def answer(batches: Batches) -> Batches:
+        shard = TaskContext.get().partitionId()
+        respond = load(shard, [])
+        for batch in batches:
+            if len(own := batch.filter(batch["block"].is_null())):
+                respond = load(shard, own["records"].to_pylist())
+            yield batch.filter(batch["keys"].is_valid())
+            asking = batch.filter(pc.and_(batch["block"].is_valid(), batch["keys"].is_null()))
+            for some in blocks_of([asking], BLOCK_BYTES // 2, "records"):
+                parcels = some["records"].to_pylist()
+                firsts = np.cumsum([0, *map(record_count, parcels[:-1])])
+                yield _parcels(some["shard"], some["block"], respond(parcels), firsts)
+
+    return (
+        questions.union(counts)
+        .repartitionById(shards, F.col("shard"))
+        .sortWithinPartitions(F.asc_nulls_first("block"))
+        .mapInArrow(answer, _PARCELS)
+    )
+
 
+def _scorer(shard: int, records: list[bytes], tree: ContextTree, shards: int) -> Responder:
+    """A shard of the trunk answers with probabilities, one of branches with their refinements."""
+    if shard >= shards:
+        branches = _branches(records, tree)
+        return lambda parcels: branches.refinements(unpack(parcels, phrase_type(tree.max_depth)))
+    events = EventCounts(unpack(records, COUNTED_EVENT))
 
-def _scores(parcels: pa.Table, tree: ContextTree) -> pa.Table:
+    def respond(parcels: list[bytes]) -> np.ndarray:
+        probabilities, counts = tree.probabilities(events, unpack(parcels, EVENT))
+        return np.rec.fromarrays([np.log10(probabilities), counts], dtype=_ANSWER)
+
+    return respond
+
+
+def _scores(parcels: pa.Table, tree: ContextTree, shards: int) -> pa.Table:
     """Add up one block's answers by text."""
     own = parcels.filter(parcels["keys"].is_valid())
     keys, layout = own["keys"][0].values, unpack(own["records"].to_pylist(), _LAYOUT)
     answered = parcels.filter(parcels["keys"].is_null()).sort_by("shard")
-    answers = unpack(answered["records"].to_pylist(), _ANSWER)
+    records, split = answered["records"].to_pylist(), np.searchsorted(answered["shard"], shards)
+    answers, refinements = unpack(records[:split], _ANSWER), unpack(records[split:], REFINEMENT)
     event, text = np.cumsum(layout["next_event"]), layout["text"].astype(np.intp)
 
+    scores = answers["log_probability"][event].astype(float)
+    at = np.flatnonzero(layout["phrase"])
+    refined = refinements.take(layout["phrase"][at] - 1)
+    scores[at] = np.log10(refined["own"] + refined["weight"] * 10 ** scores[at])
+
     def by_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(text, values[event], len(keys))
 
@@ -266,7 +397,7 @@ def _scores(parcels: pa.Table, tree: ContextTree) -> pa.Table:
             "n_tokens": np.bincount(text, minlength=len(keys)),
             "n_known": by_text(answers["symbol_count"] > 0).astype(np.int64),
             "unigram_score": by_text(np.log10(tree.unigram_probabilities(answers["symbol_count"]))),
-            "score": by_text(answers["log_probability"]),
+            "score": np.bincount(text, scores, len(keys)),
         }
     )
 
@@ -289,6 +420,30 @@ def _parcels(shards, blocks, records: np.ndarray, firsts=(0,), keys=None) -> pa.
     )
 
 
+def _event_parcels(
+    events: np.ndarray, block: int | None, tree: ContextTree, shards: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Parcels to the shards of the trunk, and each event's place in them."""
+    homes = tree.shards(events, shards)
+    order = np.argsort(homes, kind="stable")
+    return _parcels_by_shard(events.take(order), homes[order], block), _ranks(order)
+
+
+def _phrase_parcels(
+    phrases: np.ndarray, block: int | None, tree: ContextTree, shards: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Parcels to the shards of the branches, and each phrase's place in them."""
+    homes = shards + branch_shards(phrases, shards)
+    order = np.argsort(homes * len(tree.depths) + phrases["node"], kind="stable")
+    return _parcels_by_shard(phrases.take(order), homes[order], block), _ranks(order)
+
+
+def _ranks(order: np.ndarray) -> np.ndarray:
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return ranks
+
+
 def _parcels_by_shard(records: np.ndarray, homes: np.ndarray, block: int | None) -> pa.RecordBatch:
     firsts = np.flatnonzero(np.diff(homes, prepend=-1))
     return _parcels(homes[firsts], [block] * len(firsts), records, firsts)

@@ -42,7 +42,7 @@ def contexts_of(tokens: Sequences, max_depth: int) -> Iterator[tuple[np.ndarray,
 
 def distinct_events(symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct events, grouped by symbol, and the place of each given event among them."""
-    codes, vocabulary = pd.factorize(symbols)
+    codes, vocabulary = pd.factorize(symbols, sort=True)
     keys, places = np.unique(codes << 32 | nodes, return_inverse=True)
     return np.rec.fromarrays([vocabulary[keys >> 32], keys & 0xFFFFFFFF], dtype=EVENT), places
 
@@ -70,25 +70,29 @@ class EventCounts:
 
 @dataclass(frozen=True)
 class ContextTree:
-    """Candidate contexts, with one array element per node.
+    """The trunk of the tree: its most frequent contexts, with one array element per node.
 
     Attributes:
-        contexts: The hashes. That of a one-word context is the word's symbol.
+        contexts: The hashes. That of a one-word context is the word's hash.
         depths: The number of words.
         parents: The node with one word less.
         discount: What smoothing takes from each count and gives to the parent's distribution.
+        max_depth: The most words in a context, of the trunk or of a branch.
         totals: How often the context occurred, once counted.
         successors: How many distinct symbols followed it, once counted.
         retained: Whether it is a state of the model, once tested.
+        branch_states: How many states lie in the branches that start from it, once tested.
     """
 
     contexts: np.ndarray
     depths: np.ndarray
     parents: np.ndarray
     discount: float
+    max_depth: int
     totals: np.ndarray | None = None
     successors: np.ndarray | None = None
     retained: np.ndarray | None = None
+    branch_states: np.ndarray | None = None
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -114,6 +118,12 @@ class ContextTree:
             states[at[found]] = nodes[found]
         return states
 
+    def symbols(self, tokens: Sequences) -> Sequences:
+        """Name each word that is a node by that node, which packs smaller than its hash."""
+        nodes = self._index.get_indexer(tokens.values)
+        values = np.where(nodes > ROOT, nodes.astype(np.uint64), tokens.values)
+        return Sequences(values, tokens.lengths)
+
     def shards(self, events: np.ndarray, count: int) -> np.ndarray:
         """Where each event is counted, together with the same symbol after shorter contexts.
 
@@ -185,4 +195,4 @@ class ContextTree:
         return (np.maximum(counts - self.discount, 0) + spare * in_parent) / totals
 
     def _own_nodes(self, symbols: np.ndarray) -> np.ndarray:
-        return self._index.get_indexer(np.ascontiguousarray(symbols))
+        return np.where(symbols < len(self.depths), symbols, ROOT).astype(np.intp)

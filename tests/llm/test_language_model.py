@@ -23,15 +23,14 @@ EDGE = " "
 class PlainTree:
     """The same model, with contexts as tuples of words, the most recent last."""
 
-    def __init__(self, texts, max_depth, min_share, min_count, discount=0.9):
+    def __init__(self, texts, max_depth, min_count, discount=0.9):
         self.max_depth, self.discount = max_depth, discount
         self.counts = defaultdict(Counter)
         for text in texts:
             for contexts, token in self.events(text):
                 for context in contexts:
                     self.counts[context][token] += 1
-        least = max(min_count, min_share * self.counts[()].total())
-        frequent = [c for c, after in self.counts.items() if c and after.total() >= least]
+        frequent = [c for c, after in self.counts.items() if c and after.total() >= min_count]
         divergent = [context for context in frequent if self.divergence(context) >= 0.01]
         self.states = {context[cut:] for context in divergent for cut in range(len(context))}
 
@@ -75,17 +74,19 @@ def chain(rng: random.Random, length: int) -> str:
     return " ".join(f"w{word}" for word in words[3:])
 
 
-@pytest.mark.parametrize(("max_depth", "min_share"), [(3, 0.002), (1, 1e-5), (0, 1e-5)])
-def test_scores_equal_those_of_a_plain_tree(table, monkeypatch, max_depth, min_share):
+@pytest.mark.parametrize(
+    ("max_depth", "share"), [(3, 0.002), (1, 1e-5), (0, 1e-5), (3, 0.05), (3, 1.0)]
+)
+def test_scores_equal_those_of_a_plain_tree(table, monkeypatch, max_depth, share):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 9000)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 1000)
     rng = random.Random(2)
     training = ODD_TEXTS + [chain(rng, rng.randrange(80)) for _ in range(300)]
     texts = training[:40] + [chain(rng, 50) for _ in range(20)] + [chain(rng, 5000), "never seen"]
-    plain = PlainTree(training, max_depth, min_share, min_count=8)
-    model = train_suffix_tree(table(enumerate(training)), max_depth=max_depth, min_share=min_share)
+    plain = PlainTree(training, max_depth, min_count=8)
+    model = train_suffix_tree(table(enumerate(training)), max_depth=max_depth, trunk_share=share)
     assert model.train_tokens == plain.counts[()].total()
-    assert model.tree.retained[1:].sum() == len(plain.states)
+    assert model.state_count == len(plain.states)
     assert {len(state) for state in plain.states} == set(range(1, max_depth + 1))
 
     scores = sorted(rows_of(score_texts(table(enumerate(texts)), model)))
@@ -95,6 +96,18 @@ def test_scores_equal_those_of_a_plain_tree(table, monkeypatch, max_depth, min_s
         assert found[3] == pytest.approx(expected[3], rel=1e-6)
 
 
+def test_a_small_source_keeps_its_states_beside_a_large_one(table):
+    # Made-up texts: one occurs just often enough, one once too seldom, among two million tokens.
+    texts = ["uno dos tres", "eins zwei drei"]
+    small = table(enumerate([texts[0]] * 8 + [texts[1]] * 7))
+    large = table(enumerate(["a " * 20_000] * 100))
+    model = train_suffix_tree(small.union(large))
+    scores = score_texts(table(enumerate(texts)), model).orderBy("doc_id")
+    kept, too_rare = scores.collect()
+    assert kept.score > -2 > kept.unigram_score
+    assert too_rare.score < -10
+
+
 def test_independent_words_give_no_states(table):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcdefgh", k=20_000)) for _ in range(3)]
