@@ -247,32 +247,37 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """All matches of one kind; a refused one has no score.
 
     Spark reports no offsets for matches, so they are added up from the lengths of the matches and
-    of the gaps between them. The gaps are also the context.
+    of the gaps between them. The context is cut from the text, so it reaches across other matches.
     """
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, gaps: Column, wide: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
+            start = end - F.length(matches[i])
+            before = _between(wide, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            after = _between(wide, end, end + CONTEXT_CHARS)
             return F.struct(
-                (end - F.length(matches[i])).alias("start"),
+                start.alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                _score(recognizer, gaps[i], matches[i], gaps[i + 1]).alias("score"),
+                _score(recognizer, before, matches[i], after).alias("score"),
             )
 
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
         return F.transform(running(strides, operator.add), span)
 
     def spans(matches: Column) -> Column:
-        some = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        some = let(
+            F.split(text, recognizer.pattern),
+            lambda gaps: let(F.encode(text, "UTF-32"), lambda wide: located(matches, gaps, wide)),
+        )
         return F.when(F.size(matches) > 0, some).otherwise(F.array().cast(_SPANS_TYPE))
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), spans)
 
 
 def _score(recognizer: Recognizer, before: Column, match: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.lower(F.concat_ws(" ", F.right(before, reach), F.left(after, reach)))
+    context = F.lower(F.concat_ws(" ", before, after))
 
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
@@ -286,20 +291,21 @@ def _score(recognizer: Recognizer, before: Column, match: Column, after: Column)
     return F.when(valid, F.round(F.least(score, F.lit(1.0)), 2))
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """Cut the text in UTF-32, where an offset is found without counting from the start."""
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """Cut a text in UTF-32, where an offset is found without counting from the start."""
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
-    def assemble(wide: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
+def _masked(text: Column, spans: Column) -> Column:
+    def assemble(wide: Column, covered: Column) -> Column:
         def through(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(covered, i - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
+            plain = _between(wide, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(plain, mark))
 
-        rest = between(F.element_at(covered, -1), F.length(text))
+        rest = _between(wide, F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, through), ""), rest)
 
     covered_after = running(spans["end"], F.greatest)

@@ -64,6 +64,10 @@ MASKED = {
     "card 4111111111111112 12/29": None,
     "+1 (202) 555-0143 4111111111111111": "[EMBEDDED_PHONE] [EMBEDDED_CARD]",
     "SSN: 078-05-1120": "SSN: [SSN]",
+    "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+    "SSN: 000-45-6789, 234-56-7890": "SSN: 000-45-6789, [SSN]",
+    "202-555-0143 or 202-555-0144 (fax)": "[LOCAL_PHONE] or [LOCAL_PHONE] (fax)",
+    "aws_secret_access_key = a1b2c3d4e5f6a7b8c9d0e1f2a3b4": "aws_secret_access_key = [SECRET]",
     "part 078-05-1120": None,
     "SSN: 000-05-1120": None,
     "call (202) 555-0143": "call [LOCAL_PHONE]",
@@ -96,6 +100,14 @@ def test_nearby_words_move_the_score(table):
     assert rows_of(found.select("pii.score")) == [([0.75],), ([1.0],), ([0.55],), ([0.75],)]
 
 
+def test_the_context_is_forty_characters_on_each_side_across_other_matches(table):
+    number, refused = "123-45-6789", "000-45-6789"
+    gaps = [f" {refused} ".center(width, "\U0001f600") for width in (37, 38)]
+    texts = [text for gap in gaps for text in (f"ssn{gap}{number}", f"{number}{gap}ssn")]
+    found = find_pii(table(enumerate(texts))).select("doc_id", "pii.start")
+    assert sorted(rows_of(found)) == [(0, [40]), (1, [0]), (2, []), (3, [])]
+
+
 def test_endless_words_and_crowds_of_spans_are_handled_whole(table):
     endless = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 150_000, "a@b" + ".c" * 150_000]
     crowded = "é a@b.co " * 30_000
