@@ -28,11 +28,17 @@ KEYWORDS = (
     "copyright",
     "reserved",
     "permission",
-    "redistribut",
+    "distribut",
     "warrant",
     "commons",
     "domain",
     "under",
+    "terms",
+    "cc0",
+    "endorse",
+    "provided",
+    "copied",
+    "reproduc",
 )
 
 _UNDER = r"(?:under (?:the terms (?:and conditions )?of )?(?:the |an? )?|license (?:identifier )?)"

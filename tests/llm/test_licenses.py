@@ -1,9 +1,13 @@
 """Licences are told by their sentences and by the order of these. The holders are made up."""
 
+import re
+from itertools import product
+from re import _parser
+
 import pytest
 from pyspark.sql import functions as F
 
-from studiolake.llm.license_rules import RULES, SENTENCES, Rule, Sentence
+from studiolake.llm.license_rules import KEYWORDS, RULES, SENTENCES, Rule, Sentence
 from studiolake.llm.licenses import scan_licenses
 from tests.comparing import rows_of
 from tests.llm.texts import ODD_TEXTS
@@ -43,6 +47,13 @@ CASES = {
     "ALL RIGHTS RESERVED.": "All-Rights-Reserved",
     "All rights reserved. Released under the MIT License.": "MIT",
     "All rights reserved. It may not be copied without permission.": "Proprietary",
+    "All rights reserved. No part of this book may be reproduced.": "Proprietary",
+    "All rights reserved. It may not be copied.": "Proprietary",
+    "CC0 1.0 Universal": "CC0-1.0",
+    "It is subject to the terms of the MPL 2.0.": "MPL-2.0",
+    MIT_GRANT + 'It is provided "as is".': "MIT-0",
+    MIT_GRANT + 'It is distributed "as is".': "MIT-0",
+    GRANT + SOURCE + BINARY + ENDORSE.replace("permission", "consent"): "BSD-3-Clause",
     "This is not licensed under the MIT License.": None,
     "Licensed under the Example Community License.": "Unknown",
     "She studied under the MIT professors.": None,
@@ -76,6 +87,38 @@ def test_of_own_rules_that_start_together_the_earlier_wins(table):
     assert rows_of(scanned.select("licenses")) == [(["Both"],), (["First"],)]
 
 
+def wordings(pattern) -> list[str]:
+    """The shortest text for each way through the alternatives of a parsed pattern."""
+
+    def choices(kind, value) -> list[str]:
+        match kind.name:
+            case "LITERAL":
+                return [chr(value)]
+            case "BRANCH":
+                return [text for branch in value[1] for text in wordings(branch)]
+            case "MAX_REPEAT":
+                return [text * value[0] for text in wordings(value[2])] if value[0] else [""]
+        return [{"IN": "1", "AT": "", "ASSERT_NOT": ""}[kind.name]]
+
+    return ["".join(parts) for parts in product(*(choices(*step) for step in pattern))]
+
+
+def test_the_keywords_skip_no_wording_of_a_known_sentence(table):
+    texts = []
+    for sentence in SENTENCES:
+        own = wordings(_parser.parse(sentence.pattern))
+        assert all(re.fullmatch(sentence.pattern, text) for text in own)
+        texts += own
+
+    def identified(keywords) -> dict:
+        scanned = scan_licenses(table(enumerate(texts)), keywords=keywords)
+        return dict(rows_of(scanned.select("text", "license_sentences")))
+
+    unskipped = identified([""])
+    assert all(unskipped.values())
+    assert identified(KEYWORDS) == unskipped
+
+
 def test_rules_name_only_known_sentences():
     used = {step.removesuffix("?") for rule in RULES for step in rule.sentences.split()}
     assert used <= {sentence.identifier for sentence in SENTENCES}
