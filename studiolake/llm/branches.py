@@ -5,7 +5,8 @@ phrases: a trunk node, the older words from the most recent on, and the symbol t
 Level 0 holds the contexts of one older word, level 1 those of two, and so on.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,20 +27,52 @@ def phrase_type(max_depth: int) -> np.dtype:
 
 
 def phrases_of(
-    tokens: Sequences, nodes: np.ndarray, tree: ContextTree
+    tokens: Sequences, nodes: np.ndarray, tree: ContextTree, shards: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens whose history may lead from their trunk node into a branch, and their phrases."""
+    """The tokens whose history may lead from their trunk node into a branch, and their phrases.
+
+    ``shards`` tells for each shard of the branches whether its phrases are wanted.
+    """
+
+    def may_be_state(_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        slots, bits = filter_bits(hashes, len(tree.branch_filter))
+        return tree.branch_filter[slots] & bits != 0
+
     depths = tree.depths[nodes]
     older = np.minimum(tokens.positions + 1, tree.max_depth) - depths
     forks = tree.branch_states is None or tree.branch_states[nodes] > 0
     at = np.flatnonzero((older > 0) & forks)
+    starts = _extended(nodes[at].astype(np.uint64), tokens.values[at - depths[at] - 1])
+    wanted = np.ones(len(at), bool) if tree.branch_filter is None else may_be_state(at, starts)
+    if shards is not None:
+        wanted &= shards[(starts % np.uint64(len(shards))).view(np.int64)]
+    at = at.compress(wanted)
     phrases = np.zeros(len(at), phrase_type(tree.max_depth))
     phrases["node"], phrases["symbol"], phrases["count"] = nodes[at], tokens.values[at], 1
     older, latest = older[at], at - depths[at] - 1
     for level, word in enumerate(_words(phrases)):
         rows = np.flatnonzero(older > level)
         phrases[word][rows] = tokens.values[latest[rows] - level]
-    return at, phrases
+    if tree.branch_filter is None:
+        return at, phrases
+    rows, phrases = _cut_while(phrases, may_be_state)
+    return at[rows], phrases
+
+
+def filter_bits(contexts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each context's hash, its word in a filter of ``size`` 64-bit words, and its bit there."""
+    slots = (contexts >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
+    return slots.view(np.int64), np.uint64(1) << (contexts & np.uint64(63))
+
+
+def frequent_phrases(phrases: np.ndarray, min_count: int) -> np.ndarray:
+    """A shard's phrases, cut to the contexts that occurred at least ``min_count`` times."""
+
+    def is_frequent(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        nodes, _ = pd.factorize(hashes)
+        return (np.bincount(nodes, phrases["count"][rows]) >= min_count)[nodes]
+
+    return count_phrases(_cut_while(phrases, is_frequent)[1])[0]
 
 
 def count_phrases(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,11 +110,10 @@ class Branches:
 
     def __init__(self, phrases: np.ndarray, discount: float):
         self._phrases, self._discount = phrases, discount
-        self._levels = [_Level(phrases, *contexts) for contexts in _contexts(phrases)]
 
-    def frequent(self, min_count: int) -> np.ndarray:
-        """The phrases, cut to the contexts that occurred at least ``min_count`` times."""
-        return self._cut_to([level.totals >= min_count for level in self._levels])
+    @cached_property
+    def _levels(self) -> list[_Level]:
+        return [_Level(self._phrases, *contexts) for contexts in _contexts(self._phrases)]
 
     def divergent(self, in_trunk: np.ndarray, min_divergence: float) -> np.ndarray:
         """The phrases, cut to the contexts that differ enough from their parents.
@@ -103,11 +135,16 @@ class Branches:
     def sizes(self, trunk_size: int) -> np.ndarray:
         """For each trunk node, the number of contexts in its branches."""
         sizes = np.zeros(trunk_size, np.int64)
-        for level in self._levels:
-            forks = _by_code(level.nodes, self._phrases["node"][level.rows], len(level.contexts))
+        for rows, hashes in _contexts(self._phrases):
+            nodes, contexts = pd.factorize(hashes)
+            forks = _by_code(nodes, self._phrases["node"][rows], len(contexts))
             sizes += np.bincount(forks, minlength=trunk_size)
         return sizes
 
+    def contexts(self) -> list[np.ndarray]:
+        """For each level, the hashes of its contexts."""
+        return [pd.unique(hashes) for _, hashes in _contexts(self._phrases)]
+
     def refinements(self, asked: np.ndarray) -> np.ndarray:
         """What the contexts kept here make of each asked phrase's probability."""
         own, weight = np.zeros(len(asked)), np.ones(len(asked))
@@ -132,6 +169,26 @@ class Branches:
         return count_phrases(phrases.compress(kept))[0]
 
 
+def _cut_while(phrases: np.ndarray, passes: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each phrase before its first context that fails ``passes(rows, hashes)``.
+
+    Returns the rows that keep a word, and their phrases.
+    """
+    rows, hashes = np.arange(len(phrases)), phrases["node"].astype(np.uint64)
+    lengths = np.zeros(len(phrases), np.int32)
+    for word in _words(phrases):
+        words = phrases[word][rows]
+        hashes = _extended(hashes, words)
+        passed = np.flatnonzero((words != _NO_WORD) & passes(rows, hashes))
+        rows, hashes = rows[passed], hashes[passed]
+        lengths[rows] += 1
+    rows = np.flatnonzero(lengths)
+    cut, lengths = phrases.take(rows), lengths[rows]
+    for level, word in enumerate(_words(cut)):
+        cut[word] = np.where(lengths > level, cut[word], _NO_WORD)
+    return rows, cut
+
+
 def _words(phrases: np.ndarray) -> tuple[str, ...]:
     return phrases.dtype.names[1:-2]
 

@@ -8,7 +8,10 @@ are sharded by context. Both kinds of shard are of about equal size and stay on
 
 A row per token would make the shuffles many times larger than the corpus. Instead a block of
 texts sends each shard one compressed parcel of its distinct events. To score, the shards answer
-these parcels, and the answers are put together again by block.
+these parcels, and the answers are put together again by block. A Bloom filter of bounded size
+spares the questions about contexts that are certainly no states; it never hides one that is.
+
+Training and scoring each take several passes, and a pass frees its shuffles before the next.
 """
 
 import math
@@ -22,11 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studiolake.functions.shapes import union_all
 from studiolake.llm.branches import (
     REFINEMENT,
     Branches,
     branch_shards,
     count_phrases,
+    filter_bits,
+    frequent_phrases,
     phrase_type,
     phrases_of,
 )
@@ -40,14 +46,20 @@ from studiolake.llm.suffix_tree import (
     contexts_of,
     count_events,
     distinct_events,
+    sorted_with_order,
     tokenise,
 )
 from studiolake.llm.words import Sequences, blocks_of
 from studiolake.session import task_count
-from studiolake.sources.folders import checkpoint
+from studiolake.sources.folders import checkpoint, shared_folder, shuffles_released
 
 BLOCK_BYTES = 6 * 2**20
 SHARD_TOKENS = 1_000_000
+TRAINING_PASSES = 2
+SCORING_PASSES = 4
+FILTER_BITS_PER_STATE = 8
+MAX_FILTER_WORDS = 2**21
+_UNCOUNTED_BITS = 44
 
 Batches = Iterator[pa.RecordBatch]
 # Gives one record for each record in some parcels of questions.
@@ -112,18 +124,25 @@ def train_suffix_tree(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(text).alias("text"))
-    tree, tokens = _trunk(texts, max_depth, trunk_share, discount)
-    shards = math.ceil(max(task_count(spark) / 2, tokens / SHARD_TOKENS))
-    counts = checkpoint(_count_successors(texts, tree, shards, min_count))
-    events, phrases = counts.where(F.col("shard") < shards), counts.where(F.col("shard") >= shards)
-
-    tree = tree.counted(*_sum_by_node(events, tree, _tallies, ["total", "successors"]))
-    states = checkpoint(_divergent_branches(phrases, events, tree, shards, min_divergence))
-    (divergence,) = _sum_by_node(events, tree, _divergences, ["divergence"])
-    (branch_states,) = _sum_by_node(states, tree, _branch_sizes, ["states"]).astype(np.int64)
-    retained = (tree.totals >= min_count) & (divergence >= min_divergence) | (branch_states > 0)
-    retained[np.maximum(tree.paths[:, retained], ROOT)] = True
-    tree = replace(tree, retained=retained, branch_states=branch_states)
+    with shuffles_released(spark), shared_folder(spark).scratch("suffix-tree") as scratch:
+        tree, tokens = _trunk(texts, max_depth, trunk_share, discount)
+        shards = math.ceil(max(task_count(spark) / 2, tokens / SHARD_TOKENS))
+        counts = union_all(
+            scratch.keep(f"pass-{some[0]}", _count_successors(texts, tree, shards, min_count, some))
+            for some in _passes(range(2 * shards))
+        )
+        events = checkpoint(counts.where(F.col("shard") < shards))
+        tree = tree.counted(*_sum_by_node(events, tree, _tallies, ["total", "successors"]))
+        states = union_all(
+            checkpoint(_divergent_branches(counts, events, tree, shards, min_divergence, some))
+            for some in _passes(range(shards, 2 * shards))
+        )
+        (divergence,) = _sum_by_node(events, tree, _divergences, ["divergence"])
+        (branch_states,) = _sum_by_node(states, tree, _branch_sizes, ["states"]).astype(np.int64)
+        retained = (tree.totals >= min_count) & (divergence >= min_divergence) | (branch_states > 0)
+        retained[np.maximum(tree.paths[:, retained], ROOT)] = True
+        tree = replace(tree, retained=retained, branch_states=branch_states)
+        tree = replace(tree, branch_filter=_branch_filter(states, tree))
     return SuffixTreeModel(tree, events.union(states), shards)
 
 
@@ -138,7 +157,8 @@ def score_texts(
     - ``score``: its log10 probability when each token is predicted from its longest state.
 
     Other columns are ignored. A block asks for each distinct event once, so no word or phrase is
-    a hot key.
+    a hot key. The scores are computed at once, and ``documents`` must give the same rows each time
+    that it is scanned.
     """
     shared_tree, shards = _share(documents.sparkSession, model.tree), model.shards
 
@@ -147,15 +167,20 @@ def score_texts(
         for number, block in enumerate(blocks_of(batches, BLOCK_BYTES)):
             yield from _questions(block, task << 32 | number, tree, shards)
 
-    # Sorted rows fall into the same blocks when a lost task is repeated.
+    def scored(some: DataFrame) -> DataFrame:
+        # Sorted rows fall into the same blocks when a lost task is repeated.
+        questions = some.sortWithinPartitions("key", "text").mapInArrow(ask, _PARCELS)
+        answers = _answered(
+            questions, model.counts, 2 * shards, lambda *own: _scorer(*own, shared_tree(), shards)
+        )
+        by_block = answers.repartition(task_count(some.sparkSession), "block").groupBy("block")
+        return by_block.applyInArrow(lambda own: _scores(own, shared_tree(), shards), _SCORES)
+
     texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    questions = texts.sortWithinPartitions("key", "text").mapInArrow(ask, _PARCELS)
-    answers = _answered(
-        questions, model.counts, 2 * shards, lambda *own: _scorer(*own, shared_tree(), shards)
-    )
-    by_block = answers.repartition(task_count(documents.sparkSession), "block").groupBy("block")
-    scores = by_block.applyInArrow(lambda parcels: _scores(parcels, shared_tree(), shards), _SCORES)
-    return scores.withColumnRenamed("key", key)
+    part = F.pmod(F.xxhash64("key", "text"), F.lit(SCORING_PASSES))
+    with shuffles_released(documents.sparkSession):
+        scores = [checkpoint(scored(texts.where(part == n))) for n in range(SCORING_PASSES)]
+    return union_all(scores).withColumnRenamed("key", key)
 
 
 def _trunk(
@@ -173,7 +198,10 @@ def _trunk(
             size = len(tokens.values)
             yield pa.record_batch({"depth": [0], "context": [0], "parent": [0], "n": [size]})
             for depth, (_, hashes, parents) in enumerate(contexts_of(tokens, max_depth), 1):
-                order = np.argsort(hashes)
+                # A context is no more frequent than all that share the first bits of its hash.
+                prefixes = (hashes >> np.uint64(_UNCOUNTED_BITS)).view(np.int64)
+                likely = np.flatnonzero((np.bincount(prefixes) >= size * share / 2)[prefixes])
+                order = likely[np.argsort(hashes[likely])]
                 firsts = np.flatnonzero(np.diff(hashes[order], prepend=np.uint64(0)))
                 counts = np.diff(firsts, append=len(order))
                 frequent = counts >= size * share / 2
@@ -200,40 +228,60 @@ def _trunk(
     return ContextTree(contexts.view(np.uint64), depths, parent_nodes, discount, max_depth), tokens
 
 
+def _passes(shards: range) -> list[range]:
+    return [shards[first::TRAINING_PASSES] for first in range(min(TRAINING_PASSES, len(shards)))]
+
+
+def _by_shard(parcels: DataFrame, column: str, in_pass: range) -> DataFrame:
+    """One partition for each shard of a pass, in their order."""
+    place = (F.col(column) - in_pass.start) / in_pass.step
+    return parcels.repartitionById(len(in_pass), place.cast("int"))
+
+
 def _count_successors(
-    texts: DataFrame, tree: ContextTree, shards: int, min_count: int
+    texts: DataFrame, tree: ContextTree, shards: int, min_count: int, in_pass: range
 ) -> DataFrame:
+    """The counts over all texts, for the shards of one pass."""
     shared_tree = _share(texts.sparkSession, tree)
 
     def count_blocks(batches: Batches) -> Batches:
-        tree = shared_tree()
+        tree, wanted = shared_tree(), np.isin(np.arange(2 * shards), in_pass)
         for block in blocks_of(batches, BLOCK_BYTES):
             tokens, nodes = _read(block, tree)
-            yield _event_parcels(count_events(tokens.values, nodes, None), None, tree, shards)[0]
-            phrases, _ = count_phrases(phrases_of(tokens, nodes, tree)[1])
+            homes = tree.shards(np.rec.fromarrays([tokens.values, nodes], dtype=EVENT), shards)
+            if len(at := np.flatnonzero(wanted[homes])):
+                events = count_events(tokens.values[at], nodes[at], None)
+                yield _event_parcels(events, None, tree, shards)[0]
+            _, phrases = phrases_of(tokens, nodes, tree, wanted[shards:])
             if len(phrases):
-                yield _phrase_parcels(phrases, None, tree, shards)[0]
+                yield _phrase_parcels(count_phrases(phrases)[0], None, tree, shards)[0]
 
     def merge_shard(batches: Batches) -> Batches:
-        tree, shard = shared_tree(), TaskContext.get().partitionId()
+        tree, shard = shared_tree(), in_pass[TaskContext.get().partitionId()]
         records = [parcel for batch in batches for parcel in batch["records"].to_pylist()]
         if shard < shards:
             partial = unpack(records, COUNTED_EVENT)
             events = count_events(partial["symbol"], partial["node"], partial["count"])
             merged = tree.with_shorter_contexts(events)
         else:
-            merged = _branches(records, tree).frequent(min_count)
+            merged = frequent_phrases(unpack(records, phrase_type(tree.max_depth)), min_count)
         yield _parcels([shard], [None], merged)
 
     partial = texts.mapInArrow(count_blocks, _PARCELS)
-    return partial.repartitionById(2 * shards, F.col("shard")).mapInArrow(merge_shard, _PARCELS)
+    return _by_shard(partial, "shard", in_pass).mapInArrow(merge_shard, _PARCELS)
 
 
 def _divergent_branches(
-    phrases: DataFrame, events: DataFrame, tree: ContextTree, shards: int, min_divergence: float
+    counts: DataFrame,
+    events: DataFrame,
+    tree: ContextTree,
+    shards: int,
+    min_divergence: float,
+    in_pass: range,
 ) -> DataFrame:
-    """Cut the branches to their states. Each shard asks, as a block, for the trunk's counts."""
-    shared_tree = _share(phrases.sparkSession, tree)
+    """Cut some branches to their states. Each shard asks, as a block, for the trunk's counts."""
+    shared_tree, offset = _share(counts.sparkSession, tree), F.col("shard") - in_pass.start
+    phrases = counts.where((F.col("shard") >= in_pass.start) & (offset % in_pass.step == 0))
     record = phrase_type(tree.max_depth)
 
     def ask(batches: Batches) -> Batches:
@@ -258,14 +306,32 @@ def _divergent_branches(
         *answers, records = parcels.sort_by("shard")["records"].to_pylist()
         own = unpack([records], record)
         asked, places = distinct_events(own["symbol"], own["node"])
-        ranks = _ranks(np.argsort(tree.shards(asked, shards), kind="stable"))
+        ranks = _ranks(sorted_with_order(tree.shards(asked, shards))[1])
         in_trunk = unpack(answers, _COUNT)["count"][ranks[places]] / tree.totals[own["node"]]
         states = Branches(own, tree.discount).divergent(in_trunk, min_divergence)
         yield _parcels([shard], [None], states)
 
     answers = _answered(phrases.mapInArrow(ask, _PARCELS), events, shards, counter)
     gathered = answers.union(phrases.withColumn("block", F.col("shard").cast("long")))
-    return gathered.repartitionById(shards, F.col("block").cast("int")).mapInArrow(choose, _PARCELS)
+    return _by_shard(gathered, "block", in_pass).mapInArrow(choose, _PARCELS)
+
+
+def _branch_filter(states: DataFrame, tree: ContextTree) -> np.ndarray:
+    """Set a bit for each state of the branches. A crowded filter only spares fewer questions."""
+    size = min(int(tree.branch_states.sum()) * FILTER_BITS_PER_STATE // 64 + 1, MAX_FILTER_WORDS)
+    record, discount = phrase_type(tree.max_depth), tree.discount
+
+    def mark(batches: Batches) -> Batches:
+        for parcel in (parcel for batch in batches for parcel in batch["records"].to_pylist()):
+            for contexts in Branches(unpack([parcel], record), discount).contexts():
+                slots, bits = filter_bits(contexts, size)
+                yield pa.record_batch({"slot": slots.astype(np.int32), "bits": bits.view(np.int64)})
+
+    marks = states.mapInArrow(mark, "slot int, bits long")
+    found = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    return words.view(np.uint64)
 
 
 def _tallies(tree: ContextTree, parcel: bytes) -> list[np.ndarray]:
@@ -324,8 +390,9 @@ def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: in
         yield parcels
         phrase[at] = ranks[places] + 1
 
-    order = np.argsort(event * len(block) + text)
-    columns = [np.diff(event[order], prepend=0), text[order], phrase[order]]
+    text_bits = len(block).bit_length()
+    pairs, order = sorted_with_order(event << text_bits | text)
+    columns = [np.diff(pairs >> text_bits, prepend=0), pairs & (2**text_bits - 1), phrase[order]]
     layout = np.rec.fromarrays(columns, dtype=_LAYOUT)
     carrier = sum(divmod(number, 2**32)) % shards
     yield _parcels([carrier], [number], layout, keys=block["key"].to_pylist())
@@ -424,9 +491,8 @@ def _event_parcels(
     events: np.ndarray, block: int | None, tree: ContextTree, shards: int
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """Parcels to the shards of the trunk, and each event's place in them."""
-    homes = tree.shards(events, shards)
-    order = np.argsort(homes, kind="stable")
-    return _parcels_by_shard(events.take(order), homes[order], block), _ranks(order)
+    homes, order = sorted_with_order(tree.shards(events, shards))
+    return _parcels_by_shard(events.take(order), homes, block), _ranks(order)
 
 
 def _phrase_parcels(
@@ -434,7 +500,7 @@ def _phrase_parcels(
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """Parcels to the shards of the branches, and each phrase's place in them."""
     homes = shards + branch_shards(phrases, shards)
-    order = np.argsort(homes * len(tree.depths) + phrases["node"], kind="stable")
+    _, order = sorted_with_order(homes * len(tree.depths) + phrases["node"])
     return _parcels_by_shard(phrases.take(order), homes[order], block), _ranks(order)
 
 

@@ -2,9 +2,10 @@
 
 Each field stores only the values that differ from the one before, split into planes of their
 first, second, … bytes. Sorted keys then cost nothing to repeat, and small numbers one byte.
+Large 64-bit values, such as hashes, are stored apart, where they do not dilute the small ones.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import zstandard
@@ -12,6 +13,7 @@ import zstandard
 _COUNT_BYTES = 4
 # From this size on, a plane is worth the code table of a compressed block of its own.
 _OWN_BLOCK_BYTES = 256
+_SMALL_BYTES = 3
 
 
 def pack(records: np.ndarray, firsts: Sequence[int]) -> list[bytes]:
@@ -20,11 +22,7 @@ def pack(records: np.ndarray, firsts: Sequence[int]) -> list[bytes]:
     for stretch in np.split(np.asarray(records), firsts[1:]):
         stream, pieces = compressor.compressobj(), [len(stretch).to_bytes(_COUNT_BYTES)]
         for name in records.dtype.names:
-            values = stretch[name]
-            changes = np.ones(len(values), bool)
-            changes[1:] = values[1:] != values[:-1]
-            planes = values[changes].view(np.uint8).reshape(-1, values.itemsize).T
-            for plane in (np.packbits(changes), *planes):
+            for plane in _planes(stretch[name]):
                 pieces.append(stream.compress(plane.tobytes()))
                 if len(plane) >= _OWN_BLOCK_BYTES:
                     pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -43,12 +41,48 @@ def unpack(packed: Iterable[bytes], record: np.dtype) -> np.ndarray:
     for value in packed:
         stretch = np.empty(record_count(value), record)
         content = decompressor.decompressobj().decompress(value[_COUNT_BYTES:])
-        rest, flag_bytes = np.frombuffer(content, np.uint8), (len(stretch) + 7) // 8
+        rest = np.frombuffer(content, np.uint8)
         for name in record.names:
-            changes = np.unpackbits(rest[:flag_bytes], count=len(stretch))
-            shape = record[name].itemsize, np.count_nonzero(changes)
-            end = flag_bytes + shape[0] * shape[1]
-            values = rest[flag_bytes:end].reshape(shape).T.ravel().view(record[name])
-            stretch[name], rest = values[changes.cumsum(dtype=np.intp) - 1], rest[end:]
+            stretch[name], rest = _field(rest, len(stretch), record[name])
         stretches.append(stretch)
-    return np.concatenate(stretches)
+    return np.concatenate([stretch.view(np.uint8) for stretch in stretches]).view(record)
+
+
+def _planes(values: np.ndarray) -> Iterator[np.ndarray]:
+    changes = np.ones(len(values), bool)
+    changes[1:] = values[1:] != values[:-1]
+    yield np.packbits(changes)
+    values, width = values.compress(changes), values.itemsize
+    if width == 8:
+        large = values.view(np.uint64) >= 256**_SMALL_BYTES
+        yield np.packbits(large)
+        yield values.compress(large).view(np.uint8)
+        values, width = values.compress(~large), _SMALL_BYTES
+    yield from values.view(np.uint8).reshape(-1, values.itemsize).T[:width]
+
+
+def _field(content: np.ndarray, size: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values whose :func:`_planes` begin ``content``, and the rest of it."""
+    changes, rest = _flags(content, size)
+    count = np.count_nonzero(changes)
+    if kind.itemsize == 8:
+        large, rest = _flags(rest, count)
+        large_at, small_at = np.flatnonzero(large), np.flatnonzero(~large)
+        values, end = np.empty(count, kind), 8 * len(large_at)
+        values[large_at] = rest[:end].view(kind)
+        values[small_at], rest = _joined(rest[end:], len(small_at), _SMALL_BYTES, kind)
+    else:
+        values, rest = _joined(rest, count, kind.itemsize, kind)
+    return values[changes.cumsum(dtype=np.intp) - 1], rest
+
+
+def _flags(content: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    end = (count + 7) // 8
+    return np.unpackbits(content[:end], count=count).view(bool), content[end:]
+
+
+def _joined(content: np.ndarray, count: int, width: int, kind: np.dtype) -> tuple[np.ndarray, ...]:
+    values = np.zeros(count * kind.itemsize, np.uint8)
+    for place, plane in enumerate(content[: width * count].reshape(width, count)):
+        values[place :: kind.itemsize] = plane
+    return values.view(kind), content[width * count :]

@@ -40,11 +40,32 @@ def contexts_of(tokens: Sequences, max_depth: int) -> Iterator[tuple[np.ndarray,
         yield at, hashes, parents
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and the stable order of their rows.
+
+    Where row numbers fit into the keys' spare bits, a plain sort does this several times faster.
+    """
+    row_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + row_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    numbered = np.left_shift(keys, row_bits, dtype=np.int64)
+    numbered |= np.arange(len(keys))
+    numbered.sort()
+    return numbered >> row_bits, numbered & (2**row_bits - 1)
+
+
 def distinct_events(symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct events, grouped by symbol, and the place of each given event among them."""
     codes, vocabulary = pd.factorize(symbols, sort=True)
-    keys, places = np.unique(codes << 32 | nodes, return_inverse=True)
-    return np.rec.fromarrays([vocabulary[keys >> 32], keys & 0xFFFFFFFF], dtype=EVENT), places
+    node_bits = int(nodes.max(initial=0)).bit_length()
+    keys, order = sorted_with_order(codes << node_bits | nodes)
+    is_first, places = np.ones(len(keys), bool), np.empty_like(order)
+    is_first[1:] = keys[1:] != keys[:-1]
+    places[order] = np.cumsum(is_first) - 1
+    keys = keys.compress(is_first)
+    columns = [vocabulary[keys >> node_bits], keys & (2**node_bits - 1)]
+    return np.rec.fromarrays(columns, dtype=EVENT), places
 
 
 def count_events(symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
@@ -82,6 +103,7 @@ class ContextTree:
         successors: How many distinct symbols followed it, once counted.
         retained: Whether it is a state of the model, once tested.
         branch_states: How many states lie in the branches that start from it, once tested.
+        branch_filter: Not per node: words of bits, in which each of those states has set one.
     """
 
     contexts: np.ndarray
@@ -93,6 +115,7 @@ class ContextTree:
     successors: np.ndarray | None = None
     retained: np.ndarray | None = None
     branch_states: np.ndarray | None = None
+    branch_filter: np.ndarray | None = None
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -110,12 +133,15 @@ class ContextTree:
 
     def states(self, tokens: Sequences) -> np.ndarray:
         """For each token, the longest suffix of its history that is a (retained) node."""
-        states = np.full(len(tokens.values), ROOT)
-        for at, hashes, parents in contexts_of(tokens, self.depths.max()):
-            growing = self.contexts[states[at]] == parents
-            at, nodes = at[growing], self._index.get_indexer(hashes[growing])
-            found = (nodes > ROOT) & (self.retained is None or self.retained[nodes])
+        states, positions = np.full(len(tokens.values), ROOT), tokens.positions
+        at, hashes = np.arange(len(states)), np.zeros(len(states), np.uint64)
+        for depth in range(1, self.depths.max() + 1):
+            hashes = extend_hashes(hashes, tokens.values[at - depth])
+            nodes = self._index.get_indexer(hashes)
+            found = np.flatnonzero((nodes > ROOT) & (self.retained is None or self.retained[nodes]))
             states[at[found]] = nodes[found]
+            growing = found[positions[at[found]] >= depth]
+            at, hashes = at[growing], hashes[growing]
         return states
 
     def symbols(self, tokens: Sequences) -> Sequences:

@@ -2,18 +2,24 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from studiolake.llm import language_model
+from studiolake.llm.branches import phrases_of
 from studiolake.llm.language_model import score_texts, train_suffix_tree
 from studiolake.llm.packing import pack, unpack
 from studiolake.llm.queries import suffix_tree_scores
+from studiolake.llm.suffix_tree import tokenise
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, words_of
 
@@ -108,6 +114,31 @@ def test_a_small_source_keeps_its_states_beside_a_large_one(table):
     assert too_rare.score < -10
 
 
+def test_no_pass_leaves_its_shuffle_on_disk(table):
+    def shuffle_files() -> set[Path]:
+        local = Path(SparkFiles.getRootDirectory()).parents[1]
+        return set(local.glob("blockmgr-*/*/shuffle_*.data"))
+
+    rng = random.Random(4)
+    documents = table(enumerate(chain(rng, 80) for _ in range(100)))
+    shuffled = documents.repartition(2)
+    shuffled.collect()
+    before = shuffle_files()
+    scores = score_texts(documents, train_suffix_tree(documents))
+    assert before and len(scores.collect()) == 100
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
+def test_branches_are_seldom_asked_about_contexts_that_are_no_states(table):
+    model = train_suffix_tree(table(enumerate(["a b c"] * 20)), trunk_share=1.0)
+    tokens = tokenise(pa.array([" ".join(f"w{number}" for number in range(1000))]))
+    asked, _ = phrases_of(model.tree.symbols(tokens), model.tree.states(tokens), model.tree)
+    assert model.tree.branch_states.sum() > 0 and len(asked) < 200
+
+
 def test_independent_words_give_no_states(table):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcdefgh", k=20_000)) for _ in range(3)]
