@@ -10,7 +10,7 @@ from studiolake.operators.lookups import rows_matching
 from studiolake.plans.star import Star
 from studiolake.policy import DEFAULT, Policy
 from studiolake.session import side_by_side
-from studiolake.sources.folders import checkpoint, shared_folder
+from studiolake.sources.folders import Folder, checkpoint, shared_folder
 from studiolake.sources.operational import Sources
 from studiolake.sources.store import Batch, TableStore
 from studiolake.sources.warehouse import announce_load, load_note
@@ -44,19 +44,11 @@ def merge_booking_delivery(
 
     with shared_folder(store.spark).scratch("delivery") as scratch:
         new = delivery.settled(DELIVERED_TABLES, scratch)
-        ids = union_all(new[table].select("booking_id") for table in DELIVERED_TABLES)
-        touched = scratch.keep("touched", ids.distinct())
-
-        def receive_and_recall(table: str) -> DataFrame:
-            store.append(f"received_{table}", new[table], batch)
-            received = store.read_matching(f"received_{table}", touched, "booking_id")
-            return scratch.keep(f"all_{table}", received)
-
-        history = side_by_side(store.spark, receive_and_recall, DELIVERED_TABLES)
+        history = _receive(store, new, batch, scratch)
         schedules = rows_matching(delivery["schedules"], history["bookings"], "schedule_id")
         affected = new.replacing(schedules=scratch.keep("schedules", schedules), **history)
         facts, note = Star(affected, policy).fact_bookings, load_note(policy, ["late_cancel_hours"])
-        store.upsert("fact_bookings", facts, ["booking_id"], batch, note)
+        store.upsert("fact_bookings", facts, ["booking_id"], batch, note, history["bookings"])
     announce_load(store)
 
 
@@ -98,3 +90,25 @@ def merge_member_dimension(
         .join(changes.select("member_id", "change_type"), "member_id", "left")
         .fillna({"change_type": "unchanged"})
     )
+
+
+def _receive(
+    store: TableStore, new: Sources, batch: Batch, scratch: Folder
+) -> dict[str, DataFrame]:
+    """Store a delivery's rows, and give all that was ever received for the bookings it touches."""
+    is_first = not any(store.exists(f"received_{table}") for table in DELIVERED_TABLES)
+
+    def append(table: str) -> None:
+        store.append(f"received_{table}", new[table], batch, settled=True)
+
+    side_by_side(store.spark, append, DELIVERED_TABLES)
+    if is_first:
+        return {table: new[table].where(F.isnotnull("booking_id")) for table in DELIVERED_TABLES}
+    ids = union_all(new[table].select("booking_id") for table in DELIVERED_TABLES)
+    touched = scratch.keep("touched", ids.distinct())
+
+    def recall(table: str) -> DataFrame:
+        received = store.read_matching(f"received_{table}", touched, "booking_id")
+        return scratch.keep(f"all_{table}", received)
+
+    return side_by_side(store.spark, recall, DELIVERED_TABLES)

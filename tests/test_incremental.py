@@ -92,6 +92,13 @@ def test_one_old_booking_in_a_delivery_opens_no_range_in_between(spark, gym, sto
     assert_same_rows(statuses, [("attended", 1), ("no_show", 1000)])
 
 
+def test_a_first_delivery_is_neither_copied_nor_read_back(spark, awkward, store, monkeypatch):
+    monkeypatch.setattr(store_module, "checkpoint", stop)
+    monkeypatch.setattr(store, "read_matching", stop)
+    merge_booking_delivery(store, "all", Sources.from_files(spark, awkward))
+    assert_matches_sql(store.read("fact_bookings"), plain_sql.statement("fact_bookings"), awkward)
+
+
 def test_deliveries_are_not_merged_into_facts_without_history(spark, small_gym, store):
     store.replace("fact_bookings", spark.range(1))
     with pytest.raises(ValueError, match="no history"):

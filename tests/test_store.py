@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from studiolake.operators import lookups
 from studiolake.session import report_frame
 from studiolake.sources import store as store_module
 from studiolake.sources.schemas import SchemaError
@@ -94,6 +95,21 @@ def test_a_change_reads_and_rewrites_only_the_ranges_that_it_touches(store, pair
     assert store.count("pairs") == 1001
 
 
+def test_keys_too_many_to_broadcast_are_matched_exactly(store, pairs, small_ranges, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_FILE_ROWS", 1)
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_KEYS", 4)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 4)
+    old = {key: "old" for key in [None, *range(600)]}
+    new = {key: "new" for key in [None, *range(0, 700, 10)]}
+    store.upsert("pairs", pairs(*old.items()), ["key"])
+    doubtful, others = lookups.split_by_keys(store.read("pairs"), pairs(*new.items()), "key")
+    assert len(new) < doubtful.count() < others.count()
+    matching = store.read_matching("pairs", pairs(*new.items()), "key")
+    assert_same_rows(matching, [(key, "old") for key in range(0, 600, 10)])
+    store.upsert("pairs", pairs(*new.items()), ["key"])
+    assert_same_rows(store.read("pairs"), list((old | new).items()))
+
+
 def test_an_empty_or_replayed_upsert_changes_no_row(store, pairs):
     store.upsert("pairs", pairs(), ["key"], Batch("feed", 0))
     assert store.read("pairs").dtypes == pairs().dtypes and store.count("pairs") == 0
