@@ -86,9 +86,7 @@ def check_table(table: str, frame: DataFrame) -> DataFrame:
     suite = SUITES[table]
     offences = _offences(table, frame.columns)
     checks = [UNIQUE_KEY, *offences]
-    totals = _violations_per_key(frame, suite.key, offences).agg(
-        *[zero_if_null(F.sum(name)).alias(name) for name in ["table_rows", *checks]]
-    )
+    totals = _violation_totals(frame, suite.key, offences)
     if suite.calendar:
         totals = totals.withColumn(DATE_GAPS, _calendar_faults(frame, suite.calendar).scalar())
         checks.append(DATE_GAPS)
@@ -134,12 +132,34 @@ def _offences(table: str, columns: Collection[str]) -> dict[str, str]:
     return offences | dict(suite.offences)
 
 
+def _violation_totals(
+    frame: DataFrame, key: Collection[str], offences: Mapping[str, str]
+) -> DataFrame:
+    """One row with ``table_rows`` and each check's violations.
+
+    There are as many groups as keys, so each holds just one count. A row that offends is counted
+    once more without its key, under a mask of its ``faults``.
+    """
+    bits = {name: 1 << place for place, name in enumerate(offences)}
+    mask = sum((F.when(F.expr(offences[n]), b).otherwise(0) for n, b in bits.items()), F.lit(0))
+    faults, rows = F.col("faults"), F.col("rows")
+    masks = F.when(faults == 0, F.array(faults)).otherwise(F.array(F.lit(0), faults))
+    groups = (
+        frame.select(*key, copies_of(frame).alias("rows"), mask.alias("faults"))
+        .withColumn("faults", F.explode(masks))
+        .groupBy("faults", *[F.when(faults == 0, F.col(name)).alias(name) for name in key])
+        .agg(*sums("rows"))
+    )
+    counted = {"table_rows": F.when(faults == 0, rows), UNIQUE_KEY: F.when(faults == 0, rows - 1)}
+    counted |= {name: F.when(faults.bitwiseAND(bit) != 0, rows) for name, bit in bits.items()}
+    return groups.agg(*[zero_if_null(F.sum(count)).alias(name) for name, count in counted.items()])
+
+
 def _violations_per_key(
     frame: DataFrame, key: Collection[str], offences: Mapping[str, str]
 ) -> DataFrame:
     copies = copies_of(frame)
     return frame.groupBy(*key).agg(
-        F.sum(copies).alias("table_rows"),
         (F.sum(copies) - 1).alias(UNIQUE_KEY),
         *[
             F.sum(F.when(F.expr(offence), copies).otherwise(0)).alias(name)

@@ -25,6 +25,13 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Rows of ids and times take 10 to 20 times as much room in a hash table as in a file or a shuffle,
+# so tasks of Spark's usual size would hold gigabytes.
+TASK_SIZE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -6,7 +6,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from studiolake.policy import Policy
-from studiolake.session import RUNTIME_SETTINGS, apply_defaults, side_by_side
+from studiolake.session import RUNTIME_SETTINGS, TASK_SIZE_SETTINGS, apply_defaults, side_by_side
 from studiolake.sources.database import Database
 from studiolake.sources.files import read_conformed
 from studiolake.sources.folders import Folder
@@ -24,7 +24,7 @@ class Sources:
     def __init__(
         self, spark: SparkSession, open_table: Callable[[str], DataFrame], live: bool = False
     ):
-        apply_defaults(spark, RUNTIME_SETTINGS)
+        apply_defaults(spark, RUNTIME_SETTINGS | TASK_SIZE_SETTINGS)
         self.spark = spark
         self._live = live
         self._open_table = open_table
