@@ -104,18 +104,32 @@ def reengagement(
 def reminders(
     bookings: DataFrame, schedules: DataFrame, cancellations: DataFrame, hours_before: Sequence[int]
 ) -> DataFrame:
-    """One reminder per member, session and lead time at which they hold an open booking."""
-    send_at = F.col("send_at")
-    is_open = (F.col("booked_at") <= send_at) & ~(F.col("cancelled_at") <= send_at).eqNullSafe(True)
+    """One reminder per member, session and lead time at which they hold an open booking.
+
+    All lead times are counted in one group per member and session, and get their rows afterwards.
+    """
+    lead_times = sorted(set(hours_before))
+
+    def is_open(hours: int) -> Column:
+        at = plus_hours("scheduled_at", -hours)
+        return (F.col("booked_at") <= at) & ~(F.col("cancelled_at") <= at).eqNullSafe(True)
+
+    counts = F.array(*[F.count_if(is_open(hours)) for hours in lead_times]).cast("array<bigint>")
     return (
         dated_bookings(bookings)
         .join(first_cancellations(cancellations), "booking_id", "left")
         .join(schedules.where(takes_place("status")), "schedule_id")
-        .withColumn("hours_before", F.explode(F.lit(sorted(set(hours_before)))))
-        .withColumn("send_at", plus_hours("scheduled_at", -F.col("hours_before")))
-        .where(is_open)
-        .groupBy("member_id", "schedule_id", "hours_before", "send_at")
-        .agg(F.count("*").alias("open_bookings"))
+        .groupBy("member_id", "schedule_id", "scheduled_at")
+        .agg(counts.alias("counts"))
+        .select("*", F.posexplode(F.lit(lead_times)).alias("place", "hours_before"))
+        .select(
+            "member_id",
+            "schedule_id",
+            "hours_before",
+            plus_hours("scheduled_at", -F.col("hours_before")).alias("send_at"),
+            F.get("counts", "place").alias("open_bookings"),
+        )
+        .where(F.col("open_bookings") > 0)
     )
 
 

@@ -99,6 +99,11 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_gym, plan_of):
     assert len(re.findall(r"row_number\(\), 2, Partial", plan)) == 2
 
 
+def test_reminders_are_counted_before_they_get_a_row_per_lead_time(spark, small_gym, plan_of):
+    from_the_top = plan_of(REPORTS["class_reminders"](spark, small_gym))
+    assert from_the_top.index("Generate") < from_the_top.index("HashAggregate")
+
+
 def test_both_branches_of_the_fact_table_share_one_tally(spark, awkward, plan_of):
     facts = REPORTS["fact_bookings"](spark, awkward)
     facts.collect()
