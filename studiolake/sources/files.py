@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from studiolake.functions.shapes import union_all
 from studiolake.session import report_frame, task_count
+from studiolake.sources.folders import Folder
 from studiolake.sources.schemas import Schema, SchemaError, conform, ddl
+from studiolake.sources.sizing import fit_shuffles
 
 FOOTER_READERS = 64
 # Up to this many footers are read sooner than a job could start.
@@ -32,6 +34,7 @@ def read_conformed(
 
     Spark would judge all files by one of them, and read a column that a file lacks as null. Here
     files with equal columns are conformed together, so a default fills only the files without it.
+    The session's shuffles are fitted to the table's size.
 
     Raises:
         SchemaError: There is no file, or a file lacks a column that has no default.
@@ -45,6 +48,9 @@ def read_conformed(
     groups = _files_by_columns(spark, as_declared.inputFiles())
     if not groups:
         raise SchemaError(f"table {table} is missing: no data at {path}")
+    location = Folder(spark, path)
+    if location.has(""):
+        fit_shuffles(spark, location.size(""))
     declared = ",".join(f"{name} {kind.upper()}" for name, kind in schema.items())
     if list(groups) == [declared]:
         return as_declared
