@@ -9,11 +9,13 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
-from studiolake.llm.suffix_tree import ContextTree
-from studiolake.llm.words import Sequences, extend_hashes, scramble
+from studiolake.llm.hash_index import HashIndex, dealt, extended
+from studiolake.llm.packing import Records
+from studiolake.llm.suffix_tree import ContextTree, sorted_with_order
+from studiolake.llm.words import Sequences
 
+# Being zero, it is what remains of a word that is multiplied by False.
 _NO_WORD = 0
 
 # A symbol's probability is ``own`` plus ``weight`` times its probability after the trunk node.
@@ -28,7 +30,7 @@ def phrase_type(max_depth: int) -> np.dtype:
 
 def phrases_of(
     tokens: Sequences, nodes: np.ndarray, tree: ContextTree, shards: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, Records]:
     """The tokens whose history may lead from their trunk node into a branch, and their phrases.
 
     ``shards`` tells for each shard of the branches whether its phrases are wanted.
@@ -42,17 +44,18 @@ def phrases_of(
     older = np.minimum(tokens.positions + 1, tree.max_depth) - depths
     forks = tree.branch_states is None or tree.branch_states[nodes] > 0
     at = np.flatnonzero((older > 0) & forks)
-    starts = _extended(nodes[at].astype(np.uint64), tokens.values[at - depths[at] - 1])
+    starts = extended(nodes[at], tokens.values[at - depths[at] - 1])
     wanted = np.ones(len(at), bool) if tree.branch_filter is None else may_be_state(at, starts)
     if shards is not None:
-        wanted &= shards[(starts % np.uint64(len(shards))).view(np.int64)]
+        wanted &= shards[dealt(starts, len(shards))]
     at = at.compress(wanted)
-    phrases = np.zeros(len(at), phrase_type(tree.max_depth))
-    phrases["node"], phrases["symbol"], phrases["count"] = nodes[at], tokens.values[at], 1
     older, latest = older[at], at - depths[at] - 1
-    for level, word in enumerate(_words(phrases)):
-        rows = np.flatnonzero(older > level)
-        phrases[word][rows] = tokens.values[latest[rows] - level]
+    words = [
+        tokens.values.take(latest - level, mode="wrap") * (older > level)
+        for level in range(tree.max_depth)
+    ]
+    columns = [nodes[at], *words, tokens.values[at], np.ones(len(at), np.int64)]
+    phrases = Records(columns, phrase_type(tree.max_depth))
     if tree.branch_filter is None:
         return at, phrases
     rows, phrases = _cut_while(phrases, may_be_state)
@@ -65,64 +68,72 @@ def filter_bits(contexts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return slots.view(np.int64), np.uint64(1) << (contexts & np.uint64(63))
 
 
-def frequent_phrases(phrases: np.ndarray, min_count: int) -> np.ndarray:
+def frequent_phrases(phrases: Records, min_count: int) -> Records:
     """A shard's phrases, cut to the contexts that occurred at least ``min_count`` times."""
 
     def is_frequent(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        nodes, _ = pd.factorize(hashes)
-        return (np.bincount(nodes, phrases["count"][rows]) >= min_count)[nodes]
+        nodes = HashIndex(hashes).codes
+        return (np.bincount(nodes, phrases["count"].take(rows)) >= min_count).take(nodes)
 
-    return count_phrases(_cut_while(phrases, is_frequent)[1])[0]
+    return count_phrases(_cut_while(phrases, is_frequent)[1])
 
 
-def count_phrases(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct phrases with their counts added up, and the place of each given one."""
-    hashes = phrases["node"].astype(np.uint64)
+def phrase_index(phrases: Records) -> HashIndex:
+    """An index in which phrases that differ only in their counts have one code."""
+    hashes = phrases["node"]
     for name in (*_words(phrases), "symbol"):
-        hashes = _extended(hashes, phrases[name])
-    places, keys = pd.factorize(hashes)
-    distinct = phrases.take(_by_code(places, np.arange(len(places)), len(keys)))
-    distinct["count"] = np.bincount(places, phrases["count"], len(keys))
-    return distinct, places
+        hashes = extended(hashes, phrases[name])
+    return HashIndex(hashes)
+
 
+def count_phrases(phrases: Records) -> Records:
+    """The distinct phrases with their counts added up. Those of a branch pack well together."""
+    index = phrase_index(phrases)
+    _, order = sorted_with_order(dealt(_starts(phrases).take(index.rows), 2**32))
+    distinct = phrases.take(index.rows.take(order))
+    distinct["count"] = index.totals(phrases["count"]).take(order)
+    return distinct
 
-def branch_shards(phrases: np.ndarray, count: int) -> np.ndarray:
+
+def branch_shards(phrases: Records, count: int) -> np.ndarray:
     """Where each phrase's branch is kept."""
-    starts = _extended(phrases["node"].astype(np.uint64), phrases["word0"])
-    return (starts % np.uint64(count)).astype(np.int64)
+    return dealt(_starts(phrases), count)
 
 
 class _Level:
-    """The counts at one level. Phrase ``rows[i]`` has context ``nodes[i]``, event ``places[i]``."""
+    """The counts at one level, by the codes of the contexts and events of the phrases ``rows``."""
 
-    def __init__(self, phrases: np.ndarray, rows: np.ndarray, hashes: np.ndarray):
+    def __init__(self, phrases: Records, rows: np.ndarray, hashes: np.ndarray):
         self.rows = rows
-        self.nodes, contexts = pd.factorize(hashes)
-        self.places, events = pd.factorize(_extended(hashes, phrases["symbol"][rows]))
-        self.contexts, self.events = pd.Index(contexts), pd.Index(events)
-        self.totals = np.bincount(self.nodes, phrases["count"][rows])
-        self.counts = np.bincount(self.places, phrases["count"][rows])
-        self.successors = np.bincount(_by_code(self.places, self.nodes, len(events)))
+        self.events = HashIndex(extended(hashes, phrases["symbol"].take(rows)))
+        self.counts = self.events.totals(phrases["count"].take(rows))
+        self.contexts = HashIndex(hashes.take(self.events.rows))
+        self.totals, self.successors = self.contexts.totals(self.counts), self.contexts.totals()
+
+    @cached_property
+    def nodes(self) -> np.ndarray:
+        """The context of each of the phrases."""
+        return self.contexts.codes.take(self.events.codes)
 
 
 class Branches:
     """The branches of one shard, with the same arithmetic as :class:`ContextTree`."""
 
-    def __init__(self, phrases: np.ndarray, discount: float):
+    def __init__(self, phrases: Records, discount: float):
         self._phrases, self._discount = phrases, discount
 
     @cached_property
     def _levels(self) -> list[_Level]:
         return [_Level(self._phrases, *contexts) for contexts in _contexts(self._phrases)]
 
-    def divergent(self, in_trunk: np.ndarray, min_divergence: float) -> np.ndarray:
+    def divergent(self, in_trunk: np.ndarray, min_divergence: float) -> Records:
         """The phrases, cut to the contexts that differ enough from their parents.
 
         ``in_trunk`` is, for each phrase, its symbol's share of all that followed its trunk node.
         """
         shares, wanted = in_trunk.copy(), []
         for level in self._levels:
-            counts, totals = level.counts[level.places], level.totals[level.nodes]
+            counts, totals = level.counts[level.events.codes], level.totals[level.nodes]
             in_parent = shares[level.rows]
             spare = self._discount * level.successors[level.nodes]
             own = np.maximum(counts - 1 - self._discount, 0)
@@ -136,80 +147,72 @@ class Branches:
         """For each trunk node, the number of contexts in its branches."""
         sizes = np.zeros(trunk_size, np.int64)
         for rows, hashes in _contexts(self._phrases):
-            nodes, contexts = pd.factorize(hashes)
-            forks = _by_code(nodes, self._phrases["node"][rows], len(contexts))
+            forks = self._phrases["node"][rows[HashIndex(hashes).rows]]
             sizes += np.bincount(forks, minlength=trunk_size)
         return sizes
 
     def contexts(self) -> list[np.ndarray]:
         """For each level, the hashes of its contexts."""
-        return [pd.unique(hashes) for _, hashes in _contexts(self._phrases)]
+        return [HashIndex(hashes).keys for _, hashes in _contexts(self._phrases)]
 
-    def refinements(self, asked: np.ndarray) -> np.ndarray:
+    def refinements(self, asked: Records) -> Records:
         """What the contexts kept here make of each asked phrase's probability."""
         own, weight = np.zeros(len(asked)), np.ones(len(asked))
         for level, (rows, hashes) in zip(self._levels, _contexts(asked), strict=True):
-            nodes = level.contexts.get_indexer(hashes)
-            rows, hashes, nodes = (values[nodes >= 0] for values in (rows, hashes, nodes))
-            places = level.events.get_indexer(_extended(hashes, asked["symbol"][rows]))
-            counts, totals = np.where(places >= 0, level.counts[places], 0), level.totals[nodes]
+            nodes = level.contexts.find(hashes)
+            known = np.flatnonzero(nodes >= 0)
+            rows, hashes, nodes = (values.take(known) for values in (rows, hashes, nodes))
+            places = level.events.find(extended(hashes, asked["symbol"].take(rows)))
+            counts, totals = level.counts[places] * (places >= 0), level.totals[nodes]
             spare = self._discount * level.successors[nodes]
             own[rows] = (np.maximum(counts - self._discount, 0) + spare * own[rows]) / totals
             weight[rows] *= spare / totals
-        return np.rec.fromarrays([own, weight], dtype=REFINEMENT)
+        return Records([own, weight], REFINEMENT)
 
-    def _cut_to(self, wanted: Sequence[np.ndarray]) -> np.ndarray:
+    def _cut_to(self, wanted: Sequence[np.ndarray]) -> Records:
         """Keep each level's wanted contexts and their suffixes, with all their counts."""
-        phrases, kept = self._phrases.copy(), np.zeros(len(self._phrases), bool)
-        levels = zip(_words(phrases), self._levels, wanted, strict=True)
-        for word, level, stays in reversed(list(levels)):
-            stays[level.nodes[kept[level.rows]]] = True
-            kept[level.rows] = stays[level.nodes]
-            phrases[word][~kept] = _NO_WORD
-        return count_phrases(phrases.compress(kept))[0]
-
+        lengths = np.zeros(len(self._phrases), np.int32)
+        for level, stays in reversed(list(zip(self._levels, wanted, strict=True))):
+            stays[level.nodes[lengths[level.rows] > 0]] = True
+            lengths[level.rows] += stays[level.nodes]
+        return count_phrases(_cut(self._phrases, lengths)[1])
 
-def _cut_while(phrases: np.ndarray, passes: Callable) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each phrase before its first context that fails ``passes(rows, hashes)``.
 
-    Returns the rows that keep a word, and their phrases.
-    """
-    rows, hashes = np.arange(len(phrases)), phrases["node"].astype(np.uint64)
+def _cut_while(phrases: Records, passes: Callable) -> tuple[np.ndarray, Records]:
+    """Cut each phrase before its first context that fails ``passes(rows, hashes)``."""
     lengths = np.zeros(len(phrases), np.int32)
-    for word in _words(phrases):
-        words = phrases[word][rows]
-        hashes = _extended(hashes, words)
-        passed = np.flatnonzero((words != _NO_WORD) & passes(rows, hashes))
-        rows, hashes = rows[passed], hashes[passed]
-        lengths[rows] += 1
-    rows = np.flatnonzero(lengths)
-    cut, lengths = phrases.take(rows), lengths[rows]
+    for length, (rows, _) in enumerate(_contexts(phrases, passes), 1):
+        lengths[rows] = length
+    return _cut(phrases, lengths)
+
+
+def _cut(phrases: Records, lengths: np.ndarray) -> tuple[np.ndarray, Records]:
+    """The rows that keep a word when cut to ``lengths`` words, and their phrases."""
+    rows = np.flatnonzero(lengths > 0)
+    cut, lengths = phrases.take(rows), lengths.take(rows)
     for level, word in enumerate(_words(cut)):
-        cut[word] = np.where(lengths > level, cut[word], _NO_WORD)
+        cut[word] *= lengths > level
     return rows, cut
 
 
-def _words(phrases: np.ndarray) -> tuple[str, ...]:
+def _words(phrases: Records) -> tuple[str, ...]:
     return phrases.dtype.names[1:-2]
 
 
-def _contexts(phrases: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level: the phrases that reach it, and the hashes of their contexts there."""
-    rows, hashes = np.arange(len(phrases)), phrases["node"].astype(np.uint64)
-    for word in _words(phrases):
-        words = phrases[word][rows]
-        longer = words != _NO_WORD
-        rows, hashes = rows[longer], _extended(hashes[longer], words[longer])
-        yield rows, hashes
-
+def _starts(phrases: Records) -> np.ndarray:
+    """The hash of each phrase's branch. A tree of depth 0 has no phrases, and no field of words."""
+    return extended(phrases["node"], phrases["word0"]) if len(phrases) else np.empty(0, np.uint64)
 
-def _extended(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """Nodes and frequent symbols are small numbers, so each step has to be scrambled."""
-    return scramble(extend_hashes(hashes + np.uint64(1), symbols))
 
-
-def _by_code(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """For each code, one of the values that come with it."""
-    chosen = np.empty(size, values.dtype)
-    chosen[codes] = values
-    return chosen
+def _contexts(phrases: Records, passes: Callable | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each level: the phrases that reach (and pass) it, and the hashes of their contexts."""
+    rows, hashes = np.arange(len(phrases)), _starts(phrases)
+    for level, word in enumerate(_words(phrases)):
+        if level > 0:
+            words = phrases[word].take(rows)
+            longer = np.flatnonzero(words != _NO_WORD)
+            rows, hashes = rows.take(longer), extended(hashes.take(longer), words.take(longer))
+        if passes is not None:
+            passed = np.flatnonzero(passes(rows, hashes))
+            rows, hashes = rows.take(passed), hashes.take(passed)
+        yield rows, hashes

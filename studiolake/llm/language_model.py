@@ -17,6 +17,7 @@ Training and scoring each take several passes, and a pass frees its shuffles bef
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +31,23 @@ from studiolake.llm.branches import (
     REFINEMENT,
     Branches,
     branch_shards,
-    count_phrases,
     filter_bits,
     frequent_phrases,
+    phrase_index,
     phrase_type,
     phrases_of,
 )
-from studiolake.llm.packing import pack, record_count, unpack
+from studiolake.llm.hash_index import run_bounds
+from studiolake.llm.packing import Records, pack, record_count, unpack
 from studiolake.llm.suffix_tree import (
     COUNTED_EVENT,
     EVENT,
     ROOT,
     ContextTree,
     EventCounts,
-    contexts_of,
     count_events,
     distinct_events,
+    frequent_contexts,
     sorted_with_order,
     tokenise,
 )
@@ -59,17 +61,18 @@ TRAINING_PASSES = 2
 SCORING_PASSES = 4
 FILTER_BITS_PER_STATE = 8
 MAX_FILTER_WORDS = 2**21
-_UNCOUNTED_BITS = 44
+# The arrays made from so much text stay in the processor's cache.
+_PIECE_BYTES = 2**19
 
 Batches = Iterator[pa.RecordBatch]
 # Gives one record for each record in some parcels of questions.
-Responder = Callable[[list[bytes]], np.ndarray]
+Responder = Callable[[list[bytes]], Records]
 
 # A parcel without a block holds a shard's counts. One with keys is a block's layout: for each
-# token, in the order of the block's events, whether the next event begins, its text, and the
-# number of its phrase from 1, or 0 if it has none.
+# token, whether it begins a text, the number of its event, and the number of its phrase from 1,
+# or 0 if it has none.
 _PARCELS = "shard int, block long, keys array<long>, records binary"
-_LAYOUT = np.dtype([("next_event", "?"), ("text", "<u4"), ("phrase", "<u4")])
+_LAYOUT = np.dtype([("begins_text", "?"), ("event", "<u4"), ("phrase", "<u4")])
 _COUNT = np.dtype([("count", "<i8")])
 _ANSWER = np.dtype([("log_probability", "<f4"), ("symbol_count", "<i8")])
 _SCORES = "key long, n_tokens long, n_known long, unigram_score double, score double"
@@ -171,7 +174,7 @@ def score_texts(
         # Sorted rows fall into the same blocks when a lost task is repeated.
         questions = some.sortWithinPartitions("key", "text").mapInArrow(ask, _PARCELS)
         answers = _answered(
-            questions, model.counts, 2 * shards, lambda *own: _scorer(*own, shared_tree(), shards)
+            questions, model.counts, shards, lambda *own: _scorer(*own, shared_tree(), shards)
         )
         by_block = answers.repartition(task_count(some.sparkSession), "block").groupBy("block")
         return by_block.applyInArrow(lambda own: _scores(own, shared_tree(), shards), _SCORES)
@@ -194,23 +197,16 @@ def _trunk(
 
     def report(batches: Batches) -> Batches:
         for block in blocks_of(batches, BLOCK_BYTES):
-            tokens = tokenise(block["text"])
+            tokens = Sequences(*map(np.concatenate, zip(*_pieces(block), strict=True)))
             size = len(tokens.values)
             yield pa.record_batch({"depth": [0], "context": [0], "parent": [0], "n": [size]})
-            for depth, (_, hashes, parents) in enumerate(contexts_of(tokens, max_depth), 1):
-                # A context is no more frequent than all that share the first bits of its hash.
-                prefixes = (hashes >> np.uint64(_UNCOUNTED_BITS)).view(np.int64)
-                likely = np.flatnonzero((np.bincount(prefixes) >= size * share / 2)[prefixes])
-                order = likely[np.argsort(hashes[likely])]
-                firsts = np.flatnonzero(np.diff(hashes[order], prepend=np.uint64(0)))
-                counts = np.diff(firsts, append=len(order))
-                frequent = counts >= size * share / 2
-                chosen = order[firsts[frequent]]
+            frequent = frequent_contexts(tokens, max_depth, size * share / 2)
+            for depth, (hashes, parents, counts) in enumerate(frequent, 1):
                 found = {
-                    "depth": np.full(len(chosen), depth),
-                    "context": hashes[chosen].view(np.int64),
-                    "parent": parents[chosen].view(np.int64),
-                    "n": counts[frequent],
+                    "depth": np.full(len(hashes), depth),
+                    "context": hashes.view(np.int64),
+                    "parent": parents.view(np.int64),
+                    "n": counts,
                 }
                 yield pa.record_batch(found)
 
@@ -247,14 +243,18 @@ def _count_successors(
     def count_blocks(batches: Batches) -> Batches:
         tree, wanted = shared_tree(), np.isin(np.arange(2 * shards), in_pass)
         for block in blocks_of(batches, BLOCK_BYTES):
-            tokens, nodes = _read(block, tree)
-            homes = tree.shards(np.rec.fromarrays([tokens.values, nodes], dtype=EVENT), shards)
-            if len(at := np.flatnonzero(wanted[homes])):
-                events = count_events(tokens.values[at], nodes[at], None)
+            events, phrases = [], []
+            for tokens, nodes in _read(block, tree):
+                own = Records([tokens.values, nodes], EVENT)
+                events.append(own.take(np.flatnonzero(wanted.take(tree.shards(own, shards)))))
+                phrases.append(phrases_of(tokens, nodes, tree, wanted[shards:])[1])
+            if len(events := Records.joined(events)):
+                events = count_events(events["symbol"], events["node"], None)
                 yield _event_parcels(events, None, tree, shards)[0]
-            _, phrases = phrases_of(tokens, nodes, tree, wanted[shards:])
-            if len(phrases):
-                yield _phrase_parcels(count_phrases(phrases)[0], None, tree, shards)[0]
+            if len(phrases := Records.joined(phrases)):
+                index = phrase_index(phrases)
+                phrases["count"][index.rows] = index.totals()
+                yield _phrase_parcels(phrases, index.rows, None, tree, shards)[0]
 
     def merge_shard(batches: Batches) -> Batches:
         tree, shard = shared_tree(), in_pass[TaskContext.get().partitionId()]
@@ -294,9 +294,9 @@ def _divergent_branches(
     def counter(_: int, records: list[bytes]) -> Responder:
         tree, shard = shared_tree(), EventCounts(unpack(records, COUNTED_EVENT))
 
-        def respond(parcels: list[bytes]) -> np.ndarray:
+        def respond(parcels: list[bytes]) -> Records:
             asked = unpack(parcels, EVENT)
-            return tree.count(shard, asked["symbol"], asked["node"]).astype(_COUNT)
+            return Records([tree.count(shard, asked["symbol"], asked["node"])], _COUNT)
 
         return respond
 
@@ -364,10 +364,16 @@ def _sum_by_node(counts: DataFrame, tree: ContextTree, measure: Callable, names:
     return sums
 
 
-def _read(block: pa.RecordBatch, tree: ContextTree) -> tuple[Sequences, np.ndarray]:
-    """A block's symbols, and the trunk node before each."""
-    tokens = tokenise(block["text"])
-    return tree.symbols(tokens), tree.states(tokens)
+def _pieces(block: pa.RecordBatch) -> Iterator[Sequences]:
+    """A block's tokens, a few texts at a time."""
+    return (tokenise(piece["text"]) for piece in blocks_of([block], _PIECE_BYTES))
+
+
+def _read(block: pa.RecordBatch, tree: ContextTree) -> Iterator[tuple[Sequences, np.ndarray]]:
+    """For each piece of a block: its symbols, and the trunk node before each."""
+    for tokens in _pieces(block):
+        symbols = tree.symbols(tokens)
+        yield symbols, tree.states(tokens, symbols)
 
 
 def _branches(records: list[bytes], tree: ContextTree) -> Branches:
@@ -375,25 +381,28 @@ def _branches(records: list[bytes], tree: ContextTree) -> Branches:
 
 
 def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: int) -> Batches:
-    tokens, nodes = _read(block, tree)
-    events, places = distinct_events(tokens.values, nodes)
-    parcels, ranks = _event_parcels(events, number, tree, shards)
+    events, phrases, begins_text, in_branch, size = [], [], [], [], 0
+    for tokens, nodes in _read(block, tree):
+        at, own = phrases_of(tokens, nodes, tree)
+        events.append(Records([tokens.values, nodes], EVENT))
+        phrases.append(own)
+        begins_text.append(tokens.positions == 0)
+        in_branch.append(size + at)
+        size += len(nodes)
+
+    events = Records.joined(events)
+    events, places = distinct_events(events["symbol"], events["node"])
+    parcels, order = _event_parcels(events, number, tree, shards)
     yield parcels
-    event, text, phrase = ranks[places], tokens.owners, np.zeros(len(nodes), np.uint32)
-
-    at, phrases = phrases_of(tokens, nodes, tree)
-    if len(at):
-        phrases, places = count_phrases(phrases)
-        # A question needs no count, and equal values take no room in a parcel.
-        phrases["count"] = 0
-        parcels, ranks = _phrase_parcels(phrases, number, tree, shards)
+    event, phrase = _ranks(order).take(places), np.zeros(size, np.uint32)
+
+    if len(phrases := Records.joined(phrases)):
+        index = phrase_index(phrases)
+        parcels, order = _phrase_parcels(phrases, index.rows, number, tree, shards)
         yield parcels
-        phrase[at] = ranks[places] + 1
+        phrase[np.concatenate(in_branch)] = _ranks(order).take(index.codes) + 1
 
-    text_bits = len(block).bit_length()
-    pairs, order = sorted_with_order(event << text_bits | text)
-    columns = [np.diff(pairs >> text_bits, prepend=0), pairs & (2**text_bits - 1), phrase[order]]
-    layout = np.rec.fromarrays(columns, dtype=_LAYOUT)
+    layout = Records([np.concatenate(begins_text), event, phrase], _LAYOUT)
     carrier = sum(divmod(number, 2**32)) % shards
     yield _parcels([carrier], [number], layout, keys=block["key"].to_pylist())
 
@@ -401,17 +410,25 @@ def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: in
 def _answered(
     questions: DataFrame,
     counts: DataFrame,
-    shards: int,
+    tasks: int,
     load: Callable[[int, list[bytes]], Responder],
 ) -> DataFrame:
-    """Answer the questions to each shard, whose counts arrive first. Layouts only pass through."""
+    """Answer the questions to each shard, whose counts arrive first. Layouts only pass through.
 
-    def answer(batches: Batches) -> Batches:
-        shard = TaskContext.get().partitionId()
-        respond = load(shard, [])
+    A task that gets several shards takes them one after the other.
+    """
+
+    def by_shard(batches: Batches) -> Batches:
         for batch in batches:
-            if len(own := batch.filter(batch["block"].is_null())):
-                respond = load(shard, own["records"].to_pylist())
+            for first, end in pairwise(run_bounds(batch["shard"].to_numpy())):
+                yield batch[first:end]
+
+    def answer(batches: Batches) -> Batches:
+        loaded = None
+        for batch in by_shard(batches):
+            if (shard := batch["shard"][0].as_py()) != loaded:
+                own = batch.filter(batch["block"].is_null())
+                loaded, respond = shard, load(shard, own["records"].to_pylist())
             yield batch.filter(batch["keys"].is_valid())
             asking = batch.filter(pc.and_(batch["block"].is_valid(), batch["keys"].is_null()))
             for some in blocks_of([asking], BLOCK_BYTES // 2, "records"):
@@ -421,8 +438,8 @@ def _answered(
 
     return (
         questions.union(counts)
-        .repartitionById(shards, F.col("shard"))
-        .sortWithinPartitions(F.asc_nulls_first("block"))
+        .repartitionById(tasks, F.col("shard") % tasks)
+        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
         .mapInArrow(answer, _PARCELS)
     )
 
@@ -434,9 +451,9 @@ def _scorer(shard: int, records: list[bytes], tree: ContextTree, shards: int) ->
         return lambda parcels: branches.refinements(unpack(parcels, phrase_type(tree.max_depth)))
     events = EventCounts(unpack(records, COUNTED_EVENT))
 
-    def respond(parcels: list[bytes]) -> np.ndarray:
+    def respond(parcels: list[bytes]) -> Records:
         probabilities, counts = tree.probabilities(events, unpack(parcels, EVENT))
-        return np.rec.fromarrays([np.log10(probabilities), counts], dtype=_ANSWER)
+        return Records([np.log10(probabilities), counts], _ANSWER)
 
     return respond
 
@@ -448,23 +465,20 @@ def _scores(parcels: pa.Table, tree: ContextTree, shards: int) -> pa.Table:
     answered = parcels.filter(parcels["keys"].is_null()).sort_by("shard")
     records, split = answered["records"].to_pylist(), np.searchsorted(answered["shard"], shards)
     answers, refinements = unpack(records[:split], _ANSWER), unpack(records[split:], REFINEMENT)
-    event, text = np.cumsum(layout["next_event"]), layout["text"].astype(np.intp)
+    event, firsts = layout["event"].astype(np.intp), np.flatnonzero(layout["begins_text"])
 
-    scores = answers["log_probability"][event].astype(float)
-    at = np.flatnonzero(layout["phrase"])
+    scores = answers["log_probability"].take(event).astype(float)
+    at = np.flatnonzero(layout["phrase"] > 0)
     refined = refinements.take(layout["phrase"][at] - 1)
     scores[at] = np.log10(refined["own"] + refined["weight"] * 10 ** scores[at])
-
-    def by_text(values: np.ndarray) -> np.ndarray:
-        return np.bincount(text, values[event], len(keys))
-
+    counts = answers["symbol_count"].take(event)
     return pa.table(
         {
             "key": keys,
-            "n_tokens": np.bincount(text, minlength=len(keys)),
-            "n_known": by_text(answers["symbol_count"] > 0).astype(np.int64),
-            "unigram_score": by_text(np.log10(tree.unigram_probabilities(answers["symbol_count"]))),
-            "score": np.bincount(text, scores, len(keys)),
+            "n_tokens": np.diff(firsts, append=len(layout)),
+            "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
+            "unigram_score": np.add.reduceat(np.log10(tree.unigram_probabilities(counts)), firsts),
+            "score": np.add.reduceat(scores, firsts),
         }
     )
 
@@ -475,7 +489,7 @@ def _share(spark: SparkSession, tree: ContextTree) -> Callable[[], ContextTree]:
     return lambda: ContextTree(*arrays.value)
 
 
-def _parcels(shards, blocks, records: np.ndarray, firsts=(0,), keys=None) -> pa.RecordBatch:
+def _parcels(shards, blocks, records: Records, firsts=(0,), keys=None) -> pa.RecordBatch:
     """One addressed parcel for each stretch of ``records`` that begins at one of ``firsts``."""
     return pa.record_batch(
         {
@@ -488,28 +502,30 @@ def _parcels(shards, blocks, records: np.ndarray, firsts=(0,), keys=None) -> pa.
 
 
 def _event_parcels(
-    events: np.ndarray, block: int | None, tree: ContextTree, shards: int
+    events: Records, block: int | None, tree: ContextTree, shards: int
 ) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Parcels to the shards of the trunk, and each event's place in them."""
+    """Parcels to the shards of the trunk, and the order of the events in them."""
     homes, order = sorted_with_order(tree.shards(events, shards))
-    return _parcels_by_shard(events.take(order), homes, block), _ranks(order)
+    return _parcels_by_shard(events.take(order), homes, block), order
 
 
 def _phrase_parcels(
-    phrases: np.ndarray, block: int | None, tree: ContextTree, shards: int
+    phrases: Records, rows: np.ndarray, block: int | None, tree: ContextTree, shards: int
 ) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Parcels to the shards of the branches, and each phrase's place in them."""
-    homes = shards + branch_shards(phrases, shards)
-    _, order = sorted_with_order(homes * len(tree.depths) + phrases["node"])
-    return _parcels_by_shard(phrases.take(order), homes[order], block), _ranks(order)
+    """Parcels of the phrases ``rows`` to the shards of the branches, and their order in them."""
+    node_bits = len(tree.depths).bit_length()
+    keys = branch_shards(phrases, shards) << node_bits | phrases["node"]
+    keys, order = sorted_with_order(keys.take(rows))
+    homes = shards + (keys >> node_bits)
+    return _parcels_by_shard(phrases.take(rows.take(order)), homes, block), order
 
 
 def _ranks(order: np.ndarray) -> np.ndarray:
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
+    ranks = np.empty(len(order), np.uint32)
+    ranks[order] = np.arange(len(order), dtype=np.uint32)
     return ranks
 
 
-def _parcels_by_shard(records: np.ndarray, homes: np.ndarray, block: int | None) -> pa.RecordBatch:
-    firsts = np.flatnonzero(np.diff(homes, prepend=-1))
+def _parcels_by_shard(records: Records, homes: np.ndarray, block: int | None) -> pa.RecordBatch:
+    firsts = run_bounds(homes)[:-1]
     return _parcels(homes[firsts], [block] * len(firsts), records, firsts)

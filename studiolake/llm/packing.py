@@ -1,32 +1,78 @@
 """Packing arrays of numeric records into small binary values for a shuffle.
 
-Each field stores only the values that differ from the one before, split into planes of their
-first, second, … bytes. Sorted keys then cost nothing to repeat, and small numbers one byte.
-Large 64-bit values, such as hashes, are stored apart, where they do not dilute the small ones.
+Each field is split into planes of its first, second, … bytes, which are compressed where that pays.
+Sorted keys then cost little to repeat, and small numbers one byte. Large 64-bit values, such as
+hashes, are stored apart, where they do not dilute the small ones. The planes of all packed values
+are made, and read again, together, so a short value costs no array operations of its own.
+
+A value holds its number of records, the size of its raw planes, those planes, and then in one
+compressed frame the sizes of all planes and the other planes.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import zstandard
 
 _COUNT_BYTES = 4
+_PLANE_SIZE = np.dtype("<u4")
 # From this size on, a plane is worth the code table of a compressed block of its own.
 _OWN_BLOCK_BYTES = 256
-_SMALL_BYTES = 3
+# A plane is left raw unless a probe of it shrinks to less than this share.
+_PROBE_BYTES = 2**14
+_WORTHWHILE_SHARE = 0.8
+_SMALL = np.dtype("<u2")
+# Among small values, this stands for the next large one.
+_LARGE = np.iinfo(_SMALL).max
+
+
+class Records:
+    """Records with one array per field, which is faster to work on than a structured array."""
+
+    def __init__(self, columns: Iterable[np.ndarray], dtype: np.dtype):
+        self.dtype, self._columns = dtype, {}
+        for name, values in zip(dtype.names, columns, strict=True):
+            self[name] = values
+
+    @classmethod
+    def joined(cls, parts: Sequence["Records"]) -> "Records":
+        """The records of one or more parts, one after the other."""
+        dtype = parts[0].dtype
+        return cls((np.concatenate([part[name] for part in parts]) for name in dtype.names), dtype)
+
+    def __len__(self) -> int:
+        return len(self[self.dtype.names[0]])
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self._columns[name]
+
+    def __setitem__(self, name: str, values: np.ndarray) -> None:
+        self._columns[name] = np.asarray(values, self.dtype[name])
 
+    def take(self, rows: np.ndarray) -> "Records":
+        """A copy of the records with the given numbers."""
+        return Records((values.take(rows) for values in self._columns.values()), self.dtype)
 
-def pack(records: np.ndarray, firsts: Sequence[int]) -> list[bytes]:
+    def tolist(self) -> list[tuple]:
+        """Each record as a tuple of plain numbers."""
+        return list(zip(*(values.tolist() for values in self._columns.values()), strict=True))
+
+
+def pack(records: Records | np.ndarray, firsts: Sequence[int]) -> list[bytes]:
     """One value for each stretch of ``records`` that begins at one of ``firsts``."""
+    bounds = np.append(firsts, len(records))
+    split = [plane for name in records.dtype.names for plane in _planes(records[name], bounds)]
     compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for stretch in np.split(np.asarray(records), firsts[1:]):
-        stream, pieces = compressor.compressobj(), [len(stretch).to_bytes(_COUNT_BYTES)]
-        for name in records.dtype.names:
-            for plane in _planes(stretch[name]):
-                pieces.append(stream.compress(plane.tobytes()))
-                if len(plane) >= _OWN_BLOCK_BYTES:
-                    pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        packed.append(b"".join([*pieces, stream.flush()]))
+    planes, cuts = [plane.data for plane, _ in split], np.stack([cut for _, cut in split], axis=1)
+    shrinks, sizes = [_shrinks(plane, compressor) for plane in planes], np.diff(cuts, axis=0)
+    headers = np.hstack([sizes * shrinks, sizes * np.logical_not(shrinks)]).astype(_PLANE_SIZE)
+    for header, (starts, ends) in zip(headers, pairwise(cuts.tolist()), strict=True):
+        raw, content = [], [header.tobytes()]
+        for plane, start, end, shrinking in zip(planes, starts, ends, shrinks, strict=True):
+            (content if shrinking else raw).append(plane[start:end])
+        counts = (n.to_bytes(_COUNT_BYTES) for n in (ends[0] - starts[0], sum(map(len, raw))))
+        packed.append(b"".join([*counts, *raw, *_frame(content, compressor)]))
     return packed
 
 
@@ -35,54 +81,62 @@ def record_count(packed: bytes) -> int:
     return int.from_bytes(packed[:_COUNT_BYTES])
 
 
-def unpack(packed: Iterable[bytes], record: np.dtype) -> np.ndarray:
+def unpack(packed: Iterable[bytes], record: np.dtype) -> Records:
     """The records of some packed values, one after the other."""
-    decompressor, stretches = zstandard.ZstdDecompressor(), [np.empty(0, record)]
-    for value in packed:
-        stretch = np.empty(record_count(value), record)
-        content = decompressor.decompressobj().decompress(value[_COUNT_BYTES:])
-        rest = np.frombuffer(content, np.uint8)
-        for name in record.names:
-            stretch[name], rest = _field(rest, len(stretch), record[name])
-        stretches.append(stretch)
-    return np.concatenate([stretch.view(np.uint8) for stretch in stretches]).view(record)
-
-
-def _planes(values: np.ndarray) -> Iterator[np.ndarray]:
-    changes = np.ones(len(values), bool)
-    changes[1:] = values[1:] != values[:-1]
-    yield np.packbits(changes)
-    values, width = values.compress(changes), values.itemsize
-    if width == 8:
-        large = values.view(np.uint64) >= 256**_SMALL_BYTES
-        yield np.packbits(large)
-        yield values.compress(large).view(np.uint8)
-        values, width = values.compress(~large), _SMALL_BYTES
-    yield from values.view(np.uint8).reshape(-1, values.itemsize).T[:width]
-
-
-def _field(content: np.ndarray, size: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values whose :func:`_planes` begin ``content``, and the rest of it."""
-    changes, rest = _flags(content, size)
-    count = np.count_nonzero(changes)
-    if kind.itemsize == 8:
-        large, rest = _flags(rest, count)
-        large_at, small_at = np.flatnonzero(large), np.flatnonzero(~large)
-        values, end = np.empty(count, kind), 8 * len(large_at)
-        values[large_at] = rest[:end].view(kind)
-        values[small_at], rest = _joined(rest[end:], len(small_at), _SMALL_BYTES, kind)
+    kinds = [record[name] for name in record.names]
+    planes = [bytearray() for kind in kinds for _ in range(_plane_count(kind))]
+    decompressor = zstandard.ZstdDecompressor()
+    for value in map(memoryview, packed):
+        raw_size = int.from_bytes(value[_COUNT_BYTES : 2 * _COUNT_BYTES])
+        raw = value[2 * _COUNT_BYTES :]
+        content = memoryview(decompressor.decompress(raw[raw_size:]))
+        header = np.frombuffer(content, _PLANE_SIZE, 2 * len(planes)).reshape(2, -1)
+        for source, sizes in zip((content[header.nbytes :], raw), header.tolist(), strict=True):
+            for plane, size, end in zip(planes, sizes, accumulate(sizes), strict=True):
+                plane += source[end - size : end]
+    unread = (np.frombuffer(plane, np.uint8) for plane in planes)
+    return Records([_field(unread, kind) for kind in kinds], record)
+
+
+def _shrinks(plane: memoryview, compressor: zstandard.ZstdCompressor) -> bool:
+    probe = plane[:_PROBE_BYTES]
+    return len(compressor.compress(probe)) < _WORTHWHILE_SHARE * len(probe)
+
+
+def _frame(planes: Sequence, compressor: zstandard.ZstdCompressor) -> Iterator[bytes]:
+    stream = compressor.compressobj(sum(map(len, planes)))
+    for plane in planes:
+        yield stream.compress(plane)
+        if len(plane) >= _OWN_BLOCK_BYTES:
+            yield stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    yield stream.flush()
+
+
+def _plane_count(kind: np.dtype) -> int:
+    return _SMALL.itemsize + 1 if kind.itemsize == 8 else kind.itemsize
+
+
+def _planes(values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A field's planes, each with the places in it of the records at ``bounds``."""
+    values = values.view(f"<u{values.itemsize}")
+    if values.itemsize == 8:
+        small, large = values.astype(_SMALL), np.flatnonzero(values >= _LARGE)
+        small[large] = _LARGE
+        yield from _planes(small, bounds)
+        yield values.take(large).view(np.uint8), 8 * np.searchsorted(large, bounds)
     else:
-        values, rest = _joined(rest, count, kind.itemsize, kind)
-    return values[changes.cumsum(dtype=np.intp) - 1], rest
-
+        for place in range(values.itemsize):
+            yield (values >> 8 * place).astype(np.uint8), bounds
 
-def _flags(content: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    end = (count + 7) // 8
-    return np.unpackbits(content[:end], count=count).view(bool), content[end:]
 
-
-def _joined(content: np.ndarray, count: int, width: int, kind: np.dtype) -> tuple[np.ndarray, ...]:
-    values = np.zeros(count * kind.itemsize, np.uint8)
-    for place, plane in enumerate(content[: width * count].reshape(width, count)):
-        values[place :: kind.itemsize] = plane
-    return values.view(kind), content[width * count :]
+def _field(planes: Iterator[np.ndarray], kind: np.dtype) -> np.ndarray:
+    """The values whose :func:`_planes` come next."""
+    if kind.itemsize == 8:
+        small = _field(planes, _SMALL)
+        values = small.astype("<u8")
+        values[np.flatnonzero(small == _LARGE)] = next(planes).view("<u8")
+    else:
+        values = next(planes).astype(f"<u{kind.itemsize}")
+        for place in range(1, kind.itemsize):
+            values |= np.left_shift(next(planes), 8 * place, dtype=values.dtype)
+    return values.view(kind)

@@ -4,7 +4,7 @@ A node is a context: the last words before a token. Its parent is the same conte
 oldest word, and node 0 is the empty context. An event is a pair of a symbol and the node before it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from studiolake.llm.hash_index import HashIndex, dealt, extended, run_bounds, run_numbers, run_sums
+from studiolake.llm.packing import Records
 from studiolake.llm.words import Sequences, extend_hashes, hash_words, scramble
 
 ROOT = 0
@@ -20,6 +22,7 @@ BOUNDARY = np.uint64(0x5851F42D4C957F2D)
 
 EVENT = np.dtype([("symbol", "<u8"), ("node", "<i4")])
 COUNTED_EVENT = np.dtype([*EVENT.descr, ("count", "<i8")])
+_SMALL_SYMBOLS = 2**16
 
 
 def tokenise(texts: pa.Array) -> Sequences:
@@ -28,16 +31,26 @@ def tokenise(texts: pa.Array) -> Sequences:
     return Sequences(np.insert(words.values, words.offsets[1:], BOUNDARY), words.lengths + 1)
 
 
-def contexts_of(tokens: Sequences, max_depth: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each depth from 1: the tokens that have such a context, its hash, and its parent's."""
+def frequent_contexts(
+    tokens: Sequences, max_depth: int, min_count: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each depth from 1, its frequent contexts: their hashes, parents' hashes and counts."""
     positions = tokens.positions
-    at, hashes = np.arange(len(positions)), np.zeros(len(positions), np.uint64)
+    at, parents = np.arange(len(positions)), np.zeros(len(positions), np.uint64)
     for depth in range(1, max_depth + 1):
-        deep_enough = positions[at] >= depth - 1
-        at, parents = at[deep_enough], hashes[deep_enough]
         # The token before a text is always a boundary; index -1 is the one that ends the block.
         hashes = extend_hashes(parents, tokens.values[at - depth])
-        yield at, hashes, parents
+        ascending = np.sort(hashes)
+        bounds = run_bounds(ascending)
+        frequent = np.flatnonzero(np.diff(bounds) >= min_count)
+        contexts, counts = ascending[bounds[frequent]], bounds[frequent + 1] - bounds[frequent]
+        places = pd.Index(contexts).get_indexer(hashes)
+        own_parents = np.empty(len(contexts) + 1, np.uint64)
+        own_parents[places] = parents
+        yield contexts, own_parents[:-1], counts
+        # A context is no more frequent than its parent.
+        growing = np.flatnonzero((places >= 0) & (positions[at] >= depth))
+        at, parents = at[growing], hashes[growing]
 
 
 def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,38 +68,45 @@ def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbered >> row_bits, numbered & (2**row_bits - 1)
 
 
-def distinct_events(symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_events(symbols: np.ndarray, nodes: np.ndarray) -> tuple[Records, np.ndarray]:
     """The distinct events, grouped by symbol, and the place of each given event among them."""
-    codes, vocabulary = pd.factorize(symbols, sort=True)
-    node_bits = int(nodes.max(initial=0)).bit_length()
-    keys, order = sorted_with_order(codes << node_bits | nodes)
-    is_first, places = np.ones(len(keys), bool), np.empty_like(order)
-    is_first[1:] = keys[1:] != keys[:-1]
-    places[order] = np.cumsum(is_first) - 1
-    keys = keys.compress(is_first)
-    columns = [vocabulary[keys >> node_bits], keys & (2**node_bits - 1)]
-    return np.rec.fromarrays(columns, dtype=EVENT), places
+    keys, columns_of = _event_keys(symbols, nodes)
+    keys, order = sorted_with_order(keys)
+    bounds = run_bounds(keys)
+    return Records(columns_of(keys.take(bounds[:-1])), EVENT), run_numbers(bounds, order)
 
 
-def count_events(symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
+def count_events(symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None) -> Records:
     """Add up the counts of equal events; without counts, each stands for one."""
-    events, places = distinct_events(symbols, nodes)
-    totals = np.bincount(places, counts, len(events))
-    return np.rec.fromarrays([events["symbol"], events["node"], totals], dtype=COUNTED_EVENT)
+    keys, columns_of = _event_keys(symbols, nodes)
+    keys, order = (np.sort(keys), None) if counts is None else sorted_with_order(keys)
+    bounds = run_bounds(keys)
+    totals = np.diff(bounds) if counts is None else run_sums(bounds, counts.take(order))
+    return Records([*columns_of(keys.take(bounds[:-1])), totals], COUNTED_EVENT)
+
+
+def _event_keys(symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """A short number for each event, and the function that gives back symbols and nodes."""
+    large = np.flatnonzero(symbols >= _SMALL_SYMBOLS)
+    hashed, keys = HashIndex(symbols.take(large)), symbols.astype(np.int64)
+    vocabulary = np.concatenate([np.arange(_SMALL_SYMBOLS, dtype=np.uint64), hashed.keys])
+    node_bits = int(nodes.max(initial=0)).bit_length()
+    keys[large] = _SMALL_SYMBOLS + hashed.codes
+    keys <<= node_bits
+    keys |= nodes
+    return keys, lambda some: [vocabulary.take(some >> node_bits), some & (2**node_bits - 1)]
 
 
 class EventCounts:
-    """The counts of one shard, for lookup."""
+    """The counts of one shard's distinct events, for lookup."""
 
-    def __init__(self, events: np.ndarray):
-        codes, vocabulary = pd.factorize(events["symbol"])
-        self._vocabulary, self._keys = pd.Index(vocabulary), pd.Index(codes << 32 | events["node"])
-        self._counts = np.append(events["count"], 0)
+    def __init__(self, events: Records):
+        self._index = HashIndex(extended(events["node"], events["symbol"]))
+        self._counts = np.append(events["count"].take(self._index.rows), 0)
 
     def of(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """How often each symbol followed its node; 0 if never."""
-        codes = self._vocabulary.get_indexer(np.ascontiguousarray(symbols))
-        return self._counts[self._keys.get_indexer(codes << 32 | nodes)]
+        return self._counts[self._index.find(extended(nodes, symbols))]
 
 
 @dataclass(frozen=True)
@@ -131,42 +151,51 @@ class ContextTree:
             ancestors = self.parents[ancestors]
         return paths
 
-    def states(self, tokens: Sequences) -> np.ndarray:
-        """For each token, the longest suffix of its history that is a (retained) node."""
+    def states(self, tokens: Sequences, symbols: Sequences | None = None) -> np.ndarray:
+        """For each token, the longest suffix of its history that is a (retained) node.
+
+        Their :meth:`symbols`, if at hand, spare looking up the contexts of one word.
+        """
         states, positions = np.full(len(tokens.values), ROOT), tokens.positions
-        at, hashes = np.arange(len(states)), np.zeros(len(states), np.uint64)
+        at, hashes = np.arange(len(states)), np.roll(tokens.values, 1)
+        nodes = np.roll(self._own_nodes((symbols or self.symbols(tokens)).values), 1)
         for depth in range(1, self.depths.max() + 1):
-            hashes = extend_hashes(hashes, tokens.values[at - depth])
-            nodes = self._index.get_indexer(hashes)
+            if depth > 1:
+                growing = np.flatnonzero(positions[at] >= depth - 1)
+                at = at[growing]
+                hashes = extend_hashes(hashes[growing], tokens.values[at - depth])
+                nodes = self._index.get_indexer(hashes)
             found = np.flatnonzero((nodes > ROOT) & (self.retained is None or self.retained[nodes]))
-            states[at[found]] = nodes[found]
-            growing = found[positions[at[found]] >= depth]
-            at, hashes = at[growing], hashes[growing]
+            at, hashes = at[found], hashes[found]
+            states[at] = nodes[found]
         return states
 
     def symbols(self, tokens: Sequences) -> Sequences:
         """Name each word that is a node by that node, which packs smaller than its hash."""
         nodes = self._index.get_indexer(tokens.values)
-        values = np.where(nodes > ROOT, nodes.astype(np.uint64), tokens.values)
+        values, rare = nodes.astype(np.uint64), np.flatnonzero(nodes <= ROOT)
+        values[rare] = tokens.values[rare]
         return Sequences(values, tokens.lengths)
 
-    def shards(self, events: np.ndarray, count: int) -> np.ndarray:
+    def shards(self, events: Records, count: int) -> np.ndarray:
         """Where each event is counted, together with the same symbol after shorter contexts.
 
         A rare symbol has one shard. A frequent one, which is a context itself, is spread by the
         word before it; its count after the empty context is the total of its own node.
         """
-        is_frequent = self._own_nodes(events["symbol"]) > ROOT
-        salt = np.where(is_frequent, self.paths[1][events["node"]], 0).astype(np.uint64)
-        return (scramble(events["symbol"] + salt) % np.uint64(count)).astype(np.int32)
+        salt = self.paths[1].take(events["node"]) * (events["symbol"] < len(self.depths))
+        return dealt(scramble(events["symbol"] + salt.view(np.uint64)), count)
 
-    def with_shorter_contexts(self, events: np.ndarray) -> np.ndarray:
+    def with_shorter_contexts(self, events: Records) -> Records:
         """Count events for their own node and all its ancestors."""
-        ancestors = self.paths[:, events["node"]]
-        depth, row = np.nonzero(ancestors >= ROOT)
-        return count_events(events["symbol"][row], ancestors[depth, row], events["count"][row])
-
-    def tallies(self, events: np.ndarray) -> list[np.ndarray]:
+        generations = [events]
+        while len(events := events.take(np.flatnonzero(events["node"] != ROOT))):
+            events["node"] = self.parents.take(events["node"])
+            generations.append(events)
+        events = Records.joined(generations)
+        return count_events(events["symbol"], events["node"], events["count"])
+
+    def tallies(self, events: Records) -> list[np.ndarray]:
         """A shard's part of each node's total and of its distinct successors.
 
         Frequent symbols follow the root in many shards, and are left to :meth:`counted`.
@@ -184,28 +213,31 @@ class ContextTree:
     def count(self, shard: EventCounts, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """How often each symbol followed its node in all training texts."""
         own = self._own_nodes(symbols)
-        return np.where((nodes == ROOT) & (own > ROOT), self.totals[own], shard.of(symbols, nodes))
+        counts, in_shard = self.totals.take(own), np.flatnonzero((nodes != ROOT) | (own == ROOT))
+        counts[in_shard] = shard.of(symbols.take(in_shard), nodes.take(in_shard))
+        return counts
 
-    def divergences(self, events: np.ndarray) -> np.ndarray:
+    def divergences(self, events: Records) -> np.ndarray:
         """A shard's part of each node's Kullback-Leibler divergence from its parent, in nats.
 
         Each occurrence is judged with itself left out. Otherwise every context would seem to
         differ from its parent, merely because it has seen few of the many words.
         """
         shard = EventCounts(events)
-        events = events[(events["node"] != ROOT) & (self.totals[events["node"]] > 1)]
+        judged = (events["node"] != ROOT) & (self.totals[events["node"]] > 1)
+        events = events.take(np.flatnonzero(judged))
         nodes, counts = events["node"], events["count"]
         parents, totals = self.parents[nodes], self.totals[nodes]
         in_parent = self.count(shard, events["symbol"], parents) / self.totals[parents]
         in_node = self._smoothed(counts - 1, totals - 1, nodes, in_parent)
         return np.bincount(nodes, counts / totals * np.log(in_node / in_parent), len(self.depths))
 
-    def probabilities(self, shard: EventCounts, events: np.ndarray) -> tuple[np.ndarray, ...]:
+    def probabilities(self, shard: EventCounts, events: Records) -> tuple[np.ndarray, ...]:
         """Each event's smoothed probability, and its symbol's count in all training texts."""
         symbols = events["symbol"]
         symbol_counts = self.count(shard, symbols, np.full(len(events), ROOT))
         probabilities = self.unigram_probabilities(symbol_counts)
-        for ancestors in self.paths[1:, events["node"]]:
+        for ancestors in self.paths[1:].take(events["node"], axis=1):
             at = np.flatnonzero(ancestors > ROOT)
             nodes = ancestors[at]
             counts = shard.of(symbols[at], nodes)
@@ -221,4 +253,4 @@ class ContextTree:
         return (np.maximum(counts - self.discount, 0) + spare * in_parent) / totals
 
     def _own_nodes(self, symbols: np.ndarray) -> np.ndarray:
-        return np.where(symbols < len(self.depths), symbols, ROOT).astype(np.intp)
+        return (symbols * (symbols < len(self.depths))).view(np.int64)
