@@ -1,31 +1,37 @@
 """The branches of a suffix tree: all contexts that are too rare to be in its broadcast trunk.
 
-A branch starts with a trunk node and one older word, and lies whole in one shard. It is stored as
+A branch starts with a trunk node and one older word, and lies whole in one shard. Texts reach it as
 phrases: a trunk node, the older words from the most recent on, and the symbol that followed.
 Level 0 holds the contexts of one older word, level 1 those of two, and so on.
+
+A shard groups its phrases once, into numbered contexts and their counted events. Choosing the
+states and scoring work on these, and sort nothing again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 
-from studiolake.llm.hash_index import HashIndex, dealt, extended
-from studiolake.llm.packing import Records
-from studiolake.llm.suffix_tree import ContextTree, sorted_with_order
-from studiolake.llm.words import Sequences
+from studiolake.llm.hash_index import HashIndex, HashTable, dealt, extended, frequent_hashes
+from studiolake.llm.packing import Records, pack, unpack
+from studiolake.llm.suffix_tree import COUNTED_EVENT, EVENT, ContextTree, EventCounts, count_events
+from studiolake.llm.words import Sequences, extend_hashes
 
-# Being zero, it is what remains of a word that is multiplied by False.
 _NO_WORD = 0
+# The parent of a context of level 0 is its trunk node, and no context of the shard.
+_IN_TRUNK = -1
+_CONTEXT = np.dtype([("hash", "<u8"), ("node", "<i4"), ("parent", "<i4")])
+_SIZE_BYTES = 4
 
 # A symbol's probability is ``own`` plus ``weight`` times its probability after the trunk node.
 REFINEMENT = np.dtype([("own", "<f4"), ("weight", "<f4")])
 
 
 def phrase_type(max_depth: int) -> np.dtype:
-    """The record of a counted phrase."""
+    """The record of a phrase."""
     words = [(f"word{level}", "<u8") for level in range(max_depth)]
-    return np.dtype([("node", "<i4"), *words, ("symbol", "<u8"), ("count", "<i8")])
+    return np.dtype([("node", "<i4"), *words, ("symbol", "<u8")])
 
 
 def phrases_of(
@@ -36,30 +42,34 @@ def phrases_of(
     ``shards`` tells for each shard of the branches whether its phrases are wanted.
     """
 
-    def may_be_state(_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def may_be_state(hashes: np.ndarray) -> np.ndarray:
         slots, bits = filter_bits(hashes, len(tree.branch_filter))
-        return tree.branch_filter[slots] & bits != 0
+        return tree.branch_filter.take(slots) & bits != 0
 
-    depths = tree.depths[nodes]
+    depths = tree.depths.take(nodes)
     older = np.minimum(tokens.positions + 1, tree.max_depth) - depths
-    forks = tree.branch_states is None or tree.branch_states[nodes] > 0
-    at = np.flatnonzero((older > 0) & forks)
-    starts = extended(nodes[at], tokens.values[at - depths[at] - 1])
-    wanted = np.ones(len(at), bool) if tree.branch_filter is None else may_be_state(at, starts)
+    latest = np.arange(-1, len(nodes) - 1) - depths
+    word = tokens.values.take(latest, mode="wrap")
+    hashes, wanted = extended(nodes, word), older > 0
+    if tree.branch_filter is not None:
+        wanted &= (tree.branch_states > 0).take(nodes) & may_be_state(hashes)
     if shards is not None:
-        wanted &= shards[dealt(starts, len(shards))]
-    at = at.compress(wanted)
-    older, latest = older[at], at - depths[at] - 1
-    words = [
-        tokens.values.take(latest - level, mode="wrap") * (older > level)
-        for level in range(tree.max_depth)
-    ]
-    columns = [nodes[at], *words, tokens.values[at], np.ones(len(at), np.int64)]
-    phrases = Records(columns, phrase_type(tree.max_depth))
-    if tree.branch_filter is None:
-        return at, phrases
-    rows, phrases = _cut_while(phrases, may_be_state)
-    return at[rows], phrases
+        wanted &= shards.take(dealt(hashes, len(shards)))
+    at = np.flatnonzero(wanted)
+    older, latest, word, hashes = (values.take(at) for values in (older, latest, word, hashes))
+
+    rows, words = np.arange(len(at)), np.full((tree.max_depth, len(at)), _NO_WORD, np.uint64)
+    words[:1] = word
+    for level in range(1, tree.max_depth):
+        longer = np.flatnonzero(older.take(rows) > level)
+        rows = rows.take(longer)
+        word = tokens.values.take(latest.take(rows) - level)
+        if tree.branch_filter is not None:
+            hashes = extended(hashes.take(longer), word)
+            passed = np.flatnonzero(may_be_state(hashes))
+            rows, word, hashes = (values.take(passed) for values in (rows, word, hashes))
+        words[level][rows] = word
+    return at, Records([nodes.take(at), *words, tokens.values.take(at)], phrase_type(len(words)))
 
 
 def filter_bits(contexts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,31 +78,12 @@ def filter_bits(contexts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return slots.view(np.int64), np.uint64(1) << (contexts & np.uint64(63))
 
 
-def frequent_phrases(phrases: Records, min_count: int) -> Records:
-    """A shard's phrases, cut to the contexts that occurred at least ``min_count`` times."""
-
-    def is_frequent(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        nodes = HashIndex(hashes).codes
-        return (np.bincount(nodes, phrases["count"].take(rows)) >= min_count).take(nodes)
-
-    return count_phrases(_cut_while(phrases, is_frequent)[1])
-
-
 def phrase_index(phrases: Records) -> HashIndex:
-    """An index in which phrases that differ only in their counts have one code."""
-    hashes = phrases["node"]
-    for name in (*_words(phrases), "symbol"):
-        hashes = extended(hashes, phrases[name])
-    return HashIndex(hashes)
-
-
-def count_phrases(phrases: Records) -> Records:
-    """The distinct phrases with their counts added up. Those of a branch pack well together."""
-    index = phrase_index(phrases)
-    _, order = sorted_with_order(dealt(_starts(phrases).take(index.rows), 2**32))
-    distinct = phrases.take(index.rows.take(order))
-    distinct["count"] = index.totals(phrases["count"]).take(order)
-    return distinct
+    """An index in which equal phrases have one code."""
+    hashes = _starts(phrases)
+    for word in _words(phrases)[1:]:
+        hashes = extend_hashes(hashes, phrases[word])
+    return HashIndex(extended(hashes, phrases["symbol"]))
 
 
 def branch_shards(phrases: Records, count: int) -> np.ndarray:
@@ -100,119 +91,162 @@ def branch_shards(phrases: Records, count: int) -> np.ndarray:
     return dealt(_starts(phrases), count)
 
 
-class _Level:
-    """The counts at one level, by the codes of the contexts and events of the phrases ``rows``."""
-
-    def __init__(self, phrases: Records, rows: np.ndarray, hashes: np.ndarray):
-        self.rows = rows
-        self.events = HashIndex(extended(hashes, phrases["symbol"].take(rows)))
-        self.counts = self.events.totals(phrases["count"].take(rows))
-        self.contexts = HashIndex(hashes.take(self.events.rows))
-        self.totals, self.successors = self.contexts.totals(self.counts), self.contexts.totals()
-
-    @cached_property
-    def nodes(self) -> np.ndarray:
-        """The context of each of the phrases."""
-        return self.contexts.codes.take(self.events.codes)
+def packed_contexts(packed: bytes) -> Records:
+    """The ``hash`` and trunk ``node`` of each context in :meth:`Branches.packed`."""
+    return unpack([_halves(packed)[0]], _CONTEXT)
 
 
 class Branches:
-    """The branches of one shard, with the same arithmetic as :class:`ContextTree`."""
-
-    def __init__(self, phrases: Records, discount: float):
-        self._phrases, self._discount = phrases, discount
+    """The branches of one shard, with the same arithmetic as :class:`ContextTree`.
 
-    @cached_property
-    def _levels(self) -> list[_Level]:
-        return [_Level(self._phrases, *contexts) for contexts in _contexts(self._phrases)]
-
-    def divergent(self, in_trunk: np.ndarray, min_divergence: float) -> Records:
-        """The phrases, cut to the contexts that differ enough from their parents.
+    Contexts are in the order of their levels, and then of their trunk nodes. The node of an event
+    is the row of its context; events are grouped by symbol, and then in the order of these rows.
+    """
 
-        ``in_trunk`` is, for each phrase, its symbol's share of all that followed its trunk node.
+    def __init__(self, contexts: Records, events: Records, discount: float):
+        self._contexts, self._events, self._discount = contexts, events, discount
+
+    @classmethod
+    def counted(cls, phrases: Records, min_count: int, discount: float) -> "Branches":
+        """The contexts that at least ``min_count`` of a shard's phrases have, and their events."""
+        contexts, events, longest = [], [], np.full(len(phrases), _IN_TRUNK, np.int32)
+
+        def number_frequent(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+            frequent, _, places = frequent_hashes(hashes, min_count)
+            examples, numbers = np.full((2, len(frequent) + 1), -1)
+            examples[places + 1] = rows
+            nodes, parents = phrases["node"].take(examples[1:]), longest.take(examples[1:])
+            order = np.argsort(nodes, kind="stable")
+            numbers[order + 1] = sum(map(len, contexts)) + np.arange(len(order))
+            contexts.append(Records([frequent, nodes, parents], _CONTEXT).take(order))
+            return numbers.take(places + 1)
+
+        for rows, numbers in _numbered_contexts(phrases, number_frequent):
+            longest[rows] = numbers
+            events.append(Records([phrases["symbol"].take(rows), numbers], EVENT))
+        found = Records.joined(events)
+        counts = count_events(found["symbol"], found["node"], None)
+        return cls(Records.joined(contexts), counts, discount)
+
+    @classmethod
+    def unpacked(cls, packed: list[bytes], discount: float) -> "Branches":
+        """The branches of a shard's one :meth:`packed` value, or none if it has no value."""
+        halves = [_halves(value) for value in packed]
+        contexts = unpack([contexts for contexts, _ in halves], _CONTEXT)
+        return cls(contexts, unpack([events for _, events in halves], COUNTED_EVENT), discount)
+
+    def packed(self) -> bytes:
+        """The size of the packed contexts, those, and the packed events."""
+        (contexts,), (events,) = pack(self._contexts, [0]), pack(self._events, [0])
+        return b"".join([len(contexts).to_bytes(_SIZE_BYTES), contexts, events])
+
+    def trunk_events(self) -> tuple[Records, np.ndarray]:
+        """The distinct events of the trunk behind those of level 0, and the place of each."""
+        rows = np.flatnonzero(self._parents == _IN_TRUNK)
+        symbols = self._events["symbol"].take(rows)
+        nodes = self._contexts["node"].take(self._numbers.take(rows))
+        is_new = np.ones(len(rows), bool)
+        is_new[1:] = (symbols[1:] != symbols[:-1]) | (nodes[1:] != nodes[:-1])
+        return Records([symbols, nodes], EVENT).take(np.flatnonzero(is_new)), np.cumsum(is_new) - 1
+
+    def divergent(self, in_trunk: np.ndarray, min_divergence: float) -> "Branches":
+        """The contexts that differ enough from their parents, and their suffixes.
+
+        ``in_trunk`` is, for each event of level 0, its symbol's share of all that followed its
+        trunk node.
         """
-        shares, wanted = in_trunk.copy(), []
-        for level in self._levels:
-            counts, totals = level.counts[level.events.codes], level.totals[level.nodes]
-            in_parent = shares[level.rows]
-            spare = self._discount * level.successors[level.nodes]
-            own = np.maximum(counts - 1 - self._discount, 0)
-            in_node = (own + spare * in_parent) / np.maximum(totals - 1, 1)
-            parts = self._phrases["count"][level.rows] / totals * np.log(in_node / in_parent)
-            wanted.append(np.bincount(level.nodes, parts * (totals > 1)) >= min_divergence)
-            shares[level.rows] = counts / totals
-        return self._cut_to(wanted)
-
-    def sizes(self, trunk_size: int) -> np.ndarray:
-        """For each trunk node, the number of contexts in its branches."""
-        sizes = np.zeros(trunk_size, np.int64)
-        for rows, hashes in _contexts(self._phrases):
-            forks = self._phrases["node"][rows[HashIndex(hashes).rows]]
-            sizes += np.bincount(forks, minlength=trunk_size)
-        return sizes
-
-    def contexts(self) -> list[np.ndarray]:
-        """For each level, the hashes of its contexts."""
-        return [HashIndex(hashes).keys for _, hashes in _contexts(self._phrases)]
+        counts, totals = self._events["count"], self._totals.take(self._numbers)
+        deeper, in_parent = np.flatnonzero(self._parents != _IN_TRUNK), np.empty(len(counts))
+        parents, symbols = self._parents.take(deeper), self._events["symbol"].take(deeper)
+        is_parent = np.bincount(parents, minlength=len(self._contexts)) > 0
+        in_parent[self._parents == _IN_TRUNK] = in_trunk
+        after_parents = EventCounts(self._events_after(is_parent)).of(symbols, parents)
+        in_parent[deeper] = after_parents / self._totals.take(parents)
+
+        own = np.maximum(counts - 1 - self._discount, 0)
+        in_node = (own + self._spare.take(self._numbers) * in_parent) / np.maximum(totals - 1, 1)
+        parts = counts / totals * np.log(in_node / in_parent)
+        divergences = np.bincount(self._numbers, parts) * (self._totals > 1)
+        return self._cut_to(divergences >= min_divergence)
 
     def refinements(self, asked: Records) -> Records:
         """What the contexts kept here make of each asked phrase's probability."""
         own, weight = np.zeros(len(asked)), np.ones(len(asked))
-        for level, (rows, hashes) in zip(self._levels, _contexts(asked), strict=True):
-            nodes = level.contexts.find(hashes)
-            known = np.flatnonzero(nodes >= 0)
-            rows, hashes, nodes = (values.take(known) for values in (rows, hashes, nodes))
-            places = level.events.find(extended(hashes, asked["symbol"].take(rows)))
-            counts, totals = level.counts[places] * (places >= 0), level.totals[nodes]
-            spare = self._discount * level.successors[nodes]
+        for rows, numbers in _numbered_contexts(asked, lambda _, hashes: self._index.find(hashes)):
+            counts = self._counts.of(asked["symbol"].take(rows), numbers)
+            totals, spare = self._totals.take(numbers), self._spare.take(numbers)
             own[rows] = (np.maximum(counts - self._discount, 0) + spare * own[rows]) / totals
             weight[rows] *= spare / totals
         return Records([own, weight], REFINEMENT)
 
-    def _cut_to(self, wanted: Sequence[np.ndarray]) -> Records:
-        """Keep each level's wanted contexts and their suffixes, with all their counts."""
-        lengths = np.zeros(len(self._phrases), np.int32)
-        for level, stays in reversed(list(zip(self._levels, wanted, strict=True))):
-            stays[level.nodes[lengths[level.rows] > 0]] = True
-            lengths[level.rows] += stays[level.nodes]
-        return count_phrases(_cut(self._phrases, lengths)[1])
+    @cached_property
+    def _index(self) -> HashTable:
+        return HashTable(self._contexts["hash"], sparse=True)
 
+    @cached_property
+    def _counts(self) -> EventCounts:
+        return EventCounts(self._events)
 
-def _cut_while(phrases: Records, passes: Callable) -> tuple[np.ndarray, Records]:
-    """Cut each phrase before its first context that fails ``passes(rows, hashes)``."""
-    lengths = np.zeros(len(phrases), np.int32)
-    for length, (rows, _) in enumerate(_contexts(phrases, passes), 1):
-        lengths[rows] = length
-    return _cut(phrases, lengths)
+    @cached_property
+    def _numbers(self) -> np.ndarray:
+        """The context of each event."""
+        return self._events["node"].astype(np.intp)
 
+    @cached_property
+    def _parents(self) -> np.ndarray:
+        """The parent of each event's context."""
+        return self._contexts["parent"].take(self._numbers)
 
-def _cut(phrases: Records, lengths: np.ndarray) -> tuple[np.ndarray, Records]:
-    """The rows that keep a word when cut to ``lengths`` words, and their phrases."""
-    rows = np.flatnonzero(lengths > 0)
-    cut, lengths = phrases.take(rows), lengths.take(rows)
-    for level, word in enumerate(_words(cut)):
-        cut[word] *= lengths > level
-    return rows, cut
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        return np.bincount(self._numbers, self._events["count"])
+
+    @cached_property
+    def _spare(self) -> np.ndarray:
+        """What smoothing takes from all counts of each context."""
+        return self._discount * np.bincount(self._numbers)
+
+    def _events_after(self, chosen: np.ndarray) -> Records:
+        return self._events.take(np.flatnonzero(chosen.take(self._numbers)))
+
+    def _cut_to(self, stays: np.ndarray) -> "Branches":
+        """Keep some contexts and their suffixes, with all their counts."""
+        suffixes = self._contexts["parent"][stays]
+        while len(suffixes := suffixes[suffixes != _IN_TRUNK]):
+            stays[suffixes] = True
+            suffixes = self._contexts["parent"].take(suffixes)
+        contexts, events = self._contexts.take(np.flatnonzero(stays)), self._events_after(stays)
+        numbers = np.append(np.cumsum(stays) - 1, _IN_TRUNK)
+        contexts["parent"], events["node"] = numbers[contexts["parent"]], numbers[events["node"]]
+        return Branches(contexts, events, self._discount)
+
+
+def _halves(packed: bytes) -> tuple[memoryview, memoryview]:
+    size, both = int.from_bytes(packed[:_SIZE_BYTES]), memoryview(packed)[_SIZE_BYTES:]
+    return both[:size], both[size:]
 
 
 def _words(phrases: Records) -> tuple[str, ...]:
-    return phrases.dtype.names[1:-2]
+    return phrases.dtype.names[1:-1]
 
 
 def _starts(phrases: Records) -> np.ndarray:
-    """The hash of each phrase's branch. A tree of depth 0 has no phrases, and no field of words."""
-    return extended(phrases["node"], phrases["word0"]) if len(phrases) else np.empty(0, np.uint64)
+    """The hash of each phrase's branch."""
+    return extended(phrases["node"], phrases["word0"])
+
 
+def _numbered_contexts(phrases: Records, number: Callable) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each level: the phrases that reach it, and ``number(rows, hashes)`` of their contexts.
 
-def _contexts(phrases: Records, passes: Callable | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each level: the phrases that reach (and pass) it, and the hashes of their contexts."""
+    A phrase ends before its first context that gets the number -1.
+    """
     rows, hashes = np.arange(len(phrases)), _starts(phrases)
     for level, word in enumerate(_words(phrases)):
         if level > 0:
             words = phrases[word].take(rows)
             longer = np.flatnonzero(words != _NO_WORD)
             rows, hashes = rows.take(longer), extended(hashes.take(longer), words.take(longer))
-        if passes is not None:
-            passed = np.flatnonzero(passes(rows, hashes))
-            rows, hashes = rows.take(passed), hashes.take(passed)
-        yield rows, hashes
+        numbers = number(rows, hashes)
+        known = np.flatnonzero(numbers >= 0)
+        rows, hashes = rows.take(known), hashes.take(known)
+        yield rows, numbers.take(known)

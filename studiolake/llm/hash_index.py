@@ -1,4 +1,4 @@
-"""Grouping and looking up 64-bit hashes by sorting, which outruns a hash table of a million."""
+"""Grouping 64-bit hashes by sorting, and looking them up, a whole array at a time."""
 
 from functools import cached_property
 
@@ -8,6 +8,8 @@ from studiolake.llm.words import extend_hashes, scramble
 
 # So many hashes, and the arrays made from them, stay in a core's own cache.
 _CACHED_HASHES = 2**14
+# In a table of rows, this marks a slot that several hashes fall into.
+_CROWDED = -1
 
 
 def extended(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -46,6 +48,58 @@ def run_sums(bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(before.take(bounds))
 
 
+class HashTable:
+    """Finds the rows of some distinct, well-spread hashes without sorting them.
+
+    A hash's leading bits name its slot. Hashes that share a slot go on to a smaller table, where
+    they are spread anew. A ``sparse`` table is larger, and suits few hashes that are often sought.
+    """
+
+    def __init__(self, hashes: np.ndarray, sparse: bool = False):
+        self._keys, self._tables = hashes, []
+        rows, spare_bits = np.arange(len(hashes), dtype=np.int32), 4 if sparse else 2
+        while len(rows):
+            # An empty slot names row 0, whose hash differs from any that falls into it.
+            table = np.zeros(2 ** (len(rows).bit_length() + spare_bits), np.int32)
+            slots = _slots(hashes, table)
+            table[slots] = rows
+            displaced = np.flatnonzero(table.take(slots) != rows)
+            shared, own = slots.take(displaced), self._keys.take(rows.take(displaced))
+            # No table would separate equal hashes, so one of them stands for all.
+            table[shared.compress(self._keys.take(table.take(shared)) != own)] = _CROWDED
+            crowded = np.flatnonzero(table.take(slots) == _CROWDED)
+            rows, hashes = rows.take(crowded), scramble(hashes.take(crowded))
+            self._tables.append(table)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The rows of any hashes; -1 for those that were not given."""
+        if not self._tables:
+            return np.full(len(hashes), -1)
+        rows = self._candidates(hashes, 0).astype(np.intp)
+        rows |= -(self._keys.take(rows) != hashes).view(np.int8)
+        return rows
+
+    def _candidates(self, hashes: np.ndarray, level: int) -> np.ndarray:
+        rows = self._tables[level].take(_slots(hashes, self._tables[level]))
+        if len(crowded := np.flatnonzero(rows == _CROWDED)):
+            rows[crowded] = self._candidates(scramble(hashes.take(crowded)), level + 1)
+        return rows
+
+
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(65 - len(table).bit_length())).view(np.int64)
+
+
+def frequent_hashes(hashes: np.ndarray, min_count: float) -> tuple[np.ndarray, ...]:
+    """The hashes that occur so often, their counts, and each given one's place among them or -1."""
+    ascending = np.sort(hashes)
+    bounds = run_bounds(ascending)
+    counts = np.diff(bounds)
+    runs = np.flatnonzero(counts >= min_count)
+    frequent = ascending.take(bounds.take(runs))
+    return frequent, counts.take(runs), HashTable(frequent, sparse=True).find(hashes)
+
+
 class HashIndex:
     """Gives the distinct ones of some well-spread hashes codes from 0, in ascending order."""
 
@@ -85,21 +139,8 @@ class HashIndex:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The codes of any hashes; -1 for those that were not given."""
-        shift, starts, keys = self._buckets
-        codes = starts.take((hashes >> shift).view(np.int64)).astype(np.intp)
-        behind = np.flatnonzero(keys.take(codes) < hashes)
-        while len(behind):
-            codes[behind] = following = codes.take(behind) + 1
-            behind = behind.compress(keys.take(following) < hashes.take(behind))
-        return (codes + 1) * ((keys.take(codes) == hashes) & (codes < len(self))) - 1
+        return self._table.find(hashes)
 
     @cached_property
-    def _buckets(self) -> tuple[np.uint64, np.ndarray, np.ndarray]:
-        """The shift from a hash to its bucket, each bucket's first code, and keys with a stop."""
-        bits = len(self).bit_length() + 1
-        shift, starts = np.uint64(64 - bits), np.zeros(2**bits + 1, np.int32)
-        buckets = (self.keys >> shift).view(np.int64)
-        bounds = run_bounds(buckets)
-        starts[1:][buckets.take(bounds[:-1])] = bounds[1:]
-        np.maximum.accumulate(starts, out=starts)
-        return shift, starts, np.append(self.keys, np.uint64(2**64 - 1))
+    def _table(self) -> HashTable:
+        return HashTable(self.keys)

@@ -7,7 +7,7 @@ and their counts of next words are sharded by word. All other contexts form the
 are sharded by context. Both kinds of shard are of about equal size and stay on the cluster.
 
 A row per token would make the shuffles many times larger than the corpus. Instead a block of
-texts sends each shard one compressed parcel of its distinct events. To score, the shards answer
+texts sends each shard one compressed parcel of its events or phrases. To score, the shards answer
 these parcels, and the answers are put together again by block. A Bloom filter of bounded size
 spares the questions about contexts that are certainly no states; it never hides one that is.
 
@@ -15,6 +15,7 @@ Training and scoring each take several passes, and a pass frees its shuffles bef
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields, replace
 from itertools import pairwise
@@ -32,7 +33,7 @@ from studiolake.llm.branches import (
     Branches,
     branch_shards,
     filter_bits,
-    frequent_phrases,
+    packed_contexts,
     phrase_index,
     phrase_type,
     phrases_of,
@@ -63,6 +64,8 @@ FILTER_BITS_PER_STATE = 8
 MAX_FILTER_WORDS = 2**21
 # The arrays made from so much text stay in the processor's cache.
 _PIECE_BYTES = 2**19
+# Starting and ending a Python task costs a good part of what the work on one shard does.
+_SHARDS_PER_TASK = 4
 
 Batches = Iterator[pa.RecordBatch]
 # Gives one record for each record in some parcels of questions.
@@ -82,7 +85,7 @@ _SCORES = "key long, n_tokens long, n_known long, unigram_score double, score do
 class SuffixTreeModel:
     """The trunk of the tree, and a parcel of counts for each shard.
 
-    The first ``shards`` shards hold the trunk's events, and as many again the branches' phrases.
+    The first ``shards`` shards hold the trunk's events, and as many again the branches.
     """
 
     tree: ContextTree
@@ -119,7 +122,8 @@ def train_suffix_tree(
         text: The column that holds them.
         max_depth: The most words in a context.
         trunk_share: The share of all tokens from which a context is broadcast; at most
-            2 * max_depth / trunk_share are. It has no bearing on which contexts are states.
+            2 * max_depth / trunk_share are. All occurrences of a rarer one go to one shard. It has
+            no bearing on which contexts are states.
         min_count: The least number of tokens that a context must precede.
         min_divergence: The least divergence from its parent, in nats, that makes it a state. The
             suffixes of a state are states too.
@@ -228,10 +232,25 @@ def _passes(shards: range) -> list[range]:
     return [shards[first::TRAINING_PASSES] for first in range(min(TRAINING_PASSES, len(shards)))]
 
 
+def _tasks_for(spark: SparkSession, shards: int) -> int:
+    """Shards share tasks, but not so far that cores stay idle."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(shards, cores), math.ceil(shards / _SHARDS_PER_TASK))
+
+
 def _by_shard(parcels: DataFrame, column: str, in_pass: range) -> DataFrame:
-    """One partition for each shard of a pass, in their order."""
+    """Deal the shards of a pass evenly into partitions."""
+    tasks = _tasks_for(parcels.sparkSession, len(in_pass))
     place = (F.col(column) - in_pass.start) / in_pass.step
-    return parcels.repartitionById(len(in_pass), place.cast("int"))
+    return parcels.repartitionById(tasks, place.cast("int") % tasks)
+
+
+def _records_by(batches: Batches, column: str) -> dict[int, list[bytes]]:
+    """A task's packed records for each value of a column, in the order of their shards."""
+    parcels, records = (row for batch in batches for row in batch.to_pylist()), defaultdict(list)
+    for parcel in sorted(parcels, key=lambda parcel: parcel["shard"]):
+        records[parcel[column]].append(parcel["records"])
+    return records
 
 
 def _count_successors(
@@ -251,24 +270,24 @@ def _count_successors(
             if len(events := Records.joined(events)):
                 events = count_events(events["symbol"], events["node"], None)
                 yield _event_parcels(events, None, tree, shards)[0]
+            # A branch has less than the trunk's share of the tokens, so it is no hot key, and too
+            # few of its phrases recur within a block to be worth adding up here.
             if len(phrases := Records.joined(phrases)):
-                index = phrase_index(phrases)
-                phrases["count"][index.rows] = index.totals()
-                yield _phrase_parcels(phrases, index.rows, None, tree, shards)[0]
-
-    def merge_shard(batches: Batches) -> Batches:
-        tree, shard = shared_tree(), in_pass[TaskContext.get().partitionId()]
-        records = [parcel for batch in batches for parcel in batch["records"].to_pylist()]
-        if shard < shards:
-            partial = unpack(records, COUNTED_EVENT)
-            events = count_events(partial["symbol"], partial["node"], partial["count"])
-            merged = tree.with_shorter_contexts(events)
-        else:
-            merged = frequent_phrases(unpack(records, phrase_type(tree.max_depth)), min_count)
-        yield _parcels([shard], [None], merged)
+                yield _phrase_parcels(phrases, None, None, tree, shards)[0]
+
+    def merge_shards(batches: Batches) -> Batches:
+        tree = shared_tree()
+        for shard, records in _records_by(batches, "shard").items():
+            if shard < shards:
+                partial = unpack(records, COUNTED_EVENT)
+                events = count_events(partial["symbol"], partial["node"], partial["count"])
+                yield _parcels([shard], [None], tree.with_shorter_contexts(events))
+            else:
+                phrases = unpack(records, phrase_type(tree.max_depth))
+                yield _branch_parcel(shard, Branches.counted(phrases, min_count, tree.discount))
 
     partial = texts.mapInArrow(count_blocks, _PARCELS)
-    return _by_shard(partial, "shard", in_pass).mapInArrow(merge_shard, _PARCELS)
+    return _by_shard(partial, "shard", in_pass).mapInArrow(merge_shards, _PARCELS)
 
 
 def _divergent_branches(
@@ -281,14 +300,13 @@ def _divergent_branches(
 ) -> DataFrame:
     """Cut some branches to their states. Each shard asks, as a block, for the trunk's counts."""
     shared_tree, offset = _share(counts.sparkSession, tree), F.col("shard") - in_pass.start
-    phrases = counts.where((F.col("shard") >= in_pass.start) & (offset % in_pass.step == 0))
-    record = phrase_type(tree.max_depth)
+    branches = counts.where((F.col("shard") >= in_pass.start) & (offset % in_pass.step == 0))
 
     def ask(batches: Batches) -> Batches:
         tree = shared_tree()
         for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
-            if len(own := unpack([parcel["records"]], record)):
-                asked, _ = distinct_events(own["symbol"], own["node"])
+            asked, _ = Branches.unpacked([parcel["records"]], tree.discount).trunk_events()
+            if len(asked):
                 yield _event_parcels(asked, parcel["shard"], tree, shards)[0]
 
     def counter(_: int, records: list[bytes]) -> Responder:
@@ -301,31 +319,27 @@ def _divergent_branches(
         return respond
 
     def choose(batches: Batches) -> Batches:
-        parcels = pa.Table.from_batches(batches)
-        tree, shard = shared_tree(), parcels["block"][0].as_py()
-        *answers, records = parcels.sort_by("shard")["records"].to_pylist()
-        own = unpack([records], record)
-        asked, places = distinct_events(own["symbol"], own["node"])
-        ranks = _ranks(sorted_with_order(tree.shards(asked, shards))[1])
-        in_trunk = unpack(answers, _COUNT)["count"][ranks[places]] / tree.totals[own["node"]]
-        states = Branches(own, tree.discount).divergent(in_trunk, min_divergence)
-        yield _parcels([shard], [None], states)
-
-    answers = _answered(phrases.mapInArrow(ask, _PARCELS), events, shards, counter)
-    gathered = answers.union(phrases.withColumn("block", F.col("shard").cast("long")))
+        tree = shared_tree()
+        for shard, (*answers, records) in _records_by(batches, "block").items():
+            own = Branches.unpacked([records], tree.discount)
+            asked, places = own.trunk_events()
+            ranks = _ranks(sorted_with_order(tree.shards(asked, shards))[1])
+            shares = unpack(answers, _COUNT)["count"].take(ranks) / tree.totals.take(asked["node"])
+            yield _branch_parcel(shard, own.divergent(shares.take(places), min_divergence))
+
+    answers = _answered(branches.mapInArrow(ask, _PARCELS), events, shards, counter)
+    gathered = answers.union(branches.withColumn("block", F.col("shard").cast("long")))
     return _by_shard(gathered, "block", in_pass).mapInArrow(choose, _PARCELS)
 
 
 def _branch_filter(states: DataFrame, tree: ContextTree) -> np.ndarray:
     """Set a bit for each state of the branches. A crowded filter only spares fewer questions."""
     size = min(int(tree.branch_states.sum()) * FILTER_BITS_PER_STATE // 64 + 1, MAX_FILTER_WORDS)
-    record, discount = phrase_type(tree.max_depth), tree.discount
 
     def mark(batches: Batches) -> Batches:
         for parcel in (parcel for batch in batches for parcel in batch["records"].to_pylist()):
-            for contexts in Branches(unpack([parcel], record), discount).contexts():
-                slots, bits = filter_bits(contexts, size)
-                yield pa.record_batch({"slot": slots.astype(np.int32), "bits": bits.view(np.int64)})
+            slots, bits = filter_bits(packed_contexts(parcel)["hash"], size)
+            yield pa.record_batch({"slot": slots.astype(np.int32), "bits": bits.view(np.int64)})
 
     marks = states.mapInArrow(mark, "slot int, bits long")
     found = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
@@ -343,7 +357,7 @@ def _divergences(tree: ContextTree, parcel: bytes) -> list[np.ndarray]:
 
 
 def _branch_sizes(tree: ContextTree, parcel: bytes) -> list[np.ndarray]:
-    return [_branches([parcel], tree).sizes(len(tree.depths))]
+    return [np.bincount(packed_contexts(parcel)["node"], minlength=len(tree.depths))]
 
 
 def _sum_by_node(counts: DataFrame, tree: ContextTree, measure: Callable, names: list[str]):
@@ -351,10 +365,12 @@ def _sum_by_node(counts: DataFrame, tree: ContextTree, measure: Callable, names:
     shared_tree = _share(counts.sparkSession, tree)
 
     def measure_shards(batches: Batches) -> Batches:
+        tree = shared_tree()
+        values = np.zeros((len(names), len(tree.depths)))
         for parcel in (parcel for batch in batches for parcel in batch["records"].to_pylist()):
-            values = np.array(measure(shared_tree(), parcel), float)
-            nodes = np.flatnonzero(values.any(axis=0))
-            yield pa.record_batch([nodes, *values[:, nodes]], ["node", *names])
+            values += measure(tree, parcel)
+        nodes = np.flatnonzero(values.any(axis=0))
+        yield pa.record_batch([nodes, *values[:, nodes]], ["node", *names])
 
     schema = ", ".join(["node long", *(f"{name} double" for name in names)])
     partial = counts.mapInArrow(measure_shards, schema)
@@ -376,10 +392,6 @@ def _read(block: pa.RecordBatch, tree: ContextTree) -> Iterator[tuple[Sequences,
         yield symbols, tree.states(tokens, symbols)
 
 
-def _branches(records: list[bytes], tree: ContextTree) -> Branches:
-    return Branches(unpack(records, phrase_type(tree.max_depth)), tree.discount)
-
-
 def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: int) -> Batches:
     events, phrases, begins_text, in_branch, size = [], [], [], [], 0
     for tokens, nodes in _read(block, tree):
@@ -410,7 +422,7 @@ def _questions(block: pa.RecordBatch, number: int, tree: ContextTree, shards: in
 def _answered(
     questions: DataFrame,
     counts: DataFrame,
-    tasks: int,
+    shards: int,
     load: Callable[[int, list[bytes]], Responder],
 ) -> DataFrame:
     """Answer the questions to each shard, whose counts arrive first. Layouts only pass through.
@@ -436,6 +448,7 @@ def _answered(
                 firsts = np.cumsum([0, *map(record_count, parcels[:-1])])
                 yield _parcels(some["shard"], some["block"], respond(parcels), firsts)
 
+    tasks = _tasks_for(counts.sparkSession, shards)
     return (
         questions.union(counts)
         .repartitionById(tasks, F.col("shard") % tasks)
@@ -447,7 +460,7 @@ def _answered(
 def _scorer(shard: int, records: list[bytes], tree: ContextTree, shards: int) -> Responder:
     """A shard of the trunk answers with probabilities, one of branches with their refinements."""
     if shard >= shards:
-        branches = _branches(records, tree)
+        branches = Branches.unpacked(records, tree.discount)
         return lambda parcels: branches.refinements(unpack(parcels, phrase_type(tree.max_depth)))
     events = EventCounts(unpack(records, COUNTED_EVENT))
 
@@ -491,12 +504,20 @@ def _share(spark: SparkSession, tree: ContextTree) -> Callable[[], ContextTree]:
 
 def _parcels(shards, blocks, records: Records, firsts=(0,), keys=None) -> pa.RecordBatch:
     """One addressed parcel for each stretch of ``records`` that begins at one of ``firsts``."""
+    return _addressed(shards, blocks, pack(records, firsts), keys)
+
+
+def _branch_parcel(shard: int, branches: Branches) -> pa.RecordBatch:
+    return _addressed([shard], [None], [branches.packed()])
+
+
+def _addressed(shards, blocks, packed: list[bytes], keys=None) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int32()),
             "block": pa.array(blocks, pa.int64()),
-            "keys": pa.array([keys] * len(firsts), pa.list_(pa.int64())),
-            "records": pa.array(pack(records, firsts), pa.binary()),
+            "keys": pa.array([keys] * len(packed), pa.list_(pa.int64())),
+            "records": pa.array(packed, pa.binary()),
         }
     )
 
@@ -510,14 +531,14 @@ def _event_parcels(
 
 
 def _phrase_parcels(
-    phrases: Records, rows: np.ndarray, block: int | None, tree: ContextTree, shards: int
+    phrases: Records, rows: np.ndarray | None, block: int | None, tree: ContextTree, shards: int
 ) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Parcels of the phrases ``rows`` to the shards of the branches, and their order in them."""
+    """Parcels of the phrases ``rows``, or of all, to their shards, and their order in them."""
     node_bits = len(tree.depths).bit_length()
     keys = branch_shards(phrases, shards) << node_bits | phrases["node"]
-    keys, order = sorted_with_order(keys.take(rows))
-    homes = shards + (keys >> node_bits)
-    return _parcels_by_shard(phrases.take(rows.take(order)), homes, block), order
+    keys, order = sorted_with_order(keys if rows is None else keys.take(rows))
+    homes, rows = shards + (keys >> node_bits), order if rows is None else rows.take(order)
+    return _parcels_by_shard(phrases.take(rows), homes, block), order
 
 
 def _ranks(order: np.ndarray) -> np.ndarray:

@@ -84,7 +84,7 @@ def record_count(packed: bytes) -> int:
 def unpack(packed: Iterable[bytes], record: np.dtype) -> Records:
     """The records of some packed values, one after the other."""
     kinds = [record[name] for name in record.names]
-    planes = [bytearray() for kind in kinds for _ in range(_plane_count(kind))]
+    planes = [[] for kind in kinds for _ in range(_plane_count(kind))]
     decompressor = zstandard.ZstdDecompressor()
     for value in map(memoryview, packed):
         raw_size = int.from_bytes(value[_COUNT_BYTES : 2 * _COUNT_BYTES])
@@ -93,8 +93,9 @@ def unpack(packed: Iterable[bytes], record: np.dtype) -> Records:
         header = np.frombuffer(content, _PLANE_SIZE, 2 * len(planes)).reshape(2, -1)
         for source, sizes in zip((content[header.nbytes :], raw), header.tolist(), strict=True):
             for plane, size, end in zip(planes, sizes, accumulate(sizes), strict=True):
-                plane += source[end - size : end]
-    unread = (np.frombuffer(plane, np.uint8) for plane in planes)
+                if size:
+                    plane.append(source[end - size : end])
+    unread = (np.frombuffer(b"".join(plane), np.uint8) for plane in planes)
     return Records([_field(unread, kind) for kind in kinds], record)
 
 

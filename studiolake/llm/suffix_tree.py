@@ -9,10 +9,18 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from studiolake.llm.hash_index import HashIndex, dealt, extended, run_bounds, run_numbers, run_sums
+from studiolake.llm.hash_index import (
+    HashIndex,
+    HashTable,
+    dealt,
+    extended,
+    frequent_hashes,
+    run_bounds,
+    run_numbers,
+    run_sums,
+)
 from studiolake.llm.packing import Records
 from studiolake.llm.words import Sequences, extend_hashes, hash_words, scramble
 
@@ -35,31 +43,34 @@ def frequent_contexts(
     tokens: Sequences, max_depth: int, min_count: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """For each depth from 1, its frequent contexts: their hashes, parents' hashes and counts."""
-    positions = tokens.positions
-    at, parents = np.arange(len(positions)), np.zeros(len(positions), np.uint64)
+    # The token before a text is always a boundary; index -1 is the one that ends the block.
+    oldest = hashes = np.roll(tokens.values, 1)
+    at, parents = np.arange(len(hashes)), np.zeros(len(hashes), np.uint64)
     for depth in range(1, max_depth + 1):
-        # The token before a text is always a boundary; index -1 is the one that ends the block.
-        hashes = extend_hashes(parents, tokens.values[at - depth])
-        ascending = np.sort(hashes)
-        bounds = run_bounds(ascending)
-        frequent = np.flatnonzero(np.diff(bounds) >= min_count)
-        contexts, counts = ascending[bounds[frequent]], bounds[frequent + 1] - bounds[frequent]
-        places = pd.Index(contexts).get_indexer(hashes)
-        own_parents = np.empty(len(contexts) + 1, np.uint64)
-        own_parents[places] = parents
-        yield contexts, own_parents[:-1], counts
-        # A context is no more frequent than its parent.
-        growing = np.flatnonzero((places >= 0) & (positions[at] >= depth))
-        at, parents = at[growing], hashes[growing]
+        contexts, counts, places = frequent_hashes(hashes, min_count)
+        own_parents = np.zeros(len(contexts) + 1, np.uint64)
+        if depth > 1:
+            own_parents[places + 1] = parents
+        yield contexts, own_parents[1:], counts
+        if depth < max_depth:
+            # A context is no more frequent than its parent.
+            growing = np.flatnonzero((places >= 0) & (oldest != BOUNDARY))
+            at, parents = at.take(growing), hashes.take(growing)
+            oldest = tokens.values.take(at - (depth + 1))
+            hashes = extend_hashes(parents, oldest)
 
 
 def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers in ascending order, and the stable order of their rows.
 
     Where row numbers fit into the keys' spare bits, a plain sort does this several times faster.
+    Keys of one or two bytes take a radix sort, which is faster still.
     """
-    row_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + row_bits > 63:
+    row_bits, highest = len(keys).bit_length(), int(keys.max(initial=0))
+    if highest < 2**16:
+        order = np.argsort(keys.astype(np.min_scalar_type(highest)), kind="stable")
+        return np.arange(highest + 1).repeat(np.bincount(keys, minlength=1)), order
+    if highest.bit_length() + row_bits > 63:
         order = np.argsort(keys, kind="stable")
         return keys[order], order
     numbered = np.left_shift(keys, row_bits, dtype=np.int64)
@@ -101,12 +112,12 @@ class EventCounts:
     """The counts of one shard's distinct events, for lookup."""
 
     def __init__(self, events: Records):
-        self._index = HashIndex(extended(events["node"], events["symbol"]))
-        self._counts = np.append(events["count"].take(self._index.rows), 0)
+        self._index = HashTable(extended(events["node"], events["symbol"]))
+        self._counts = np.append(0, events["count"])
 
     def of(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """How often each symbol followed its node; 0 if never."""
-        return self._counts[self._index.find(extended(nodes, symbols))]
+        return self._counts.take(self._index.find(extended(nodes, symbols)) + 1)
 
 
 @dataclass(frozen=True)
@@ -138,8 +149,13 @@ class ContextTree:
     branch_filter: np.ndarray | None = None
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.contexts)
+    def _index(self) -> HashTable:
+        return HashTable(self.contexts, sparse=True)
+
+    @cached_property
+    def _has_children(self) -> np.ndarray:
+        """Never true of a context that reaches back to the start of its text."""
+        return (np.bincount(self.parents, minlength=len(self.depths)) > 0) & (self.depths > 0)
 
     @cached_property
     def paths(self) -> np.ndarray:
@@ -156,25 +172,23 @@ class ContextTree:
 
         Their :meth:`symbols`, if at hand, spare looking up the contexts of one word.
         """
-        states, positions = np.full(len(tokens.values), ROOT), tokens.positions
-        at, hashes = np.arange(len(states)), np.roll(tokens.values, 1)
-        nodes = np.roll(self._own_nodes((symbols or self.symbols(tokens)).values), 1)
-        for depth in range(1, self.depths.max() + 1):
-            if depth > 1:
-                growing = np.flatnonzero(positions[at] >= depth - 1)
-                at = at[growing]
-                hashes = extend_hashes(hashes[growing], tokens.values[at - depth])
-                nodes = self._index.get_indexer(hashes)
-            found = np.flatnonzero((nodes > ROOT) & (self.retained is None or self.retained[nodes]))
-            at, hashes = at[found], hashes[found]
-            states[at] = nodes[found]
+        states = self._if_retained(self._own_nodes((symbols or self.symbols(tokens)).values))
+        nodes = states = np.roll(states, 1)
+        at = np.arange(len(states))
+        for depth in range(2, self.depths.max() + 1):
+            growing = np.flatnonzero(self._has_children.take(nodes))
+            at, parents = at.take(growing), self.contexts.take(nodes.take(growing))
+            nodes = self._index.find(extend_hashes(parents, tokens.values.take(at - depth)))
+            found = np.flatnonzero(self._if_retained(np.maximum(nodes, ROOT)) > ROOT)
+            at, nodes = at.take(found), nodes.take(found)
+            states[at] = nodes
         return states
 
     def symbols(self, tokens: Sequences) -> Sequences:
         """Name each word that is a node by that node, which packs smaller than its hash."""
-        nodes = self._index.get_indexer(tokens.values)
-        values, rare = nodes.astype(np.uint64), np.flatnonzero(nodes <= ROOT)
-        values[rare] = tokens.values[rare]
+        nodes = self._index.find(tokens.values)
+        values, rare = nodes.view(np.uint64), np.flatnonzero(nodes <= ROOT)
+        values[rare] = tokens.values.take(rare)
         return Sequences(values, tokens.lengths)
 
     def shards(self, events: Records, count: int) -> np.ndarray:
@@ -252,5 +266,8 @@ class ContextTree:
         spare = self.discount * self.successors[nodes]
         return (np.maximum(counts - self.discount, 0) + spare * in_parent) / totals
 
+    def _if_retained(self, nodes: np.ndarray) -> np.ndarray:
+        return nodes if self.retained is None else nodes * self.retained.take(nodes)
+
     def _own_nodes(self, symbols: np.ndarray) -> np.ndarray:
         return (symbols * (symbols < len(self.depths))).view(np.int64)

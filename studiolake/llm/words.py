@@ -65,9 +65,12 @@ def framed_bytes(texts: pa.Array, before: bytes, after: bytes) -> tuple[bytes, n
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection on 64-bit values that spreads every bit."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def hash_words(texts: pa.Array, translation: bytes = AT_WHITESPACE) -> Sequences:
@@ -75,17 +78,22 @@ def hash_words(texts: pa.Array, translation: bytes = AT_WHITESPACE) -> Sequences
     raw, offsets = framed_bytes(texts, b" ", b" " * 8)
     raw = raw.translate(translation)
     in_word = np.frombuffer(raw, np.uint8) != SPACE
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
     eight_bytes_at = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
 
-    hashes = sizes.astype(np.uint64) * _WINDOW_BASE
-    unfinished = np.arange(len(starts))
-    for done in range(0, _LONG_WORD_BYTES, 8):
-        left = sizes[unfinished] - done
-        piece = eight_bytes_at[starts[unfinished] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[unfinished] = scramble(hashes[unfinished] ^ piece)
-        unfinished = unfinished[left > 8]
+    def mixed(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        piece = eight_bytes_at[at]
+        piece &= _LOW_BYTES.take(np.minimum(left, 8))
+        piece ^= hashes
+        return scramble(piece)
+
+    hashes = mixed(sizes.view(np.uint64) * _WINDOW_BASE, starts, sizes)
+    unfinished = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = sizes.take(unfinished) - done
+        hashes[unfinished] = mixed(hashes.take(unfinished), starts.take(unfinished) + done, left)
+        unfinished = unfinished.compress(left > 8)
     for word in unfinished:
         hashes[word] = xxhash.xxh3_64_intdigest(raw[starts[word] : starts[word] + sizes[word]])
     return Sequences(hashes, np.diff(np.searchsorted(starts, offsets)))

@@ -5,6 +5,7 @@ import random
 import time
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from studiolake.llm import language_model
 from studiolake.llm.branches import phrases_of
+from studiolake.llm.hash_index import HashIndex
 from studiolake.llm.language_model import score_texts, train_suffix_tree
-from studiolake.llm.packing import pack, unpack
+from studiolake.llm.packing import pack, record_count, unpack
 from studiolake.llm.queries import suffix_tree_scores
 from studiolake.llm.suffix_tree import tokenise
 from tests.comparing import assert_same_rows, rows_of
@@ -102,6 +104,33 @@ def test_scores_equal_those_of_a_plain_tree(table, monkeypatch, max_depth, share
         assert found[3] == pytest.approx(expected[3], rel=1e-6)
 
 
+def test_many_shards_share_tasks_and_give_the_same_scores(spark, table, monkeypatch):
+    rng, cores = random.Random(6), spark.sparkContext.defaultParallelism
+    texts = [chain(rng, 49) for _ in range(16 * cores)]
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
+    plain = PlainTree(texts, max_depth=3, min_count=8)
+    model = train_suffix_tree(table(enumerate(texts)), trunk_share=0.05)
+    assert model.shards == 8 * cores
+    assert model.counts.rdd.getNumPartitions() < model.shards
+    assert model.state_count == len(plain.states)
+    scores = score_texts(table(enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx([plain.score(text)[3] for text in texts])
+
+
+def test_shards_answer_without_grouping_their_counts_again(table, monkeypatch):
+    rng = random.Random(7)
+    texts = [chain(rng, 50) for _ in range(100)]
+    model = train_suffix_tree(table(enumerate(texts)), trunk_share=0.05)
+    counts = {row.shard: [row.records] for row in model.counts.collect()}
+    block = pa.record_batch({"key": range(len(texts)), "text": texts})
+    events, phrases, _ = language_model._questions(block, 0, model.tree, model.shards)
+    monkeypatch.setattr(HashIndex, "__init__", Mock(side_effect=AssertionError("grouped again")))
+    for parcel in events.to_pylist() + phrases.to_pylist():
+        shard, asked = parcel["shard"], parcel["records"]
+        respond = language_model._scorer(shard, counts.get(shard, []), model.tree, model.shards)
+        assert len(respond([asked])) == record_count(asked)
+
+
 def test_a_small_source_keeps_its_states_beside_a_large_one(table):
     # Made-up texts: one occurs just often enough, one once too seldom, among two million tokens.
     texts = ["uno dos tres", "eins zwei drei"]

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studiolake.llm import language_model, packing
-from studiolake.llm.hash_index import HashIndex
+from studiolake.llm.hash_index import HashIndex, HashTable
 from studiolake.llm.packing import pack, record_count, unpack
-from studiolake.llm.suffix_tree import ContextTree, frequent_contexts, tokenise
+from studiolake.llm.suffix_tree import ContextTree, frequent_contexts, sorted_with_order, tokenise
 from tests.llm.texts import ODD_TEXTS, words_of
 
 # Made-up hashes, of which several differ only in their lowest bits.
@@ -77,6 +77,22 @@ def test_an_index_tells_hashes_apart_by_all_their_bits(hashes, asked):
     assert index.find(np.array(asked, np.uint64)).tolist() == codes
 
 
+@repeatable
+@given(some_hashes, some_hashes, st.booleans())
+def test_a_table_finds_hashes_that_share_a_slot_or_repeat(hashes, asked, sparse):
+    rows = HashTable(np.array(hashes, np.uint64), sparse).find(np.array(asked, np.uint64))
+    found = [None if row == -1 else hashes[row] for row in rows]
+    assert found == [value if value in hashes else None for value in asked]
+
+
+@repeatable
+@given(st.lists(st.sampled_from([0, 1, 255, 256, 2**16 - 1, 2**16, 2**62])))
+def test_keys_of_any_size_are_sorted_stably(keys):
+    ascending, order = sorted_with_order(np.array(keys, np.int64))
+    assert ascending.tolist() == sorted(keys)
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 def test_growing_only_frequent_contexts_misses_none():
     texts = some_texts()
     histories = [[" ", *words_of(text)] for text in texts]
