@@ -12,7 +12,7 @@ from studiolake.policy import DEFAULT, Policy
 from studiolake.session import side_by_side
 from studiolake.sources.folders import Folder, checkpoint, shared_folder
 from studiolake.sources.operational import Sources
-from studiolake.sources.store import Batch, TableStore
+from studiolake.sources.store import Appended, Batch, TableStore
 from studiolake.sources.warehouse import announce_load, load_note
 
 log = logging.getLogger(__name__)
@@ -44,11 +44,12 @@ def merge_booking_delivery(
 
     with shared_folder(store.spark).scratch("delivery") as scratch:
         new = delivery.settled(DELIVERED_TABLES, scratch)
-        history = _receive(store, new, batch, scratch)
-        schedules = rows_matching(delivery["schedules"], history["bookings"], "schedule_id")
+        history, count = _receive(store, new, batch, scratch)
+        bookings = history["bookings"]
+        schedules = rows_matching(delivery["schedules"], bookings, "schedule_id", key_count=count)
         affected = new.replacing(schedules=scratch.keep("schedules", schedules), **history)
         facts, note = Star(affected, policy).fact_bookings, load_note(policy, ["late_cancel_hours"])
-        store.upsert("fact_bookings", facts, ["booking_id"], batch, note, history["bookings"])
+        store.upsert("fact_bookings", facts, ["booking_id"], batch, note, bookings, count)
     announce_load(store)
 
 
@@ -94,21 +95,28 @@ def merge_member_dimension(
 
 def _receive(
     store: TableStore, new: Sources, batch: Batch, scratch: Folder
-) -> dict[str, DataFrame]:
-    """Store a delivery's rows, and give all that was ever received for the bookings it touches."""
+) -> tuple[dict[str, DataFrame], int]:
+    """Store a delivery's rows, and give all that was ever received for the bookings it touches.
+
+    With it comes how many rows of ``bookings`` that is at most.
+    """
     is_first = not any(store.exists(f"received_{table}") for table in DELIVERED_TABLES)
 
-    def append(table: str) -> None:
-        store.append(f"received_{table}", new[table], batch, settled=True)
+    def append(table: str) -> Appended | None:
+        return store.append(f"received_{table}", new[table], batch, settled=True)
 
-    side_by_side(store.spark, append, DELIVERED_TABLES)
+    appended = side_by_side(store.spark, append, DELIVERED_TABLES)
     if is_first:
-        return {table: new[table].where(F.isnotnull("booking_id")) for table in DELIVERED_TABLES}
-    ids = union_all(new[table].select("booking_id") for table in DELIVERED_TABLES)
-    touched = scratch.keep("touched", ids.distinct())
-
-    def recall(table: str) -> DataFrame:
-        received = store.read_matching(f"received_{table}", touched, "booking_id")
-        return scratch.keep(f"all_{table}", received)
-
-    return side_by_side(store.spark, recall, DELIVERED_TABLES)
+        history = {table: new[table].where(F.isnotnull("booking_id")) for table in DELIVERED_TABLES}
+        return history, appended["bookings"].row_count
+    delivered = [added.rows if added else new[table] for table, added in appended.items()]
+    ids = union_all(rows.select("booking_id") for rows in delivered)
+    touched, count = scratch.keep_counted("touched", ids.distinct())
+
+    def recall(table: str) -> tuple[DataFrame, int]:
+        received = store.read_matching(f"received_{table}", touched, "booking_id", key_count=count)
+        return scratch.keep_counted(f"all_{table}", received)
+
+    recalled = side_by_side(store.spark, recall, DELIVERED_TABLES)
+    _, booking_count = recalled["bookings"]
+    return {table: rows for table, (rows, _) in recalled.items()}, booking_count

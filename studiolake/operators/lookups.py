@@ -12,14 +12,17 @@ from studiolake.functions.masks import bit
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def rows_matching(table: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+def rows_matching(
+    table: DataFrame, wanted: DataFrame, *key: str, key_count: int | None = None
+) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``wanted``, which should be cheap to scan.
 
-    The wanted keys are counted. If they are few, they are broadcast and the table is only
-    scanned. Otherwise both are shuffled, in a shape in which Spark can split a hot key.
+    The wanted keys are counted, unless ``key_count`` tells how many they are at most. If they are
+    few, they are broadcast and the table is only scanned. Otherwise both are shuffled, in a shape
+    in which Spark can split a hot key.
     """
     keys = wanted.select(*key)
-    few = keys.count() <= MAX_BROADCAST_KEYS
+    few = (keys.count() if key_count is None else key_count) <= MAX_BROADCAST_KEYS
     keys = F.broadcast(keys) if few else keys.distinct().hint("rebalance")
     return table.join(keys, list(key), "left_semi")
 

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Packs ids and times more tightly than Spark's default.
@@ -73,6 +74,12 @@ class Folder:
         frame.write.option("compression", PARQUET_CODEC).parquet(self.path_of(name))
         return self.spark.read.schema(frame.schema).parquet(self.path_of(name))
 
+    def keep_counted(self, name: str, frame: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``keep``, with the number of rows, which the tasks count as they write."""
+        written = Observation()
+        kept = self.keep(name, frame.observe(written, F.count("*").alias("rows")))
+        return kept, written.get["rows"]
+
     def hand_over(self, name: str, receiver: "Folder", new_name: str) -> bool:
         """Move what was kept here into another folder, if that is possible without copying."""
         if self._files.getUri() != receiver._files.getUri():

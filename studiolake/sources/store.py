@@ -7,8 +7,8 @@ published afterwards names the folders that make up the table::
     <root>/<table>/data/part-<id>/[from_key=<lowest key>/]*.parquet
     <root>/<table>/manifests/0000000001.json
 
-A table that grows by appends or upserts is partitioned into ranges of an integer key. A change
-rewrites only the ranges that it touches, and reading is a plain scan.
+A table that grows by appends or upserts is partitioned into ranges of an integer key. An upsert
+rewrites only the ranges that it touches, an append adds files to them, and reading is a plain scan.
 
 Readers see the old table or the new one, and a reader that is under way keeps its files.
 A table must have one writer at a time.
@@ -16,7 +16,7 @@ A table must have one writer at a time.
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from os import PathLike
 from typing import NamedTuple
@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 # A key range that outgrows this is cut into ranges of about half as many rows.
 MAX_RANGE_ROWS = 8_000_000
+# An append rewrites a range that lies in this many folders, so that small files do not pile up.
+MAX_RANGE_FOLDERS = 8
 # New rows are shuffled by range if their files would otherwise be smaller than this on average.
 MIN_FILE_ROWS = 50_000
 
@@ -56,13 +58,22 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Appended(NamedTuple):
+    """The rows of an append, read from their own files if they got any, and their number."""
+
+    rows: DataFrame
+    row_count: int
+
+
 @dataclass
 class _Manifest:
     version: int = 0
     schema: Schema = field(default_factory=dict)
-    # The column that the table is partitioned by, and each range's folder by its lowest key.
+    # The column that the table is partitioned by, and each range's folders by its lowest key.
     ranged_by: str | None = None
-    folders: dict[int, str] = field(default_factory=dict)
+    folders: dict[int, list[str]] = field(default_factory=dict)
+    # The number of rows in each range for which a write has learnt it.
+    sizes: dict[int, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
@@ -107,16 +118,22 @@ class TableStore:
         manifest = self._existing_manifest(table)
         return self._scan(manifest, manifest.folders)
 
-    def read_matching(self, table: str, wanted: DataFrame, *key: str) -> DataFrame:
-        """The rows whose key is not null and occurs in ``wanted``. Other ranges are not opened."""
+    def read_matching(
+        self, table: str, wanted: DataFrame, *key: str, key_count: int | None = None
+    ) -> DataFrame:
+        """The rows whose key is not null and occurs in ``wanted``. Other ranges are not opened.
+
+        ``key_count`` is the number of rows in ``wanted``, if the caller knows it.
+        """
         manifest = self._existing_manifest(table)
         if len(manifest.folders) <= 1 or manifest.ranged_by not in key:
-            return rows_matching(self._scan(manifest, manifest.folders), wanted, *key)
-        ranges = _rows_per_range(wanted, manifest)
-        stored = self._scan(manifest, ranges)
-        if sum(ranges.values()) > MAX_BROADCAST_KEYS:
-            stored, _ = split_by_keys(stored, wanted, *key)
-        return rows_matching(stored, wanted, *key)
+            stored = self._scan(manifest, manifest.folders)
+        else:
+            ranges = _rows_per_range(wanted, manifest)
+            stored, key_count = self._scan(manifest, ranges), sum(ranges.values())
+            if key_count > MAX_BROADCAST_KEYS:
+                stored, _ = split_by_keys(stored, wanted, *key)
+        return rows_matching(stored, wanted, *key, key_count=key_count)
 
     def count(self, table: str) -> int:
         """The number of rows in a table."""
@@ -145,12 +162,14 @@ class TableStore:
 
     def append(
         self, table: str, rows: DataFrame, batch: Batch | None = None, settled: bool = False
-    ) -> None:
+    ) -> Appended | None:
         """Add rows to a table, or create it. It is partitioned by its first column, an integer.
 
         ``settled`` tells that ``rows`` is cheap to scan and the same each time, so needs no copy.
+        Stored rows are read only where a range has to be cut or compacted. Returns what was
+        added, or None if the table holds the batch already.
         """
-        self._change(table, rows, [], batch, None, rows if settled else None)
+        return self._change(table, rows, [], batch, None, rows if settled else None)
 
     def upsert(
         self,
@@ -160,20 +179,22 @@ class TableStore:
         batch: Batch | None = None,
         note: Mapping | None = None,
         keys: DataFrame | None = None,
+        key_count: int | None = None,
     ) -> None:
         """Replace all stored rows of the keys in ``rows`` by those rows. Null keys are equal.
 
         The table is partitioned by the first column of the key, an integer. With ``keys``, a frame
         that is cheap to scan and has exactly the keys of ``rows``, the rows need no working copy.
+        ``key_count`` is how many rows ``keys`` has at most, if the caller knows it.
         """
-        self._change(table, rows, list(key), batch, note, keys)
+        self._change(table, rows, list(key), batch, note, keys, key_count)
 
     def obsolete_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses, for the owner's retention job.
 
         A folder that is being written is listed too, so remove only those that have some age.
         """
-        used = set(self._manifest(table).folders.values())
+        used = {folder for folders in self._manifest(table).folders.values() for folder in folders}
         writes = [f"{table}/data/{name}" for name in self.root.names(f"{table}/data")]
         folders = [f for write in writes for f in self._ranges_in(write).values() or [write]]
         return [self.root.path_of(folder) for folder in folders if folder not in used]
@@ -186,9 +207,10 @@ class TableStore:
         batch: Batch | None,
         note: Mapping | None,
         keys: DataFrame | None,
-    ) -> None:
+        key_count: int | None = None,
+    ) -> Appended | None:
         if batch and self.has_applied(table, batch):
-            return
+            return None
         manifest = self._manifest(table)
         if manifest.ranged_by and manifest.key != key:
             raise ValueError(f"table {table} is merged by {manifest.key}, not by {key}")
@@ -198,12 +220,10 @@ class TableStore:
         settled, rows = keys is rows, conform(rows, table, manifest.schema)
         if settled or keys is None:
             keys = rows = rows if settled else checkpoint(rows)
-        if added := _rows_per_range(keys, manifest):
-            folders = {low: f for low, f in manifest.folders.items() if low not in added}
-            folders |= self._rewrite(table, manifest, rows, keys, added)
-            folders[_LOWEST_KEY] = folders.pop(min(folders))
-            manifest.folders = folders
+        if added := _rows_per_range(keys, manifest, key_count):
+            rows = self._rewrite(table, manifest, rows, keys, added)
         self._publish(table, manifest, batch)
+        return None if key else Appended(rows, sum(added.values()))
 
     def _rewrite(
         self,
@@ -212,34 +232,83 @@ class TableStore:
         rows: DataFrame,
         keys: DataFrame,
         added: dict[int, int],
-    ) -> dict[int, str]:
-        """Write the touched ranges anew, and give their folders. New rows are never brought
-        together by key."""
-        column, stored, cheap = manifest.ranged_by, self._scan(manifest, added), keys is rows
-        bounds = sorted({*added, *_further_bounds(stored, keys, manifest, added)})
-        if manifest.key and manifest.folders:
+    ) -> DataFrame:
+        """Write the new rows with the ranges that cannot stay, and enter them in the manifest.
+
+        Gives the new rows, from the written files if those hold no others.
+        """
+        held = self._sizes(manifest, added)
+        sizes = {low: count + held.get(low, 0) for low, count in added.items()}
+        overfull = {low: size for low, size in sizes.items() if size > MAX_RANGE_ROWS}
+        replaced = [
+            low
+            for low, folders in manifest.folders.items()
+            if low in added
+            and (manifest.key or low in overfull or len(folders) >= MAX_RANGE_FOLDERS)
+        ]
+        stored = self._scan(manifest, replaced)
+        bounds = sorted({*added, *_further_bounds(stored, keys, manifest, added, overfull)})
+        if manifest.key and replaced:
             stored = _without_keys(stored, keys.select(*manifest.key), sum(added.values()))
+
+        folder = _new_folder(table)
+        # The sums do not hold for a range that is cut or loses rows.
+        sizes = {} if manifest.key else {low: n for low, n in sizes.items() if low not in overfull}
+        if len(bounds) > 1:
+            self._write_ranges(folder, stored, rows, manifest.ranged_by, bounds, keys is rows)
+        else:
+            name = f"{folder}/{_RANGE}={bounds[0]}"
+            _, count = self.root.keep_counted(name, stored.unionByName(rows))
+            if manifest.key:
+                sizes = {bounds[0]: count}
+        written = self._ranges_in(folder)
+
+        manifest.sizes = {low: n for low, n in manifest.sizes.items() if low not in added} | sizes
+        folders = {low: f for low, f in manifest.folders.items() if low not in replaced}
+        folders |= {low: [*folders.get(low, []), new] for low, new in written.items()}
+        folders[_LOWEST_KEY] = folders.pop(min(folders))
+        manifest.folders = folders
+        return rows if replaced else self._scan_folders(manifest, written.values())
+
+    def _write_ranges(
+        self,
+        folder: str,
+        stored: DataFrame,
+        rows: DataFrame,
+        column: str,
+        bounds: Sequence[int],
+        cheap: bool,
+    ) -> None:
+        """Write a subfolder per range. New rows are never brought together by key."""
         stored, rows = (f.withColumn(_RANGE, _range_of(column, bounds)) for f in (stored, rows))
-        if len(bounds) > 1 and not (cheap and _rows_per_file(rows) >= MIN_FILE_ROWS):
+        if not (cheap and _rows_per_file(rows) >= MIN_FILE_ROWS):
             rows = rows.hint("rebalance", _RANGE)
-        folder = _new_folder(table)
         writer = stored.unionByName(rows).write.option("compression", PARQUET_CODEC)
         writer.partitionBy(_RANGE).parquet(self.root.path_of(folder))
-        return self._ranges_in(folder)
+
+    def _sizes(self, manifest: _Manifest, ranges: Iterable[int]) -> dict[int, int]:
+        """The recorded sizes, completed for these ranges by counting their stored rows."""
+        unknown = [low for low in ranges if low in manifest.folders and low not in manifest.sizes]
+        counted = _rows_per_range(self._scan(manifest, unknown), manifest) if unknown else {}
+        return manifest.sizes | counted
 
     def _ranges_in(self, folder: str) -> dict[int, str]:
         names = (name for name in self.root.names(folder) if name.startswith(f"{_RANGE}="))
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
     def _scan(self, manifest: _Manifest, ranges: Iterable[int]) -> DataFrame:
-        if not (folders := [manifest.folders[low] for low in ranges if low in manifest.folders]):
+        folders = [folder for low in ranges for folder in manifest.folders.get(low, [])]
+        return self._scan_folders(manifest, folders)
+
+    def _scan_folders(self, manifest: _Manifest, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return report_frame(self.spark, [], ddl(manifest.schema))
         reader = self.spark.read.schema(ddl(manifest.schema))
         return reader.parquet(*map(self.root.path_of, folders))
 
     def _whole(self, table: str, rows: DataFrame, folder: str, note: Mapping | None) -> _Manifest:
         version, schema = self.version(table), dict(rows.dtypes)
-        return _Manifest(version, schema, folders={_LOWEST_KEY: folder}, note=dict(note or {}))
+        return _Manifest(version, schema, folders={_LOWEST_KEY: [folder]}, note=dict(note or {}))
 
     def _existing_manifest(self, table: str) -> _Manifest:
         manifest = self._manifest(table)
@@ -252,7 +321,12 @@ class TableStore:
         if version == 0:
             return _Manifest()
         manifest = _Manifest(**json.loads(self.root.read_text(_manifest_name(table, version))))
-        manifest.folders = {int(lowest): folder for lowest, folder in manifest.folders.items()}
+        # Older manifests name a single folder per range.
+        manifest.folders = {
+            int(lowest): [folders] if isinstance(folders, str) else folders
+            for lowest, folders in manifest.folders.items()
+        }
+        manifest.sizes = {int(lowest): size for lowest, size in manifest.sizes.items()}
         return manifest
 
     def _publish(self, table: str, manifest: _Manifest, batch: Batch | None) -> None:
@@ -295,8 +369,12 @@ def _range_of(column: str, bounds: Sequence[int]) -> Column:
     return F.get(ladder, F.aggregate(F.lit(strides), F.lit(0), climb) if len(bounds) > 1 else 0)
 
 
-def _rows_per_range(rows: DataFrame, manifest: _Manifest) -> dict[int, int]:
+def _rows_per_range(
+    rows: DataFrame, manifest: _Manifest, total: int | None = None
+) -> dict[int, int]:
     bounds = sorted(manifest.folders) or [_LOWEST_KEY]
+    if total is not None and len(bounds) == 1:
+        return {_LOWEST_KEY: total} if total else {}
     return dict(rows.groupBy(_range_of(manifest.ranged_by, bounds)).count().collect())
 
 
@@ -317,14 +395,16 @@ def _without_keys(stored: DataFrame, keys: DataFrame, key_count: int) -> DataFra
 
 
 def _further_bounds(
-    stored: DataFrame, rows: DataFrame, manifest: _Manifest, added: dict[int, int]
+    stored: DataFrame,
+    rows: DataFrame,
+    manifest: _Manifest,
+    added: dict[int, int],
+    overfull: dict[int, int],
 ) -> list[int]:
     """Keys at which to cut the ranges that the new rows make too large. Ids may be sparse."""
-    held, column = _rows_per_range(stored, manifest), manifest.ranged_by
-    sizes = {lowest: count + held.get(lowest, 0) for lowest, count in added.items()}
-    overfull = {lowest: size for lowest, size in sizes.items() if size > MAX_RANGE_ROWS}
     if not overfull:
         return []
+    column = manifest.ranged_by
     pieces = 2 * sum(overfull.values()) // MAX_RANGE_ROWS
     keys = stored.select(column).union(rows.select(column))
     keys = keys.where(_range_of(column, sorted(added)).isin(list(overfull)))

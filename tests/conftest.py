@@ -88,6 +88,19 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def counted_files(spark, monkeypatch) -> list[str]:
+    """The files behind every frame that is counted or collected from now on, once per action."""
+    files, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        return lambda frame: files.extend(frame.inputFiles()) or action(frame)
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    return files
+
+
 @pytest.fixture
 def database_url(spark) -> str:
     """A new, empty SQL database inside the test's own process."""

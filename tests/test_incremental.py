@@ -99,6 +99,33 @@ def test_a_first_delivery_is_neither_copied_nor_read_back(spark, awkward, store,
     assert_matches_sql(store.read("fact_bookings"), plain_sql.statement("fact_bookings"), awkward)
 
 
+def test_a_merge_counts_each_delivered_table_once_and_no_stored_one(
+    spark, gym, store, counted_files
+):
+    tables = datasets.small_gym()
+    for part in range(2):
+        delivered = {table: tables[table][part::2] for table in DELIVERED_TABLES}
+        folder = gym(schedules=tables["schedules"], **delivered)
+        merge_booking_delivery(store, f"part {part}", Sources.from_files(spark, folder))
+    assert sorted(Path(file).stem for file in counted_files) == sorted(DELIVERED_TABLES * 2)
+    assert not any(store.obsolete_folders(f"received_{table}") for table in DELIVERED_TABLES)
+
+
+def test_null_ids_repeated_ids_and_empty_deliveries_are_merged(spark, gym, store):
+    attended = rows("booking_id status", (1, "attended"), (None, "attended"))
+    deliveries = [
+        gym(bookings=rows("booking_id", (None,)), attendance=attended),
+        gym(),
+        gym(bookings=rows("booking_id", (1,), (1,), (2,), (None,))),
+        gym(bookings=rows("booking_id", (2,)), attendance=attended),
+    ]
+    for number, folder in enumerate(deliveries):
+        merge_booking_delivery(store, str(number), Sources.from_files(spark, folder))
+    facts = store.read("fact_bookings").select("booking_id", "status")
+    assert_same_rows(facts, [(1, "attended")] * 4 + [(2, "no_show")] * 2)
+    assert store.count("received_bookings") == 6
+
+
 def test_deliveries_are_not_merged_into_facts_without_history(spark, small_gym, store):
     store.replace("fact_bookings", spark.range(1))
     with pytest.raises(ValueError, match="no history"):

@@ -1,5 +1,6 @@
 """Stored tables change atomically, and repeated writes change nothing."""
 
+import json
 import random
 
 import pytest
@@ -95,6 +96,45 @@ def test_a_change_reads_and_rewrites_only_the_ranges_that_it_touches(store, pair
     assert store.count("pairs") == 1001
 
 
+def test_appends_add_files_until_a_range_is_compacted(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_RANGE_FOLDERS", 3)
+    expected, folders = [(0, "old")], []
+    store.replace("pairs", pairs(*expected))
+    for step in range(4):
+        new = [(None, str(step)), (1, "same"), (1, "same")]
+        added = store.append("pairs", pairs(*new))
+        assert_same_rows(added.rows, new)
+        expected += new
+        folders.append(len(folders_of(store.read("pairs"))))
+    assert folders == [2, 3, 1, 2]
+    assert len(store.obsolete_folders("pairs")) == 3
+    assert_same_rows(store.read("pairs"), expected)
+
+
+def test_an_append_rewrites_only_the_range_that_it_overfills(store, pairs, small_ranges):
+    batches = [range(150), range(150, 300), [None, 1, *range(300, 450)]]
+    for keys in batches[:2]:
+        store.append("pairs", pairs(*[(key, "a") for key in keys]))
+    before = folders_of(store.read("pairs"))
+    store.append("pairs", pairs(*[(key, "a") for key in batches[2]]))
+    after = folders_of(store.read("pairs"))
+    assert (len(before), len(before & after), len(after)) == (3, 2, 5)
+    assert_same_rows(store.read("pairs"), [(key, "a") for keys in batches for key in keys])
+    matching = store.read_matching("pairs", pairs((1, ""), (449, "")), "key")
+    assert_same_rows(matching, [(1, "a"), (1, "a"), (449, "a")])
+
+
+def test_a_manifest_with_one_folder_per_range_and_no_sizes_is_still_read(store, pairs):
+    store.append("pairs", pairs((1, "old")))
+    manifest = json.loads(store.root.read_text("pairs/manifests/0000000001.json"))
+    manifest["folders"] = {low: folder for low, (folder,) in manifest["folders"].items()}
+    del manifest["sizes"]
+    store.root.publish_text("older/manifests/0000000001.json", json.dumps(manifest))
+    store.append("older", pairs((2, "new")))
+    assert_same_rows(store.read("older"), [(1, "old"), (2, "new")])
+    assert store.count("older") == 2
+
+
 def test_keys_too_many_to_broadcast_are_matched_exactly(store, pairs, small_ranges, monkeypatch):
     monkeypatch.setattr(store_module, "MIN_FILE_ROWS", 1)
     monkeypatch.setattr(store_module, "MAX_BROADCAST_KEYS", 4)
