validate_stored_warehouse: share what several tables look up

Symptom: Building the warehouse searched the whole booking ledger for the same few repeated bookings again for each table, and read all bookings again for the calendar's first and last day.
Evidence: On 3.2 million bookings the job read 65.3 million rows in 116 stages, scanning the ledger 9 times, cancellations 4 times and bookings twice.
Fix: The staged tables build on small shared results: the repeated bookings and their cancellation times are written once, and the calendar takes its span from the member totals. booking_facts now takes those two frames in place of cancellations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1599 -> 1417 s, shuffle 6.17 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.28 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6009 -> 6055 s, shuffle 41.07 -> 40.27 GB, spill 0.00 -> 0.00 GB, read 37.61 -> 26.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1209 -> 1490 s, shuffle 5.66 -> 5.53 GB, spill 0.12 -> 0.12 GB, read 6.13 -> 4.22 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -13,8 +13,8 @@ from studiolake.operators.ledger import (
     booking_columns,
     class_sessions,
     dated_bookings,
+    has_repeats,
     with_session,
-    with_varied_records,
 )
 from studiolake.operators.skew import repeat_rows
 from studiolake.operators.utilization import session_minutes
@@ -24,19 +24,18 @@ _OUTCOMES = ("attended", "cancelled", "no_show")
 
 
 def booking_facts(
-    ledger: DataFrame, schedules: DataFrame, cancellations: DataFrame, policy: Policy
+    ledger: DataFrame, repeats: DataFrame, per_time: DataFrame, schedules: DataFrame, policy: Policy
 ) -> DataFrame:
     """Every booking with its session and outcome.
 
     A booking with several cancellation or attendance records appears once per combination of
-    them. The repeats are not hidden, because validation has to report them.
+    them. The repeats are not hidden, because validation has to report them. ``repeats`` is the
+    part of the ledger that ``has_repeats``, and ``per_time`` holds its ``varied_times``.
     """
-    # All branches name the same columns of both sides, so they share the ledger's two shuffles.
-    repeats = F.when(F.col("times_differ") | (F.col("facts") > 1), F.col("booking_id")).isNotNull()
-    single = ledger.where(~repeats).select(
+    single = ledger.where(~has_repeats()).select(
         *booking_columns(ledger), "cancelled_at", (F.col("attended") == 1).alias("is_attended")
     )
-    counted = _distinct_facts(ledger.where(repeats), cancellations)
+    counted = _distinct_facts(repeats, per_time)
     # Copies are made last, so that no shuffle brings those of one booking together again.
     sessions = schedules.select("schedule_id", "class_id", "trainer_id", "scheduled_at")
     repeated = repeat_rows(with_session(counted, sessions))
@@ -59,16 +58,11 @@ def booking_facts(
     )
 
 
-def _distinct_facts(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
+def _distinct_facts(ledger: DataFrame, per_time: DataFrame) -> DataFrame:
     """Each booking's different facts, with the number of ``copies`` of each.
 
     The ledger itself describes them, except where the booking's cancellation times differ.
     """
-    per_time = (
-        with_varied_records(ledger, cancellations)
-        .groupBy(*ledger.drop("status", "facts").columns, "time")
-        .agg(F.sum("facts_per_cancellation").alias("at_that_time"))
-    )
 
     def fact(cancelled_at: Column | None, is_attended: bool, copies: Column) -> Column:
         return record(cancelled_at=cancelled_at, is_attended=is_attended, copies=copies)

@@ -25,7 +25,7 @@ Bookings that have met their session and member before may bring the ``SESSION``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studiolake.functions.clock import month_start, utc_date
+from studiolake.functions.clock import month_start, utc_date, utc_midnight
 from studiolake.functions.masks import bit
 from studiolake.functions.rates import zero_if_null
 from studiolake.functions.rules import is_late, is_present, outcome
@@ -86,6 +86,12 @@ def with_session(rows: DataFrame, schedules: DataFrame) -> DataFrame:
     return rows.join(schedules, "schedule_id", "left")
 
 
+def has_repeats() -> Column:
+    """Whether a booking of the ledger has several rows in the fact table."""
+    # Branches that name the same columns of both sides share the ledger's two shuffles.
+    return F.when(F.col("times_differ") | (F.col("facts") > 1), F.col("booking_id")).isNotNull()
+
+
 def with_varied_records(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The ledger's bookings whose cancellation times differ, once per record, with its ``time``.
 
@@ -100,13 +106,23 @@ def with_varied_records(ledger: DataFrame, cancellations: DataFrame) -> DataFram
     return varied.join(records, "varied_id").drop("varied_id")
 
 
+def varied_times(ledger: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """:func:`with_varied_records` once per ``time``, with its number of facts ``at_that_time``."""
+    return (
+        with_varied_records(ledger, cancellations)
+        .groupBy(*ledger.drop("status", "facts").columns, "time")
+        .agg(F.sum("facts_per_cancellation").alias("at_that_time"))
+    )
+
+
 def with_notice(
     ledger: DataFrame, schedules: DataFrame, cancellations: DataFrame, policy: Policy
 ) -> DataFrame:
     """The ledger's counts with ``scheduled_at``, and the cancelled rows as ``late`` and ``early``.
 
     Without a class time a row is neither. The result is for adding up: a booking whose
-    cancellation times differ has a further row for each of its records.
+    cancellation times differ has a further row for each of its records. A ledger with a ``time``
+    column brings those rows along, and ``cancellations`` is not read.
     """
     is_record = F.col("time").isNotNull()
     in_own_row = F.when(F.col("times_differ"), 0).otherwise(F.col("cancelled"))
@@ -121,9 +137,10 @@ def with_notice(
             no_show=F.col("no_show"),
         )
     )
-    records = with_varied_records(ledger, cancellations)
-    parts = ledger.unionByName(records, allowMissingColumns=True)
-    parts = parts.select(*booking_columns(ledger), as_rows(part))
+    if "time" not in ledger.columns:
+        records = with_varied_records(ledger, cancellations)
+        ledger = ledger.unionByName(records, allowMissingColumns=True)
+    parts = ledger.select(*booking_columns(ledger), as_rows(part))
     late, cancelled = is_late("at", "scheduled_at", policy), F.col("cancelled")
     return with_session(parts, schedules).select(
         *BOOKING,
@@ -187,6 +204,12 @@ def booking_spans(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy("member_id").agg(*_first_and_last_date())
 
 
+def span_ends(spans: DataFrame) -> DataFrame:
+    """The first and the last day of each of the :func:`booking_spans`, as ``booked_at``."""
+    ends = F.array(utc_midnight("first_booking_date"), utc_midnight("last_booking_date"))
+    return spans.select(F.explode(ends).alias("booked_at"))
+
+
 def dated_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings that have a member id and a time, with their UTC ``date``."""
     return bookings.where(

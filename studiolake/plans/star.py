@@ -9,7 +9,7 @@ from studiolake.functions.rules import is_recent
 from studiolake.operators import dimensions, facts, features, ledger, utilization
 from studiolake.operators.lookups import from_lowest_booking, rows_matching
 from studiolake.policy import DEFAULT, Policy
-from studiolake.sources.folders import checkpoint
+from studiolake.sources.folders import Folder, checkpoint
 from studiolake.sources.operational import Source, Sources, open_sources
 
 
@@ -42,6 +42,20 @@ class Star:
         self.bookings = self.ledger.select(*ledger.BOOKING)
         self.notices, self._notices_are_stored = ledger.notices_of_facts(stored), True
 
+    def keep_repeats(self, scratch: Folder) -> None:
+        """Write out the bookings with several records, so that no table searches for them again."""
+        self.repeats = scratch.keep("repeats", self.repeats)
+        self.varied_times = times = scratch.keep("varied_times", self.varied_times)
+        records = times.withColumn("facts_per_cancellation", times["at_that_time"])
+        parts = self.ledger.unionByName(records, allowMissingColumns=True)
+        self.notices = self._with_notice(parts)
+        self.onboarding_notices = self._with_notice(self._onboarding(parts))
+
+    def use_member_totals(self, stored: DataFrame) -> None:
+        """Take members' totals and the span of all bookings from stored ``member_totals``."""
+        self.booking_spans = self.member_totals = stored
+        self.dim_time = dimensions.calendar(ledger.span_ends(stored), self.schedules)
+
     def ledger_of_sessions(self, sessions: DataFrame) -> DataFrame:
         """The ledger of some sessions' bookings. It costs little if the sessions are recent."""
         wanted = sessions.select("schedule_id").distinct()
@@ -89,6 +103,15 @@ class Star:
         """Every booking with its outcome counts; see ``operators.ledger``."""
         return ledger.booking_ledger(self.bookings, *self._outcomes())
 
+    @cached_property
+    def repeats(self) -> DataFrame:
+        """The ledger of the bookings that have several facts."""
+        return self.ledger.where(ledger.has_repeats())
+
+    @cached_property
+    def varied_times(self) -> DataFrame:
+        return ledger.varied_times(self.repeats, self.sources["cancellations"])
+
     @cached_property
     def recent_ledger(self) -> DataFrame:
         """The ledger of the trailing period."""
@@ -163,8 +186,9 @@ class Star:
 
     @cached_property
     def fact_bookings(self) -> DataFrame:
-        cancellations = self.sources["cancellations"]
-        return facts.booking_facts(self.ledger, self.schedules, cancellations, self.policy)
+        return facts.booking_facts(
+            self.ledger, self.repeats, self.varied_times, self.schedules, self.policy
+        )
 
     @cached_property
     def fact_activity_daily(self) -> DataFrame:
