warehouse_load_restart: count rows while writing them

Symptom: Every load scanned each table again right after writing it, only to report its number of rows.
Evidence: On 3.2 million bookings, 24 of the job's 80 scans and 48 of its 132 stages were such recounts, covering 9.1 million rows.
Fix: A replaced table is counted by the tasks that write it, and the store answers from the manifest. Tables without a recorded count are scanned as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1257 -> 1204 s, shuffle 5.44 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4948 -> 4632 s, shuffle 36.23 -> 35.43 GB, spill 0.00 -> 0.00 GB, read 40.74 -> 28.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1164 -> 1045 s, shuffle 4.99 -> 4.86 GB, spill 0.12 -> 0.12 GB, read 6.63 -> 4.51 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -21,7 +21,7 @@ from dataclasses import asdict, dataclass, field
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from studiolake.operators.lookups import MAX_BROADCAST_KEYS, rows_matching, split_by_keys
@@ -136,7 +136,10 @@ class TableStore:
         return rows_matching(stored, wanted, *key, key_count=key_count)
 
     def count(self, table: str) -> int:
-        """The number of rows in a table."""
+        """The number of rows in a table. It is scanned only if its writes did not count them."""
+        manifest = self._existing_manifest(table)
+        if manifest.sizes.keys() == manifest.folders.keys():
+            return sum(manifest.sizes.values())
         return self.read(table).count()
 
     def replace(
@@ -146,8 +149,11 @@ class TableStore:
         if batch and self.has_applied(table, batch):
             return
         folder = _new_folder(table)
-        rows.write.parquet(self.root.path_of(folder))
-        self._publish(table, self._whole(table, rows, folder, note), batch)
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self.root.path_of(folder))
+        manifest = self._whole(table, rows, folder, note)
+        manifest.sizes = {_LOWEST_KEY: written.get["rows"]}
+        self._publish(table, manifest, batch)
 
     def adopt(self, table: str, rows: DataFrame, scratch: Folder, note: Mapping | None) -> None:
         """Replace a table by ``rows``, which the caller has kept as ``table`` in its scratch.

@@ -12,7 +12,8 @@ from studiolake.session import report_frame
 from studiolake.sources import store as store_module
 from studiolake.sources.schemas import SchemaError
 from studiolake.sources.store import Batch, TableStore
-from tests.comparing import assert_same_rows
+from studiolake.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -53,6 +54,25 @@ def test_an_empty_table_keeps_its_columns(store, pairs):
     assert store.count("pairs") == 0
 
 
+@pytest.mark.parametrize("ids", [[], [None, None, 1, 1, 2]])
+def test_a_load_counts_its_rows_without_reading_them_back(spark, store, counted_files, ids):
+    schema = "class_id bigint, class_type string, capacity int, duration_minutes int"
+    classes = report_frame(spark, [(key, None, None, None) for key in ids], schema)
+    store.replace("dim_classes", spark.range(3))
+    assert Warehouse(store).load({"dim_classes": classes}) == {"dim_classes": len(ids)}
+    assert TableStore(spark, store.root.path).count("dim_classes") == len(ids)
+    assert counted_files == []
+    assert store.read("dim_classes").count() == len(ids)
+
+
+def test_a_table_is_stored_in_order_and_counted_even_if_a_join_leaves_nothing(spark, store):
+    ids = spark.range(5, numPartitions=1)
+    store.replace("ids", ids.sortWithinPartitions(F.desc("id")))
+    assert rows_of(store.read("ids")) == [(4,), (3,), (2,), (1,), (0,)]
+    store.replace("ids", ids.join(ids.where("id > 9").distinct(), "id"))
+    assert store.count("ids") == 0
+
+
 def test_a_batch_is_written_once(store, pairs):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0), Batch("a", 1)):
         store.append("pairs", pairs((batch.number, batch.writer)), batch)
@@ -124,6 +144,15 @@ def test_an_append_rewrites_only_the_range_that_it_overfills(store, pairs, small
     assert_same_rows(matching, [(1, "a"), (1, "a"), (449, "a")])
 
 
+def test_the_count_follows_appends_and_upserts_while_ranges_split(store, pairs, small_ranges):
+    for keys in ([None, 1, 1], [None, 1], range(300), [None, 1, 1]):
+        rows = pairs(*[(key, "a") for key in keys])
+        store.append("appended", rows)
+        store.upsert("merged", rows, ["key"])
+        for table in ("appended", "merged"):
+            assert store.count(table) == store.read(table).count()
+
+
 def test_a_manifest_with_one_folder_per_range_and_no_sizes_is_still_read(store, pairs):
     store.append("pairs", pairs((1, "old")))
     manifest = json.loads(store.root.read_text("pairs/manifests/0000000001.json"))
